@@ -59,3 +59,30 @@ def ols_columns(prefix: str = "") -> dict[str, Column]:
     slope_se = F.when(n > 2, F.sqrt(safe_div(safe_div(sse, n - 2), sxx)))
     return {"slope": slope, "intercept": intercept, "r": r, "r2": r * r,
             "resid_se": resid_se, "slope_se": slope_se}
+
+
+def exact_median(df, by: list[str], value: str, name: str = "median"):
+    """Interpolated median of ``value`` per group, without buffering a group's
+    rows in one aggregation buffer.
+
+    Rows are first reduced to (group, value, count) with map-side combining,
+    so a group's work is bounded by its number of distinct values (for example
+    86,400 durations at one-second resolution under a day), then a cumulative
+    count per group finds the one or two middle values.
+    """
+    from pyspark.sql import Window
+
+    counts = (df.filter(F.col(value).isNotNull())
+                .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")))
+    w = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    counts = (counts.withColumn("_cum", F.sum("_c").over(w))
+                    .withColumn("_n", F.sum("_c").over(Window.partitionBy(*by))))
+    k1 = F.floor((F.col("_n") + 1) / 2)
+    k2 = F.floor(F.col("_n") / 2) + 1
+    prev = F.col("_cum") - F.col("_c")
+    hit1 = (prev < k1) & (k1 <= F.col("_cum"))
+    hit2 = (prev < k2) & (k2 <= F.col("_cum"))
+    return (counts.groupBy(*by)
+                  .agg(F.max(F.when(hit1, F.col(value))).alias("_v1"),
+                       F.max(F.when(hit2, F.col(value))).alias("_v2"))
+                  .select(*by, ((F.col("_v1") + F.col("_v2")) / 2.0).alias(name)))
