@@ -221,7 +221,8 @@ def code_map(codes: DataFrame):
     return F.create_map(*[F.lit(x) for kv in pairs for x in kv]) if pairs else None
 
 
-def prepare_force_from(force: DataFrame, type_codes: DataFrame, service_codes: DataFrame) -> DataFrame:
+def prepare_force_from(force: DataFrame, type_codes: DataFrame, service_codes: DataFrame,
+                       keep_address: bool = False) -> DataFrame:
     """One row per civilian report and distinct cleaned force type.
 
     The force-type list is split, trimmed and mapped inside one projection; a
@@ -247,8 +248,9 @@ def prepare_force_from(force: DataFrame, type_codes: DataFrame, service_codes: D
            .withColumn("off_injured", F.coalesce((F.col("off_injury") == "Yes").cast("int"), F.lit(0)))
            .withColumn("arrested", F.coalesce((F.col("cit_arrest") == "Yes").cast("int"), F.lit(0)))
            .withColumn("race", classify_by_pattern("cit_demo", FORCE_RACE_WORDS, "Unknown")))
-    return out.select("incident_key", "date_time", "zip", "force_type", "cit_injured",
-                      "off_injured", "arrested", "race", "uof_reason", "within_policy", "service")
+    cols = ["incident_key", "date_time", "zip", "force_type", "cit_injured", "off_injured",
+            "arrested", "race", "uof_reason", "within_policy", "service"]
+    return out.select(*cols, *(["address_no_number"] if keep_address else []))
 
 
 def prepare_force(spark: SparkSession, root: str) -> DataFrame:
