@@ -53,3 +53,40 @@ def missing_code_report(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+#: Reference SQL (DuckDB) for ``code_domain_check``.
+CODE_DOMAIN_CHECK_SQL = """
+WITH v AS (
+  SELECT 'arrest_charges' AS table_name, 'race' AS column_name, race AS value
+  FROM arrest_charges WHERE race NOT IN ('A', 'B', 'I', 'H', 'U', 'W')
+  UNION ALL SELECT 'arrest_charges', 'sex', sex FROM arrest_charges WHERE sex NOT IN ('F', 'M', 'U')
+  UNION ALL SELECT 'arrest_charges', 'ethnicity', ethnicity FROM arrest_charges WHERE ethnicity NOT IN ('H', 'N', 'U')
+  UNION ALL SELECT 'traffic_citations', 'race', race FROM traffic_citations
+            WHERE race NOT IN ('A', 'B', 'I', 'H', 'U', 'W')
+  UNION ALL SELECT 'traffic_citations', 'sex', sex FROM traffic_citations WHERE sex NOT IN ('F', 'M', 'U')
+)
+SELECT table_name, column_name, value, count(*) AS rows FROM v GROUP BY ALL
+"""
+
+#: Reference SQL (DuckDB) for ``missing_code_report``.
+MISSING_CODE_REPORT_SQL = """
+WITH codes AS (SELECT DISTINCT list_name, code FROM recode_lists),
+pieces AS (
+  SELECT DISTINCT row_id, trim(piece) AS value
+  FROM (SELECT row_number() OVER () AS row_id, unnest(string_split(force_types, ',')) AS piece
+        FROM force_incidents WHERE force_types IS NOT NULL)
+),
+v AS (
+  SELECT 'arrest_offense' AS list_name, ucc_code AS value FROM arrest_charges
+  UNION ALL SELECT 'citation', charge_title FROM traffic_citations
+  UNION ALL SELECT 'jail_charge', charge_description FROM jail_bookings
+  UNION ALL SELECT 'force_type', value FROM pieces
+  UNION ALL SELECT 'service', service_rendered FROM force_incidents
+)
+SELECT v.list_name, v.value, count(*) AS rows
+FROM v
+WHERE v.value IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM codes c WHERE c.list_name = v.list_name AND c.code = v.value)
+GROUP BY ALL
+"""

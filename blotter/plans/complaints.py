@@ -17,3 +17,13 @@ def complaint_trend(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("finding") == "Sustained").alias("sustained"))
     return g.select("year", "allegation", "complaints", "sustained",
                     safe_div("sustained", "complaints").alias("sustained_share"))
+
+
+#: Reference SQL (DuckDB) for ``complaint_trend``.
+COMPLAINT_TREND_SQL = """
+WITH c AS (SELECT CAST(year(CAST(try_strptime(received, '%d-%b-%y') AS DATE)) AS INTEGER) AS year, allegation,
+                  finding FROM complaint_log)
+SELECT year, allegation, count(*) AS complaints, count(*) FILTER (WHERE finding = 'Sustained') AS sustained,
+       count(*) FILTER (WHERE finding = 'Sustained') / count(*) AS sustained_share
+FROM c GROUP BY ALL
+"""

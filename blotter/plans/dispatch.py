@@ -108,3 +108,38 @@ def geocode_coverage(spark: SparkSession, root: str) -> DataFrame:
     g = per_event.groupBy("dataset", F.year("ts").cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("events"), F.sum("geocoded").cast("long").alias("geocoded"))
     return g.select("dataset", "year", "events", "geocoded", safe_div("geocoded", "events").alias("share"))
+
+
+#: Reference SQL (DuckDB) for ``call_type_counts``.
+CALL_TYPE_COUNTS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM dispatch_calls),
+r AS (
+  SELECT CAST(year(response_time) AS INTEGER) AS year,
+         CASE WHEN problem IN ('*Traffic Stop', '*Pedestrian Check', '*Out At', '*Off Duty Job')
+              THEN substr(problem, 2) ELSE problem END AS reason
+  FROM c
+), g AS (SELECT year, reason, count(*) AS calls FROM r GROUP BY ALL)
+SELECT year, reason, calls, calls / sum(calls) OVER (PARTITION BY year) AS share FROM g
+"""
+
+#: Reference SQL (DuckDB) for ``busiest_addresses``.
+BUSIEST_ADDRESSES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM dispatch_calls),
+t AS (SELECT count(*) AS total FROM c),
+g AS (SELECT address, count(*) AS calls FROM c WHERE address IS NOT NULL GROUP BY address),
+o AS (SELECT CAST(row_number() OVER (ORDER BY calls DESC, address ASC) AS INTEGER) AS rank_no, address, calls FROM g)
+SELECT rank_no, address, calls, calls / total AS share FROM o, t WHERE rank_no <= 10
+"""
+
+#: Reference SQL (DuckDB) for ``dispatch_quality_audit``.
+DISPATCH_QUALITY_AUDIT_SQL = """
+WITH d AS (SELECT * FROM dispatch_calls)
+SELECT 'repeated_rows' AS check_name, (SELECT count(*) FROM d) - (SELECT count(*) FROM (SELECT DISTINCT * FROM d)) AS rows
+UNION ALL SELECT 'null_address', count(*) FILTER (WHERE address IS NULL) FROM d
+UNION ALL SELECT 'null_closed', count(*) FILTER (WHERE closed_time IS NULL) FROM d
+UNION ALL SELECT 'closed_before_response', count(*) FILTER (WHERE closed_time < response_time) FROM d
+UNION ALL SELECT 'over_24h', count(*) FILTER (WHERE closed_time - response_time >= INTERVAL 24 HOURS) FROM d
+UNION ALL SELECT 'late_entry', count(*) FILTER (WHERE entered_at - response_time > INTERVAL 24 HOURS) FROM d
+UNION ALL SELECT 'bad_postal', count(*) FILTER (WHERE postal_code IS NOT NULL
+                                               AND NOT regexp_full_match(postal_code, '[0-9]{5}')) FROM d
+"""

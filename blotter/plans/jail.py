@@ -54,3 +54,27 @@ def booking_charge_buckets(spark: SparkSession, root: str) -> DataFrame:
     df = _bookings(spark, root).filter(F.col("most_serious") == 1)
     g = df.groupBy("count_bucket", "charge_category").agg(F.count(F.lit(1)).alias("bookings"))
     return g.select("count_bucket", "charge_category", "bookings", share_within("bookings").alias("share"))
+
+
+#: Reference SQL (DuckDB) for ``booking_charge_buckets``.
+BOOKING_CHARGE_BUCKETS_SQL = """
+WITH codes AS (SELECT code, any_value(category) AS category, any_value(rank) AS rank
+               FROM recode_lists WHERE list_name = 'jail_charge' GROUP BY code),
+b AS (
+  SELECT j.booking_id, j.charge_sequence, j.charge_description, c.category, c.rank
+  FROM jail_bookings j LEFT JOIN codes c ON j.charge_description = c.code
+),
+per AS (
+  SELECT booking_id,
+         count(DISTINCT coalesce(charge_description, chr(0))) AS n,
+         arg_min(category, (CASE WHEN rank IS NULL THEN 1 ELSE 0 END, rank, charge_sequence)) AS category
+  FROM b GROUP BY booking_id
+),
+k AS (
+  SELECT CASE WHEN n <= 4 THEN CAST(n AS VARCHAR) WHEN n <= 10 THEN '5-10' ELSE '>10' END AS count_bucket,
+         category AS charge_category
+  FROM per
+)
+SELECT count_bucket, charge_category, count(*) AS bookings, count(*) / sum(count(*)) OVER () AS share
+FROM k GROUP BY ALL
+"""

@@ -39,6 +39,35 @@ NEAR_M = 100.0
 MAX_STREET_DISTANCE = 0.2
 
 
+def stop_points(stops: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """Prepared stops with a geocoded point, in the linkage's column names."""
+    s = attach_points(stops, geocodes, "address", keep_arc=True)
+    return s.filter(F.col("lat").isNotNull() & F.col("long").isNotNull()).select(
+        "stop_id", F.col("response_time").alias("s_ts"), F.col("lat").alias("s_lat"),
+        F.col("long").alias("s_long"), F.col("arc_address").alias("s_arc"), F.col("row_no").alias("s_row_no"))
+
+
+def event_points(events: DataFrame, geocodes: DataFrame, id_col: str) -> DataFrame:
+    """Events (``id_col, ts, location``) with a geocoded point."""
+    e = attach_points(events, geocodes, "location", keep_arc=True)
+    return e.filter(F.col("lat").isNotNull() & F.col("long").isNotNull()).select(
+        F.col(id_col).alias("event_id"), F.col("ts").alias("e_ts"), F.col("lat").alias("e_lat"),
+        F.col("long").alias("e_long"), F.col("arc_address").alias("e_arc"))
+
+
+def arrest_events(charges: DataFrame, offense_codes: DataFrame) -> DataFrame:
+    """Distinct arrests of all years (no study-period cut): ``arrest_id, ts, location``."""
+    prepared = prepare_arrests_from(charges, offense_codes, end=None)
+    return prepared.groupBy("arrest_id").agg(F.first("arrest_date").alias("ts"),
+                                             F.first("arrest_location").alias("location"))
+
+
+def stop_candidates(events: DataFrame, stops: DataFrame) -> DataFrame:
+    """Stop-event pairs within the window and radius (see module docstring)."""
+    return space_time_candidates(events, stops, window_minutes=WINDOW_MINUTES,
+                                 radius_m=RADIUS_M, same_rounded_day=True)
+
+
 class LinkInputs:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -47,16 +76,11 @@ class LinkInputs:
         self.geocodes = self.src.address_geocodes
 
     def stop_points(self) -> DataFrame:
-        s = attach_points(self.stops, self.geocodes, "address", keep_arc=True)
-        return s.filter(F.col("lat").isNotNull() & F.col("long").isNotNull()).select(
-            "stop_id", F.col("response_time").alias("s_ts"), F.col("lat").alias("s_lat"),
-            F.col("long").alias("s_long"), F.col("arc_address").alias("s_arc"), F.col("row_no").alias("s_row_no"))
+        return stop_points(self.stops, self.geocodes)
 
     def arrests(self) -> DataFrame:
         """Distinct arrests of all years (no study-period cut)."""
-        charges = prepare_arrests_from(self.src.arrest_charges, self.src.code_list("arrest_offense"), end=None)
-        return charges.groupBy("arrest_id").agg(F.first("arrest_date").alias("ts"),
-                                                F.first("arrest_location").alias("location"))
+        return arrest_events(self.src.arrest_charges, self.src.code_list("arrest_offense"))
 
     def encounters(self, end: _dt.datetime | None = STUDY_END) -> DataFrame:
         """Distinct ticket encounters (before ``end``)."""
@@ -67,15 +91,11 @@ class LinkInputs:
                                             F.first("violation_location").alias("location"))
 
     def event_points(self, events: DataFrame, id_col: str) -> DataFrame:
-        e = attach_points(events, self.geocodes, "location", keep_arc=True)
-        return e.filter(F.col("lat").isNotNull() & F.col("long").isNotNull()).select(
-            F.col(id_col).alias("event_id"), F.col("ts").alias("e_ts"), F.col("lat").alias("e_lat"),
-            F.col("long").alias("e_long"), F.col("arc_address").alias("e_arc"))
+        return event_points(events, self.geocodes, id_col)
 
 
 def candidates(inputs: LinkInputs, events: DataFrame) -> DataFrame:
-    return space_time_candidates(events, inputs.stop_points(), window_minutes=WINDOW_MINUTES,
-                                 radius_m=RADIUS_M, same_rounded_day=True)
+    return stop_candidates(events, inputs.stop_points())
 
 
 def stop_event_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -96,13 +116,29 @@ def score_street_pairs(spark: SparkSession, root: str) -> DataFrame:
                         b.alias("street_b"), jaro_winkler(a, b).alias("street_distance"))
 
 
+def best_stop_order() -> list:
+    """Preference among candidate stops of one event: nearest, then earliest,
+    then lowest export row number (stop id as a final tie key)."""
+    return [F.col("dist_m").asc(), F.col("minutes_before").desc(), F.col("s_row_no").asc(),
+            F.col("stop_id").asc()]
+
+
+def best_stop(pairs: DataFrame) -> DataFrame:
+    """The preferred candidate stop per event (ungated)."""
+    return best_per_event(pairs, "event_id", best_stop_order())
+
+
+def gate_links(best: DataFrame) -> DataFrame:
+    """Score the street texts of each event's best pair and keep those passing
+    the street gate."""
+    best = best.withColumn("street_distance", jaro_winkler(before_first_comma("s_arc"), before_first_comma("e_arc")))
+    return best.filter(street_gate(F.col("dist_m"), F.col("street_distance"), NEAR_M, MAX_STREET_DISTANCE))
+
+
 def resolve_links(pairs: DataFrame) -> DataFrame:
     """Best pair per event, scored and gated. A rejected best pair leaves the
     event unlinked (no runner-up is tried)."""
-    best = best_per_event(pairs, "event_id", [F.col("dist_m").asc(), F.col("minutes_before").desc(),
-                                              F.col("s_row_no").asc(), F.col("stop_id").asc()])
-    best = best.withColumn("street_distance", jaro_winkler(before_first_comma("s_arc"), before_first_comma("e_arc")))
-    return best.filter(street_gate(F.col("dist_m"), F.col("street_distance"), NEAR_M, MAX_STREET_DISTANCE))
+    return gate_links(best_stop(pairs))
 
 
 def arrest_links(li: LinkInputs) -> DataFrame:

@@ -188,3 +188,45 @@ def zip_dimension(spark: SparkSession, root: str) -> DataFrame:
             (F.lit(1.0) - safe_div(p["White"], p["denominator"])).alias("non_white"),
             "unemployment_rate", "median_hh_income", "poverty_rate"))
     return outs[0].unionByName(outs[1])
+
+
+#: Reference SQL (DuckDB) for ``city_population`` over the raw tables, used by
+#: the tests as an independent statement of the result.
+CITY_POPULATION_SQL = """
+WITH p AS (
+  SELECT variable, any_value(estimate) AS v FROM area_estimates WHERE geo_level = 'place' GROUP BY variable
+), w AS (
+  SELECT
+    max(v) FILTER (WHERE variable = 'white_pop') AS white,
+    max(v) FILTER (WHERE variable = 'black_pop') AS black,
+    max(v) FILTER (WHERE variable = 'native_am_pop') AS native,
+    max(v) FILTER (WHERE variable = 'asian_pop') AS asian,
+    max(v) FILTER (WHERE variable = 'other1') AS o1,
+    max(v) FILTER (WHERE variable = 'other2') AS o2,
+    max(v) FILTER (WHERE variable = 'one_race_pop') AS one_race,
+    max(v) FILTER (WHERE variable = 'tot_pop') AS total,
+    max(v) FILTER (WHERE variable = 'two_more_total') AS multi,
+    max(v) FILTER (WHERE variable = 'two_more_black_white') AS bw,
+    max(v) FILTER (WHERE variable = 'two_more_black_native') AS bn,
+    max(v) FILTER (WHERE variable = 'two_more_white_native') AS wn,
+    max(v) FILTER (WHERE variable = 'two_more_white_asian') AS wa
+  FROM p
+), r AS (
+  SELECT 1 AS method, 'White' AS race, white AS population, one_race AS denominator FROM w
+  UNION ALL SELECT 1, 'Black', black, one_race FROM w
+  UNION ALL SELECT 1, 'Native American', native, one_race FROM w
+  UNION ALL SELECT 1, 'Asian', asian, one_race FROM w
+  UNION ALL SELECT 1, 'Other', o1 + o2, one_race FROM w
+  UNION ALL SELECT 2, 'White', white, total - (multi - (bw + bn + wn + wa)) FROM w
+  UNION ALL SELECT 2, 'Black', black + bw + bn, total - (multi - (bw + bn + wn + wa)) FROM w
+  UNION ALL SELECT 2, 'Native American', native + wn, total - (multi - (bw + bn + wn + wa)) FROM w
+  UNION ALL SELECT 2, 'Asian', asian + wa, total - (multi - (bw + bn + wn + wa)) FROM w
+  UNION ALL SELECT 2, 'Other', o1 + o2, total - (multi - (bw + bn + wn + wa)) FROM w
+)
+SELECT CAST(method AS INTEGER) AS method, race, CAST(population AS DOUBLE) AS population,
+       CAST(denominator AS DOUBLE) AS denominator,
+       CASE WHEN denominator IS NULL OR denominator = 0 THEN NULL
+            ELSE CAST(round_even(CAST(population AS DECIMAL(38, 12)) / CAST(denominator AS DECIMAL(38, 12)), 3)
+                      AS DOUBLE) END AS share
+FROM r
+"""

@@ -327,3 +327,34 @@ def address_worklist(spark: SparkSession, root: str) -> DataFrame:
     ids = dense_ids(spark, out, "address_norm", "address_id")
     return out.join(ids, "address_norm", "left").select("address", "address_norm", "n_sources",
                                                         "address_id")
+
+
+#: Reference SQL (DuckDB) for ``prepare_stops``.
+PREPARE_STOPS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM dispatch_calls),
+r AS (
+  SELECT *, CASE WHEN problem IN ('*Traffic Stop', '*Pedestrian Check', '*Out At', '*Off Duty Job')
+                 THEN substr(problem, 2) ELSE problem END AS reason
+  FROM c
+)
+SELECT call_no AS stop_id, response_time, closed_time, reason, address, postal_code,
+       date_diff('microsecond', response_time, closed_time) / 60000000.0 AS duration_min, row_no
+FROM r WHERE reason IN ('Traffic Stop', 'Pedestrian Check')
+"""
+
+#: Reference SQL (DuckDB) for ``prepare_complaints``.
+PREPARE_COMPLAINTS_SQL = """
+SELECT complaint_no, CAST(try_strptime(received, '%d-%b-%y') AS DATE) AS received_date, allegation, finding,
+       officer_no
+FROM complaint_log
+"""
+
+#: Reference SQL (DuckDB) for ``prepare_deadly_force``.
+PREPARE_DEADLY_FORCE_SQL = """
+WITH d AS (SELECT *, CAST(try_strptime(incident_date, '%m/%d/%y') AS DATE) AS incident_day
+           FROM deadly_force_log WHERE incident_key IS NOT NULL)
+SELECT incident_key, incident_day,
+       CAST(incident_day + try_cast(incident_time AS TIME) AS TIMESTAMP) AS date_time,
+       citizen_arrested, service_rendered, cit_demo
+FROM d
+"""

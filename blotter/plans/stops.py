@@ -139,3 +139,24 @@ def approx_stop_duration_quantiles(spark: SparkSession, root: str, accuracy: int
     return g.select("reason", "year", F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"),
                                                               F.col("_q").alias("minutes"))), "stops") \
             .select("reason", "year", "q", "stops", "minutes")
+
+
+#: Reference SQL (DuckDB) for ``stop_volume``.
+STOP_VOLUME_SQL = """
+WITH c AS (SELECT DISTINCT * FROM dispatch_calls),
+s AS (
+  SELECT call_no, response_time, address,
+         CASE WHEN problem IN ('*Traffic Stop', '*Pedestrian Check') THEN substr(problem, 2) ELSE problem END
+           AS reason
+  FROM c
+),
+g AS (
+  SELECT s.call_no, CAST(year(s.response_time) AS INTEGER) AS year, s.reason,
+         EXISTS (SELECT 1 FROM address_geocodes a WHERE a.address = s.address) AS hit
+  FROM s WHERE s.reason IN ('Traffic Stop', 'Pedestrian Check')
+),
+u AS (SELECT call_no, year, reason, hit FROM g UNION ALL SELECT call_no, year, 'All', hit FROM g)
+SELECT year, reason, count(DISTINCT call_no) AS stops, count(DISTINCT call_no) FILTER (WHERE hit) AS geocoded,
+       count(DISTINCT call_no) FILTER (WHERE hit) / count(DISTINCT call_no) AS share
+FROM u GROUP BY ALL
+"""

@@ -77,3 +77,15 @@ def check_shape(spark: SparkSession, root: str, expected: dict[str, tuple[int, i
     bad = {k: (got.get(k), v) for k, v in expected.items() if got.get(k) != v}
     if bad:
         raise AssertionError(f"unexpected shapes (got, expected): {bad}")
+
+
+#: Reference SQL (DuckDB) for ``ingest_raw_extracts``: the shape of each extract.
+INGEST_RAW_EXTRACTS_SQL = """
+SELECT 'dispatch_calls' AS table_name, count(*) AS row_count, 10 AS column_count FROM dispatch_calls
+UNION ALL SELECT 'arrest_charges', count(*), 8 FROM arrest_charges
+UNION ALL SELECT 'traffic_citations', count(*), 11 FROM traffic_citations
+UNION ALL SELECT 'force_incidents', count(*), 13 FROM force_incidents
+UNION ALL SELECT 'deadly_force_log', count(*), 6 FROM deadly_force_log
+UNION ALL SELECT 'jail_bookings', count(*), 6 FROM jail_bookings
+UNION ALL SELECT 'complaint_log', count(*), 5 FROM complaint_log
+"""
