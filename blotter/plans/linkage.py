@@ -252,10 +252,13 @@ def released_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return out
 
 
-def release_redacted_tables(spark: SparkSession, root: str) -> DataFrame:
-    """The column listing of the released tables (every listed column is kept)."""
-    tables = released_tables(spark, root)
-    rows = [(name, col, True) for name, df in tables.items() for col in df.columns]
+def release_redacted_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the released tables (under ``out_dir``, else a new folder in the
+    shared scratch space) and list their columns, every one of them kept."""
+    from blotter.session import fresh_subdir
+
+    paths = write_released_tables(spark, root, out_dir or fresh_subdir(spark, "released"))
+    rows = [(name, col, True) for name, path in paths.items() for col in spark.read.parquet(path).columns]
     return spark.createDataFrame(rows, "table_name string, column_name string, kept boolean")
 
 

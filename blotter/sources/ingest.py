@@ -32,7 +32,9 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType, fmt: str
 
 
 def stage_path(stage_dir: str, name: str) -> str:
-    return f"{stage_dir.rstrip('/')}/{name}"
+    """Stage tables are named like the extracts, so a stage folder can be read
+    with the same table readers as a raw folder."""
+    return f"{stage_dir.rstrip('/')}/{name}.parquet"
 
 
 def write_stage(df: DataFrame, stage_dir: str, name: str) -> str:
@@ -53,17 +55,21 @@ def ingest_raw_extracts(spark: SparkSession, root: str, stage_dir: str | None =
     """Shape of every raw extract, one row per extract.
 
     Every extract is opened with its declared schema before anything is
-    written, so a missing column fails the run with no new stage table. With
-    ``stage_dir`` each extract is then written as a typed stage table,
-    overwriting any earlier run. Row counts are one partial-aggregated pass
-    per extract.
+    written, so a missing column fails the run with no new stage table. Each
+    extract is then written as a typed stage table under ``stage_dir`` (a new
+    folder in the shared scratch space when not given), overwriting any
+    earlier run. Row counts are read back from the stage tables, one
+    partial-aggregated pass each.
     """
+    from blotter.session import fresh_subdir
+
+    stage_dir = stage_dir or fresh_subdir(spark, "stage")
     frames = {name: read_extract(spark, f"{root.rstrip('/')}/{name}.parquet", TABLES[name]) for name in names}
-    if stage_dir:
-        for name, df in frames.items():
-            write_stage(df, stage_dir, name)
-    counts = None
     for name, df in frames.items():
+        write_stage(df, stage_dir, name)
+    counts = None
+    for name in frames:
+        df = spark.read.parquet(stage_path(stage_dir, name))
         part = df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(len(df.columns)).alias("column_count"))
         counts = part if counts is None else counts.unionByName(part)
@@ -72,8 +78,10 @@ def ingest_raw_extracts(spark: SparkSession, root: str, stage_dir: str | None =
 
 def check_shape(spark: SparkSession, root: str, expected: dict[str, tuple[int, int]]) -> None:
     """Fail unless each extract has exactly the expected (rows, columns)."""
-    got = {r["table_name"]: (r["row_count"], r["column_count"])
-           for r in ingest_raw_extracts(spark, root, names=list(expected)).collect()}
+    got = {}
+    for name in expected:
+        df = read_extract(spark, f"{root.rstrip('/')}/{name}.parquet", TABLES[name])
+        got[name] = (df.count(), len(df.columns))
     bad = {k: (got.get(k), v) for k, v in expected.items() if got.get(k) != v}
     if bad:
         raise AssertionError(f"unexpected shapes (got, expected): {bad}")
