@@ -217,7 +217,12 @@ def code_map(codes: DataFrame):
     Code lists are small and of fixed size, so shipping one inside the plan is
     a broadcast that needs no join at all.
     """
-    pairs = sorted((r["code"], r["label"]) for r in codes.select("code", "label").collect())
+    from blotter.sources.tables import MAX_CODE_LIST_ROWS
+
+    rows = codes.select("code", "label").limit(MAX_CODE_LIST_ROWS + 1).collect()
+    if len(rows) > MAX_CODE_LIST_ROWS:
+        raise ValueError(f"code list over {MAX_CODE_LIST_ROWS} rows cannot be inlined")
+    pairs = sorted((r["code"], r["label"]) for r in rows)
     return F.create_map(*[F.lit(x) for kv in pairs for x in kv]) if pairs else None
 
 

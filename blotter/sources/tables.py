@@ -35,6 +35,11 @@ def read_declared(spark: SparkSession, path: str, schema) -> DataFrame:
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
+#: Largest code-list table that is broadcast or inlined into plans. Code lists
+#: are hand-made (a few hundred rows); a larger table means a wrong input.
+MAX_CODE_LIST_ROWS = 20_000
+
+
 class Sources:
     """Lazily opened tables of one folder holding ``<name>.parquet`` files.
 
@@ -87,8 +92,13 @@ class Sources:
     @cached_property
     def recode_lists(self) -> DataFrame:
         # Rows equal in (list_name, code, code2) are copies: keep one so that a
-        # lookup never fans out.
-        return self.table("recode_lists").dropDuplicates(["list_name", "code", "code2"])
+        # lookup never fans out. The size is checked once, because every list
+        # is broadcast to all tasks.
+        df = self.table("recode_lists")
+        rows = df.limit(MAX_CODE_LIST_ROWS + 1).count()
+        if rows > MAX_CODE_LIST_ROWS:
+            raise ValueError(f"recode_lists has over {MAX_CODE_LIST_ROWS} rows; code lists are broadcast")
+        return df.dropDuplicates(["list_name", "code", "code2"])
 
     @property
     def area_estimates(self) -> DataFrame:
