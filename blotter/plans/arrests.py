@@ -371,3 +371,67 @@ def choropleth_classes(spark: SparkSession, root: str, breaks=CHOROPLETH_BREAKS)
     lo, hi = F.min(r).over(w), F.max(r).over(w)
     return rates.select("geoid", "total_rate", cls.alias("class_no"),
                         F.when(hi > lo, (r - lo) / (hi - lo)).alias("scaled"))
+
+
+#: Reference SQL (DuckDB) for ``arrest_disparity``.
+ARREST_DISPARITY_SQL = """
+WITH codes AS (
+  SELECT code, any_value(category) AS category, any_value(rank) AS rank
+  FROM recode_lists WHERE list_name = 'arrest_offense' GROUP BY code
+),
+ch AS (
+  SELECT x.*, c.category, c.rank FROM arrest_charges x LEFT JOIN codes c ON x.ucc_code = c.code
+  WHERE x.arrest_date < TIMESTAMP '2018-01-01'
+),
+arr AS (
+  SELECT arrest_date, arrest_location, age, race, sex, ethnicity,
+         CASE WHEN count(rank) = count(*) THEN arg_min({'v': category}, (rank, row_no)).v END AS ms_type
+  FROM ch GROUP BY arrest_date, arrest_location, age, race, sex, ethnicity
+),
+city AS (
+  SELECT arr.*, l.in_city
+  FROM arr LEFT JOIN address_geocodes g ON arr.arrest_location = g.address
+           LEFT JOIN area_labels l ON l.geoid = g.geoid AND l.geo_level = 'tract'
+),
+scoped AS (
+  SELECT 'All' AS scope, race FROM city WHERE in_city = 1
+  UNION ALL SELECT ms_type, race FROM city WHERE in_city = 1 AND ms_type IS NOT NULL
+),
+counts AS (
+  SELECT scope,
+         CASE race WHEN 'A' THEN 'Asian' WHEN 'B' THEN 'Black' WHEN 'I' THEN 'Native American'
+                   WHEN 'H' THEN 'Latino/Hispanic' WHEN 'U' THEN 'Unknown' WHEN 'W' THEN 'White' END AS race,
+         count(*) AS arrests
+  FROM scoped GROUP BY ALL
+),
+shares AS (SELECT *, arrests / sum(arrests) OVER (PARTITION BY scope) AS share FROM counts),
+p AS (
+  SELECT variable, any_value(estimate) AS v FROM area_estimates WHERE geo_level = 'place' GROUP BY variable
+),
+w AS (
+  SELECT
+    max(v) FILTER (WHERE variable = 'white_pop') AS white, max(v) FILTER (WHERE variable = 'black_pop') AS black,
+    max(v) FILTER (WHERE variable = 'native_am_pop') AS native, max(v) FILTER (WHERE variable = 'asian_pop') AS asian,
+    max(v) FILTER (WHERE variable = 'two_more_black_white') AS bw,
+    max(v) FILTER (WHERE variable = 'two_more_black_native') AS bn,
+    max(v) FILTER (WHERE variable = 'two_more_white_native') AS wn,
+    max(v) FILTER (WHERE variable = 'two_more_white_asian') AS wa
+  FROM p
+),
+pop AS (
+  SELECT 'White' AS race, white AS population FROM w
+  UNION ALL SELECT 'Black', black + bw + bn FROM w
+  UNION ALL SELECT 'Native American', native + wn FROM w
+  UNION ALL SELECT 'Asian', asian + wa FROM w
+),
+rated AS (
+  SELECT s.scope, s.race, s.arrests, s.share,
+         CAST(round_even(CAST(s.arrests / (6 * p.population) * 1000 AS DECIMAL(38, 10)), 2) AS DOUBLE) AS rate
+  FROM shares s LEFT JOIN pop p ON s.race = p.race
+  WHERE s.race IS NOT NULL
+)
+SELECT r.scope, r.race, r.arrests, r.share, r.rate,
+       CASE WHEN wr.rate IS NULL OR wr.rate = 0 THEN NULL
+            ELSE CAST(round_even(CAST(r.rate / wr.rate AS DECIMAL(38, 10)), 2) AS DOUBLE) END AS ratio
+FROM rated r LEFT JOIN rated wr ON wr.scope = r.scope AND wr.race = 'White'
+"""

@@ -67,7 +67,7 @@ b AS (
 per AS (
   SELECT booking_id,
          count(DISTINCT coalesce(charge_description, chr(0))) AS n,
-         arg_min(category, (CASE WHEN rank IS NULL THEN 1 ELSE 0 END, rank, charge_sequence)) AS category
+         arg_min({'v': category}, (CASE WHEN rank IS NULL THEN 1 ELSE 0 END, rank, charge_sequence)).v AS category
   FROM b GROUP BY booking_id
 ),
 k AS (
