@@ -435,3 +435,154 @@ SELECT r.scope, r.race, r.arrests, r.share, r.rate,
             ELSE CAST(round_even(CAST(r.rate / wr.rate AS DECIMAL(38, 10)), 2) AS DOUBLE) END AS ratio
 FROM rated r LEFT JOIN rated wr ON wr.scope = r.scope AND wr.race = 'White'
 """
+
+
+#: Shared part of the reference SQL below: one row per arrest before 2018 with
+#: its most serious charge (label, type, initiation), warrant flags, decoded
+#: race, tract, city flag and jail flag; and the method-2 city populations.
+_ARRESTS_SQL_BASE = """
+WITH codes AS (
+  SELECT code, any_value(label) AS label, any_value(category) AS category, any_value(rank) AS rank,
+         any_value(initiation) AS initiation
+  FROM recode_lists WHERE list_name = 'arrest_offense' GROUP BY code
+),
+ch AS (
+  SELECT x.*, c.label, c.category, c.rank, c.initiation
+  FROM arrest_charges x LEFT JOIN codes c ON x.ucc_code = c.code
+  WHERE x.arrest_date < TIMESTAMP '2018-01-01'
+),
+arr AS (
+  SELECT arrest_date, arrest_location, age, race AS race_code, sex, ethnicity,
+         CASE WHEN count(rank) = count(*)
+              THEN arg_min({'c': category, 'l': label, 'i': initiation}, (rank, row_no)) END AS ms,
+         max(CASE WHEN category = 'Warrant' THEN 1 ELSE 0 END) AS any_warrant,
+         min(CASE WHEN category = 'Warrant' THEN 1 ELSE 0 END) AS warrant_only,
+         max(CASE WHEN starts_with(label, 'COUNTY WARRANT') THEN 1 ELSE 0 END) AS county_warrant,
+         max(CASE WHEN starts_with(label, 'CITY WARRANT') THEN 1 ELSE 0 END) AS city_warrant
+  FROM ch GROUP BY arrest_date, arrest_location, age, race, sex, ethnicity
+),
+geo AS (
+  SELECT arr.*, g.geoid, l.in_city,
+         CASE race_code WHEN 'A' THEN 'Asian' WHEN 'B' THEN 'Black' WHEN 'I' THEN 'Native American'
+                        WHEN 'H' THEN 'Latino/Hispanic' WHEN 'U' THEN 'Unknown' WHEN 'W' THEN 'White' END AS race,
+         CASE WHEN arrest_location IS NULL THEN NULL
+              WHEN arrest_location = '1100 W COURTHOUSE SQ' THEN 1 ELSE 0 END AS at_jail
+  FROM arr LEFT JOIN address_geocodes g ON arr.arrest_location = g.address
+           LEFT JOIN area_labels l ON l.geoid = g.geoid AND l.geo_level = 'tract'
+),
+city AS (SELECT * FROM geo WHERE in_city = 1),
+pv AS (
+  SELECT variable, any_value(estimate) AS v FROM area_estimates WHERE geo_level = 'place' GROUP BY variable
+),
+pw AS (
+  SELECT
+    max(v) FILTER (WHERE variable = 'white_pop') AS white, max(v) FILTER (WHERE variable = 'black_pop') AS black,
+    max(v) FILTER (WHERE variable = 'native_am_pop') AS native, max(v) FILTER (WHERE variable = 'asian_pop') AS asian,
+    max(v) FILTER (WHERE variable = 'two_more_black_white') AS bw,
+    max(v) FILTER (WHERE variable = 'two_more_black_native') AS bn,
+    max(v) FILTER (WHERE variable = 'two_more_white_native') AS wn,
+    max(v) FILTER (WHERE variable = 'two_more_white_asian') AS wa
+  FROM pv
+),
+pop AS (
+  SELECT 'White' AS race, white AS population FROM pw
+  UNION ALL SELECT 'Black', black + bw + bn FROM pw
+  UNION ALL SELECT 'Native American', native + wn FROM pw
+  UNION ALL SELECT 'Asian', asian + wa FROM pw
+)
+"""
+
+#: Reference SQL (DuckDB) for ``warrant_profile``.
+WARRANT_PROFILE_SQL = _ARRESTS_SQL_BASE + """
+, m AS (
+  SELECT count(*) AS arrests, sum(any_warrant) AS w, sum(county_warrant) AS cw, sum(city_warrant) AS tw,
+         sum(warrant_only) AS wo
+  FROM city
+)
+SELECT 'arrests' AS metric, CAST(arrests AS DOUBLE) AS value FROM m
+UNION ALL SELECT 'warrant_arrests', w FROM m
+UNION ALL SELECT 'county_warrant_arrests', cw FROM m
+UNION ALL SELECT 'city_warrant_arrests', tw FROM m
+UNION ALL SELECT 'warrant_only_arrests', wo FROM m
+UNION ALL SELECT 'warrant_share', CASE WHEN arrests > 0 THEN w / arrests END FROM m
+UNION ALL SELECT 'county_share', CASE WHEN arrests > 0 THEN cw / arrests END FROM m
+UNION ALL SELECT 'city_share', CASE WHEN arrests > 0 THEN tw / arrests END FROM m
+UNION ALL SELECT 'warrant_only_share', CASE WHEN w > 0 THEN wo / w END FROM m
+"""
+
+#: Reference SQL (DuckDB) for ``drug_disparity``.
+DRUG_DISPARITY_SQL = _ARRESTS_SQL_BASE + """
+, d AS (SELECT ms.l AS offense, race FROM city WHERE ms.c = 'Drug'),
+sc AS (SELECT 'All drug' AS scope, race FROM d UNION ALL SELECT offense, race FROM d),
+cnt AS (SELECT scope, race, count(*) AS n FROM sc GROUP BY ALL),
+grid AS (SELECT s.scope, p.race, p.population FROM (SELECT DISTINCT scope FROM sc) s, pop p),
+r AS (
+  SELECT g.scope, g.race, coalesce(c.n, 0) AS arrests, coalesce(c.n, 0) / (6 * g.population) * 1000 AS rate
+  FROM grid g LEFT JOIN cnt c ON c.scope = g.scope AND c.race = g.race
+)
+SELECT r.scope, r.race, r.arrests, r.rate,
+       CASE WHEN w.rate IS NULL OR w.rate = 0 THEN NULL ELSE r.rate / w.rate END AS ratio
+FROM r JOIN r w ON w.scope = r.scope AND w.race = 'White'
+"""
+
+#: Reference SQL (DuckDB) for ``top_offenses``.
+TOP_OFFENSES_SQL = _ARRESTS_SQL_BASE + """
+, t AS (
+  SELECT ms.l AS offense, any_value(ms.i) AS initiation, count(*) AS arrests,
+         count(*) FILTER (WHERE race = 'Black') AS b, count(*) FILTER (WHERE race = 'White') AS w
+  FROM city WHERE ms IS NOT NULL GROUP BY ms.l
+),
+o AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY arrests DESC, offense ASC) AS INTEGER) AS rank_no,
+         arrests / sum(arrests) OVER () AS share
+  FROM t
+),
+c AS (SELECT *, sum(share) OVER (ORDER BY rank_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_share
+      FROM o)
+SELECT rank_no, offense, arrests, share, cum_share,
+       CASE WHEN w = 0 THEN NULL
+            ELSE (b / (6 * (SELECT population FROM pop WHERE race = 'Black')) * 1000)
+                 / (w / (6 * (SELECT population FROM pop WHERE race = 'White')) * 1000) END AS ratio,
+       initiation
+FROM c WHERE rank_no <= 50
+"""
+
+#: Reference SQL (DuckDB) for ``tract_arrest_rates``; total counts every arrest
+#: with a known race.
+TRACT_ARREST_RATES_SQL = _ARRESTS_SQL_BASE + """
+, tv AS (
+  SELECT e.geoid, e.variable, any_value(e.estimate) AS v
+  FROM area_estimates e JOIN area_labels l ON l.geoid = e.geoid AND l.geo_level = 'tract' AND l.in_city = 1
+  WHERE e.geo_level = 'tract' GROUP BY ALL
+),
+tw AS (
+  SELECT geoid,
+    max(v) FILTER (WHERE variable = 'tot_pop') AS tot_pop,
+    max(v) FILTER (WHERE variable = 'white_pop') AS white_pop,
+    max(v) FILTER (WHERE variable = 'black_pop') + max(v) FILTER (WHERE variable = 'two_more_black_white')
+      + max(v) FILTER (WHERE variable = 'two_more_black_native') AS black_pop
+  FROM tv GROUP BY geoid
+),
+tracts AS (
+  SELECT l.geoid, tw.tot_pop, tw.white_pop, tw.black_pop
+  FROM area_labels l LEFT JOIN tw ON tw.geoid = l.geoid WHERE l.geo_level = 'tract' AND l.in_city = 1
+),
+cnt AS (
+  SELECT geoid, count(*) FILTER (WHERE race = 'Black') AS black, count(*) FILTER (WHERE race = 'White') AS white,
+         count(*) FILTER (WHERE race IS NOT NULL AND race <> 'White') AS non_white,
+         count(*) FILTER (WHERE race IS NOT NULL) AS total
+  FROM geo WHERE at_jail = 0 AND geoid IS NOT NULL GROUP BY geoid
+),
+r AS (
+  SELECT t.geoid, c.total, c.black, c.white, c.non_white,
+         CASE WHEN t.tot_pop <> 0 THEN c.total / (6 * t.tot_pop) * 1000 END AS total_rate,
+         c.black / (6 * CASE WHEN t.black_pop = 0 THEN 1 ELSE t.black_pop END) * 1000 AS black_rate,
+         CASE WHEN t.white_pop <> 0 THEN c.white / (6 * t.white_pop) * 1000 END AS white_rate,
+         CASE WHEN t.tot_pop - t.white_pop <> 0 THEN c.non_white / (6 * (t.tot_pop - t.white_pop)) * 1000 END
+           AS non_white_rate
+  FROM tracts t LEFT JOIN cnt c ON c.geoid = t.geoid
+)
+SELECT geoid, total, black, white, non_white, total_rate, black_rate, white_rate, non_white_rate,
+       CASE WHEN white_rate <> 0 THEN black_rate / white_rate END AS ratio
+FROM r
+"""
