@@ -164,3 +164,83 @@ def citation_cohorts(spark: SparkSession, root: str, top_locations: int = 3,
         F.struct(F.lit(name).alias("cohort"), F.col(name).alias("n")) for name in cohorts])))
     long = long.withColumn("tickets", F.when(F.col("n") > 0, F.col("n")))
     return long.select("cohort", "citation", "tickets", share_within("tickets", ["cohort"]).alias("share"))
+
+
+#: Shared part of the reference SQL below: one row per ticket encounter with its
+#: folded race and licence-only flag, and the method-2 populations (plus All).
+_ENCOUNTERS_SQL_BASE = """
+WITH full_codes AS (
+  SELECT code, code2, any_value(label) AS label FROM recode_lists
+  WHERE list_name = 'citation' AND code2 IS NOT NULL GROUP BY code, code2
+),
+title_codes AS (
+  SELECT code, any_value(label) AS label FROM recode_lists
+  WHERE list_name = 'citation' AND code2 IS NULL GROUP BY code
+),
+t AS (
+  SELECT x.violation_date, x.violation_location, x.sex, coalesce(x.race, 'U') AS race_code,
+         coalesce(f.label, tc.label, 'Other violation') AS citation
+  FROM traffic_citations x
+  LEFT JOIN full_codes f ON f.code = x.charge_title AND f.code2 = x.charge_section
+  LEFT JOIN title_codes tc ON tc.code = x.charge_title
+),
+enc AS (
+  SELECT CASE race_code WHEN 'A' THEN 'Asian' WHEN 'B' THEN 'Black' WHEN 'I' THEN 'Native American'
+                        WHEN 'H' THEN 'White' WHEN 'U' THEN 'Unknown' WHEN 'W' THEN 'White' END AS race,
+         count(*) AS tickets, bool_and(citation IN ('License', 'Insurance')) AS license_only
+  FROM t GROUP BY violation_date, violation_location, sex, race_code
+),
+pv AS (
+  SELECT variable, any_value(estimate) AS v FROM area_estimates WHERE geo_level = 'place' GROUP BY variable
+),
+pw AS (
+  SELECT
+    max(v) FILTER (WHERE variable = 'white_pop') AS white, max(v) FILTER (WHERE variable = 'black_pop') AS black,
+    max(v) FILTER (WHERE variable = 'native_am_pop') AS native, max(v) FILTER (WHERE variable = 'asian_pop') AS asian,
+    max(v) FILTER (WHERE variable = 'tot_pop') AS total, max(v) FILTER (WHERE variable = 'two_more_total') AS multi,
+    max(v) FILTER (WHERE variable = 'two_more_black_white') AS bw,
+    max(v) FILTER (WHERE variable = 'two_more_black_native') AS bn,
+    max(v) FILTER (WHERE variable = 'two_more_white_native') AS wn,
+    max(v) FILTER (WHERE variable = 'two_more_white_asian') AS wa
+  FROM pv
+),
+pop AS (
+  SELECT 'White' AS race, white AS population FROM pw
+  UNION ALL SELECT 'Black', black + bw + bn FROM pw
+  UNION ALL SELECT 'Native American', native + wn FROM pw
+  UNION ALL SELECT 'Asian', asian + wa FROM pw
+  UNION ALL SELECT 'All', total - (multi - (bw + bn + wn + wa)) FROM pw
+)
+"""
+
+#: Reference SQL (DuckDB) for ``citation_disparity``.
+CITATION_DISPARITY_SQL = _ENCOUNTERS_SQL_BASE + """
+, g AS (
+  SELECT race, sum(tickets) AS tickets, count(*) AS encounters FROM enc GROUP BY race
+  UNION ALL SELECT 'All', sum(tickets), count(*) FROM enc
+),
+r AS (
+  SELECT g.race, CAST(g.tickets AS BIGINT) AS tickets, g.encounters,
+         g.encounters / (SELECT count(*) FROM enc) AS share,
+         CASE WHEN p.population <> 0 THEN g.encounters / (2 * p.population) * 1000 END AS rate
+  FROM g LEFT JOIN pop p ON p.race = g.race
+)
+SELECT r.*, CASE WHEN w.rate <> 0 THEN r.rate / w.rate END AS ratio
+FROM r LEFT JOIN r w ON w.race = 'White'
+"""
+
+#: Reference SQL (DuckDB) for ``license_only_disparity``.
+LICENSE_ONLY_DISPARITY_SQL = _ENCOUNTERS_SQL_BASE + """
+, g AS (
+  SELECT race, count(*) AS encounters, count(*) FILTER (WHERE license_only) AS license_only FROM enc GROUP BY race
+  UNION ALL SELECT 'All', count(*), count(*) FILTER (WHERE license_only) FROM enc
+),
+r AS (
+  SELECT g.race, g.encounters, g.license_only,
+         CASE WHEN g.encounters > 0 THEN g.license_only / g.encounters END AS share,
+         CASE WHEN p.population <> 0 THEN g.license_only / (2 * p.population) * 1000 END AS rate
+  FROM g LEFT JOIN pop p ON p.race = g.race
+)
+SELECT r.*, CASE WHEN w.rate <> 0 THEN r.rate / w.rate END AS ratio
+FROM r LEFT JOIN r w ON w.race = 'White'
+"""
