@@ -1,49 +1,84 @@
 """Event-level flags over line-item tables (charges of an arrest, lines of a
-ticket, charges of a booking). Every window is partitioned by the event id,
-so one hash shuffle on that id serves all of them."""
+ticket, charges of a booking).
+
+Every flag is an aggregate per event id joined back to the lines, never a
+window over the event. The aggregation combines map-side, so a hot event (one
+key, or one row copied many times) reaches the shuffle as one partial row per
+task; the join back is a plain equi-join that AQE's skew handling splits
+across tasks. A window would put all of a hot event's lines in one task.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Name of the per-line identity added by :func:`with_line_id`.
+LINE_ID = "_line"
+
+
+def with_line_id(df: DataFrame, name: str = LINE_ID) -> DataFrame:
+    """Give every line an id unique within ``df``.
+
+    Apply it to a scan (or a filter of one): the id is the input split and
+    the position in it, so every branch of a plan and every retried task
+    computes the same id for the same line. Exact copies of a line get
+    different ids, which lets one copy be told apart from the others.
+    """
+    return df.withColumn(name, F.monotonically_increasing_id())
+
+
+def attach_event_aggregates(df: DataFrame, event_id: str, aggs: Mapping[str, Column]) -> DataFrame:
+    """Add per-event aggregates to every line of the event (see module doc)."""
+    per_event = df.groupBy(event_id).agg(*[col.alias(name) for name, col in aggs.items()])
+    return df.join(per_event, event_id, "left")
+
 
 def mark_first(df: DataFrame, event_id: str, order: Sequence[Column], name: str,
-               skip_event_if_null: str | None = None) -> DataFrame:
-    """Set ``name`` to 1 on the first row of each event under ``order``, else 0.
+               skip_event_if_null: str | None = None, line_id: str = LINE_ID) -> DataFrame:
+    """Set ``name`` to 1 on the first line of each event under ``order``, else 0.
 
-    With ``skip_event_if_null`` an event having any null in that column gets no
-    marked row at all.
+    ``order`` holds ascending sort expressions (write ``nulls last`` as an
+    explicit flag column in the order); the line id breaks the remaining ties,
+    so exactly one line per event is marked, even among exact copies. With
+    ``skip_event_if_null`` an event having any null in that column gets no
+    marked line at all. ``df`` must carry ``line_id`` (:func:`with_line_id`).
     """
-    w = Window.partitionBy(event_id).orderBy(*order)
-    first = F.row_number().over(w) == 1
+    key = F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(order)], F.col(line_id).alias("_line"))
+    aggs = {"_first": F.min(key)}
+    if skip_event_if_null:
+        aggs["_skip"] = F.max(F.col(skip_event_if_null).isNull().cast("int"))
+    out = attach_event_aggregates(df, event_id, aggs)
+    mark = F.col(line_id) == F.col("_first._line")
     if skip_event_if_null:
-        any_null = F.max(F.col(skip_event_if_null).isNull().cast("int")).over(
-            Window.partitionBy(event_id)) == 1
-        first = first & ~any_null
-    return df.withColumn(name, first.cast("int"))
+        mark = mark & (F.col("_skip") == 0)
+    return out.withColumn(name, F.coalesce(mark, F.lit(False)).cast("int")).drop(*aggs)
 
 
 def event_any_all(df: DataFrame, event_id: str, predicate: Column,
                   any_name: str, all_name: str) -> DataFrame:
-    """Flag every row of events where any row, or every row, satisfies
+    """Flag every line of events where any line, or every line, satisfies
     ``predicate`` (a null test counts as false)."""
-    w = Window.partitionBy(event_id)
     p = F.coalesce(predicate, F.lit(False)).cast("int")
-    return (df.withColumn(any_name, F.max(p).over(w).cast("int"))
-              .withColumn(all_name, F.min(p).over(w).cast("int")))
+    return attach_event_aggregates(df, event_id, {any_name: F.max(p), all_name: F.min(p)})
 
 
 def distinct_count_within(df: DataFrame, event_id: str, col: str, name: str) -> DataFrame:
     """Number of distinct ``col`` values in the event, null counted as a value.
 
     Wrapping the value in a struct makes a null value a distinct, countable
-    element; the set is bounded by the event's line items.
+    element; Spark plans the distinct count as a map-side dedup of (event,
+    value) pairs followed by a partial count.
     """
-    w = Window.partitionBy(event_id)
-    return df.withColumn(name, F.size(F.collect_set(F.struct(F.col(col))).over(w)).cast("int"))
+    return attach_event_aggregates(df, event_id, {name: F.count_distinct(F.struct(F.col(col))).cast("int")})
+
+
+def nulls_last(col) -> Column:
+    """Sort key that puts nulls after every value (0 for values, 1 for null)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return c.isNull().cast("int")
 
 
 def count_bucket(col) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import EARTH_RADIUS_M, haversine_m, metres_to_lat_degrees
@@ -80,9 +80,18 @@ def space_time_candidates(events: DataFrame, stops: DataFrame, *, window_minutes
 
 
 def best_per_event(pairs: DataFrame, event_id: str, order: list[Column]) -> DataFrame:
-    """Keep one pair per event: the first under ``order`` (give a unique tie key)."""
-    w = Window.partitionBy(event_id).orderBy(*order)
-    return pairs.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    """Keep one pair per event: the smallest under ``order``, a list of
+    ascending key expressions ending in a unique tie key.
+
+    A ``min`` over a struct of the keys and the other columns is an
+    aggregation, so it combines map-side: an event with many candidate pairs
+    (a busy place and hour) never gathers its pairs in one task.
+    """
+    others = [c for c in pairs.columns if c != event_id]
+    key = F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(order)],
+                   F.struct(*[F.col(c) for c in others]).alias("_row"))
+    best = pairs.groupBy(event_id).agg(F.min(key).alias("_best"))
+    return best.select(event_id, *[F.col(f"_best._row.{c}").alias(c) for c in others])
 
 
 def street_gate(dist: Column, street_distance: Column, near_m: float = 100.0,

@@ -18,6 +18,7 @@ from blotter.functions.numeric import per_capita, round_half_even, safe_div
 from blotter.functions.similarity import jaro_winkler
 from blotter.functions.temporal import minutes_between, month_start
 from blotter.functions.text import before_first_comma, drop_first_token, squish
+from blotter.operators.events import attach_event_aggregates
 from blotter.operators.linkage import band_join_after
 from blotter.operators.rates import ratio_to_reference, reference_value, share_within
 from blotter.operators.stats import pearson
@@ -138,8 +139,7 @@ def force_injuries(spark: SparkSession, root: str) -> DataFrame:
     force-type mix among injured incidents."""
     f = ForceInputs(spark, root)
     df = f.force
-    w = Window.partitionBy("incident_key")
-    df = (df.withColumn("_civ", F.max("cit_injured").over(w)).withColumn("_off", F.max("off_injured").over(w)))
+    df = attach_event_aggregates(df, "incident_key", {"_civ": F.max("cit_injured"), "_off": F.max("off_injured")})
     parts = []
     for party, flag in (("civilian", "_civ"), ("officer", "_off")):
         aggs = [F.count_distinct("incident_key").alias("incidents"),

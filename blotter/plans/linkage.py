@@ -117,10 +117,10 @@ def score_street_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def best_stop_order() -> list:
-    """Preference among candidate stops of one event: nearest, then earliest,
-    then lowest export row number (stop id as a final tie key)."""
-    return [F.col("dist_m").asc(), F.col("minutes_before").desc(), F.col("s_row_no").asc(),
-            F.col("stop_id").asc()]
+    """Preference among candidate stops of one event, as ascending keys:
+    nearest, then earliest (largest gap before the event), then lowest export
+    row number, with the stop id as a final tie key."""
+    return [F.col("dist_m"), -F.col("minutes_before"), F.col("s_row_no"), F.col("stop_id")]
 
 
 def best_stop(pairs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import haversine_m
@@ -18,7 +18,8 @@ from blotter.functions.temporal import (combine_date_time, minutes_between, mont
                                         parse_d_mon_yy, parse_mdy)
 from blotter.functions.text import (before_first_comma, extract_zip, squish,
                                     strip_leading_zeros, title_case)
-from blotter.operators.events import count_bucket, distinct_count_within, event_any_all, mark_first
+from blotter.operators.events import (count_bucket, distinct_count_within, event_any_all, mark_first, nulls_last,
+                                      with_line_id)
 from blotter.operators.ids import dense_ids, stable_id
 from blotter.operators.recode import (FORCE_RACE_WORDS, RACE_CODES, SEX_CODES,
                                       classify_by_pattern, decode_strict, lookup_required)
@@ -78,7 +79,7 @@ def prepare_arrests_from(charges: DataFrame, offense_codes: DataFrame,
     df = charges
     if end is not None:
         df = df.filter(F.col("arrest_date") < F.lit(end).cast("timestamp_ntz"))
-    df = df.withColumn("arrest_id", stable_id("arrest_date", "arrest_location", "age",
+    df = with_line_id(df).withColumn("arrest_id", stable_id("arrest_date", "arrest_location", "age",
                                               "race", "sex", "ethnicity"))
     codes = offense_codes.select(
         F.col("code").alias("_code"), F.col("label").alias("offense"),
@@ -94,8 +95,7 @@ def prepare_arrests_from(charges: DataFrame, offense_codes: DataFrame,
                 .otherwise(F.col("offense_type")))
             .withColumn("month", month_start("arrest_date")))
     df = event_any_all(df, "arrest_id", F.col("offense_type") == "Warrant", "any_warrant", "warrant_only")
-    df = mark_first(df, "arrest_id", [F.col("rank").asc_nulls_last(), F.col("row_no").asc()],
-                    "most_serious", skip_event_if_null="rank")
+    df = mark_first(df, "arrest_id", [F.col("rank"), F.col("row_no")], "most_serious", skip_event_if_null="rank")
     return df.select("row_no", "arrest_id", "arrest_date", "month", "arrest_location", "age",
                      "race", "sex", "ethnicity", "ucc_code", "offense", "offense_type", "rank",
                      "drug_type", "initiation", "any_warrant", "warrant_only", "most_serious")
@@ -146,7 +146,9 @@ def geocoded_arrests_from(arrests: DataFrame, geocodes: DataFrame, labels: DataF
     else:
         near = F.coalesce((haversine_m("long", "lat", F.lit(site[1]), F.lit(site[0])) < radius_m)
                           .cast("int"), F.lit(0))
-    df = df.withColumn("near_site", F.max(near).over(Window.partitionBy("arrest_id")).cast("int"))
+    # The point comes from the arrest location, which is part of the arrest's
+    # identity, so every charge of an arrest has the same point and flag.
+    df = df.withColumn("near_site", near.cast("int"))
     top = (df.filter(F.col("arrest_location").isNotNull())
              .groupBy("arrest_location").agg(F.count_distinct("arrest_id").alias("_n"))
              .orderBy(F.col("_n").desc(), F.col("arrest_location").asc()).limit(top_k)
@@ -287,8 +289,8 @@ def prepare_bookings_from(bookings: DataFrame, charge_codes: DataFrame) -> DataF
     codes = F.broadcast(charge_codes.select(
         F.col("code").alias("_code"), F.col("label").alias("charge_label"),
         F.col("category").alias("charge_category"), F.col("rank")))
-    df = bookings.join(codes, F.col("charge_description") == F.col("_code"), "left").drop("_code")
-    df = mark_first(df, "booking_id", [F.col("rank").asc_nulls_last(), F.col("charge_sequence").asc()],
+    df = with_line_id(bookings).join(codes, F.col("charge_description") == F.col("_code"), "left").drop("_code")
+    df = mark_first(df, "booking_id", [nulls_last("rank"), F.col("rank"), F.col("charge_sequence")],
                     "most_serious")
     df = distinct_count_within(df, "booking_id", "charge_description", "charge_count")
     df = df.withColumn("count_bucket", count_bucket("charge_count"))
@@ -363,3 +365,28 @@ SELECT incident_key, incident_day,
        citizen_arrested, service_rendered, cit_demo
 FROM d
 """
+
+#: Reference SQL (DuckDB) for ``prepare_bookings``.
+PREPARE_BOOKINGS_SQL = """
+WITH codes AS (
+  SELECT code, any_value(label) AS label, any_value(category) AS category, any_value(rank) AS rank
+  FROM recode_lists WHERE list_name = 'jail_charge' GROUP BY code
+),
+b AS (
+  SELECT j.*, c.label AS charge_label, c.category AS charge_category, c.rank
+  FROM jail_bookings j LEFT JOIN codes c ON j.charge_description = c.code
+),
+m AS (
+  SELECT *,
+         CASE WHEN row_number() OVER (PARTITION BY booking_id ORDER BY rank NULLS LAST, charge_sequence) = 1
+              THEN 1 ELSE 0 END AS most_serious,
+         CAST(count(DISTINCT coalesce(charge_description, chr(0))) OVER (PARTITION BY booking_id) AS INTEGER)
+           AS charge_count
+  FROM b
+)
+SELECT booking_id, inmate_id, booking_date, charge_sequence, charge_description, charge_label, charge_category,
+       rank, release_reason, most_serious, charge_count,
+       CASE WHEN charge_count <= 4 THEN CAST(charge_count AS VARCHAR) WHEN charge_count <= 10 THEN '5-10'
+            ELSE '>10' END AS count_bucket
+FROM m
+"""
