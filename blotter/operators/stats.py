@@ -62,27 +62,43 @@ def ols_columns(prefix: str = "") -> dict[str, Column]:
 
 
 def exact_median(df, by: list[str], value: str, name: str = "median"):
-    """Interpolated median of ``value`` per group, without buffering a group's
-    rows in one aggregation buffer.
-
-    Rows are first reduced to (group, value, count) with map-side combining,
-    so a group's work is bounded by its number of distinct values (for example
-    86,400 durations at one-second resolution under a day), then a cumulative
-    count per group finds the one or two middle values.
+    """Interpolated median of ``value`` per group, exact, with no group held by
+    one task.
+
+    Rows are reduced to (group, value, count) with map-side combining, then
+    range-partitioned on (group, value): a large group (for example the
+    citywide group, which holds every row) spans many range partitions. Each
+    partition's counts per group are small per-partition totals; their
+    running sums give every row its global position within its group, and the
+    one or two middle values are picked from those positions. The sorted
+    counts are checkpointed so that both uses see the same partitioning.
     """
     from pyspark.sql import Window
 
     counts = (df.filter(F.col(value).isNotNull())
                 .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    counts = (counts.withColumn("_cum", F.sum("_c").over(w))
-                    .withColumn("_n", F.sum("_c").over(Window.partitionBy(*by))))
+    ranged = (counts.repartitionByRange(*[F.col(c) for c in by], F.col(value))
+                    .sortWithinPartitions(*by, value)
+                    .withColumn("_p", F.spark_partition_id())
+                    .checkpoint(eager=True))
+    # Running count inside each (partition, group) slice: bounded by the
+    # partition's size, not the group's.
+    local = Window.partitionBy("_p", *by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranged = ranged.withColumn("_local", F.sum("_c").over(local))
+    slices = ranged.groupBy("_p", *by).agg(F.sum("_c").alias("_slice"))
+    # One row per (partition, group) slice: tiny, so ordering slices of a
+    # group is cheap even for the largest group.
+    before = Window.partitionBy(*by).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (slices.withColumn("_offset", F.coalesce(F.sum("_slice").over(before), F.lit(0)))
+                    .withColumn("_n", F.sum("_slice").over(Window.partitionBy(*by))))
+    pos = ranged.join(slices.drop("_slice"), ["_p", *by], "inner").withColumn("_cum", F.col("_offset") + F.col("_local"))
     k1 = F.floor((F.col("_n") + 1) / 2)
     k2 = F.floor(F.col("_n") / 2) + 1
     prev = F.col("_cum") - F.col("_c")
     hit1 = (prev < k1) & (k1 <= F.col("_cum"))
     hit2 = (prev < k2) & (k2 <= F.col("_cum"))
-    return (counts.groupBy(*by)
-                  .agg(F.max(F.when(hit1, F.col(value))).alias("_v1"),
-                       F.max(F.when(hit2, F.col(value))).alias("_v2"))
-                  .select(*by, ((F.col("_v1") + F.col("_v2")) / 2.0).alias(name)))
+    return (pos.filter(hit1 | hit2)
+               .groupBy(*by)
+               .agg(F.max(F.when(hit1, F.col(value))).alias("_v1"),
+                    F.max(F.when(hit2, F.col(value))).alias("_v2"))
+               .select(*by, ((F.col("_v1") + F.col("_v2")) / 2.0).alias(name)))

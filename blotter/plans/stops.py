@@ -160,3 +160,22 @@ SELECT year, reason, count(DISTINCT call_no) AS stops, count(DISTINCT call_no) F
        count(DISTINCT call_no) FILTER (WHERE hit) / count(DISTINCT call_no) AS share
 FROM u GROUP BY ALL
 """
+
+
+#: Reference SQL (DuckDB) for ``stop_durations``.
+STOP_DURATIONS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM dispatch_calls),
+s AS (
+  SELECT call_no, address, date_diff('microsecond', response_time, closed_time) / 60000000.0 AS minutes
+  FROM c WHERE problem IN ('*Traffic Stop', 'Traffic Stop')
+),
+t AS (SELECT * FROM s WHERE minutes > 0 AND minutes < 1440),
+g AS (
+  SELECT t.*, l.geoid FROM t
+  JOIN address_geocodes a ON a.address = t.address
+  JOIN area_labels l ON l.geoid = a.geoid AND l.geo_level = 'tract' AND l.in_city = 1
+),
+u AS (SELECT 'city' AS area, call_no, minutes FROM t UNION ALL SELECT geoid, call_no, minutes FROM g)
+SELECT area, count(DISTINCT call_no) AS stops, avg(minutes) AS mean_min, median(minutes) AS median_min
+FROM u GROUP BY area HAVING area = 'city' OR count(DISTINCT call_no) > 100
+"""

@@ -54,3 +54,20 @@ def test_best_per_event_takes_smallest_key(spark):
     best = best_per_event(pairs, "event_id", [F.col("dist_m"), -F.col("minutes_before"), F.col("stop_id")])
     assert sorted((r["event_id"], r["stop_id"]) for r in best.collect()) == [("e", "s3"), ("f", "s4")]
     assert set(best.columns) == set(pairs.columns)
+
+
+def test_exact_median_with_one_group_holding_most_rows(spark):
+    import random
+    import statistics
+
+    from blotter.operators.stats import exact_median
+
+    rng = random.Random(7)
+    rows = [("big", rng.random() * 100) for _ in range(5001)] + [("big", 50.0)] * 300
+    rows += [("even", v) for v in (1.0, 2.0, 3.0, 10.0)] + [("one", 4.0), ("nulls", None), ("one", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    got = {r["g"]: r["median"] for r in exact_median(df, ["g"], "v").collect()}
+    want = {g: statistics.median([v for k, v in rows if k == g and v is not None]) for g in ("big", "even", "one")}
+    assert set(got) == set(want)
+    for g, v in want.items():
+        assert abs(got[g] - v) < 1e-12
