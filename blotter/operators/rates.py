@@ -36,3 +36,13 @@ def frequency(df: DataFrame, by: Sequence[str], event_id: str | None = None,
     """Counts per group (distinct events when ``event_id`` is given)."""
     agg = F.count_distinct(event_id) if event_id else F.count(F.lit(1))
     return df.groupBy(*by).agg(agg.alias(name))
+
+
+def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
+    """Add the columns of ``scalars`` to every row of ``df``.
+
+    ``scalars`` must be one row, such as a global aggregate (an ``agg`` with no
+    grouping always yields exactly one row). It is broadcast, so attaching it
+    is a map-side projection of ``df``, never a join of two large sides.
+    """
+    return df.crossJoin(F.broadcast(scalars))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from blotter.functions.numeric import per_capita, round_half_even, safe_div
 from blotter.functions.temporal import epoch_seconds
 from blotter.functions.tdist import t_critical, t_p_value
-from blotter.operators.rates import ratio_to_reference, reference_value
+from blotter.operators.rates import attach_scalars, ratio_to_reference, reference_value
 from blotter.operators.stats import ols_columns, pearson, pearson_parts
 from blotter.plans.population import city_population_from, race_denominators, tract_dimension_from
 from blotter.plans.prepare import JAIL_ADDRESS, geocoded_arrests, prepare_arrests_from
@@ -88,7 +88,7 @@ def arrest_volume(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("arrest_id").cast("double").alias("arrests"),
         F.count_distinct(F.when(F.col("in_city") == 1, F.col("arrest_id"))).alias("_in_city"))
     den = a.pops.filter(F.col("race") == "All").select(F.col("population").alias("_den"))
-    scal = (totals.join(stats.join(den, how="inner"), how="inner")
+    scal = (attach_scalars(totals, attach_scalars(stats, den))
             .select(epoch_seconds("_first").alias("first_date"), epoch_seconds("_last").alias("last_date"),
                     "charges", "arrests", (F.col("arrests") / ARREST_YEARS).alias("yearly_mean"),
                     F.col("monthly_mean").cast("double").alias("monthly_mean"),
@@ -166,7 +166,7 @@ def top_offenses(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
         F.count_if(F.col("race") == "Black").alias("_b"),
         F.count_if(F.col("race") == "White").alias("_w"),
         F.first("ms_initiation").alias("initiation"))
-    g = g.join(_pop_of(a.pops, "Black"), how="inner").join(_pop_of(a.pops, "White"), how="inner")
+    g = attach_scalars(attach_scalars(g, _pop_of(a.pops, "Black")), _pop_of(a.pops, "White"))
     order = Window.orderBy(F.col("arrests").desc(), F.col("offense").asc())
     g = (g.withColumn("share", safe_div(F.col("arrests"), F.sum("arrests").over(Window.partitionBy())))
           .withColumn("rank_no", F.row_number().over(order))
@@ -210,8 +210,8 @@ def initiation_profile(spark: SparkSession, root: str, min_arrests: int = 200) -
                              F.lit(None).cast("double").alias("ratio"))
     calls = classed.filter(F.col("ms_initiation") == "call").groupBy(F.col("ms_offense").alias("offense")).agg(
         F.count_if(F.col("race") == "Black").alias("_b"), F.count_if(F.col("race") == "White").alias("_w"))
-    calls = (calls.filter((F.col("_b") > min_arrests) & (F.col("_w") > min_arrests))
-             .join(_pop_of(a.pops, "Black"), how="inner").join(_pop_of(a.pops, "White"), how="inner"))
+    calls = calls.filter((F.col("_b") > min_arrests) & (F.col("_w") > min_arrests))
+    calls = attach_scalars(attach_scalars(calls, _pop_of(a.pops, "Black")), _pop_of(a.pops, "White"))
     calls = calls.select(F.lit("call").alias("initiation"), "offense", (F.col("_b") + F.col("_w")).alias("arrests"),
                          F.lit(None).cast("double").alias("share"), _bw_ratio("_b", "_w").alias("ratio"))
     return by_init.unionByName(calls)

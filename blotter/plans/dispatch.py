@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.numeric import safe_div
 from blotter.functions.temporal import minutes_between
-from blotter.operators.rates import share_within
+from blotter.operators.rates import attach_scalars, share_within
 from blotter.plans.prepare import clean_reason, distinct_calls, prepare_arrests_from, prepare_citations_from, \
     prepare_stops_from
 from blotter.sources.tables import Sources
@@ -22,7 +22,7 @@ def busiest_addresses(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     per = calls.filter(F.col("address").isNotNull()).groupBy("address").agg(F.count(F.lit(1)).alias("calls"))
     top = per.orderBy(F.col("calls").desc(), F.col("address").asc()).limit(k)
     top = top.withColumn("rank_no", F.row_number().over(Window.orderBy(F.col("calls").desc(), F.col("address").asc())))
-    return top.join(total, how="inner").select(F.col("rank_no").cast("int").alias("rank_no"), "address", "calls",
+    return attach_scalars(top, total).select(F.col("rank_no").cast("int").alias("rank_no"), "address", "calls",
                                                safe_div("calls", "_total").alias("share"))
 
 

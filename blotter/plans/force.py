@@ -20,7 +20,7 @@ from blotter.functions.temporal import minutes_between, month_start
 from blotter.functions.text import before_first_comma, drop_first_token, squish
 from blotter.operators.events import attach_event_aggregates
 from blotter.operators.linkage import band_join_after
-from blotter.operators.rates import ratio_to_reference, reference_value, share_within
+from blotter.operators.rates import attach_scalars, ratio_to_reference, reference_value, share_within
 from blotter.operators.stats import pearson
 from blotter.plans.arrests import ARREST_YEARS, arrest_level
 from blotter.plans.citations import fold_race
@@ -101,11 +101,11 @@ def force_by_zip(spark: SparkSession, root: str) -> DataFrame:
     per = recent.filter(F.col("zip").isNotNull()).groupBy("zip").agg(
         F.count_distinct("incident_key").alias("incidents"))
     zips = zip_dimension(spark, root).filter(F.col("method") == 2).select("zip", "denominator", "non_white")
-    z = zips.join(per, "zip", "left").join(total, how="inner")
+    z = attach_scalars(zips.join(per, "zip", "left"), total)
     z = z.select("zip", "incidents", safe_div("incidents", "_all").alias("share"),
                  safe_div(F.col("denominator"), F.sum("denominator").over(Window.partitionBy())).alias("pop_share"),
                  per_capita("incidents", "denominator", ZIP_YEARS).alias("rate"), "non_white")
-    summary = z.agg(pearson("rate", "non_white").alias("r")).join(total, how="inner").select(
+    summary = attach_scalars(z.agg(pearson("rate", "non_white").alias("r")), total).select(
         F.lit("ALL").alias("zip"), F.col("_with_zip").alias("incidents"),
         safe_div("_with_zip", "_all").alias("share"), F.lit(None).cast("double").alias("pop_share"),
         F.lit(None).cast("double").alias("rate"), "r")
@@ -200,7 +200,7 @@ def deadly_force_profile(spark: SparkSession, root: str) -> DataFrame:
     metrics = head.select(F.inline(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.lit(None).cast("string").alias("category"),
                  v.cast("double").alias("value")) for m, v in rows])))
-    svc = df.groupBy("service_rendered").agg(F.count_distinct("incident_key").alias("n")).join(head, how="inner")
+    svc = attach_scalars(df.groupBy("service_rendered").agg(F.count_distinct("incident_key").alias("n")), head)
     svc = svc.select(F.lit("service").alias("metric"), F.col("service_rendered").alias("category"),
                      safe_div("n", "incidents").alias("value"))
     return metrics.unionByName(svc)

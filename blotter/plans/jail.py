@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.numeric import safe_div
 from blotter.functions.temporal import epoch_seconds
-from blotter.operators.rates import share_within
+from blotter.operators.rates import attach_scalars, share_within
 from blotter.plans.prepare import prepare_bookings_from
 from blotter.sources.tables import Sources
 
@@ -34,7 +34,8 @@ def jail_transfer_profile(spark: SparkSession, root: str) -> DataFrame:
                         F.count_if((F.col("_t") == 1) & (F.col("_h") == 1)).alias("_hold"))
     head = df.agg(F.count_distinct("booking_id").alias("bookings"), F.count_distinct("inmate_id").alias("people"),
                   epoch_seconds(F.min("booking_date")).alias("first_date"),
-                  epoch_seconds(F.max("booking_date")).alias("last_date")).join(b, how="inner")
+                  epoch_seconds(F.max("booking_date")).alias("last_date"))
+    head = attach_scalars(head, b)
     names = [("bookings", F.col("bookings")), ("people", F.col("people")), ("first_date", F.col("first_date")),
              ("last_date", F.col("last_date")), ("transfer_bookings", F.col("transfer_bookings")),
              ("hold_share", safe_div("_hold", "transfer_bookings"))]

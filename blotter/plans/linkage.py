@@ -25,6 +25,7 @@ from blotter.functions.text import before_first_comma
 from blotter.operators.checks import check_columns
 from blotter.operators.ids import dense_ids
 from blotter.operators.linkage import best_per_event, space_time_candidates, street_gate
+from blotter.operators.rates import attach_scalars
 from blotter.plans.prepare import (STUDY_END, attach_points, prepare_arrests_from, prepare_citations_from,
                                    prepare_stops_from)
 from blotter.sources.tables import Sources
@@ -198,7 +199,7 @@ def linkage_summary(spark: SparkSession, root: str) -> DataFrame:
     al = a.agg(F.count_distinct("arrest_id").alias("arrests_linked"))
     ct = li.encounters().agg(F.count(F.lit(1)).alias("citations_total"))
     cl = c.agg(F.count_distinct("citation_id").alias("citations_linked"))
-    row = s.join(at, how="inner").join(al, how="inner").join(ct, how="inner").join(cl, how="inner")
+    row = attach_scalars(attach_scalars(attach_scalars(attach_scalars(s, at), al), ct), cl)
     row = row.select("*",
                      round_half_even(safe_div("stops_to_either", "stops_total"), 3).alias("share_stops_linked"),
                      round_half_even(safe_div("arrests_linked", "arrests_total"), 3).alias("share_arrests_linked"),
