@@ -83,8 +83,8 @@ def force_disparity(spark: SparkSession, root: str) -> DataFrame:
     out = out.join(monthly.withColumn("race", F.lit("All")), "race", "left")
     gap = reference_value("per_arrest", "race", "Black") - reference_value("per_arrest", "race", "White")
     return out.select("race", "incidents", "actions", "per_capita", "per_arrest",
-                      round_half_even(ratio_to_reference("per_capita", "race", "White"), 2).alias("ratio_capita"),
-                      round_half_even(ratio_to_reference("per_arrest", "race", "White"), 2).alias("ratio_arrest"),
+                      ratio_to_reference("per_capita", "race", "White").alias("ratio_capita"),
+                      ratio_to_reference("per_arrest", "race", "White").alias("ratio_arrest"),
                       gap.alias("gap"), F.col("monthly_median").cast("double").alias("monthly_median"))
 
 
