@@ -66,9 +66,16 @@ def _jw_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
+# The score is a pure function, but Catalyst copies a deterministic expression
+# into every filter and projection that reads its column, so a gate followed
+# by an output column would run the Python scorer twice. Declaring it
+# non-deterministic keeps it in one place in the plan.
+_jw_once = _jw_udf.asNondeterministic()
+
+
 def jaro_winkler(a, b) -> Column:
     """Column expression for :func:`jaro_winkler_distance` (prefix weight 0.1)."""
-    return _jw_udf(_c(a), _c(b))
+    return _jw_once(_c(a), _c(b))
 
 
 def _ship_by_value() -> None:

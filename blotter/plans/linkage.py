@@ -58,9 +58,11 @@ def event_points(events: DataFrame, geocodes: DataFrame, id_col: str) -> DataFra
 
 def arrest_events(charges: DataFrame, offense_codes: DataFrame) -> DataFrame:
     """Distinct arrests of all years (no study-period cut): ``arrest_id, ts, location``."""
+    # Time and place are part of the arrest's identity, so a distinct over
+    # (id, time, place) is one row per arrest, and it hash-aggregates map-side.
     prepared = prepare_arrests_from(charges, offense_codes, end=None)
-    return prepared.groupBy("arrest_id").agg(F.first("arrest_date").alias("ts"),
-                                             F.first("arrest_location").alias("location"))
+    return prepared.select("arrest_id", F.col("arrest_date").alias("ts"),
+                           F.col("arrest_location").alias("location")).distinct()
 
 
 def stop_candidates(events: DataFrame, stops: DataFrame) -> DataFrame:
@@ -88,8 +90,8 @@ class LinkInputs:
         t = prepare_citations_from(self.src.traffic_citations, self.src.code_list("citation"))
         if end is not None:
             t = t.filter(F.col("violation_date") < F.lit(end).cast("timestamp_ntz"))
-        return t.groupBy("citation_id").agg(F.first("violation_date").alias("ts"),
-                                            F.first("violation_location").alias("location"))
+        return t.select("citation_id", F.col("violation_date").alias("ts"),
+                        F.col("violation_location").alias("location")).distinct()
 
     def event_points(self, events: DataFrame, id_col: str) -> DataFrame:
         return event_points(events, self.geocodes, id_col)
