@@ -79,3 +79,27 @@ k AS (
 SELECT count_bucket, charge_category, count(*) AS bookings, count(*) / sum(count(*)) OVER () AS share
 FROM k GROUP BY ALL
 """
+
+#: Reference SQL (DuckDB) for ``jail_transfer_profile``.
+JAIL_TRANSFER_PROFILE_SQL = """
+WITH codes AS (SELECT code, any_value(label) AS label, any_value(category) AS category
+               FROM recode_lists WHERE list_name = 'jail_charge' GROUP BY code),
+b AS (SELECT j.*, c.label, c.category FROM jail_bookings j LEFT JOIN codes c ON j.charge_description = c.code),
+t AS (SELECT booking_id, bool_or(release_reason = 'Released to Immigration Custody') AS transfer,
+             bool_or(category = 'Hold') AS hold FROM b GROUP BY booking_id),
+h AS (
+  SELECT (SELECT count(DISTINCT booking_id) FROM b) AS bookings, (SELECT count(DISTINCT inmate_id) FROM b) AS people,
+         (SELECT epoch(min(booking_date)) FROM b) AS first_date, (SELECT epoch(max(booking_date)) FROM b) AS last_date,
+         (SELECT count(*) FROM t WHERE transfer) AS transfers,
+         (SELECT count(*) FROM t WHERE transfer AND hold) AS holds
+),
+o AS (SELECT * FROM b WHERE release_reason = 'Released to Immigration Custody' AND category IS DISTINCT FROM 'Hold')
+SELECT 'bookings' AS metric, CAST(NULL AS VARCHAR) AS category, CAST(bookings AS DOUBLE) AS value FROM h
+UNION ALL SELECT 'people', NULL, people FROM h
+UNION ALL SELECT 'first_date', NULL, first_date FROM h
+UNION ALL SELECT 'last_date', NULL, last_date FROM h
+UNION ALL SELECT 'transfer_bookings', NULL, transfers FROM h
+UNION ALL SELECT 'hold_share', NULL, CASE WHEN transfers > 0 THEN holds / transfers END FROM h
+UNION ALL SELECT 'charge_mix', label, count(*) / sum(count(*)) OVER () FROM o GROUP BY label
+UNION ALL SELECT 'category_mix', category, count(*) / sum(count(*)) OVER () FROM o GROUP BY category
+"""

@@ -230,3 +230,61 @@ SELECT CAST(method AS INTEGER) AS method, race, CAST(population AS DOUBLE) AS po
                       AS DOUBLE) END AS share
 FROM r
 """
+
+#: Reference SQL (DuckDB) for ``tract_dimension``.
+TRACT_DIMENSION_SQL = """
+WITH v AS (
+  SELECT geoid, variable, any_value(estimate) AS v, any_value(name) AS name
+  FROM area_estimates WHERE geo_level = 'tract' GROUP BY geoid, variable
+),
+w AS (
+  SELECT geoid, any_value(name) AS name,
+    max(v) FILTER (WHERE variable = 'tot_pop') AS tot_pop, max(v) FILTER (WHERE variable = 'white_pop') AS white,
+    max(v) FILTER (WHERE variable = 'black_pop') AS black,
+    max(v) FILTER (WHERE variable = 'two_more_total') AS multi,
+    max(v) FILTER (WHERE variable = 'two_more_black_white') AS bw,
+    max(v) FILTER (WHERE variable = 'two_more_black_native') AS bn,
+    max(v) FILTER (WHERE variable = 'two_more_white_native') AS wn,
+    max(v) FILTER (WHERE variable = 'two_more_white_asian') AS wa,
+    max(v) FILTER (WHERE variable = 'median_hh_income') AS median_hh_income,
+    max(v) FILTER (WHERE variable = 'median_black_income') AS median_black_income,
+    max(v) FILTER (WHERE variable = 'median_white_income') AS median_white_income,
+    max(v) FILTER (WHERE variable = 'labor_force') AS lf, max(v) FILTER (WHERE variable = 'unemployed_over16') AS un,
+    max(v) FILTER (WHERE variable = 'poverty_status') AS ps, max(v) FILTER (WHERE variable = 'poverty_pop') AS pp,
+    max(v) FILTER (WHERE variable = 'black_poverty_status') AS bps,
+    max(v) FILTER (WHERE variable = 'black_poverty_pop') AS bpp,
+    max(v) FILTER (WHERE variable = 'white_poverty_status') AS wps,
+    max(v) FILTER (WHERE variable = 'white_poverty_pop') AS wpp,
+    max(v) FILTER (WHERE variable = 'black_male_labor_force') + max(v) FILTER (WHERE variable = 'black_female_labor_force')
+      AS blf,
+    max(v) FILTER (WHERE variable = 'black_male_unemployed') + max(v) FILTER (WHERE variable = 'black_female_unemployed')
+      AS bun,
+    max(v) FILTER (WHERE variable = 'white_male_labor_force') + max(v) FILTER (WHERE variable = 'white_female_labor_force')
+      AS wlf,
+    max(v) FILTER (WHERE variable = 'white_male_unemployed') + max(v) FILTER (WHERE variable = 'white_female_unemployed')
+      AS wun
+  FROM v GROUP BY geoid
+),
+t AS (
+  SELECT l.geoid, l.north_region, l.life_expectancy, w.*,
+         w.black + w.bw + w.bn AS black_pop, w.white AS white_pop,
+         w.tot_pop - (w.multi - (w.bw + w.bn + w.wn + w.wa)) AS den
+  FROM area_labels l LEFT JOIN w ON w.geoid = l.geoid
+  WHERE l.geo_level = 'tract' AND l.in_city = 1
+)
+SELECT geoid, TRY_CAST(regexp_extract(name, 'Tract\\s+([0-9]+(\\.[0-9]+)?)', 1) AS DOUBLE) AS tract_no,
+       CAST(tot_pop AS DOUBLE) AS tot_pop, CAST(black_pop AS DOUBLE) AS black_pop,
+       CAST(white_pop AS DOUBLE) AS white_pop, CAST(den AS DOUBLE) AS denominator,
+       CASE WHEN den <> 0 THEN black_pop / den END AS pct_black,
+       CASE WHEN den <> 0 THEN white_pop / den END AS pct_white,
+       1 - CASE WHEN den <> 0 THEN white_pop / den END AS non_white,
+       median_hh_income, median_black_income, median_white_income,
+       CASE WHEN lf <> 0 THEN un / lf END AS unemployment,
+       CASE WHEN ps <> 0 THEN pp / ps END AS poverty,
+       CASE WHEN bps <> 0 THEN bpp / bps END AS black_poverty,
+       CASE WHEN wps <> 0 THEN wpp / wps END AS white_poverty,
+       CASE WHEN blf <> 0 THEN bun / blf END AS black_unemployment,
+       CASE WHEN wlf <> 0 THEN wun / wlf END AS white_unemployment,
+       CAST(coalesce(north_region, 0) AS INTEGER) AS north_region, life_expectancy
+FROM t
+"""

@@ -179,3 +179,29 @@ u AS (SELECT 'city' AS area, call_no, minutes FROM t UNION ALL SELECT geoid, cal
 SELECT area, count(DISTINCT call_no) AS stops, avg(minutes) AS mean_min, median(minutes) AS median_min
 FROM u GROUP BY area HAVING area = 'city' OR count(DISTINCT call_no) > 100
 """
+
+#: Reference SQL (DuckDB) for ``tract_stop_rates``.
+TRACT_STOP_RATES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM dispatch_calls),
+s AS (SELECT call_no, address FROM c WHERE problem IN ('*Traffic Stop', 'Traffic Stop')),
+g AS (SELECT a.geoid, count(DISTINCT s.call_no) AS stops
+      FROM s JOIN address_geocodes a ON a.address = s.address WHERE a.geoid IS NOT NULL GROUP BY a.geoid),
+tv AS (SELECT geoid, any_value(name) AS name, max(estimate) FILTER (WHERE variable = 'tot_pop') AS tot_pop
+       FROM area_estimates WHERE geo_level = 'tract' GROUP BY geoid),
+t AS (
+  SELECT l.geoid, TRY_CAST(regexp_extract(tv.name, 'Tract\\s+([0-9]+(\\.[0-9]+)?)', 1) AS DOUBLE) AS tract_no,
+         g.stops,
+         CASE WHEN tv.tot_pop <> 0 THEN CAST(round_even(CAST(g.stops / (4 * tv.tot_pop) * 1000 AS DECIMAL(38, 10)), 0)
+                                           AS DOUBLE) END AS rate
+  FROM area_labels l LEFT JOIN tv ON tv.geoid = l.geoid LEFT JOIN g ON g.geoid = l.geoid
+  WHERE l.geo_level = 'tract' AND l.in_city = 1
+),
+r AS (
+  SELECT *, row_number() OVER (ORDER BY rate DESC NULLS LAST, geoid) AS hi,
+            row_number() OVER (ORDER BY rate ASC NULLS LAST, geoid) AS lo
+  FROM t
+)
+SELECT geoid, tract_no, stops, rate,
+       CASE WHEN rate IS NULL THEN NULL WHEN hi <= 10 THEN 'top' WHEN lo <= 5 THEN 'bottom' END AS position
+FROM r
+"""
