@@ -586,3 +586,42 @@ SELECT geoid, total, black, white, non_white, total_rate, black_rate, white_rate
        CASE WHEN white_rate <> 0 THEN black_rate / white_rate END AS ratio
 FROM r
 """
+
+#: Reference SQL (DuckDB) for ``arrest_volume``.
+ARREST_VOLUME_SQL = _ARRESTS_SQL_BASE + """
+, m AS (SELECT CAST(date_trunc('month', arrest_date) AS DATE) AS month, count(*) AS n FROM arr GROUP BY ALL),
+den AS (
+  SELECT (SELECT max(v) FROM pv WHERE variable = 'tot_pop')
+         - ((SELECT max(v) FROM pv WHERE variable = 'two_more_total') - (bw + bn + wn + wa)) AS d
+  FROM pw
+)
+SELECT 'monthly_arrests' AS metric, month, CAST(n AS DOUBLE) AS value FROM m
+UNION ALL SELECT 'first_date', NULL, epoch(min(arrest_date)) FROM ch
+UNION ALL SELECT 'last_date', NULL, epoch(max(arrest_date)) FROM ch
+UNION ALL SELECT 'charges', NULL, count(*) FROM ch
+UNION ALL SELECT 'arrests', NULL, count(*) FROM arr
+UNION ALL SELECT 'yearly_mean', NULL, count(*) / 6 FROM arr
+UNION ALL SELECT 'monthly_mean', NULL, avg(n) FROM m
+UNION ALL SELECT 'monthly_median', NULL, median(n) FROM m
+UNION ALL SELECT 'city_rate', NULL, (SELECT count(*) FROM city) / (6 * d) * 1000 FROM den
+"""
+
+#: Reference SQL (DuckDB) for ``site_profile``.
+SITE_PROFILE_SQL = _ARRESTS_SQL_BASE + """
+, site AS (SELECT lat, long FROM address_geocodes WHERE address = '2400 E MALL RING RD' LIMIT 1),
+jail AS (
+  SELECT category AS offense_type, count(*) AS charges,
+         count(DISTINCT (arrest_date, arrest_location, age, race, sex, ethnicity)) AS arrests
+  FROM ch WHERE arrest_location = '1100 W COURTHOUSE SQ' GROUP BY category
+),
+near AS (
+  SELECT geo.ms.c AS offense_type, count(*) AS arrests
+  FROM geo JOIN address_geocodes g ON g.address = geo.arrest_location, site
+  WHERE 2 * 6378137.0 * asin(sqrt(pow(sin(radians(site.lat - g.lat) / 2), 2)
+        + cos(radians(g.lat)) * cos(radians(site.lat)) * pow(sin(radians(site.long - g.long) / 2), 2))) < 402.4
+  GROUP BY ALL
+)
+SELECT 'at_jail' AS scope, offense_type, charges, arrests, charges / sum(charges) OVER () AS share FROM jail
+UNION ALL
+SELECT 'near_site', offense_type, NULL, arrests, arrests / sum(arrests) OVER () FROM near
+"""

@@ -143,3 +143,31 @@ UNION ALL SELECT 'late_entry', count(*) FILTER (WHERE entered_at - response_time
 UNION ALL SELECT 'bad_postal', count(*) FILTER (WHERE postal_code IS NOT NULL
                                                AND NOT regexp_full_match(postal_code, '[0-9]{5}')) FROM d
 """
+
+#: Reference SQL (DuckDB) for ``geocode_coverage``.
+GEOCODE_COVERAGE_SQL = """
+WITH g AS (SELECT DISTINCT address FROM address_geocodes),
+c AS (SELECT DISTINCT * FROM dispatch_calls),
+stops AS (
+  SELECT 'stops' AS dataset, CAST(year(any_value(response_time)) AS INTEGER) AS year,
+         bool_or(address IN (SELECT address FROM g)) AS hit
+  FROM c WHERE problem IN ('*Traffic Stop', 'Traffic Stop', '*Pedestrian Check', 'Pedestrian Check')
+  GROUP BY call_no
+),
+arrests AS (
+  SELECT 'arrests' AS dataset, CAST(year(arrest_date) AS INTEGER) AS year,
+         bool_or(arrest_location IN (SELECT address FROM g)) AS hit
+  FROM arrest_charges WHERE arrest_date < TIMESTAMP '2018-01-01'
+  GROUP BY arrest_date, arrest_location, age, race, sex, ethnicity
+),
+tickets AS (
+  SELECT 'citations' AS dataset, CAST(year(violation_date) AS INTEGER) AS year,
+         bool_or(violation_location IN (SELECT address FROM g)) AS hit
+  FROM traffic_citations
+  GROUP BY violation_date, violation_location, sex, coalesce(race, 'U')
+),
+e AS (SELECT * FROM stops UNION ALL SELECT * FROM arrests UNION ALL SELECT * FROM tickets)
+SELECT dataset, year, count(*) AS events, count(*) FILTER (WHERE hit) AS geocoded,
+       count(*) FILTER (WHERE hit) / count(*) AS share
+FROM e GROUP BY ALL
+"""
