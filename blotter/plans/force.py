@@ -272,3 +272,81 @@ def in_city_arrests_by_type(charges: DataFrame) -> DataFrame:
     """Distinct in-city arrests per most serious offense type and folded race."""
     a = arrest_level(charges).filter(F.col("in_city") == 1).withColumn("race", fold_race())
     return a.groupBy(F.col("ms_offense_type").alias("offense_type"), "race").agg(F.count(F.lit(1)).alias("arrests"))
+
+
+def _over_prepared_force(body: str) -> str:
+    """Reference SQL over the prepared force rows (as view ``pf``)."""
+    from blotter.plans.prepare import PREPARE_FORCE_SQL
+
+    return f"WITH pf AS ({PREPARE_FORCE_SQL})\n" + body
+
+
+#: Reference SQL (DuckDB) for ``force_context``.
+FORCE_CONTEXT_SQL = _over_prepared_force("""
+, long AS (
+  SELECT 'service' AS dimension, service AS value, incident_key FROM pf
+  UNION ALL SELECT 'uof_reason', uof_reason, incident_key FROM pf
+  UNION ALL SELECT 'arrested', CAST(arrested AS VARCHAR), incident_key FROM pf
+  UNION ALL SELECT 'within_policy', within_policy, incident_key FROM pf
+),
+g AS (SELECT dimension, value, count(DISTINCT incident_key) AS incidents FROM long GROUP BY ALL)
+SELECT dimension, value, incidents, incidents / sum(incidents) OVER (PARTITION BY dimension) AS share FROM g
+""")
+
+#: Reference SQL (DuckDB) for ``force_injuries``.
+FORCE_INJURIES_SQL = _over_prepared_force("""
+, inc AS (SELECT incident_key, max(cit_injured) AS civ, max(off_injured) AS off FROM pf GROUP BY incident_key),
+j AS (SELECT pf.force_type, pf.incident_key, inc.civ, inc.off FROM pf JOIN inc USING (incident_key)),
+per AS (
+  SELECT 'civilian' AS party, force_type, count(DISTINCT incident_key) AS incidents,
+         count(DISTINCT incident_key) FILTER (WHERE civ = 1) AS injured FROM j GROUP BY force_type
+  UNION ALL SELECT 'civilian', 'All', count(DISTINCT incident_key),
+         count(DISTINCT incident_key) FILTER (WHERE civ = 1) FROM j
+  UNION ALL SELECT 'officer', force_type, count(DISTINCT incident_key),
+         count(DISTINCT incident_key) FILTER (WHERE off = 1) FROM j GROUP BY force_type
+  UNION ALL SELECT 'officer', 'All', count(DISTINCT incident_key),
+         count(DISTINCT incident_key) FILTER (WHERE off = 1) FROM j
+)
+SELECT p.party, p.force_type, p.incidents, p.injured,
+       CASE WHEN p.incidents > 0 THEN p.injured / p.incidents END AS injury_share,
+       CASE WHEN a.injured > 0 THEN p.injured / a.injured END AS mix
+FROM per p JOIN per a ON a.party = p.party AND a.force_type = 'All'
+""")
+
+#: Reference SQL (DuckDB) for ``force_trends``.
+FORCE_TRENDS_SQL = _over_prepared_force("""
+, t AS (SELECT CAST(year(date_time) AS INTEGER) AS year, force_type, incident_key FROM pf
+        WHERE date_time IS NOT NULL AND force_type IN ('Taser', 'Canine')),
+grid AS (SELECT y.year, v.ft FROM (SELECT DISTINCT year FROM t) y, (VALUES ('Taser'), ('Canine')) v(ft)),
+cnt AS (SELECT year, force_type, count(DISTINCT incident_key) AS n FROM t GROUP BY ALL),
+arr AS (
+  SELECT CAST(year(arrest_date) AS INTEGER) AS year,
+         count(DISTINCT (arrest_date, arrest_location, age, race, sex, ethnicity)) AS arrests
+  FROM arrest_charges WHERE arrest_date < TIMESTAMP '2018-01-01' GROUP BY ALL
+)
+SELECT g.year, g.ft AS force_type, coalesce(c.n, 0) AS incidents, coalesce(a.arrests, 0) AS arrests,
+       CASE WHEN a.arrests > 0 THEN coalesce(c.n, 0) / a.arrests * 1000 END AS per_1000_arrests
+FROM grid g LEFT JOIN cnt c ON c.year = g.year AND c.force_type = g.ft LEFT JOIN arr a ON a.year = g.year
+""")
+
+
+def _deadly_force_sql() -> str:
+    from blotter.plans.prepare import PREPARE_DEADLY_FORCE_SQL
+
+    return f"WITH d AS ({PREPARE_DEADLY_FORCE_SQL})" + """
+, h AS (
+  SELECT count(DISTINCT incident_key) AS n,
+         count(DISTINCT incident_key) FILTER (WHERE citizen_arrested = 'Yes') AS a,
+         count(DISTINCT incident_key) FILTER (WHERE contains(cit_demo, 'Black')) AS b
+  FROM d
+)
+SELECT 'incidents' AS metric, CAST(NULL AS VARCHAR) AS category, CAST(n AS DOUBLE) AS value FROM h
+UNION ALL SELECT 'arrested', NULL, a FROM h
+UNION ALL SELECT 'black_share', NULL, CASE WHEN n > 0 THEN b / n END FROM h
+UNION ALL SELECT 'service', service_rendered, count(DISTINCT incident_key) / (SELECT n FROM h) FROM d
+          GROUP BY service_rendered
+"""
+
+
+#: Reference SQL (DuckDB) for ``deadly_force_profile``.
+DEADLY_FORCE_PROFILE_SQL = _deadly_force_sql()

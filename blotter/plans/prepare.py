@@ -390,3 +390,36 @@ SELECT booking_id, inmate_id, booking_date, charge_sequence, charge_description,
             ELSE '>10' END AS count_bucket
 FROM m
 """
+
+#: Reference SQL (DuckDB) for ``prepare_force``.
+PREPARE_FORCE_SQL = """
+WITH types AS (SELECT code, any_value(label) AS label FROM recode_lists WHERE list_name = 'force_type' GROUP BY code),
+services AS (SELECT code, any_value(label) AS label FROM recode_lists WHERE list_name = 'service' GROUP BY code),
+f AS (
+  SELECT row_number() OVER () AS rid, *,
+         CAST(try_strptime(regexp_replace(replace(report_date, ',', '/01'), '20(1[2-7])', '\\1', 'g'), '%m/%d/%y')
+              AS DATE) AS day
+  FROM force_incidents
+),
+pieces AS (
+  SELECT DISTINCT f.rid, t.label AS force_type
+  FROM (SELECT rid, trim(unnest(string_split(force_types, ','))) AS piece FROM f WHERE force_types IS NOT NULL) p
+  JOIN f USING (rid) LEFT JOIN types t ON t.code = p.piece
+),
+labelled AS (
+  SELECT f.*, p.force_type FROM f LEFT JOIN pieces p ON p.rid = f.rid
+)
+SELECT incident_key,
+       CAST(day + try_cast(report_time AS TIME) AS TIMESTAMP) AS date_time,
+       nullif(regexp_extract(address_no_number, '([0-9]{5})', 1), '') AS zip,
+       force_type,
+       CASE WHEN cit_injury = 'Yes' THEN 1 ELSE 0 END AS cit_injured,
+       CASE WHEN off_injury = 'Yes' THEN 1 ELSE 0 END AS off_injured,
+       CASE WHEN cit_arrest = 'Yes' THEN 1 ELSE 0 END AS arrested,
+       CASE WHEN contains(cit_demo, 'Native') THEN 'Native American'
+            WHEN contains(cit_demo, 'Hispanic') THEN 'Latino/Hispanic'
+            WHEN contains(cit_demo, 'White') THEN 'White'
+            WHEN contains(cit_demo, 'Black') THEN 'Black' ELSE 'Unknown' END AS race,
+       uof_reason, within_policy, s.label AS service
+FROM labelled LEFT JOIN services s ON s.code = labelled.service_rendered
+"""
