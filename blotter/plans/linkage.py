@@ -273,3 +273,32 @@ def write_released_tables(spark: SparkSession, root: str, out_dir: str) -> dict[
         df.write.mode("overwrite").parquet(path)
         paths[name] = path
     return paths
+
+
+#: Reference SQL (DuckDB): every stop-arrest candidate pair found by testing
+#: all pairs of the same rounded day directly, with the arrest given by its
+#: defining columns instead of its id. Tests use it to check the bucketed join.
+STOP_ARREST_PAIRS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM dispatch_calls),
+s AS (
+  SELECT c.call_no AS stop_id, c.response_time AS s_ts, c.row_no AS s_row_no, g.lat AS s_lat, g.long AS s_long,
+         g.arc_address AS s_arc
+  FROM c JOIN address_geocodes g ON c.address = g.address
+  WHERE (CASE WHEN c.problem IN ('*Traffic Stop', '*Pedestrian Check') THEN substr(c.problem, 2) ELSE c.problem END)
+        IN ('Traffic Stop', 'Pedestrian Check')
+),
+a AS (
+  SELECT DISTINCT x.arrest_date AS e_ts, x.arrest_location, x.age, x.race, x.sex, x.ethnicity,
+         g.lat AS e_lat, g.long AS e_long, g.arc_address AS e_arc
+  FROM arrest_charges x JOIN address_geocodes g ON x.arrest_location = g.address
+),
+p AS (
+  SELECT s.*, a.*, date_diff('microsecond', s.s_ts, a.e_ts) / 60000000.0 AS minutes_before,
+         2 * 6378137.0 * asin(sqrt(pow(sin(radians(a.e_lat - s.s_lat) / 2), 2)
+             + cos(radians(s.s_lat)) * cos(radians(a.e_lat)) * pow(sin(radians(a.e_long - s.s_long) / 2), 2)))
+           AS dist_m
+  FROM s JOIN a ON CAST(s.s_ts + INTERVAL 12 HOUR AS DATE) = CAST(a.e_ts + INTERVAL 12 HOUR AS DATE)
+)
+SELECT stop_id, s_row_no, s_arc, e_arc, e_ts, arrest_location, age, race, sex, ethnicity, minutes_before, dist_m
+FROM p WHERE minutes_before > 0 AND minutes_before <= 60 AND dist_m < 152.4
+"""

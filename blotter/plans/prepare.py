@@ -423,3 +423,91 @@ SELECT incident_key,
        uof_reason, within_policy, s.label AS service
 FROM labelled LEFT JOIN services s ON s.code = labelled.service_rendered
 """
+
+#: Reference SQL (DuckDB) for ``prepare_arrests`` without its ``arrest_id``
+#: column (the id is a hash; tests check it separately against the arrest's
+#: defining columns).
+PREPARE_ARRESTS_WITHOUT_ID_SQL = """
+WITH codes AS (
+  SELECT code, any_value(label) AS label, any_value(category) AS category, any_value(rank) AS rank,
+         any_value(drug) AS drug, any_value(initiation) AS initiation
+  FROM recode_lists WHERE list_name = 'arrest_offense' GROUP BY code
+),
+ch AS (
+  SELECT row_number() OVER () AS rid, x.*, c.label AS offense, c.category AS offense_type, c.rank, c.drug,
+         c.initiation
+  FROM arrest_charges x LEFT JOIN codes c ON x.ucc_code = c.code
+  WHERE x.arrest_date < TIMESTAMP '2018-01-01'
+),
+ev AS (
+  SELECT *,
+    max(CASE WHEN offense_type = 'Warrant' THEN 1 ELSE 0 END)
+      OVER (PARTITION BY arrest_date, arrest_location, age, race, sex, ethnicity) AS any_warrant,
+    min(CASE WHEN offense_type = 'Warrant' THEN 1 ELSE 0 END)
+      OVER (PARTITION BY arrest_date, arrest_location, age, race, sex, ethnicity) AS warrant_only,
+    count(*) FILTER (WHERE rank IS NULL)
+      OVER (PARTITION BY arrest_date, arrest_location, age, race, sex, ethnicity) AS null_ranks,
+    row_number() OVER (PARTITION BY arrest_date, arrest_location, age, race, sex, ethnicity
+                       ORDER BY rank, row_no, rid) AS pos
+  FROM ch
+)
+SELECT row_no, arrest_date, CAST(date_trunc('month', arrest_date) AS DATE) AS month, arrest_location, age,
+       CASE race WHEN 'A' THEN 'Asian' WHEN 'B' THEN 'Black' WHEN 'I' THEN 'Native American'
+                 WHEN 'H' THEN 'Latino/Hispanic' WHEN 'U' THEN 'Unknown' WHEN 'W' THEN 'White' END AS race,
+       CASE sex WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' WHEN 'U' THEN 'Unknown' END AS sex,
+       ethnicity, ucc_code, offense, offense_type, rank,
+       CASE WHEN offense_type = 'Drug' THEN CASE drug WHEN 'sale' THEN 'Drug sale'
+                                                      WHEN 'possession' THEN 'Drug possession' END
+            ELSE offense_type END AS drug_type,
+       initiation, any_warrant, warrant_only,
+       CASE WHEN null_ranks = 0 AND pos = 1 THEN 1 ELSE 0 END AS most_serious
+FROM ev
+"""
+
+#: Reference SQL (DuckDB) for ``prepare_citations`` without ``citation_id``.
+PREPARE_CITATIONS_WITHOUT_ID_SQL = """
+WITH full_codes AS (
+  SELECT code, code2, any_value(label) AS label FROM recode_lists
+  WHERE list_name = 'citation' AND code2 IS NOT NULL GROUP BY code, code2
+),
+title_codes AS (
+  SELECT code, any_value(label) AS label FROM recode_lists
+  WHERE list_name = 'citation' AND code2 IS NULL GROUP BY code
+)
+SELECT x.row_no, x.case_no, x.violation_date, x.violation_location, x.charge_title, x.charge_section,
+       coalesce(f.label, t.label, 'Other violation') AS citation,
+       CASE coalesce(x.race, 'U') WHEN 'A' THEN 'Asian' WHEN 'B' THEN 'Black' WHEN 'I' THEN 'Native American'
+            WHEN 'H' THEN 'Latino/Hispanic' WHEN 'U' THEN 'Unknown' WHEN 'W' THEN 'White' END AS race,
+       CASE x.sex WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' WHEN 'U' THEN 'Unknown' END AS sex,
+       x.officer_no
+FROM traffic_citations x
+LEFT JOIN full_codes f ON f.code = x.charge_title AND f.code2 = x.charge_section
+LEFT JOIN title_codes t ON t.code = x.charge_title
+"""
+
+#: Reference SQL (DuckDB) for ``attach_geocodes`` without ``arrest_id``.
+ATTACH_GEOCODES_WITHOUT_ID_SQL = """
+WITH ch AS (SELECT * FROM arrest_charges WHERE arrest_date < TIMESTAMP '2018-01-01'),
+site AS (SELECT lat, long FROM address_geocodes WHERE address = '2400 E MALL RING RD' LIMIT 1),
+g AS (
+  SELECT ch.*, a.lat, a.long, a.geoid, l.in_city, CASE WHEN a.address IS NULL THEN 0 ELSE 1 END AS geocoded,
+         CASE WHEN ch.arrest_location IS NULL THEN NULL
+              WHEN ch.arrest_location = '1100 W COURTHOUSE SQ' THEN 1 ELSE 0 END AS at_jail,
+         CASE WHEN 2 * 6378137.0 * asin(sqrt(pow(sin(radians(site.lat - a.lat) / 2), 2)
+              + cos(radians(a.lat)) * cos(radians(site.lat)) * pow(sin(radians(site.long - a.long) / 2), 2)))
+              < 402.4 THEN 1 ELSE 0 END AS near
+  FROM ch LEFT JOIN address_geocodes a ON a.address = ch.arrest_location
+          LEFT JOIN area_labels l ON l.geoid = a.geoid AND l.geo_level = 'tract'
+          LEFT JOIN site ON TRUE
+),
+top AS (
+  SELECT arrest_location FROM (
+    SELECT arrest_location, count(DISTINCT (arrest_date, arrest_location, age, race, sex, ethnicity)) AS n
+    FROM ch WHERE arrest_location IS NOT NULL GROUP BY arrest_location
+  ) ORDER BY n DESC, arrest_location LIMIT 3
+)
+SELECT row_no, lat, long, geoid, in_city, geocoded, at_jail,
+       max(near) OVER (PARTITION BY arrest_date, arrest_location, age, race, sex, ethnicity) AS near_site,
+       CASE WHEN arrest_location IN (SELECT arrest_location FROM top) THEN 1 ELSE 0 END AS top_location
+FROM g
+"""

@@ -12,37 +12,12 @@ from pyspark.sql import functions as F
 from blotter.functions.similarity import jaro_winkler_distance
 from blotter.operators.linkage import space_time_candidates, street_gate
 from blotter.plans import linkage
-from blotter.plans.linkage import resolve_links
+from blotter.plans.linkage import STOP_ARREST_PAIRS_SQL, resolve_links
 from blotter.plans.prepare import prepare_arrests_from
 from blotter.sources.tables import Sources
 
 from helpers import duckdb_over, normalised
 
-BRUTE_FORCE_PAIRS = """
-WITH c AS (SELECT DISTINCT * FROM dispatch_calls),
-s AS (
-  SELECT c.call_no AS stop_id, c.response_time AS s_ts, c.row_no AS s_row_no, g.lat AS s_lat, g.long AS s_long,
-         g.arc_address AS s_arc
-  FROM c JOIN address_geocodes g ON c.address = g.address
-  WHERE (CASE WHEN c.problem IN ('*Traffic Stop', '*Pedestrian Check') THEN substr(c.problem, 2) ELSE c.problem END)
-        IN ('Traffic Stop', 'Pedestrian Check')
-),
-a AS (
-  SELECT DISTINCT x.arrest_date AS e_ts, x.arrest_location, x.age, x.race, x.sex, x.ethnicity,
-         g.lat AS e_lat, g.long AS e_long, g.arc_address AS e_arc
-  FROM arrest_charges x JOIN address_geocodes g ON x.arrest_location = g.address
-),
-p AS (
-  SELECT s.*, a.*, date_diff('microsecond', s.s_ts, a.e_ts) / 60000000.0 AS minutes_before,
-         2 * 6378137.0 * asin(sqrt(pow(sin(radians(a.e_lat - s.s_lat) / 2), 2)
-             + cos(radians(s.s_lat)) * cos(radians(a.e_lat)) * pow(sin(radians(a.e_long - s.s_long) / 2), 2)))
-           AS dist_m
-  FROM s JOIN a ON CAST(s.s_ts + INTERVAL 12 HOUR AS DATE) = CAST(a.e_ts + INTERVAL 12 HOUR AS DATE)
-)
-SELECT stop_id, s_row_no, s_arc, e_arc, e_ts, arrest_location, age, race, sex, ethnicity, minutes_before, dist_m
-FROM p WHERE minutes_before > 0 AND minutes_before <= 60 AND dist_m < 152.4
-"""
-
 RACE = {"A": "Asian", "B": "Black", "I": "Native American", "H": "Latino/Hispanic", "U": "Unknown", "W": "White"}
 SEX = {"F": "Female", "M": "Male", "U": "Unknown"}
 
@@ -60,7 +35,7 @@ def _brute_pairs(spark, root):
     ids = _arrest_ids(spark, root)
     con = duckdb_over(root)
     out = []
-    for r in con.sql(BRUTE_FORCE_PAIRS).fetchall():
+    for r in con.sql(STOP_ARREST_PAIRS_SQL).fetchall():
         (stop_id, s_row_no, s_arc, e_arc, e_ts, loc, age, race, sex, eth, minutes, dist) = r
         key = (e_ts, loc, age, RACE.get(race) if race else None, SEX.get(sex) if sex else None, eth)
         out.append(dict(stop_id=stop_id, arrest_id=ids[key], s_row_no=s_row_no, s_arc=s_arc, e_arc=e_arc,
