@@ -625,3 +625,33 @@ SELECT 'at_jail' AS scope, offense_type, charges, arrests, charges / sum(charges
 UNION ALL
 SELECT 'near_site', offense_type, NULL, arrests, arrests / sum(arrests) OVER () FROM near
 """
+
+#: Reference SQL (DuckDB) for ``warrant_only_by_tract``.
+WARRANT_ONLY_BY_TRACT_SQL = _ARRESTS_SQL_BASE + """
+, tv AS (SELECT geoid, max(estimate) FILTER (WHERE variable = 'tot_pop') AS tot_pop,
+                max(estimate) FILTER (WHERE variable = 'median_hh_income') AS median_hh_income
+         FROM area_estimates WHERE geo_level = 'tract' GROUP BY geoid),
+cnt AS (SELECT geoid, count(*) AS n FROM geo WHERE warrant_only = 1 AND geoid IS NOT NULL GROUP BY geoid)
+SELECT l.geoid, c.n AS warrant_only_arrests,
+       CASE WHEN tv.tot_pop <> 0 THEN c.n / (6 * tv.tot_pop) * 1000 END AS rate, tv.median_hh_income
+FROM area_labels l LEFT JOIN tv ON tv.geoid = l.geoid LEFT JOIN cnt c ON c.geoid = l.geoid
+WHERE l.geo_level = 'tract' AND l.in_city = 1
+"""
+
+#: Reference SQL (DuckDB) for ``initiation_profile``.
+INITIATION_PROFILE_SQL = _ARRESTS_SQL_BASE + """
+, classed AS (SELECT ms.i AS initiation, ms.l AS offense, race FROM city WHERE ms.i IS NOT NULL),
+by_init AS (SELECT initiation, count(*) AS arrests FROM classed GROUP BY initiation),
+calls AS (
+  SELECT offense, count(*) FILTER (WHERE race = 'Black') AS b, count(*) FILTER (WHERE race = 'White') AS w
+  FROM classed WHERE initiation = 'call' GROUP BY offense
+)
+SELECT initiation, CAST(NULL AS VARCHAR) AS offense, arrests, arrests / sum(arrests) OVER () AS share,
+       CAST(NULL AS DOUBLE) AS ratio
+FROM by_init
+UNION ALL
+SELECT 'call', offense, b + w, NULL,
+       (b / (6 * (SELECT population FROM pop WHERE race = 'Black')) * 1000)
+       / (w / (6 * (SELECT population FROM pop WHERE race = 'White')) * 1000)
+FROM calls WHERE b > 200 AND w > 200
+"""

@@ -288,3 +288,82 @@ SELECT geoid, TRY_CAST(regexp_extract(name, 'Tract\\s+([0-9]+(\\.[0-9]+)?)', 1)
        CAST(coalesce(north_region, 0) AS INTEGER) AS north_region, life_expectancy
 FROM t
 """
+
+#: Reference SQL (DuckDB) for ``region_economics``.
+REGION_ECONOMICS_SQL = """
+WITH v AS (
+  SELECT geoid, variable, any_value(estimate) AS v FROM area_estimates WHERE geo_level = 'tract' GROUP BY ALL
+),
+w AS (
+  SELECT geoid,
+    max(v) FILTER (WHERE variable = 'labor_force') AS lf, max(v) FILTER (WHERE variable = 'unemployed_over16') AS un,
+    max(v) FILTER (WHERE variable = 'poverty_status') AS ps, max(v) FILTER (WHERE variable = 'poverty_pop') AS pp,
+    max(v) FILTER (WHERE variable = 'black_poverty_status') AS bps,
+    max(v) FILTER (WHERE variable = 'black_poverty_pop') AS bpp,
+    max(v) FILTER (WHERE variable = 'white_poverty_status') AS wps,
+    max(v) FILTER (WHERE variable = 'white_poverty_pop') AS wpp,
+    max(v) FILTER (WHERE variable = 'black_male_labor_force') AS bmlf,
+    max(v) FILTER (WHERE variable = 'black_female_labor_force') AS bflf,
+    max(v) FILTER (WHERE variable = 'black_male_unemployed') AS bmu,
+    max(v) FILTER (WHERE variable = 'black_female_unemployed') AS bfu,
+    max(v) FILTER (WHERE variable = 'white_male_labor_force') AS wmlf,
+    max(v) FILTER (WHERE variable = 'white_female_labor_force') AS wflf,
+    max(v) FILTER (WHERE variable = 'white_male_unemployed') AS wmu,
+    max(v) FILTER (WHERE variable = 'white_female_unemployed') AS wfu
+  FROM v GROUP BY geoid
+),
+t AS (
+  SELECT CASE WHEN l.north_region = 1 THEN 'north' ELSE 'rest' END AS region, w.*
+  FROM area_labels l LEFT JOIN w ON w.geoid = l.geoid WHERE l.geo_level = 'tract' AND l.in_city = 1
+),
+s AS (
+  SELECT region, 'unemployment' AS measure, 'All' AS grp, sum(un) AS n, sum(lf) AS d FROM t GROUP BY region
+  UNION ALL SELECT region, 'unemployment', 'Black', sum(bmu) + sum(bfu), sum(bmlf) + sum(bflf) FROM t GROUP BY region
+  UNION ALL SELECT region, 'unemployment', 'White', sum(wmu) + sum(wfu), sum(wmlf) + sum(wflf) FROM t GROUP BY region
+  UNION ALL SELECT region, 'poverty', 'All', sum(pp), sum(ps) FROM t GROUP BY region
+  UNION ALL SELECT region, 'poverty', 'Black', sum(bpp), sum(bps) FROM t GROUP BY region
+  UNION ALL SELECT region, 'poverty', 'White', sum(wpp), sum(wps) FROM t GROUP BY region
+)
+SELECT region, measure, grp, CAST(n AS DOUBLE) AS numerator, CAST(d AS DOUBLE) AS denominator,
+       CASE WHEN d <> 0 THEN n / d END AS rate
+FROM s
+"""
+
+#: Reference SQL (DuckDB) for ``zip_dimension``.
+ZIP_DIMENSION_SQL = """
+WITH v AS (
+  SELECT geoid, variable, any_value(estimate) AS v FROM area_estimates WHERE geo_level = 'zip' GROUP BY ALL
+),
+w AS (
+  SELECT geoid,
+    max(v) FILTER (WHERE variable = 'tot_pop') AS total, max(v) FILTER (WHERE variable = 'one_race_pop') AS one_race,
+    max(v) FILTER (WHERE variable = 'white_pop') AS white, max(v) FILTER (WHERE variable = 'black_pop') AS black,
+    max(v) FILTER (WHERE variable = 'two_more_total') AS multi,
+    max(v) FILTER (WHERE variable = 'two_more_black_white') AS bw,
+    max(v) FILTER (WHERE variable = 'two_more_black_native') AS bn,
+    max(v) FILTER (WHERE variable = 'two_more_white_native') AS wn,
+    max(v) FILTER (WHERE variable = 'two_more_white_asian') AS wa,
+    max(v) FILTER (WHERE variable = 'unemployment_rate') AS unemployment_rate,
+    max(v) FILTER (WHERE variable = 'median_hh_income') AS median_hh_income,
+    max(v) FILTER (WHERE variable = 'poverty_rate') AS poverty_rate
+  FROM v GROUP BY geoid
+),
+z AS (
+  SELECT l.geoid AS zip, w.* FROM area_labels l LEFT JOIN w ON w.geoid = l.geoid
+  WHERE l.geo_level = 'zip' AND l.in_city = 1
+),
+m AS (
+  SELECT zip, 1 AS method, one_race AS den, black AS b, white AS wt, unemployment_rate, median_hh_income,
+         poverty_rate
+  FROM z WHERE coalesce(one_race, 0) <> 0
+  UNION ALL
+  SELECT zip, 2, total - (multi - (bw + bn + wn + wa)), black + bw + bn, white, unemployment_rate,
+         median_hh_income, poverty_rate
+  FROM z
+)
+SELECT zip, CAST(method AS INTEGER) AS method, CAST(den AS DOUBLE) AS denominator, CAST(b AS DOUBLE) AS black_pop,
+       CAST(wt AS DOUBLE) AS white_pop, CASE WHEN den <> 0 THEN b / den END AS pct_black,
+       CASE WHEN den <> 0 THEN wt / den END AS pct_white, 1 - CASE WHEN den <> 0 THEN wt / den END AS non_white,
+       unemployment_rate, median_hh_income, poverty_rate
+FROM m
+"""
