@@ -167,7 +167,8 @@ def citation_cohorts(spark: SparkSession, root: str, top_locations: int = 3,
 
 
 #: Shared part of the reference SQL below: one row per ticket encounter with its
-#: folded race and licence-only flag, and the method-2 populations (plus All).
+#: folded race, licence-only flag and ticket categories, and the method-2
+#: populations (plus All).
 _ENCOUNTERS_SQL_BASE = """
 WITH full_codes AS (
   SELECT code, code2, any_value(label) AS label FROM recode_lists
@@ -187,7 +188,8 @@ t AS (
 enc AS (
   SELECT CASE race_code WHEN 'A' THEN 'Asian' WHEN 'B' THEN 'Black' WHEN 'I' THEN 'Native American'
                         WHEN 'H' THEN 'White' WHEN 'U' THEN 'Unknown' WHEN 'W' THEN 'White' END AS race,
-         count(*) AS tickets, bool_and(citation IN ('License', 'Insurance')) AS license_only
+         count(*) AS tickets, bool_and(citation IN ('License', 'Insurance')) AS license_only,
+         list(citation) AS cats
   FROM t GROUP BY violation_date, violation_location, sex, race_code
 ),
 pv AS (
@@ -244,3 +246,41 @@ r AS (
 SELECT r.*, CASE WHEN w.rate <> 0 THEN r.rate / w.rate END AS ratio
 FROM r LEFT JOIN r w ON w.race = 'White'
 """
+
+#: Reference SQL (DuckDB) for ``citation_types``.
+CITATION_TYPES_SQL = _ENCOUNTERS_SQL_BASE + """
+, lines AS (SELECT race, unnest(cats) AS citation FROM enc),
+g AS (
+  SELECT citation, race, count(*) AS tickets FROM lines GROUP BY ALL
+  UNION ALL SELECT citation, 'All', count(*) FROM lines GROUP BY ALL
+),
+e AS (
+  SELECT citation, race, count(*) AS encounters
+  FROM (SELECT DISTINCT e, race, citation FROM (SELECT row_number() OVER () AS e, race, cats FROM enc),
+        LATERAL (SELECT unnest(cats) AS citation))
+  GROUP BY ALL
+),
+ea AS (SELECT citation, 'All' AS race, sum(encounters) AS encounters FROM e GROUP BY citation),
+j AS (
+  SELECT g.citation, g.race, g.tickets, coalesce(e.encounters, ea.encounters) AS encounters
+  FROM g LEFT JOIN e ON e.citation = g.citation AND e.race = g.race
+         LEFT JOIN ea ON ea.citation = g.citation AND g.race = 'All'
+),
+r AS (
+  SELECT j.*, j.tickets / sum(j.tickets) OVER (PARTITION BY j.race) AS share,
+         CASE WHEN p.population <> 0 THEN j.tickets / (2 * p.population) * 1000 END AS ticket_rate,
+         CASE WHEN p.population <> 0 THEN j.encounters / (2 * p.population) * 1000 END AS encounter_rate
+  FROM j LEFT JOIN pop p ON p.race = j.race
+),
+ps AS (
+  SELECT race, round_even(CAST(population / (SELECT population FROM pop WHERE race = 'All') AS DECIMAL(38, 12)), 3)
+         AS pop_share
+  FROM pop WHERE race <> 'All'
+)
+SELECT r.citation, r.race, CAST(r.tickets AS BIGINT) AS tickets, CAST(r.encounters AS BIGINT) AS encounters, r.share,
+       r.ticket_rate, r.encounter_rate,
+       CASE WHEN w.encounter_rate <> 0 THEN r.encounter_rate / w.encounter_rate END AS ratio,
+       CAST(ps.pop_share AS DOUBLE) AS pop_share
+FROM r LEFT JOIN r w ON w.citation = r.citation AND w.race = 'White'
+       LEFT JOIN ps ON ps.race = r.race
+"""
