@@ -186,7 +186,8 @@ t AS (
   LEFT JOIN title_codes tc ON tc.code = x.charge_title
 ),
 enc AS (
-  SELECT CASE race_code WHEN 'A' THEN 'Asian' WHEN 'B' THEN 'Black' WHEN 'I' THEN 'Native American'
+  SELECT violation_location,
+         CASE race_code WHEN 'A' THEN 'Asian' WHEN 'B' THEN 'Black' WHEN 'I' THEN 'Native American'
                         WHEN 'H' THEN 'White' WHEN 'U' THEN 'Unknown' WHEN 'W' THEN 'White' END AS race,
          count(*) AS tickets, bool_and(citation IN ('License', 'Insurance')) AS license_only,
          list(citation) AS cats
@@ -284,3 +285,30 @@ SELECT r.citation, r.race, CAST(r.tickets AS BIGINT) AS tickets, CAST(r.encounte
 FROM r LEFT JOIN r w ON w.citation = r.citation AND w.race = 'White'
        LEFT JOIN ps ON ps.race = r.race
 """
+
+#: Reference SQL (DuckDB) for ``tract_citation_rates``.
+TRACT_CITATION_RATES_SQL = _ENCOUNTERS_SQL_BASE + """
+, cnt AS (
+  SELECT a.geoid, count(*) AS encounters, count(*) FILTER (WHERE license_only) AS license_only
+  FROM enc JOIN address_geocodes a ON a.address = enc.violation_location
+  WHERE a.geoid IS NOT NULL GROUP BY a.geoid
+),
+tv AS (SELECT geoid, max(estimate) FILTER (WHERE variable = 'tot_pop') AS tot_pop
+       FROM area_estimates WHERE geo_level = 'tract' GROUP BY geoid),
+tr AS (
+  SELECT l.geoid, CASE WHEN l.north_region = 1 THEN 'north' ELSE 'rest' END AS region,
+         c.encounters, c.license_only, CAST(tv.tot_pop AS DOUBLE) AS population
+  FROM area_labels l LEFT JOIN tv ON tv.geoid = l.geoid LEFT JOIN cnt c ON c.geoid = l.geoid
+  WHERE l.geo_level = 'tract' AND l.in_city = 1
+),
+u AS (
+  SELECT 'tract' AS level, geoid AS area, encounters, license_only, population FROM tr
+  UNION ALL
+  SELECT 'region', region, sum(encounters), sum(license_only), sum(population) FROM tr GROUP BY region
+)
+SELECT level, area, CAST(encounters AS BIGINT) AS encounters, CAST(license_only AS BIGINT) AS license_only,
+       population,
+       CASE WHEN population <> 0 THEN encounters / (2 * population) * 1000 END AS rate,
+       CASE WHEN population <> 0 THEN license_only / (2 * population) * 1000 END AS license_only_rate
+FROM u
+"""
