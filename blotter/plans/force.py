@@ -350,3 +350,102 @@ UNION ALL SELECT 'service', service_rendered, count(DISTINCT incident_key) / (SE
 
 #: Reference SQL (DuckDB) for ``deadly_force_profile``.
 DEADLY_FORCE_PROFILE_SQL = _deadly_force_sql()
+
+
+def _force_and_arrests_sql(body: str) -> str:
+    """Reference SQL over prepared force rows with Latino/Hispanic folded into
+    White (``ff``), in-city arrests per folded race and in total (``arr_by``),
+    and method-2 populations with the citywide denominator as All (``popx``)."""
+    from blotter.plans.arrests import _ARRESTS_SQL_BASE
+    from blotter.plans.prepare import PREPARE_FORCE_SQL
+
+    return _ARRESTS_SQL_BASE + f"""
+, pf AS ({PREPARE_FORCE_SQL}),
+ff AS (SELECT pf.*, CASE WHEN race = 'Latino/Hispanic' THEN 'White' ELSE race END AS frace FROM pf),
+ac AS (SELECT CASE WHEN race = 'Latino/Hispanic' THEN 'White' ELSE race END AS frace FROM city),
+arr_by AS (SELECT frace AS race, count(*) AS arrests FROM ac GROUP BY frace UNION ALL SELECT 'All', count(*) FROM ac),
+popx AS (
+  SELECT race, population FROM pop
+  UNION ALL
+  SELECT 'All', (SELECT max(v) FROM pv WHERE variable = 'tot_pop')
+                - ((SELECT max(v) FROM pv WHERE variable = 'two_more_total') - (bw + bn + wn + wa)) FROM pw
+)
+""" + body
+
+
+#: Reference SQL (DuckDB) for ``force_disparity``.
+FORCE_DISPARITY_SQL = _force_and_arrests_sql("""
+, g AS (
+  SELECT frace AS race, count(DISTINCT incident_key) AS incidents, count(*) AS actions FROM ff GROUP BY frace
+  UNION ALL SELECT 'All', count(DISTINCT incident_key), count(*) FROM ff
+),
+r AS (
+  SELECT g.race, g.incidents, g.actions,
+    CAST(round_even(CAST(CASE WHEN g.race <> 'Unknown' AND p.population <> 0
+                              THEN g.incidents / (6 * p.population) * 1000 END AS DECIMAL(38, 10)), 2) AS DOUBLE)
+      AS per_capita,
+    CAST(round_even(CAST(CASE WHEN a.arrests <> 0 THEN g.incidents / a.arrests * 1000 END AS DECIMAL(38, 10)), 2)
+         AS DOUBLE) AS per_arrest
+  FROM g LEFT JOIN popx p ON p.race = g.race LEFT JOIN arr_by a ON a.race = g.race
+),
+mm AS (
+  SELECT median(n) AS m FROM (
+    SELECT date_trunc('month', date_time) AS mo, count(DISTINCT incident_key) AS n
+    FROM ff WHERE date_time IS NOT NULL GROUP BY mo)
+)
+SELECT r.race, r.incidents, r.actions, r.per_capita, r.per_arrest,
+       CASE WHEN w.per_capita <> 0 THEN r.per_capita / w.per_capita END AS ratio_capita,
+       CASE WHEN w.per_arrest <> 0 THEN r.per_arrest / w.per_arrest END AS ratio_arrest,
+       (SELECT per_arrest FROM r WHERE race = 'Black') - (SELECT per_arrest FROM r WHERE race = 'White') AS gap,
+       CASE WHEN r.race = 'All' THEN (SELECT CAST(m AS DOUBLE) FROM mm) END AS monthly_median
+FROM r LEFT JOIN r w ON w.race = 'White'
+""")
+
+#: Reference SQL (DuckDB) for ``force_types``.
+FORCE_TYPES_SQL = _force_and_arrests_sql("""
+, mix AS (SELECT force_type, count(DISTINCT incident_key) AS n FROM ff GROUP BY force_type),
+focus AS (
+  SELECT force_type, frace AS race, count(DISTINCT incident_key) AS n FROM ff
+  WHERE force_type IN ('Canine', 'Taser', 'Pepper spray') GROUP BY ALL
+),
+fr AS (
+  SELECT f.force_type, f.race, f.n,
+         CASE WHEN f.race <> 'Unknown' AND p.population <> 0 THEN f.n / (6 * p.population) * 1000 END AS per_capita,
+         CASE WHEN a.arrests <> 0 THEN f.n / a.arrests * 1000 END AS per_arrest
+  FROM focus f LEFT JOIN popx p ON p.race = f.race LEFT JOIN arr_by a ON a.race = f.race
+)
+SELECT force_type, 'All' AS race, n AS incidents, n / sum(n) OVER () AS share, CAST(NULL AS DOUBLE) AS per_capita,
+       CAST(NULL AS DOUBLE) AS per_arrest, CAST(NULL AS DOUBLE) AS ratio
+FROM mix
+UNION ALL
+SELECT fr.force_type, fr.race, fr.n, NULL, fr.per_capita, fr.per_arrest,
+       CASE WHEN w.per_capita <> 0 THEN fr.per_capita / w.per_capita END
+FROM fr LEFT JOIN fr w ON w.force_type = fr.force_type AND w.race = 'White'
+""")
+
+
+def _force_by_zip_sql() -> str:
+    from blotter.plans.population import ZIP_DIMENSION_SQL
+
+    return _over_prepared_force(f"""
+, zd AS (SELECT * FROM ({ZIP_DIMENSION_SQL}) WHERE method = 2),
+recent AS (SELECT * FROM pf WHERE date_time >= TIMESTAMP '2016-01-01'),
+tot AS (SELECT count(DISTINCT incident_key) AS all_n,
+               count(DISTINCT incident_key) FILTER (WHERE zip IS NOT NULL) AS with_zip FROM recent),
+per AS (SELECT zip, count(DISTINCT incident_key) AS n FROM recent WHERE zip IS NOT NULL GROUP BY zip),
+z AS (
+  SELECT zd.zip, per.n AS incidents, CASE WHEN tot.all_n > 0 THEN per.n / tot.all_n END AS share,
+         zd.denominator / sum(zd.denominator) OVER () AS pop_share,
+         CASE WHEN zd.denominator <> 0 THEN per.n / (2 * zd.denominator) * 1000 END AS rate, zd.non_white
+  FROM zd LEFT JOIN per ON per.zip = zd.zip CROSS JOIN tot
+)
+SELECT zip, incidents, share, pop_share, rate, CAST(NULL AS DOUBLE) AS r FROM z
+UNION ALL
+SELECT 'ALL', (SELECT with_zip FROM tot),
+       (SELECT CASE WHEN all_n > 0 THEN with_zip / all_n END FROM tot), NULL, NULL,
+       (SELECT corr(rate, non_white) FROM z)
+""")
+
+
+#: Reference SQL (DuckDB) for ``force_by_zip``.
+FORCE_BY_ZIP_SQL = _force_by_zip_sql()
