@@ -655,3 +655,38 @@ SELECT 'call', offense, b + w, NULL,
        / (w / (6 * (SELECT population FROM pop WHERE race = 'White')) * 1000)
 FROM calls WHERE b > 200 AND w > 200
 """
+
+
+def _arrest_rate_correlates_sql() -> str:
+    from blotter.plans.population import TRACT_DIMENSION_SQL
+
+    return f"""
+WITH r AS ({TRACT_ARREST_RATES_SQL}),
+d AS ({TRACT_DIMENSION_SQL}),
+wo AS ({WARRANT_ONLY_BY_TRACT_SQL}),
+j AS (
+  SELECT r.total_rate, d.non_white, d.poverty, d.median_hh_income, d.unemployment,
+         row_number() OVER (ORDER BY r.total_rate DESC NULLS LAST, r.geoid) AS rk
+  FROM r JOIN d ON d.geoid = r.geoid
+),
+m AS (
+  SELECT 'non_white' AS y, total_rate, non_white AS v FROM j WHERE rk > 2
+  UNION ALL SELECT 'poverty', total_rate, poverty FROM j WHERE rk > 2
+  UNION ALL SELECT 'median_hh_income', total_rate, median_hh_income FROM j WHERE rk > 2
+  UNION ALL SELECT 'unemployment', total_rate, unemployment FROM j WHERE rk > 2
+)
+SELECT 'total_rate' AS x, y, count(*) FILTER (WHERE total_rate IS NOT NULL AND v IS NOT NULL) AS n,
+       CASE WHEN count(*) FILTER (WHERE total_rate IS NOT NULL AND v IS NOT NULL) >= 2 THEN corr(total_rate, v) END
+         AS r
+FROM m GROUP BY y
+UNION ALL
+SELECT 'warrant_only_rate', 'median_hh_income',
+       count(*) FILTER (WHERE rate IS NOT NULL AND median_hh_income IS NOT NULL),
+       CASE WHEN count(*) FILTER (WHERE rate IS NOT NULL AND median_hh_income IS NOT NULL) >= 2
+            THEN corr(rate, median_hh_income) END
+FROM wo
+"""
+
+
+#: Reference SQL (DuckDB) for ``arrest_rate_correlates``.
+ARREST_RATE_CORRELATES_SQL = _arrest_rate_correlates_sql()

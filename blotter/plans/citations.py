@@ -312,3 +312,43 @@ SELECT level, area, CAST(encounters AS BIGINT) AS encounters, CAST(license_only
        CASE WHEN population <> 0 THEN license_only / (2 * population) * 1000 END AS license_only_rate
 FROM u
 """
+
+
+def _citation_cohorts_sql() -> str:
+    from blotter.plans.prepare import PREPARE_CITATIONS_WITHOUT_ID_SQL
+
+    return f"WITH p AS ({PREPARE_CITATIONS_WITHOUT_ID_SQL})" + """
+, g AS (
+  SELECT p.*, l.geoid AS tract, coalesce(l.north_region, 0) AS north
+  FROM p LEFT JOIN address_geocodes a ON a.address = p.violation_location
+         LEFT JOIN area_labels l ON l.geoid = a.geoid AND l.geo_level = 'tract' AND l.in_city = 1
+),
+tl AS (
+  SELECT violation_location FROM p WHERE violation_location IS NOT NULL GROUP BY violation_location
+  ORDER BY count(DISTINCT (violation_date, violation_location, sex, race)) DESC, violation_location LIMIT 3
+),
+tof AS (
+  SELECT officer_no FROM p WHERE officer_no IS NOT NULL GROUP BY officer_no
+  ORDER BY count(*) DESC, officer_no LIMIT 10
+),
+c AS (
+  SELECT 'city' AS cohort, citation FROM g
+  UNION ALL SELECT 'north', citation FROM g WHERE tract IS NOT NULL AND north = 1
+  UNION ALL SELECT 'rest', citation FROM g WHERE tract IS NOT NULL AND north <> 1
+  UNION ALL SELECT 'top_locations', citation FROM g WHERE violation_location IN (SELECT violation_location FROM tl)
+  UNION ALL SELECT 'top_officers', citation FROM g WHERE officer_no IN (SELECT officer_no FROM tof)
+),
+cnt AS (SELECT cohort, citation, count(*) AS n FROM c GROUP BY ALL),
+grid AS (
+  SELECT k.cohort, x.citation
+  FROM (VALUES ('city'), ('north'), ('rest'), ('top_locations'), ('top_officers')) k(cohort),
+       (SELECT DISTINCT citation FROM g) x
+)
+SELECT grid.cohort, grid.citation, cnt.n AS tickets,
+       cnt.n / sum(cnt.n) OVER (PARTITION BY grid.cohort) AS share
+FROM grid LEFT JOIN cnt ON cnt.cohort = grid.cohort AND cnt.citation = grid.citation
+"""
+
+
+#: Reference SQL (DuckDB) for ``citation_cohorts``.
+CITATION_COHORTS_SQL = _citation_cohorts_sql()

@@ -79,3 +79,36 @@ def report_metrics(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _monthly_event_counts_sql() -> str:
+    from blotter.plans.prepare import PREPARE_FORCE_SQL, PREPARE_STOPS_SQL
+
+    return f"WITH s AS ({PREPARE_STOPS_SQL}), f AS ({PREPARE_FORCE_SQL})" + """
+, m AS (
+  SELECT 'stops' AS dataset, CAST(date_trunc('month', response_time) AS DATE) AS month,
+         count(DISTINCT stop_id) AS events
+  FROM s GROUP BY ALL
+  UNION ALL
+  SELECT 'arrests', CAST(date_trunc('month', arrest_date) AS DATE),
+         count(DISTINCT (arrest_date, arrest_location, age, race, sex, ethnicity))
+  FROM arrest_charges WHERE arrest_date < TIMESTAMP '2018-01-01' GROUP BY ALL
+  UNION ALL
+  SELECT 'citations', CAST(date_trunc('month', violation_date) AS DATE),
+         count(DISTINCT (violation_date, violation_location, sex, coalesce(race, 'U')))
+  FROM traffic_citations GROUP BY ALL
+  UNION ALL
+  SELECT 'force', CAST(date_trunc('month', date_time) AS DATE), count(DISTINCT incident_key)
+  FROM f WHERE date_time IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT 'bookings', CAST(date_trunc('month', booking_date) AS DATE), count(DISTINCT booking_id)
+  FROM jail_bookings GROUP BY ALL
+)
+SELECT dataset, month, events, CAST(NULL AS VARCHAR) AS events_stat, CAST(NULL AS DOUBLE) AS value FROM m
+UNION ALL SELECT dataset, NULL, NULL, 'mean', avg(events) FROM m GROUP BY dataset
+UNION ALL SELECT dataset, NULL, NULL, 'median', median(events) FROM m GROUP BY dataset
+"""
+
+
+#: Reference SQL (DuckDB) for ``monthly_event_counts``.
+MONTHLY_EVENT_COUNTS_SQL = _monthly_event_counts_sql()

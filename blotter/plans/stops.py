@@ -205,3 +205,41 @@ SELECT geoid, tract_no, stops, rate,
        CASE WHEN rate IS NULL THEN NULL WHEN hi <= 10 THEN 'top' WHEN lo <= 5 THEN 'bottom' END AS position
 FROM r
 """
+
+
+def _tract_stops_sql(body: str) -> str:
+    """Reference SQL over tract stop rates joined to the tract dimension (``j``)."""
+    from blotter.plans.population import TRACT_DIMENSION_SQL
+
+    return f"""
+WITH r AS ({TRACT_STOP_RATES_SQL}),
+d AS ({TRACT_DIMENSION_SQL}),
+j AS (SELECT r.rate, d.* FROM r JOIN d ON d.geoid = r.geoid)
+""" + body
+
+
+#: Reference SQL (DuckDB) for ``stop_rate_demographics``.
+STOP_RATE_DEMOGRAPHICS_SQL = _tract_stops_sql("""
+, q AS (SELECT *, ntile(4) OVER (ORDER BY rate, geoid) AS quartile FROM j WHERE rate IS NOT NULL)
+SELECT CAST(quartile AS INTEGER) AS quartile, count(*) AS tracts, sum(tot_pop) AS tot_pop, sum(black_pop) AS black_pop,
+       sum(white_pop) AS white_pop,
+       CASE WHEN sum(denominator) <> 0 THEN sum(black_pop) / sum(denominator) END AS black_share,
+       CASE WHEN sum(denominator) <> 0 THEN sum(white_pop) / sum(denominator) END AS white_share,
+       sum(tot_pop) / (SELECT sum(tot_pop) FROM q) AS pop_share,
+       avg(median_hh_income) AS mean_income, avg(poverty) AS mean_poverty
+FROM q GROUP BY quartile
+""")
+
+#: Reference SQL (DuckDB) for ``stop_rate_correlates``.
+STOP_RATE_CORRELATES_SQL = _tract_stops_sql("""
+, m AS (
+  SELECT 'pct_black' AS measure, rate, pct_black AS v FROM j
+  UNION ALL SELECT 'non_white', rate, non_white FROM j
+  UNION ALL SELECT 'median_hh_income', rate, median_hh_income FROM j
+  UNION ALL SELECT 'poverty', rate, poverty FROM j
+  UNION ALL SELECT 'unemployment', rate, unemployment FROM j
+)
+SELECT measure, count(*) FILTER (WHERE rate IS NOT NULL AND v IS NOT NULL) AS n,
+       CASE WHEN count(*) FILTER (WHERE rate IS NOT NULL AND v IS NOT NULL) >= 2 THEN corr(rate, v) END AS r
+FROM m GROUP BY measure
+""")
