@@ -690,3 +690,15 @@ FROM wo
 
 #: Reference SQL (DuckDB) for ``arrest_rate_correlates``.
 ARREST_RATE_CORRELATES_SQL = _arrest_rate_correlates_sql()
+
+#: Reference SQL (DuckDB) for ``choropleth_classes``.
+CHOROPLETH_CLASSES_SQL = f"""
+WITH r AS ({TRACT_ARREST_RATES_SQL}),
+s AS (SELECT min(total_rate) AS lo, max(total_rate) AS hi FROM r)
+SELECT geoid, total_rate,
+       CAST(CASE WHEN total_rate IS NULL OR total_rate < 0 THEN NULL
+                 WHEN total_rate >= 400 THEN 6 WHEN total_rate >= 200 THEN 5 WHEN total_rate >= 100 THEN 4
+                 WHEN total_rate >= 50 THEN 3 WHEN total_rate >= 25 THEN 2 ELSE 1 END AS INTEGER) AS class_no,
+       CASE WHEN s.hi > s.lo THEN (total_rate - s.lo) / (s.hi - s.lo) END AS scaled
+FROM r, s
+"""

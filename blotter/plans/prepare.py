@@ -511,3 +511,36 @@ SELECT row_no, lat, long, geoid, in_city, geocoded, at_jail,
        CASE WHEN arrest_location IN (SELECT arrest_location FROM top) THEN 1 ELSE 0 END AS top_location
 FROM g
 """
+
+#: Reference SQL (DuckDB) for ``address_worklist``. Ids number the distinct
+#: normalised texts in sorted order, as the job does.
+ADDRESS_WORKLIST_SQL = r"""
+WITH c AS (SELECT DISTINCT * FROM dispatch_calls),
+stops AS (
+  SELECT address FROM c
+  WHERE (CASE WHEN problem IN ('*Traffic Stop', '*Pedestrian Check') THEN substr(problem, 2) ELSE problem END)
+        IN ('Traffic Stop', 'Pedestrian Check')
+),
+pooled AS (
+  SELECT arrest_location AS address, 1 AS src FROM arrest_charges
+  UNION SELECT violation_location, 2 FROM traffic_citations
+  UNION SELECT address, 3 FROM stops
+),
+a AS (SELECT address, CAST(count(DISTINCT src) AS INTEGER) AS n_sources FROM pooled
+      WHERE address IS NOT NULL GROUP BY address),
+z AS (
+  SELECT address, n_sources,
+         trim(regexp_replace(regexp_replace(split_part(address, ',', 1), '(^|[^0-9])0+', '\1', 'g'), '\s+', ' ', 'g'))
+           AS s
+  FROM a
+),
+n AS (
+  SELECT address, n_sources,
+         list_aggregate(list_transform(string_split(s, ''), lambda ch, i:
+             CASE WHEN i = 1 OR NOT regexp_matches(string_split(s, '')[i - 1], '^\p{L}$') THEN upper(ch)
+                  ELSE lower(ch) END), 'string_agg', '') AS address_norm
+  FROM z
+)
+SELECT address, address_norm, n_sources, CAST(dense_rank() OVER (ORDER BY address_norm) AS BIGINT) AS address_id
+FROM n
+"""
