@@ -171,3 +171,17 @@ SELECT dataset, year, count(*) AS events, count(*) FILTER (WHERE hit) AS geocode
        count(*) FILTER (WHERE hit) / count(*) AS share
 FROM e GROUP BY ALL
 """
+
+#: Reference SQL (DuckDB): the exact number of distinct raw addresses per
+#: dataset and year, which ``approx_distinct_addresses`` estimates within 2%.
+EXACT_DISTINCT_ADDRESSES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM dispatch_calls),
+s AS (SELECT address, response_time FROM c
+      WHERE problem IN ('*Traffic Stop', 'Traffic Stop', '*Pedestrian Check', 'Pedestrian Check'))
+SELECT 'stops', CAST(year(response_time) AS INTEGER), count(DISTINCT address) FROM s WHERE address IS NOT NULL
+GROUP BY ALL
+UNION ALL SELECT 'arrests', CAST(year(arrest_date) AS INTEGER), count(DISTINCT arrest_location) FROM arrest_charges
+WHERE arrest_location IS NOT NULL GROUP BY ALL
+UNION ALL SELECT 'citations', CAST(year(violation_date) AS INTEGER), count(DISTINCT violation_location)
+FROM traffic_citations WHERE violation_location IS NOT NULL GROUP BY ALL
+"""

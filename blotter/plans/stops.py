@@ -243,3 +243,14 @@ SELECT measure, count(*) FILTER (WHERE rate IS NOT NULL AND v IS NOT NULL) AS n,
        CASE WHEN count(*) FILTER (WHERE rate IS NOT NULL AND v IS NOT NULL) >= 2 THEN corr(rate, v) END AS r
 FROM m GROUP BY measure
 """)
+
+#: Reference SQL (DuckDB): every stop length that
+#: ``approx_stop_duration_quantiles`` summarises, by reason and year.
+STOP_DURATION_VALUES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM dispatch_calls),
+s AS (SELECT CASE WHEN problem IN ('*Traffic Stop', '*Pedestrian Check') THEN substr(problem, 2) ELSE problem END
+             AS reason, response_time, date_diff('microsecond', response_time, closed_time) / 60000000.0 AS m
+      FROM c)
+SELECT reason, CAST(year(response_time) AS INTEGER) AS year, m FROM s
+WHERE reason IN ('Traffic Stop', 'Pedestrian Check') AND m > 0 AND m < 1440
+"""
