@@ -676,14 +676,14 @@ m AS (
   UNION ALL SELECT 'unemployment', total_rate, unemployment FROM j WHERE rk > 2
 )
 SELECT 'total_rate' AS x, y, count(*) FILTER (WHERE total_rate IS NOT NULL AND v IS NOT NULL) AS n,
-       CASE WHEN count(*) FILTER (WHERE total_rate IS NOT NULL AND v IS NOT NULL) >= 2 THEN corr(total_rate, v) END
-         AS r
+       CASE WHEN count(*) FILTER (WHERE total_rate IS NOT NULL AND v IS NOT NULL) >= 2 AND NOT isnan(corr(total_rate, v))
+         THEN corr(total_rate, v) END AS r
 FROM m GROUP BY y
 UNION ALL
 SELECT 'warrant_only_rate', 'median_hh_income',
        count(*) FILTER (WHERE rate IS NOT NULL AND median_hh_income IS NOT NULL),
        CASE WHEN count(*) FILTER (WHERE rate IS NOT NULL AND median_hh_income IS NOT NULL) >= 2
-            THEN corr(rate, median_hh_income) END
+            AND NOT isnan(corr(rate, median_hh_income)) THEN corr(rate, median_hh_income) END
 FROM wo
 """
 

@@ -443,7 +443,7 @@ SELECT zip, incidents, share, pop_share, rate, CAST(NULL AS DOUBLE) AS r FROM z
 UNION ALL
 SELECT 'ALL', (SELECT with_zip FROM tot),
        (SELECT CASE WHEN all_n > 0 THEN with_zip / all_n END FROM tot), NULL, NULL,
-       (SELECT corr(rate, non_white) FROM z)
+       (SELECT CASE WHEN NOT isnan(corr(rate, non_white)) THEN corr(rate, non_white) END FROM z)
 """)
 
 

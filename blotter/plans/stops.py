@@ -240,7 +240,7 @@ STOP_RATE_CORRELATES_SQL = _tract_stops_sql("""
   UNION ALL SELECT 'unemployment', rate, unemployment FROM j
 )
 SELECT measure, count(*) FILTER (WHERE rate IS NOT NULL AND v IS NOT NULL) AS n,
-       CASE WHEN count(*) FILTER (WHERE rate IS NOT NULL AND v IS NOT NULL) >= 2 THEN corr(rate, v) END AS r
+       CASE WHEN count(*) FILTER (WHERE rate IS NOT NULL AND v IS NOT NULL) >= 2 AND NOT isnan(corr(rate, v)) THEN corr(rate, v) END AS r
 FROM m GROUP BY measure
 """)
 
