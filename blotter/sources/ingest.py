@@ -45,8 +45,9 @@ def write_stage(df: DataFrame, stage_dir: str, name: str) -> str:
 
 
 def sink_csv(df: DataFrame, path: str) -> str:
-    """Write a headered CSV folder (overwriting)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a headered CSV folder (overwriting). Quotes inside values are
+    doubled, as RFC 4180 readers expect, and null is an empty field."""
+    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
     return path
 
 
