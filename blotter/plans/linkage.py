@@ -190,18 +190,25 @@ def flag_events(events: DataFrame, links: DataFrame, id_col: str) -> DataFrame:
 def linkage_summary(spark: SparkSession, root: str) -> DataFrame:
     """Linked stop, arrest and encounter counts and shares (3 places)."""
     li = LinkInputs(spark, root)
-    a, c = arrest_links(li), citation_links(li)
-    stops = flag_stops(li.stops.select("stop_id"), a, c)
-    s = stops.agg(F.count(F.lit(1)).alias("stops_total"),
-                  F.count_if(F.col("arrest_match") == 1).alias("stops_to_arrest"),
-                  F.count_if(F.col("citation_match") == 1).alias("stops_to_citation"),
-                  F.count_if((F.col("arrest_match") == 1) & (F.col("citation_match") == 1)).alias("stops_to_both"),
-                  F.count_if(F.col("either_match") == 1).alias("stops_to_either"))
-    at = li.arrests().agg(F.count(F.lit(1)).alias("arrests_total"))
-    al = a.agg(F.count_distinct("arrest_id").alias("arrests_linked"))
-    ct = li.encounters().agg(F.count(F.lit(1)).alias("citations_total"))
-    cl = c.agg(F.count_distinct("citation_id").alias("citations_linked"))
-    row = attach_scalars(attach_scalars(attach_scalars(attach_scalars(s, at), al), ct), cl)
+    # Both link sets are read once: one row per link, aggregated per stop, then
+    # per kind. Each event has at most one link, so summing a stop's links of
+    # a kind counts the linked events of that kind.
+    links = (arrest_links(li).select("stop_id", F.lit(1).alias("_a"), F.lit(0).alias("_c"))
+             .unionByName(citation_links(li).select("stop_id", F.lit(0).alias("_a"), F.lit(1).alias("_c"))))
+    per_stop = links.groupBy("stop_id").agg(F.sum("_a").alias("_na"), F.sum("_c").alias("_nc"))
+    linked = per_stop.agg(
+        F.count_if(F.col("_na") > 0).alias("stops_to_arrest"),
+        F.count_if(F.col("_nc") > 0).alias("stops_to_citation"),
+        F.count_if((F.col("_na") > 0) & (F.col("_nc") > 0)).alias("stops_to_both"),
+        F.count(F.lit(1)).alias("stops_to_either"),
+        F.coalesce(F.sum("_na"), F.lit(0)).alias("arrests_linked"),
+        F.coalesce(F.sum("_nc"), F.lit(0)).alias("citations_linked"))
+    totals = [li.stops.agg(F.count(F.lit(1)).alias("stops_total")),
+              li.arrests().agg(F.count(F.lit(1)).alias("arrests_total")),
+              li.encounters().agg(F.count(F.lit(1)).alias("citations_total"))]
+    row = linked
+    for t in totals:
+        row = attach_scalars(row, t)
     row = row.select("*",
                      round_half_even(safe_div("stops_to_either", "stops_total"), 3).alias("share_stops_linked"),
                      round_half_even(safe_div("arrests_linked", "arrests_total"), 3).alias("share_arrests_linked"),
