@@ -121,3 +121,22 @@ def test_street_gate_boundaries(spark):
     df = spark.createDataFrame(rows, "d double, s double")
     got = [r["ok"] for r in df.select(street_gate(F.col("d"), F.col("s")).alias("ok")).collect()]
     assert got == [True, False, True, False, False, True]
+
+
+def test_summary_agrees_with_brute_force_links(spark, sf001, brute):
+    best = {}
+    for p in brute:
+        k = (p["dist_m"], -p["minutes_before"], p["s_row_no"], p["stop_id"])
+        if p["arrest_id"] not in best or k < best[p["arrest_id"]][0]:
+            best[p["arrest_id"]] = (k, p)
+    accepted = {}
+    for arrest_id, (_, p) in best.items():
+        sd = jaro_winkler_distance(_street(p["s_arc"]), _street(p["e_arc"]))
+        if p["dist_m"] < 100 or (p["dist_m"] > 100 and sd is not None and sd <= 0.2):
+            accepted[arrest_id] = p["stop_id"]
+    got = {r["metric"]: r["value"] for r in linkage.linkage_summary(spark, sf001).collect()}
+    assert got["arrests_linked"] == len(accepted)
+    assert got["stops_to_arrest"] == len(set(accepted.values()))
+    assert got["stops_to_either"] >= got["stops_to_arrest"]
+    assert got["stops_to_both"] == got["stops_to_arrest"] + got["stops_to_citation"] - got["stops_to_either"]
+    assert got["stops_total"] == linkage.LinkInputs(spark, sf001).stops.count()
