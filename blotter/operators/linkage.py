@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import EARTH_RADIUS_M, haversine_m, metres_to_lat_degrees
@@ -117,3 +117,80 @@ def band_join_after(left: DataFrame, right: DataFrame, left_ts: str, right_ts: s
     gap_us = F.timestamp_diff("MICROSECOND", F.col(left_ts), F.col(right_ts))
     return (lb.join(rb, "_tb", "inner").drop("_tb")
               .filter((gap_us > 0) & (gap_us <= F.lit(width_us))))
+
+
+def points_within(a: DataFrame, b: DataFrame, radius_m: float, *, a_cols=("e_lat", "e_long"),
+                  b_cols=("s_lat", "s_long"), max_abs_lat: float = 80.0) -> DataFrame:
+    """Pairs of distinct points of ``a`` and ``b`` strictly closer than
+    ``radius_m``, with ``dist_m``.
+
+    Works on distinct coordinates, not on events: the pair count depends on
+    how many distinct places lie near each other, not on how many records sit
+    at one place. One equi-join on grid cells (each ``a`` point expanded to
+    the 3 x 3 neighbouring cells), then the exact distance test.
+    """
+    (alat, along), (blat, blong) = a_cols, b_cols
+    lat_deg, lon_deg = _grid(radius_m, max_abs_lat)
+    bb = (b.select(blat, blong).distinct()
+           .withColumn(blat, _guard_lat(F.col(blat), max_abs_lat))
+           .withColumn("_la", _cell(F.col(blat), lat_deg)).withColumn("_lo", _cell(F.col(blong), lon_deg)))
+    aa = (a.select(alat, along).distinct()
+           .withColumn(alat, _guard_lat(F.col(alat), max_abs_lat))
+           .withColumn("_nb", F.explode(F.array(*[
+               F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])))
+           .withColumn("_la", _cell(F.col(alat), lat_deg) + F.col("_nb.dy"))
+           .withColumn("_lo", _cell(F.col(along), lon_deg) + F.col("_nb.dx"))
+           .drop("_nb"))
+    pairs = aa.join(bb, ["_la", "_lo"], "inner").drop("_la", "_lo")
+    pairs = pairs.withColumn("dist_m", haversine_m(blong, blat, along, alat, EARTH_RADIUS_M))
+    return pairs.filter(F.col("dist_m") < radius_m)
+
+
+def earliest_stop_per_point(events: DataFrame, stops: DataFrame, *, window_minutes: float = 60.0,
+                            radius_m: float = 152.4, tie_cols=("s_row_no", "stop_id"),
+                            max_abs_lat: float = 80.0) -> DataFrame:
+    """For each event and each distinct stop point within ``radius_m``, the
+    earliest stop at that point that is at most ``window_minutes`` before the
+    event (inclusive), strictly before it and on the same rounded day; ties on
+    time go to the smallest ``tie_cols``.
+
+    Stops at one point are the same distance from an event, so when the best
+    stop per event is wanted (nearest, then earliest), only this stop can win
+    at each point: the result of a best-match over these pairs equals the
+    best-match over all pairs, without forming all pairs when one place holds
+    many stops and many events. The lookup is an as-of search: probe rows at
+    ``event time - window`` are unioned with the stop rows, partitioned by
+    (point, rounded day) and ordered by time descending, and a running
+    ``last(ignorenulls)`` hands each probe the first stop at or after it.
+    Output columns are those of :func:`space_time_candidates`.
+    """
+    near = points_within(events, stops, radius_m, max_abs_lat=max_abs_lat)
+    probes = events.join(near, ["e_lat", "e_long"], "inner")
+    event_struct = F.struct(*[F.col(c) for c in events.columns], F.col("dist_m"))
+    stop_struct = F.struct(*[F.col(c) for c in stops.columns])
+    stop_type = stops.select(stop_struct.alias("_s")).schema["_s"].dataType
+    event_type = probes.select(event_struct.alias("_e")).schema["_e"].dataType
+    width_us = int(window_minutes * 60_000_000)
+    keys = [F.col(c) for c in tie_cols]
+    probe_rows = probes.select(
+        F.col("s_lat").alias("_plat"), F.col("s_long").alias("_plong"), nearest_day("e_ts").alias("_day"),
+        F.timestamp_add("MICROSECOND", F.lit(-width_us), F.col("e_ts")).alias("_t"), F.lit(0).alias("_kind"),
+        *[F.lit(None).cast(stops.schema[c].dataType).alias(f"_k{i}") for i, c in enumerate(tie_cols)],
+        event_struct.alias("_event"), F.lit(None).cast(stop_type).alias("_stop"))
+    stop_rows = stops.select(
+        F.col("s_lat").alias("_plat"), F.col("s_long").alias("_plong"), nearest_day("s_ts").alias("_day"),
+        F.col("s_ts").alias("_t"), F.lit(1).alias("_kind"),
+        *[k.alias(f"_k{i}") for i, k in enumerate(keys)],
+        F.lit(None).cast(event_type).alias("_event"), stop_struct.alias("_stop"))
+    # Descending time, stops before probes at equal times (the window start is
+    # inclusive), and at equal times the smallest tie key last, so that the
+    # running last non-null stop is the earliest stop at or after the probe.
+    order = [F.col("_t").desc(), F.col("_kind").desc()] + [F.col(f"_k{i}").desc() for i in range(len(keys))]
+    w = (Window.partitionBy("_plat", "_plong", "_day").orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (probe_rows.unionByName(stop_rows)
+             .withColumn("_next", F.last("_stop", ignorenulls=True).over(w))
+             .filter((F.col("_kind") == 0) & F.col("_next").isNotNull()))
+    pairs = found.select("_event.*", "_next.*")
+    pairs = pairs.withColumn("minutes_before", minutes_between("s_ts", "e_ts"))
+    return pairs.filter((F.col("minutes_before") > 0) & (F.col("minutes_before") <= window_minutes))

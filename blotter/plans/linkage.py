@@ -24,7 +24,7 @@ from blotter.functions.similarity import jaro_winkler
 from blotter.functions.text import before_first_comma
 from blotter.operators.checks import check_columns
 from blotter.operators.ids import dense_ids
-from blotter.operators.linkage import best_per_event, space_time_candidates, street_gate
+from blotter.operators.linkage import best_per_event, earliest_stop_per_point, space_time_candidates, street_gate
 from blotter.operators.rates import attach_scalars
 from blotter.plans.prepare import (STUDY_END, attach_points, prepare_arrests_from, prepare_citations_from,
                                    prepare_stops_from)
@@ -66,11 +66,19 @@ def arrest_events(charges: DataFrame, offense_codes: DataFrame) -> DataFrame:
 
 
 def stop_candidates(events: DataFrame, stops: DataFrame) -> DataFrame:
-    """Stop-event pairs within the window and radius (see module docstring)."""
+    """Every stop-event pair within the window and radius (see module docstring)."""
     return space_time_candidates(events, stops, window_minutes=WINDOW_MINUTES,
                                  radius_m=RADIUS_M, same_rounded_day=True)
 
 
+def best_stop_candidates(events: DataFrame, stops: DataFrame) -> DataFrame:
+    """The pairs that can be an event's best stop: per event and nearby stop
+    point, only the earliest stop in the window. Resolving these gives the
+    same links as resolving every pair, without forming every pair at busy
+    places."""
+    return earliest_stop_per_point(events, stops, window_minutes=WINDOW_MINUTES, radius_m=RADIUS_M)
+
+
 class LinkInputs:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -145,13 +153,13 @@ def resolve_links(pairs: DataFrame) -> DataFrame:
 
 
 def arrest_links(li: LinkInputs) -> DataFrame:
-    links = resolve_links(candidates(li, li.event_points(li.arrests(), "arrest_id")))
+    links = resolve_links(best_stop_candidates(li.event_points(li.arrests(), "arrest_id"), li.stop_points()))
     return links.select(F.col("event_id").alias("arrest_id"), "stop_id", "dist_m", "minutes_before",
                         "street_distance")
 
 
 def citation_links(li: LinkInputs) -> DataFrame:
-    links = resolve_links(candidates(li, li.event_points(li.encounters(), "citation_id")))
+    links = resolve_links(best_stop_candidates(li.event_points(li.encounters(), "citation_id"), li.stop_points()))
     return links.select(F.col("event_id").alias("citation_id"), "stop_id", "dist_m", "minutes_before",
                         "street_distance")
 

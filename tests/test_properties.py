@@ -79,3 +79,29 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         assert normalised(citations.citation_disparity(spark, sf001).collect()) == c
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+# Few places, many records per place, times on a coarse grid so that equal
+# times and equal distances are common.
+busy_stop = st.tuples(st.integers(0, 3), st.integers(-180, 180), st.integers(0, 3))
+busy_event = st.tuples(st.integers(0, 3), st.integers(-120, 240))
+PLACES = [(LAT, LON), (LAT + 0.0004, LON), (LAT, LON + 0.0009), (LAT + 0.003, LON)]
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(stops=st.lists(busy_stop, min_size=1, max_size=40), events=st.lists(busy_event, min_size=1, max_size=15))
+def test_earliest_stop_per_point_keeps_every_best_match(spark, stops, events):
+    from blotter.operators.linkage import best_per_event, earliest_stop_per_point
+
+    s_rows = [(f"s{i}", BASE + dt.timedelta(minutes=m), PLACES[p][0], PLACES[p][1], f"arc {p}", row)
+              for i, (p, m, row) in enumerate(stops)]
+    e_rows = [(f"e{i}", BASE + dt.timedelta(minutes=m), PLACES[p][0], PLACES[p][1], f"arc {p}")
+              for i, (p, m) in enumerate(events)]
+    s = spark.createDataFrame(s_rows, "stop_id string, s_ts timestamp_ntz, s_lat double, s_long double, "
+                                      "s_arc string, s_row_no long")
+    e = spark.createDataFrame(e_rows, "event_id string, e_ts timestamp_ntz, e_lat double, e_long double, e_arc string")
+    order = [F.col("dist_m"), -F.col("minutes_before"), F.col("s_row_no"), F.col("stop_id")]
+    cols = ["event_id", "stop_id", "dist_m", "minutes_before"]
+    every = best_per_event(space_time_candidates(e, s), "event_id", order).select(*cols)
+    reduced = best_per_event(earliest_stop_per_point(e, s), "event_id", order).select(*cols)
+    assert normalised(reduced.collect()) == normalised(every.collect())
