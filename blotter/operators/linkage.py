@@ -30,6 +30,15 @@ def _cell(col: Column, size: float) -> Column:
     return F.floor(col / F.lit(size)).cast("long")
 
 
+def latitude_bound(points: DataFrame, lat: str = "lat", ceiling: float = 89.0) -> float:
+    """Largest absolute latitude in ``points`` rounded up to the next whole
+    degree plus one (one small aggregate; pass a table of distinct places such
+    as geocoder output). Sizing grid cells for the data's own latitudes keeps
+    longitude cells close to the radius instead of the polar worst case."""
+    value = points.agg(F.max(F.abs(F.col(lat)))).first()[0]
+    return min(math.ceil(value or 0.0) + 1.0, ceiling)
+
+
 def _guard_lat(lat: Column, max_abs_lat: float) -> Column:
     """Fail rather than silently miss pairs beyond the grid's design latitude."""
     return F.when(F.abs(lat) > max_abs_lat, F.raise_error(F.lit(

@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from blotter.functions.similarity import jaro_winkler
 from blotter.functions.text import before_first_comma
 from blotter.operators.checks import check_columns
 from blotter.operators.ids import dense_ids
-from blotter.operators.linkage import best_per_event, earliest_stop_per_point, space_time_candidates, street_gate
+from blotter.operators.linkage import (best_per_event, earliest_stop_per_point, latitude_bound,
+                                      space_time_candidates, street_gate)
 from blotter.operators.rates import attach_scalars
 from blotter.plans.prepare import (STUDY_END, attach_points, prepare_arrests_from, prepare_citations_from,
                                    prepare_stops_from)
@@ -65,18 +67,20 @@ def arrest_events(charges: DataFrame, offense_codes: DataFrame) -> DataFrame:
                            F.col("arrest_location").alias("location")).distinct()
 
 
-def stop_candidates(events: DataFrame, stops: DataFrame) -> DataFrame:
-    """Every stop-event pair within the window and radius (see module docstring)."""
+def stop_candidates(events: DataFrame, stops: DataFrame, max_abs_lat: float = 80.0) -> DataFrame:
+    """Every stop-event pair within the window and radius (see module docstring).
+    ``max_abs_lat`` bounds the latitudes of both sides (see ``latitude_bound``)."""
     return space_time_candidates(events, stops, window_minutes=WINDOW_MINUTES,
-                                 radius_m=RADIUS_M, same_rounded_day=True)
+                                 radius_m=RADIUS_M, same_rounded_day=True, max_abs_lat=max_abs_lat)
 
 
-def best_stop_candidates(events: DataFrame, stops: DataFrame) -> DataFrame:
+def best_stop_candidates(events: DataFrame, stops: DataFrame, max_abs_lat: float = 80.0) -> DataFrame:
     """The pairs that can be an event's best stop: per event and nearby stop
     point, only the earliest stop in the window. Resolving these gives the
     same links as resolving every pair, without forming every pair at busy
     places."""
-    return earliest_stop_per_point(events, stops, window_minutes=WINDOW_MINUTES, radius_m=RADIUS_M)
+    return earliest_stop_per_point(events, stops, window_minutes=WINDOW_MINUTES, radius_m=RADIUS_M,
+                                   max_abs_lat=max_abs_lat)
 
 
 class LinkInputs:
@@ -104,9 +108,14 @@ class LinkInputs:
     def event_points(self, events: DataFrame, id_col: str) -> DataFrame:
         return event_points(events, self.geocodes, id_col)
 
+    @cached_property
+    def lat_bound(self) -> float:
+        """Latitude bound of every geocoded place (both sides take points from it)."""
+        return latitude_bound(self.geocodes)
+
 
 def candidates(inputs: LinkInputs, events: DataFrame) -> DataFrame:
-    return stop_candidates(events, inputs.stop_points())
+    return stop_candidates(events, inputs.stop_points(), inputs.lat_bound)
 
 
 def stop_event_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -153,13 +162,15 @@ def resolve_links(pairs: DataFrame) -> DataFrame:
 
 
 def arrest_links(li: LinkInputs) -> DataFrame:
-    links = resolve_links(best_stop_candidates(li.event_points(li.arrests(), "arrest_id"), li.stop_points()))
+    links = resolve_links(best_stop_candidates(li.event_points(li.arrests(), "arrest_id"), li.stop_points(),
+                                               li.lat_bound))
     return links.select(F.col("event_id").alias("arrest_id"), "stop_id", "dist_m", "minutes_before",
                         "street_distance")
 
 
 def citation_links(li: LinkInputs) -> DataFrame:
-    links = resolve_links(best_stop_candidates(li.event_points(li.encounters(), "citation_id"), li.stop_points()))
+    links = resolve_links(best_stop_candidates(li.event_points(li.encounters(), "citation_id"), li.stop_points(),
+                                               li.lat_bound))
     return links.select(F.col("event_id").alias("citation_id"), "stop_id", "dist_m", "minutes_before",
                         "street_distance")
 
