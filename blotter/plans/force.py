@@ -88,6 +88,33 @@ def force_disparity(spark: SparkSession, root: str) -> DataFrame:
                       gap.alias("gap"), F.col("monthly_median").cast("double").alias("monthly_median"))
 
 
+def force_rate_gap(spark: SparkSession, root: str) -> DataFrame:
+    """How much more often force is used per arrest for Black than for White
+    residents: both per-arrest rates (per 1,000 arrests, 2 places), their
+    difference, the percent difference ((Black - White) / White, rounded to 2
+    places, times 100), the number of arrests per additional incident
+    (1,000 / difference, whole) and arrests per incident for each race (whole).
+    One ``(metric, value)`` row each, for the report."""
+    f = ForceInputs(spark, root)
+    df = f.folded()
+    inc = df.groupBy("race").agg(F.count_distinct("incident_key").alias("incidents"))
+    rates = _join_race(inc, f.in_city_arrests_by_race()).filter(F.col("race").isin("Black", "White"))
+    rates = rates.withColumn("per_arrest", round_half_even(safe_div("incidents", "arrests") * 1000.0, 2))
+    wide = rates.groupBy().agg(
+        F.max(F.when(F.col("race") == "Black", F.col("per_arrest"))).alias("b"),
+        F.max(F.when(F.col("race") == "White", F.col("per_arrest"))).alias("w"),
+        F.max(F.when(F.col("race") == "Black", safe_div("arrests", "incidents"))).alias("ab"),
+        F.max(F.when(F.col("race") == "White", safe_div("arrests", "incidents"))).alias("aw"))
+    diff = F.col("b") - F.col("w")
+    metrics = [("black_per_arrest", F.col("b")), ("white_per_arrest", F.col("w")), ("difference", diff),
+               ("percent_difference", round_half_even(safe_div(diff, F.col("w")), 2) * 100.0),
+               ("arrests_per_extra_incident", round_half_even(safe_div(F.lit(1000.0), diff), 0)),
+               ("arrests_per_incident_black", round_half_even(F.col("ab"), 0)),
+               ("arrests_per_incident_white", round_half_even(F.col("aw"), 0))]
+    return wide.select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), v.cast("double").alias("value")) for m, v in metrics])))
+
+
 def force_by_zip(spark: SparkSession, root: str) -> DataFrame:
     """Incidents after 2015 per in-city ZIP (method-2 populations): coverage,
     shares, two-year rate per 1,000 residents, and across ZIPs the correlation
@@ -449,3 +476,30 @@ SELECT 'ALL', (SELECT with_zip FROM tot),
 
 #: Reference SQL (DuckDB) for ``force_by_zip``.
 FORCE_BY_ZIP_SQL = _force_by_zip_sql()
+
+
+#: Reference SQL (DuckDB) for ``force_rate_gap``.
+FORCE_RATE_GAP_SQL = _force_and_arrests_sql("""
+, g AS (SELECT frace AS race, count(DISTINCT incident_key) AS incidents FROM ff GROUP BY frace),
+r AS (
+  SELECT g.race, g.incidents, a.arrests,
+         CAST(round_even(CAST(CASE WHEN a.arrests <> 0 THEN g.incidents / a.arrests * 1000 END AS DECIMAL(38, 10)), 2)
+              AS DOUBLE) AS per_arrest
+  FROM g LEFT JOIN arr_by a ON a.race = g.race WHERE g.race IN ('Black', 'White')
+),
+v AS (
+  SELECT max(per_arrest) FILTER (WHERE race = 'Black') AS b, max(per_arrest) FILTER (WHERE race = 'White') AS w,
+         max(arrests / incidents) FILTER (WHERE race = 'Black') AS ab,
+         max(arrests / incidents) FILTER (WHERE race = 'White') AS aw
+  FROM r
+)
+SELECT 'black_per_arrest' AS metric, b AS value FROM v
+UNION ALL SELECT 'white_per_arrest', w FROM v
+UNION ALL SELECT 'difference', b - w FROM v
+UNION ALL SELECT 'percent_difference',
+          CAST(round_even(CAST((b - w) / nullif(w, 0) AS DECIMAL(38, 10)), 2) AS DOUBLE) * 100 FROM v
+UNION ALL SELECT 'arrests_per_extra_incident',
+          CAST(round_even(CAST(1000 / nullif(b - w, 0) AS DECIMAL(38, 10)), 0) AS DOUBLE) FROM v
+UNION ALL SELECT 'arrests_per_incident_black', CAST(round_even(CAST(ab AS DECIMAL(38, 10)), 0) AS DOUBLE) FROM v
+UNION ALL SELECT 'arrests_per_incident_white', CAST(round_even(CAST(aw AS DECIMAL(38, 10)), 0) AS DOUBLE) FROM v
+""")
