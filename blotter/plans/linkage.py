@@ -131,9 +131,21 @@ def score_street_pairs(spark: SparkSession, root: str) -> DataFrame:
     stop-arrest pair (Arrow-batched UDF after the join has pruned the pairs)."""
     li = LinkInputs(spark, root)
     pairs = candidates(li, li.event_points(li.arrests(), "arrest_id"))
-    a, b = before_first_comma("s_arc"), before_first_comma("e_arc")
-    return pairs.select("stop_id", F.col("event_id").alias("arrest_id"), a.alias("street_a"),
-                        b.alias("street_b"), jaro_winkler(a, b).alias("street_distance"))
+    pairs = pairs.select("stop_id", F.col("event_id").alias("arrest_id"),
+                         before_first_comma("s_arc").alias("street_a"), before_first_comma("e_arc").alias("street_b"))
+    return score_text_pairs(pairs, "street_a", "street_b", "street_distance")
+
+
+def score_text_pairs(pairs: DataFrame, a: str, b: str, name: str) -> DataFrame:
+    """Add the Jaro-Winkler distance of columns ``a`` and ``b``.
+
+    Records at busy places repeat the same street texts, so the Python scorer
+    runs once per distinct text pair (a map-side combined distinct) and the
+    scores are joined back on the texts; a null text scores null.
+    """
+    texts = pairs.select(a, b).where(F.col(a).isNotNull() & F.col(b).isNotNull()).distinct()
+    scores = texts.withColumn(name, jaro_winkler(a, b))
+    return pairs.join(scores, [a, b], "left").select(*pairs.columns, name)
 
 
 def best_stop_order() -> list:

@@ -140,3 +140,11 @@ def test_summary_agrees_with_brute_force_links(spark, sf001, brute):
     assert got["stops_to_either"] >= got["stops_to_arrest"]
     assert got["stops_to_both"] == got["stops_to_arrest"] + got["stops_to_citation"] - got["stops_to_either"]
     assert got["stops_total"] == linkage.LinkInputs(spark, sf001).stops.count()
+
+
+def test_street_scores_cover_every_candidate(spark, odd):
+    scored = linkage.score_street_pairs(spark, odd).collect()
+    pairs = {(r["stop_id"], r["arrest_id"]) for r in linkage.stop_event_candidates(spark, odd).collect()}
+    assert {(r["stop_id"], r["arrest_id"]) for r in scored} == pairs and len(scored) == len(pairs)
+    for r in scored:
+        assert r["street_distance"] == jaro_winkler_distance(r["street_a"], r["street_b"])
