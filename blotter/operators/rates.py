@@ -46,3 +46,16 @@ def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     is a map-side projection of ``df``, never a join of two large sides.
     """
     return df.crossJoin(F.broadcast(scalars))
+
+
+#: Area tables (tracts, ZIP codes, their labels) are broadcast up to this many
+#: rows; a census geography has a few thousand areas at most.
+MAX_BROADCAST_AREAS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_AREAS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows,
+    checked with one bounded count; otherwise returned unmarked, so that the
+    join falls back to a shuffle join planned by AQE."""
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.numeric import per_capita, safe_div
-from blotter.operators.rates import ratio_to_reference, share_within
+from blotter.operators.rates import broadcast_if_small, ratio_to_reference, share_within
 from blotter.plans.population import city_population_from, race_denominators, tract_dimension_from
 from blotter.plans.prepare import attach_points, prepare_citations_from
 from blotter.sources.tables import Sources
@@ -139,7 +139,7 @@ def citation_cohorts(spark: SparkSession, root: str, top_locations: int = 3,
     """
     c = CitationInputs(spark, root)
     t = attach_points(c.tickets, c.src.address_geocodes, "violation_location")
-    tracts = F.broadcast(tract_dimension_from(c.src.area_estimates, c.src.area_labels)
+    tracts = broadcast_if_small(tract_dimension_from(c.src.area_estimates, c.src.area_labels)
                          .select(F.col("geoid").alias("_tg"), F.col("north_region").alias("_north")))
     t = t.join(tracts, F.col("geoid") == F.col("_tg"), "left")
     locs = (c.tickets.filter(F.col("violation_location").isNotNull())
