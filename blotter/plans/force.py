@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.numeric import per_capita, round_half_even, safe_div
-from blotter.functions.similarity import jaro_winkler
 from blotter.functions.temporal import minutes_between, month_start
 from blotter.functions.text import before_first_comma, drop_first_token, squish
 from blotter.operators.events import attach_event_aggregates
@@ -24,6 +23,7 @@ from blotter.operators.rates import attach_scalars, ratio_to_reference, referenc
 from blotter.operators.stats import pearson
 from blotter.plans.arrests import ARREST_YEARS, arrest_level
 from blotter.plans.citations import fold_race
+from blotter.plans.linkage import score_text_pairs
 from blotter.plans.population import city_population_from, race_denominators
 from blotter.plans.prepare import (geocoded_arrests, prepare_arrests_from, prepare_force_from)
 from blotter.sources.tables import Sources
@@ -254,10 +254,10 @@ def force_arrest_candidates_from(force: DataFrame, arrests: DataFrame, max_secon
     a = arrests.groupBy("arrest_id").agg(F.first("arrest_date").alias("a_ts"),
                                          F.first("arrest_location").alias("a_loc"))
     pairs = band_join_after(f, a, "f_ts", "a_ts", max_seconds)
-    street_a = street_key(before_first_comma(F.col("f_addr")))
-    street_b = street_key(drop_first_token(F.col("a_loc")))
-    return pairs.select("incident_key", "arrest_id", minutes_between("f_ts", "a_ts").alias("minutes_after"),
-                        jaro_winkler(street_a, street_b).alias("street_distance"))
+    pairs = pairs.select("incident_key", "arrest_id", minutes_between("f_ts", "a_ts").alias("minutes_after"),
+                         street_key(before_first_comma(F.col("f_addr"))).alias("_sa"),
+                         street_key(drop_first_token(F.col("a_loc"))).alias("_sb"))
+    return score_text_pairs(pairs, "_sa", "_sb", "street_distance").drop("_sa", "_sb")
 
 
 def force_arrest_candidates(spark: SparkSession, root: str) -> DataFrame:
