@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from blotter.functions.numeric import round_half_even, safe_div
 from blotter.sources.tables import Sources
-from blotter.operators.rates import broadcast_if_small
 
 #: Population counts carried by every area.
 POPULATION_VARS = ("tot_pop", "one_race_pop", "white_pop", "black_pop", "native_am_pop",
@@ -91,6 +90,11 @@ def race_denominators(city_pop: DataFrame, method: int = 2) -> DataFrame:
 
 
 def tract_dimension_from(estimates: DataFrame, labels: DataFrame) -> DataFrame:
+    """In-city tracts with method-2 populations, shares and economics.
+
+    ``labels`` is the area-label table as read by ``Sources`` (its size is
+    checked there), so the tract list is broadcast to the estimates.
+    """
     wide = wide_estimates(estimates, "tract", POPULATION_VARS + TRACT_VARS)
     names = (estimates.filter(F.col("geo_level") == "tract")
              .groupBy("geoid").agg(F.first("name").alias("name")))
@@ -98,7 +102,7 @@ def tract_dimension_from(estimates: DataFrame, labels: DataFrame) -> DataFrame:
               .select("geoid", "north_region", "life_expectancy"))
     pops = method_populations(2)
     c = F.col
-    df = broadcast_if_small(tracts).join(wide, "geoid", "left").join(names, "geoid", "left")
+    df = F.broadcast(tracts).join(wide, "geoid", "left").join(names, "geoid", "left")
     return df.select(
         "geoid",
         F.regexp_extract(c("name"), r"Tract\s+([0-9]+(?:\.[0-9]+)?)", 1).try_cast("double").alias("tract_no"),
@@ -136,7 +140,7 @@ def tract_raw_sums(estimates: DataFrame, labels: DataFrame) -> DataFrame:
     wide = wide_estimates(estimates, "tract", TRACT_VARS)
     tracts = (labels.filter((F.col("geo_level") == "tract") & (F.col("in_city") == 1))
               .select("geoid", F.when(F.col("north_region") == 1, "north").otherwise("rest").alias("region")))
-    return broadcast_if_small(tracts).join(wide, "geoid", "left")
+    return F.broadcast(tracts).join(wide, "geoid", "left")
 
 
 def region_economics(spark: SparkSession, root: str) -> DataFrame:
@@ -172,7 +176,7 @@ def zip_dimension(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
     wide = wide_estimates(src.area_estimates, "zip", POPULATION_VARS + ZIP_VARS)
     zips = src.area_labels.filter((F.col("geo_level") == "zip") & (F.col("in_city") == 1)).select("geoid")
-    df = broadcast_if_small(zips).join(wide, "geoid", "left")
+    df = F.broadcast(zips).join(wide, "geoid", "left")
     outs = []
     for method in (1, 2):
         p = method_populations(method)

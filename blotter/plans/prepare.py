@@ -24,7 +24,6 @@ from blotter.operators.ids import dense_ids, stable_id
 from blotter.operators.recode import (FORCE_RACE_WORDS, RACE_CODES, SEX_CODES,
                                       classify_by_pattern, decode_strict, lookup_required)
 from blotter.sources.tables import Sources
-from blotter.operators.rates import broadcast_if_small
 
 #: Call types whose leading asterisk is removed when cleaning dispatch records.
 STARRED_PROBLEMS = ("*Traffic Stop", "*Pedestrian Check", "*Out At", "*Off Duty Job")
@@ -118,14 +117,15 @@ def attach_points(df: DataFrame, geocodes: DataFrame, address_col: str, labels:
                   keep_arc: bool = False) -> DataFrame:
     """Left join coordinates, tract and (optionally) the city flag on the exact
     raw address. The geocode table grows with the data, so the join strategy
-    is left to AQE, which broadcasts it only while it is small."""
+    is left to AQE, which broadcasts it only while it is small. ``labels``
+    (area labels as read by ``Sources``, size-checked there) is broadcast."""
     pts = geocode_points(geocodes).withColumnRenamed("address", "_addr")
     if not keep_arc:
         pts = pts.drop("arc_address")
     out = (df.join(pts, F.col(address_col) == F.col("_addr"), "left")
              .withColumn("geocoded", F.col("_addr").isNotNull().cast("int")).drop("_addr"))
     if labels is not None:
-        lab = broadcast_if_small(labels.filter(F.col("geo_level") == "tract")
+        lab = F.broadcast(labels.filter(F.col("geo_level") == "tract")
                           .select(F.col("geoid").alias("_g"), F.col("in_city")))
         out = out.join(lab, F.col("geoid") == F.col("_g"), "left").drop("_g")
     return out

@@ -38,6 +38,9 @@ def read_declared(spark: SparkSession, path: str, schema) -> DataFrame:
 #: Largest code-list table that is broadcast or inlined into plans. Code lists
 #: are hand-made (a few hundred rows); a larger table means a wrong input.
 MAX_CODE_LIST_ROWS = 20_000
+#: Largest area-label table (one row per tract, ZIP code or place) whose
+#: filters are broadcast; a census geography has a few thousand areas.
+MAX_AREA_ROWS = 200_000
 
 
 class Sources:
@@ -104,9 +107,15 @@ class Sources:
     def area_estimates(self) -> DataFrame:
         return self.table("area_estimates")
 
-    @property
+    @cached_property
     def area_labels(self) -> DataFrame:
-        return self.table("area_labels")
+        # One row per area. Tract and ZIP tables are filters of it and are
+        # broadcast to every task, so its size is checked once here.
+        df = self.table("area_labels")
+        rows = df.limit(MAX_AREA_ROWS + 1).count()
+        if rows > MAX_AREA_ROWS:
+            raise ValueError(f"area_labels has over {MAX_AREA_ROWS} rows; area tables are broadcast")
+        return df
 
     def code_list(self, list_name: str) -> DataFrame:
         """One hand-made code list; small and of fixed size, so broadcast."""
