@@ -340,3 +340,32 @@ p AS (
 SELECT stop_id, s_row_no, s_arc, e_arc, e_ts, arrest_location, age, race, sex, ethnicity, minutes_before, dist_m
 FROM p WHERE minutes_before > 0 AND minutes_before <= 60 AND dist_m < 152.4
 """
+
+#: Reference SQL (DuckDB): every stop-encounter candidate pair (encounters
+#: before 2018, given by their defining columns), found by testing all pairs
+#: of the same rounded day directly.
+STOP_ENCOUNTER_PAIRS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM dispatch_calls),
+s AS (
+  SELECT c.call_no AS stop_id, c.response_time AS s_ts, c.row_no AS s_row_no, g.lat AS s_lat, g.long AS s_long,
+         g.arc_address AS s_arc
+  FROM c JOIN address_geocodes g ON c.address = g.address
+  WHERE (CASE WHEN c.problem IN ('*Traffic Stop', '*Pedestrian Check') THEN substr(c.problem, 2) ELSE c.problem END)
+        IN ('Traffic Stop', 'Pedestrian Check')
+),
+e AS (
+  SELECT DISTINCT x.violation_date AS e_ts, x.violation_location, x.sex, coalesce(x.race, 'U') AS race,
+         g.lat AS e_lat, g.long AS e_long, g.arc_address AS e_arc
+  FROM traffic_citations x JOIN address_geocodes g ON x.violation_location = g.address
+  WHERE x.violation_date < TIMESTAMP '2018-01-01'
+),
+p AS (
+  SELECT s.*, e.*, date_diff('microsecond', s.s_ts, e.e_ts) / 60000000.0 AS minutes_before,
+         2 * 6378137.0 * asin(sqrt(pow(sin(radians(e.e_lat - s.s_lat) / 2), 2)
+             + cos(radians(s.s_lat)) * cos(radians(e.e_lat)) * pow(sin(radians(e.e_long - s.s_long) / 2), 2)))
+           AS dist_m
+  FROM s JOIN e ON CAST(s.s_ts + INTERVAL 12 HOUR AS DATE) = CAST(e.e_ts + INTERVAL 12 HOUR AS DATE)
+)
+SELECT stop_id, s_row_no, s_arc, e_arc, e_ts, violation_location, sex, race, minutes_before, dist_m
+FROM p WHERE minutes_before > 0 AND minutes_before <= 60 AND dist_m < 152.4
+"""

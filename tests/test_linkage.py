@@ -191,3 +191,28 @@ def test_force_candidates_equal_brute_force(spark, folder):
             None if r["street_distance"] is None else round(r["street_distance"], 9))
            for r in force_arrest_candidates(spark, sf001).collect()}
     assert got == want
+
+
+def test_citation_links_equal_brute_force(spark, sf001):
+    from blotter.plans.linkage import STOP_ENCOUNTER_PAIRS_SQL
+    from blotter.plans.prepare import prepare_citations_from
+
+    src = Sources(spark, sf001)
+    tickets = prepare_citations_from(src.traffic_citations, src.code_list("citation"))
+    ids = {(r["violation_date"], r["violation_location"], r["sex"], r["race"]): r["citation_id"] for r in
+           tickets.select("citation_id", "violation_date", "violation_location", "sex", "race").distinct().collect()}
+    best = {}
+    pairs = duckdb_over(sf001).sql(STOP_ENCOUNTER_PAIRS_SQL).fetchall()
+    for (stop_id, s_row_no, s_arc, e_arc, e_ts, loc, sex, race, minutes, dist) in pairs:
+        cid = ids[(e_ts, loc, SEX.get(sex) if sex else None, RACE[race])]
+        k = (dist, -minutes, s_row_no, stop_id)
+        if cid not in best or k < best[cid][0]:
+            best[cid] = (k, (stop_id, dist, minutes, s_arc, e_arc))
+    want = []
+    for cid, (_, (stop_id, dist, minutes, s_arc, e_arc)) in best.items():
+        sd = jaro_winkler_distance(_street(s_arc), _street(e_arc))
+        if dist < 100 or (dist > 100 and sd is not None and sd <= 0.2):
+            want.append((cid, stop_id, dist, minutes, sd))
+    got = linkage.link_stops_citations(spark, sf001)
+    assert normalised(got.collect()) == normalised(want)
+    assert len(want) > 0
