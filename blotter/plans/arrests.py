@@ -19,7 +19,7 @@ from blotter.functions.tdist import t_critical, t_p_value
 from blotter.operators.rates import attach_scalars, ratio_to_reference, reference_value
 from blotter.operators.stats import ols_columns, pearson, pearson_parts
 from blotter.plans.population import city_population_from, race_denominators, tract_dimension_from
-from blotter.plans.prepare import JAIL_ADDRESS, geocoded_arrests, prepare_arrests_from
+from blotter.plans.prepare import JAIL_ADDRESS, geocoded_arrests
 from blotter.sources.tables import Sources
 
 #: Years covered by the arrest data (2012 through 2017).
