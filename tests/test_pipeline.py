@@ -66,3 +66,28 @@ def test_pipeline_writes_every_output(spark, odd, tmp_path):
     assert {"address", "address_norm", "n_sources", "address_id"} == set(csv.columns)
     with pytest.raises(CheckFailed):
         check_columns(spark.read.parquet(paths["stops"]), [], ("address",))
+
+
+def test_released_tables_are_redacted_with_dense_ids(spark, odd, tmp_path):
+    from blotter.plans.linkage import release_redacted_tables
+
+    out = str(tmp_path / "released")
+    listing = release_redacted_tables(spark, odd, out)
+    assert listing.columns == ["table_name", "column_name", "kept"]
+    rows = listing.collect()
+    assert all(r["kept"] for r in rows)
+    forbidden = {"address", "arrest_location", "violation_location", "address_no_number", "arc_address", "lat",
+                 "long", "cit_name", "street_a", "street_b"}
+    by_table = {}
+    for r in rows:
+        by_table.setdefault(r["table_name"], []).append(r["column_name"])
+    assert set(by_table) == {"stops", "arrests", "citations"}
+    for name, id_col in (("stops", "stop_id"), ("arrests", "arrest_id"), ("citations", "citation_id")):
+        df = spark.read.parquet(f"{out}/{name}")
+        assert df.columns == by_table[name]
+        assert not forbidden & set(df.columns)
+        assert {"geoid", "in_city"} <= set(df.columns)
+        ids = sorted(r[0] for r in df.select(id_col).distinct().collect())
+        assert ids == list(range(1, len(ids) + 1))
+    flagged = spark.read.parquet(f"{out}/stops")
+    assert {"arrest_match", "citation_match", "arrest_matches", "citation_matches"} <= set(flagged.columns)
