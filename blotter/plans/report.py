@@ -60,7 +60,7 @@ def report_metrics(spark: SparkSession, root: str) -> DataFrame:
 
     parts = [
         _metrics("arrests", arrests.arrest_volume(spark, root).filter(F.col("month").isNull()), "metric", "value"),
-        _metrics("arrests", arrests.warrant_profile(spark, root), "metric", "value"),
+        _metrics("warrants", arrests.warrant_profile(spark, root), "metric", "value"),
         _metrics("arrest_disparity", arrests.arrest_disparity(spark, root).filter(F.col("scope") == "All")
                  .select(F.concat(F.lit("ratio_"), F.col("race")).alias("m"), "ratio"), "m", "ratio"),
         _metrics("citations", citations.citation_disparity(spark, root)
@@ -71,8 +71,9 @@ def report_metrics(spark: SparkSession, root: str) -> DataFrame:
         _metrics("force", force.force_disparity(spark, root)
                  .select(F.concat(F.lit("ratio_arrest_"), F.col("race")).alias("m"), "ratio_arrest"),
                  "m", "ratio_arrest"),
-        _metrics("jail", jail.jail_transfer_profile(spark, root).filter(F.col("category").isNull()),
-                 "metric", "value"),
+        _metrics("force", force.force_rate_gap(spark, root), "metric", "value"),
+        _metrics("jail", jail.jail_transfer_profile(spark, root)
+                 .filter(~F.col("metric").isin("charge_mix", "category_mix")), "metric", "value"),
         _metrics("dispatch", dispatch.dispatch_quality_audit(spark, root), "check_name", "rows"),
     ]
     out = parts[0]

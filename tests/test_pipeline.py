@@ -91,3 +91,12 @@ def test_released_tables_are_redacted_with_dense_ids(spark, odd, tmp_path):
         assert ids == list(range(1, len(ids) + 1))
     flagged = spark.read.parquet(f"{out}/stops")
     assert {"arrest_match", "citation_match", "arrest_matches", "citation_matches"} <= set(flagged.columns)
+
+
+def test_report_metrics_names_each_figure_once(spark, sf001):
+    from blotter.plans.report import report_metrics
+
+    rows = report_metrics(spark, sf001).collect()
+    keys = [(r["section"], r["metric"], r["category"]) for r in rows]
+    assert len(keys) == len(set(keys)) > 40
+    assert {"arrests", "warrants", "linkage", "force", "jail", "dispatch"} <= {k[0] for k in keys}
