@@ -1,12 +1,15 @@
-"""Record linkage without shared identifiers: space-time candidate joins,
-best-match selection and a street-similarity gate.
+"""Record linkage without shared identifiers: space-time candidate joins, an
+as-of search for the earliest stop per nearby place, best-match selection and
+a street-similarity gate.
 
 A pure range condition on time and distance would plan as a nested-loop
 join. Instead both sides get equi-join keys: a time bucket one window wide and
 a grid cell at least one radius wide. Each stop keeps its own single key and
 each event is exploded to the neighbouring keys (two time buckets, 3 x 3
 cells), so every true pair meets exactly once in a hash/sort-merge join and
-the exact time, day and distance tests run as residual predicates.
+the exact time, day and distance tests run as residual predicates. When only
+the best stop per event is needed, ``earliest_stop_per_point`` avoids the
+pair list altogether.
 """
 
 from __future__ import annotations

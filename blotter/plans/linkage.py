@@ -1,13 +1,21 @@
 """Linking stops to arrests and ticket encounters that share no identifier.
 
-1. Candidates: a stop at most an hour before the event, strictly before it, on
-   the same rounded day and strictly within 152.4 m (a bucketed space-time
-   equi-join with residual predicates; never a nested loop).
-2. Best match per event: nearest, then the earliest stop, then lowest stop
-   row number (one window partitioned by the event id).
+A stop is a candidate for an event when it is at most an hour before the
+event, strictly before it, on the same rounded day and strictly within
+152.4 m.
+
+1. Candidate list (``stop_event_candidates``): every such pair, from a
+   bucketed space-time equi-join with residual predicates; never a nested
+   loop.
+2. Links: the best stop per event is the nearest, then the earliest, then the
+   lowest row number. Stops at one place are equally near, so only the
+   earliest stop per (event, nearby place) can win. An as-of lookup over
+   distinct places finds it, and a map-side ``min`` picks the best, without
+   forming every pair at busy places.
 3. Street gate: accept under 100 m, or over 100 m when the geocoded streets
-   are within Jaro-Winkler distance 0.2. The string score runs only on the
-   one surviving pair per event.
+   are within Jaro-Winkler distance 0.2. A rejected best pair leaves the
+   event unlinked. The string score runs only on the one surviving pair per
+   event.
 4. Write-back: link counts and 0/1 flags on both sides, and released tables
    with dense ids and no addresses, coordinates or names.
 """
