@@ -122,6 +122,25 @@ def stop_durations(spark: SparkSession, root: str, min_stops: int = 100) -> Data
               .select("area", "stops", "mean_min", "median_min")
 
 
+def stop_length_correlates(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson r across in-city tracts with more than 100 timed traffic stops
+    (the tract rows of ``stop_durations``) between the tract's mean stop
+    length and its non-White share and poverty rate: whether stops last
+    longer where more non-White or poor residents live."""
+    s = StopInputs(spark, root)
+    lengths = stop_durations(spark, root).filter(F.col("area") != "city").select(
+        F.col("area").alias("geoid"), "mean_min")
+    t = lengths.join(s.tracts().select("geoid", "non_white", "poverty"), "geoid", "inner")
+    measures = ["non_white", "poverty"]
+    aggs = []
+    for m in measures:
+        aggs += [F.count_if(F.col("mean_min").isNotNull() & F.col(m).isNotNull()).alias(f"n_{m}"),
+                 pearson("mean_min", m).alias(f"r_{m}")]
+    return t.agg(*aggs).select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"n_{m}").cast("long").alias("n"), F.col(f"r_{m}").alias("r"))
+        for m in measures])))
+
+
 #: Quantiles reported for stop lengths.
 DURATION_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
@@ -254,3 +273,29 @@ s AS (SELECT CASE WHEN problem IN ('*Traffic Stop', '*Pedestrian Check') THEN su
 SELECT reason, CAST(year(response_time) AS INTEGER) AS year, m FROM s
 WHERE reason IN ('Traffic Stop', 'Pedestrian Check') AND m > 0 AND m < 1440
 """
+
+
+def _stop_length_correlates_sql() -> str:
+    from blotter.plans.population import TRACT_DIMENSION_SQL
+
+    return f"""
+WITH l AS ({STOP_DURATIONS_SQL}),
+d AS ({TRACT_DIMENSION_SQL}),
+j AS (SELECT l.mean_min, d.non_white, d.poverty FROM l JOIN d ON d.geoid = l.area WHERE l.area <> 'city'),
+m AS (
+  SELECT 'non_white' AS measure, mean_min, non_white AS v FROM j
+  UNION ALL SELECT 'poverty', mean_min, poverty FROM j
+)
+, a AS (
+  SELECT measure, count(*) FILTER (WHERE mean_min IS NOT NULL AND v IS NOT NULL) AS n,
+         CASE WHEN count(*) FILTER (WHERE mean_min IS NOT NULL AND v IS NOT NULL) >= 2
+               AND NOT isnan(corr(mean_min, v)) THEN corr(mean_min, v) END AS r
+  FROM m GROUP BY measure
+)
+SELECT k.measure, coalesce(a.n, 0) AS n, a.r
+FROM (VALUES ('non_white'), ('poverty')) k(measure) LEFT JOIN a ON a.measure = k.measure
+"""
+
+
+#: Reference SQL (DuckDB) for ``stop_length_correlates``.
+STOP_LENGTH_CORRELATES_SQL = _stop_length_correlates_sql()
