@@ -122,6 +122,32 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return scanned.select("doc_id", "assign", "access", "hex", new.alias("random"))
 
 
+def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
+    """The text with every span, or group of overlapping spans, replaced by the mask."""
+    def step(done: Column, span: Column) -> Column:
+        at, new = done["at"], span["start"] >= done["at"]
+        return F.struct(F.greatest(at, span["end"]).alias("at"), F.when(
+            new, F.concat(done["out"], text.substr(at + 1, span["start"] - at), F.lit(mask))).otherwise(
+            done["out"]).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    return F.aggregate(F.array_sort(spans), start, step, lambda done: F.concat(
+        done["out"], text.substr(done["at"] + 1, F.length(text))))
+
+
+def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` with all secrets in their text masked; texts without one stay as they are.
+
+    Rows with a null id are returned unchanged. Repeated rows stay repeated.
+    """
+    found = find_secrets(docs, id_col, text_col).select(
+        F.col("doc_id").alias("_secret_doc_id"), F.concat("assign", "access", "hex", "random").alias("_secrets")).where(
+        F.size("_secrets") > 0).dropDuplicates(["_secret_doc_id"])
+    joined = docs.join(settled(found, "secrets"), F.col(id_col).cast("long") == F.col("_secret_doc_id"), "left")
+    text = F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(masked(F.col(text_col), F.col("_secrets")))
+    return joined.withColumn(text_col, text).select(*docs.columns)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in the whole documents table: counts by pattern, a digest of their spans, and all spans."""
     return find_secrets(documents(spark, data_dir)).select(
