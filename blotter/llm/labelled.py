@@ -11,7 +11,7 @@ from blotter.llm.text_stats import shares
 #: Labelled documents a model is fitted on at most. The sample is drawn by a
 #: hash of the id, so it is the same on every run. Scoring always covers all
 #: documents.
-MAX_LABELLED = 20_000
+MAX_LABELLED = 10_000
 #: One document in so many is held out of every fit.
 FOLDS = 5
 

@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
 from blotter.llm.common import documents, id_and_text, settled
@@ -65,7 +66,7 @@ def without_lines(text: str, runs: list[int], run_lines: int = RUN_LINES) -> tup
     return "\n".join(kept), len(gone)
 
 
-@F.pandas_udf("text string, n_removed long")
+@F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_removed", T.LongType())]))
 def _deleted(text: pd.Series, runs: pd.Series) -> pd.DataFrame:
     done = [(t, 0) if r is None else without_lines(t or "", r.tolist()) for t, r in zip(text, runs)]
     return pd.DataFrame(done, columns=["text", "n_removed"])

@@ -76,7 +76,7 @@ def candidate_rules(x: np.ndarray, y: np.ndarray, trees: int = 40, depth: int =
 def lasso_logistic(z: np.ndarray, y: np.ndarray, penalty: float, steps: int = 400) -> tuple[float, np.ndarray]:
     """Intercept and sparse weights by accelerated proximal gradient steps."""
     n, weights, intercept = len(z), np.zeros(z.shape[1]), 0.0
-    step = 4 * n / (np.linalg.norm(z, 2) ** 2 + n)
+    step = 4 * n / (np.linalg.eigvalsh(z.T @ z)[-1] + n)
     ahead, ahead_0, speed = weights.copy(), intercept, 1.0
     for _ in range(steps):
         off = (1 / (1 + np.exp(-np.clip(z @ ahead + ahead_0, -30, 30))) - y) / n
@@ -98,7 +98,9 @@ def fit_rules(x: np.ndarray, y: np.ndarray, penalty: float = 0.001) -> tuple[flo
     rules = candidate_rules(x, y)
     if not rules:
         return float(np.log(rate / (1 - rate))), []
-    intercept, weights = lasso_logistic(np.column_stack([covers(x, r) for r in rules]).astype(float), y, penalty)
+    z, first = np.unique(np.column_stack([covers(x, r) for r in rules]), axis=1, return_index=True)
+    rules = [rules[i] for i in first]  # one of each group of rules that cover the same rows
+    intercept, weights = lasso_logistic(z.astype(float), y, penalty)
     return float(intercept), [(float(w), r) for w, r in zip(weights, rules) if abs(w) > 1e-6]
 
 
