@@ -19,15 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.common import documents, id_and_text
-from blotter.llm.tokens import Words, has_rare_space, pieces, tokenizer_definition, words_of
+from blotter.llm.tokens import Words, has_rare_space, in_slices, pieces, tokenizer_definition, words_of
 
 TOKENIZER = "byte_bpe_50k.json"
 #: Bytes the rolling hash looks at, and the power of two that sets the mean chunk length (512 bytes).
 WINDOW, CHUNK_BITS = 8, 9
 #: Chunks remembered per Python worker, about 40 MB.
 MOST_CHUNKS = 20_000
-#: Text bytes per batch handed on, so that long texts do not pile up.
-BATCH_BYTES = 8 << 20
 
 
 def chunk_ends(raw: bytes) -> list[int]:
@@ -55,7 +53,7 @@ class ChunkEncoder:
             if len(self.chunks) >= MOST_CHUNKS:
                 self.chunks.clear()
             self.chunks[raw] = None if len(parts) < 2 else (
-                parts[0], b"".join(map(self.words.__getitem__, parts[1:-1])), parts[-1])
+                parts[0], self.words.joined(parts[1:-1]), parts[-1])
         return self.chunks[raw]
 
     def ids(self, text: str) -> bytes:
@@ -68,12 +66,10 @@ class ChunkEncoder:
             if known is None:
                 open_end += raw[start:end]
             else:
-                out += map(self.words.__getitem__, pieces(open_end + known[0]))
-                out.append(known[1])
+                out += (self.words.joined(pieces(open_end + known[0])), known[1])
                 open_end = known[2]
             start = end
-        out += map(self.words.__getitem__, pieces(open_end))
-        return b"".join(out)
+        return b"".join(out) + self.words.joined(pieces(open_end))
 
 
 @lru_cache(maxsize=2)
@@ -84,23 +80,11 @@ def encoder_of(definition: str) -> ChunkEncoder:
 
 def _encode(definition: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = encoder_of(definition)
-
-    def packed(keys: list, parts: list[bytes]) -> pa.RecordBatch:
+    for batch in in_slices(batches):
+        parts = [encoder.ids(text.as_py()) for text in batch.column("text")]
         ends = np.cumsum([0, *map(len, parts)]) // 4
         ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), "<i4")))
-        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), ids], ["doc_id", "ids"])
-
-    for batch in batches:
-        keys, parts, size = [], [], 0
-        for key, text in zip(batch.column("doc_id"), batch.column("text")):
-            parts.append(encoder.ids(text.as_py()))
-            keys.append(key.as_py())
-            size += len(parts[-1])
-            if size > BATCH_BYTES:
-                yield packed(keys, parts)
-                keys, parts, size = [], [], 0
-        if keys:
-            yield packed(keys, parts)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
 
 
 def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -133,7 +117,7 @@ def token_bytes(definition: str) -> list[bytes]:
 
 def _decode(definition: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = token_bytes(definition)
-    for batch in batches:
+    for batch in in_slices(batches):
         ids = batch.column("ids")
         flat, ends = ids.flatten().to_numpy(zero_copy_only=False), np.cumsum(
             [0, *(n or 0 for n in ids.value_lengths().to_pylist())])

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.common import documents, id_and_text, settled
-from blotter.llm.tokens import has_rare_space, tokenizer_definition, words_of
+from blotter.llm.tokens import has_rare_space, in_slices, tokenizer_definition, words_of
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
@@ -104,14 +104,14 @@ def plan_packing(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> np.
 
 def _cut(definition: str, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     words = words_of(definition)
-    for batch in batches:
+    for batch in in_slices(batches):
         rows = []
         for key, text in zip(batch.column("doc_id"), batch.column("text")):
             key, text = key.as_py(), text.as_py()
             # Letters are lower-cased by the tokenizer as well; doing it here first
             # lets more words share their ids. Special tokens are case-sensitive.
-            ids = words.whole(text) if "<|" in text or has_rare_space(text) else b"".join(
-                map(words.__getitem__, text.encode("utf-8").lower().split()))
+            ids = words.whole(text) if "<|" in text or has_rare_space(text) else words.joined(
+                text.encode("utf-8").lower().split())
             ids += END_ID.to_bytes(4, "little")
             for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                 part = ids[start:start + 4 * capacity]
