@@ -24,14 +24,6 @@ def per_capita(count, population, years: float, per: float = 1000.0) -> Column:
     return safe_div(_c(count), _c(population) * F.lit(float(years))) * F.lit(float(per))
 
 
-def row_sum(*cols) -> Column:
-    """Sum across columns, nulls counted as 0."""
-    out = F.lit(0)
-    for c in cols:
-        out = out + F.coalesce(_c(c), F.lit(0))
-    return out
-
-
 def clamp(col, lo: float, hi: float) -> Column:
     """Limit to ``[lo, hi]``; null stays null (unlike ``least``/``greatest``)."""
     c = _c(col)

@@ -31,13 +31,6 @@ def ratio_to_reference(value: str, group: str, reference: str, by: Sequence[str]
     return safe_div(F.col(value), reference_value(value, group, reference, by))
 
 
-def frequency(df: DataFrame, by: Sequence[str], event_id: str | None = None,
-              name: str = "n") -> DataFrame:
-    """Counts per group (distinct events when ``event_id`` is given)."""
-    agg = F.count_distinct(event_id) if event_id else F.count(F.lit(1))
-    return df.groupBy(*by).agg(agg.alias(name))
-
-
 def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     """Add the columns of ``scalars`` to every row of ``df``.
 
@@ -48,14 +41,3 @@ def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(scalars))
 
 
-#: Area tables (tracts, ZIP codes, their labels) are broadcast up to this many
-#: rows; a census geography has a few thousand areas at most.
-MAX_BROADCAST_AREAS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_AREAS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows,
-    checked with one bounded count; otherwise returned unmarked, so that the
-    join falls back to a shuffle join planned by AQE."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df

@@ -35,14 +35,6 @@ def decode_strict(col, mapping: Mapping[str, str], what: str) -> Column:
     return expr.otherwise(F.raise_error(F.concat(F.lit(f"unknown {what} code: "), c)).cast("string"))
 
 
-def recode_values(col, mapping: Mapping[str, str], keep_unmapped: bool = True) -> Column:
-    """Relabel listed values; others are kept (or become null)."""
-    c = _c(col)
-    lookup = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
-    mapped = F.try_element_at(lookup, c)
-    return F.coalesce(mapped, c) if keep_unmapped else mapped
-
-
 def classify_by_pattern(col, rules: Sequence[tuple[str, str]], default: str) -> Column:
     """First rule whose word the text contains wins; null text gets ``default``."""
     expr = None
@@ -59,7 +51,7 @@ def lookup_required(df: DataFrame, codes: DataFrame, left_key: str, code_col: st
     ``codes`` must be unique in ``code_col``; it is a small fixed list and is
     broadcast, so the fact table is never shuffled for the lookup.
     """
-    joined = df.join(F.broadcast(codes), F.col(left_key) == F.col(code_col), "left")
+    joined = df.join(codes, F.col(left_key) == F.col(code_col), "left")
     return joined.withColumn(
         check_col,
         F.when(F.col(code_col).isNull() & F.col(left_key).isNotNull(),

@@ -75,6 +75,9 @@ def exact_median(df, by: list[str], value: str, name: str = "median"):
     """
     from pyspark.sql import Window
 
+    from blotter.session import scratch_dir
+
+    scratch_dir(df.sparkSession)
     counts = (df.filter(F.col(value).isNotNull())
                 .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")))
     ranged = (counts.repartitionByRange(*[F.col(c) for c in by], F.col(value))

@@ -147,7 +147,7 @@ def drug_disparity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _pop_of(pops: DataFrame, race: str):
-    return pops.filter(F.col("race") == race).select(F.col("population").alias(f"_pop_{race[:2]}"))
+    return pops.filter(F.col("race") == race).agg(F.max("population").alias(f"_pop_{race[:2]}"))
 
 
 def _bw_ratio(black: str, white: str) -> F.Column:

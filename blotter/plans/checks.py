@@ -34,7 +34,7 @@ def missing_code_report(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
 
     def missing(values: DataFrame, list_name: str) -> DataFrame:
-        codes = F.broadcast(src.recode_lists.filter(F.col("list_name") == list_name)
+        codes = (src.recode_lists.filter(F.col("list_name") == list_name)
                             .select(F.col("code").alias("value")).distinct())
         return (values.filter(F.col("value").isNotNull()).join(codes, "value", "left_anti")
                 .groupBy("value").agg(F.count(F.lit(1)).alias("rows"))

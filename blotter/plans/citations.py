@@ -139,7 +139,7 @@ def citation_cohorts(spark: SparkSession, root: str, top_locations: int = 3,
     """
     c = CitationInputs(spark, root)
     t = attach_points(c.tickets, c.src.address_geocodes, "violation_location")
-    tracts = F.broadcast(tract_dimension_from(c.src.area_estimates, c.src.area_labels)
+    tracts = (tract_dimension_from(c.src.area_estimates, c.src.area_labels)
                          .select(F.col("geoid").alias("_tg"), F.col("north_region").alias("_north")))
     t = t.join(tracts, F.col("geoid") == F.col("_tg"), "left")
     locs = (c.tickets.filter(F.col("violation_location").isNotNull())

@@ -278,15 +278,15 @@ def apply_review(candidates: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def force_linked_offenses_from(links: DataFrame, force: DataFrame, charges: DataFrame,
-                               arrests_by_type: DataFrame) -> DataFrame:
+                               all_arrests: DataFrame) -> DataFrame:
     """Most serious charges of arrests linked to force, and linked incidents per
-    1,000 in-city arrests by offense type and race, with ratios to White."""
+    1,000 arrests by offense type and race, with ratios to White."""
     arrests = arrest_level(charges)
     linked = links.select("incident_key", "arrest_id").join(arrests, "arrest_id", "inner") \
         .withColumn("race", fold_race())
     counts = linked.groupBy(F.col("ms_offense_type").alias("offense_type"), "race").agg(
         F.count_distinct("incident_key").alias("incidents"), F.count_distinct("arrest_id").alias("linked_arrests"))
-    base = arrests_by_type.withColumnRenamed("offense_type", "_ot").withColumnRenamed("race", "_r")
+    base = all_arrests.withColumnRenamed("offense_type", "_ot").withColumnRenamed("race", "_r")
     out = counts.join(base, (F.col("offense_type").eqNullSafe(F.col("_ot"))) & (F.col("race") == F.col("_r")),
                       "left").drop("_ot", "_r")
     out = out.withColumn("per_1000_arrests", safe_div("incidents", "arrests") * 1000.0)
@@ -295,12 +295,38 @@ def force_linked_offenses_from(links: DataFrame, force: DataFrame, charges: Data
                       share_within("linked_arrests", ["race"]).alias("offense_share"))
 
 
-def in_city_arrests_by_type(charges: DataFrame) -> DataFrame:
-    """Distinct in-city arrests per most serious offense type and folded race."""
-    a = arrest_level(charges).filter(F.col("in_city") == 1).withColumn("race", fold_race())
+def arrests_by_type(charges: DataFrame) -> DataFrame:
+    """Distinct arrests per most serious offense type and folded race."""
+    a = arrest_level(charges).withColumn("race", fold_race())
     return a.groupBy(F.col("ms_offense_type").alias("offense_type"), "race").agg(F.count(F.lit(1)).alias("arrests"))
 
 
+def review_verdicts(labels: DataFrame, charges: DataFrame) -> DataFrame:
+    """``incident_key``, ``arrest_id`` and ``match`` from labels given by charge row.
+
+    Labels of one pair that disagree, perhaps given through different charges of
+    the arrest, leave it undecided, as a null label does: such a pair is no match.
+    """
+    rows = charges.select(F.col("row_no").alias("arrest_row_no"), "arrest_id").distinct()
+    return (labels.filter(F.col("match").isNotNull()).join(rows, "arrest_row_no")
+            .groupBy("incident_key", "arrest_id").agg(F.min("match").alias("match")))
+
+
+def apply_force_review(spark: SparkSession, root: str) -> DataFrame:
+    """Force-to-arrest candidates that a reviewer marked as the same event."""
+    src = Sources(spark, root)
+    charges = prepare_arrests_from(src.arrest_charges, src.code_list("arrest_offense"))
+    return apply_review(force_arrest_candidates(spark, root), review_verdicts(src.force_review_labels, charges))
+
+
+def force_linked_offenses(spark: SparkSession, root: str) -> DataFrame:
+    """Offense mix of the arrests linked to force, and linked incidents per 1,000 arrests."""
+    src = Sources(spark, root)
+    charges = geocoded_arrests(src)
+    force = prepare_force_from(src.force_incidents, src.code_list("force_type"), src.code_list("service"))
+    return force_linked_offenses_from(apply_force_review(spark, root), force, charges, arrests_by_type(charges))
+
+
 def _over_prepared_force(body: str) -> str:
     """Reference SQL over the prepared force rows (as view ``pf``)."""
     from blotter.plans.prepare import PREPARE_FORCE_SQL

@@ -42,7 +42,8 @@ def jail_transfer_profile(spark: SparkSession, root: str) -> DataFrame:
     metrics = head.select(F.inline(F.array(*[
         F.struct(F.lit(n).alias("metric"), F.lit(None).cast("string").alias("category"),
                  v.cast("double").alias("value")) for n, v in names])))
-    other = df.filter(is_transfer & F.coalesce(F.col("charge_category") != HOLD_CATEGORY, F.lit(True)))
+    transfers = per_booking.filter(F.col("_t") == 1).select("booking_id")
+    other = df.filter(~F.col("charge_category").eqNullSafe(HOLD_CATEGORY)).join(transfers, "booking_id", "left_semi")
     mixes = []
     for metric, col in (("charge_mix", "charge_label"), ("category_mix", "charge_category")):
         g = other.groupBy(F.col(col).alias("category")).agg(F.count(F.lit(1)).alias("n"))
@@ -93,7 +94,7 @@ h AS (
          (SELECT count(*) FROM t WHERE transfer) AS transfers,
          (SELECT count(*) FROM t WHERE transfer AND hold) AS holds
 ),
-o AS (SELECT * FROM b WHERE release_reason = 'Released to Immigration Custody' AND category IS DISTINCT FROM 'Hold')
+o AS (SELECT * FROM b WHERE booking_id IN (SELECT booking_id FROM t WHERE transfer) AND category IS DISTINCT FROM 'Hold')
 SELECT 'bookings' AS metric, CAST(NULL AS VARCHAR) AS category, CAST(bookings AS DOUBLE) AS value FROM h
 UNION ALL SELECT 'people', NULL, people FROM h
 UNION ALL SELECT 'first_date', NULL, first_date FROM h

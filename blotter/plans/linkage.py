@@ -265,6 +265,19 @@ REDACTED_COLUMNS = ("address", "arrest_location", "violation_location", "address
                     "address_clean", "lat", "long", "cit_name", "street_a", "street_b", "dist_m", "postal_code")
 
 
+#: Columns that may be released. A new column stays inside until it is listed here.
+RELEASED_COLUMNS = frozenset((
+    "stop_id", "arrest_id", "citation_id", "linked_stop_id", "row_no", "case_no", "call_no", "month", "year", "geoid",
+    "in_city", "any_warrant", "warrant_only", "most_serious", "offense", "offense_type", "rank", "drug_type",
+    "initiation", "ucc_code", "age", "race", "sex", "ethnicity"))
+
+
+def checked_release(df: DataFrame) -> DataFrame:
+    """``df`` itself; an error if it has a column that is not cleared for release."""
+    check_columns(df, [], [c for c in df.columns if c not in RELEASED_COLUMNS])
+    return df
+
+
 def released_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The stop, arrest and citation tables for release: link flags, tract and
     city flag kept; addresses, coordinates, names and distances removed; event
@@ -295,9 +308,7 @@ def released_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
                      .withColumnRenamed("_cid", "citation_id"))
     out = {}
     for name, df in (("stops", stops), ("arrests", arrests), ("citations", tickets)):
-        df = df.drop(*[c for c in REDACTED_COLUMNS if c in df.columns])
-        check_columns(df, [], REDACTED_COLUMNS)
-        out[name] = df
+        out[name] = checked_release(df.drop(*REDACTED_COLUMNS))
     return out
 
 

@@ -102,7 +102,7 @@ def tract_dimension_from(estimates: DataFrame, labels: DataFrame) -> DataFrame:
               .select("geoid", "north_region", "life_expectancy"))
     pops = method_populations(2)
     c = F.col
-    df = F.broadcast(tracts).join(wide, "geoid", "left").join(names, "geoid", "left")
+    df = tracts.join(wide, "geoid", "left").join(names, "geoid", "left")
     return df.select(
         "geoid",
         F.regexp_extract(c("name"), r"Tract\s+([0-9]+(?:\.[0-9]+)?)", 1).try_cast("double").alias("tract_no"),
@@ -140,7 +140,7 @@ def tract_raw_sums(estimates: DataFrame, labels: DataFrame) -> DataFrame:
     wide = wide_estimates(estimates, "tract", TRACT_VARS)
     tracts = (labels.filter((F.col("geo_level") == "tract") & (F.col("in_city") == 1))
               .select("geoid", F.when(F.col("north_region") == 1, "north").otherwise("rest").alias("region")))
-    return F.broadcast(tracts).join(wide, "geoid", "left")
+    return tracts.join(wide, "geoid", "left")
 
 
 def region_economics(spark: SparkSession, root: str) -> DataFrame:
@@ -150,12 +150,12 @@ def region_economics(spark: SparkSession, root: str) -> DataFrame:
     t = tract_raw_sums(src.area_estimates, src.area_labels)
     s = F.sum  # sums skip nulls
     measures = [
-        ("unemployment", "All", s("unemployed_over16"), s("labor_force")),
+        ("unemployment", "all", s("unemployed_over16"), s("labor_force")),
         ("unemployment", "Black", s("black_male_unemployed") + s("black_female_unemployed"),
          s("black_male_labor_force") + s("black_female_labor_force")),
         ("unemployment", "White", s("white_male_unemployed") + s("white_female_unemployed"),
          s("white_male_labor_force") + s("white_female_labor_force")),
-        ("poverty", "All", s("poverty_pop"), s("poverty_status")),
+        ("poverty", "all", s("poverty_pop"), s("poverty_status")),
         ("poverty", "Black", s("black_poverty_pop"), s("black_poverty_status")),
         ("poverty", "White", s("white_poverty_pop"), s("white_poverty_status")),
     ]
@@ -176,7 +176,7 @@ def zip_dimension(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
     wide = wide_estimates(src.area_estimates, "zip", POPULATION_VARS + ZIP_VARS)
     zips = src.area_labels.filter((F.col("geo_level") == "zip") & (F.col("in_city") == 1)).select("geoid")
-    df = F.broadcast(zips).join(wide, "geoid", "left")
+    df = zips.join(wide, "geoid", "left")
     outs = []
     for method in (1, 2):
         p = method_populations(method)
@@ -322,10 +322,10 @@ t AS (
   FROM area_labels l LEFT JOIN w ON w.geoid = l.geoid WHERE l.geo_level = 'tract' AND l.in_city = 1
 ),
 s AS (
-  SELECT region, 'unemployment' AS measure, 'All' AS grp, sum(un) AS n, sum(lf) AS d FROM t GROUP BY region
+  SELECT region, 'unemployment' AS measure, 'all' AS grp, sum(un) AS n, sum(lf) AS d FROM t GROUP BY region
   UNION ALL SELECT region, 'unemployment', 'Black', sum(bmu) + sum(bfu), sum(bmlf) + sum(bflf) FROM t GROUP BY region
   UNION ALL SELECT region, 'unemployment', 'White', sum(wmu) + sum(wfu), sum(wmlf) + sum(wflf) FROM t GROUP BY region
-  UNION ALL SELECT region, 'poverty', 'All', sum(pp), sum(ps) FROM t GROUP BY region
+  UNION ALL SELECT region, 'poverty', 'all', sum(pp), sum(ps) FROM t GROUP BY region
   UNION ALL SELECT region, 'poverty', 'Black', sum(bpp), sum(bps) FROM t GROUP BY region
   UNION ALL SELECT region, 'poverty', 'White', sum(wpp), sum(wps) FROM t GROUP BY region
 )

@@ -18,11 +18,11 @@ from blotter.functions.temporal import (combine_date_time, minutes_between, mont
                                         parse_d_mon_yy, parse_mdy)
 from blotter.functions.text import (before_first_comma, extract_zip, squish,
                                     strip_leading_zeros, title_case)
-from blotter.operators.events import (count_bucket, distinct_count_within, event_any_all, mark_first, nulls_last,
-                                      with_line_id)
+from blotter.operators.events import (LINE_ID, count_bucket, distinct_count_within, event_any_all, mark_first,
+                                      nulls_last, with_line_id)
 from blotter.operators.ids import dense_ids, stable_id
-from blotter.operators.recode import (FORCE_RACE_WORDS, RACE_CODES, SEX_CODES,
-                                      classify_by_pattern, decode_strict, lookup_required)
+from blotter.operators.recode import (ETHNICITY_CODES, FORCE_RACE_WORDS, RACE_CODES, SEX_CODES, classify_by_pattern,
+                                      decode_strict, lookup_required)
 from blotter.sources.tables import Sources
 
 #: Call types whose leading asterisk is removed when cleaning dispatch records.
@@ -88,6 +88,7 @@ def prepare_arrests_from(charges: DataFrame, offense_codes: DataFrame,
     df = lookup_required(df, codes, "ucc_code", "_code", "offense", "offense code")
     df = (df.withColumn("race", decode_strict("race", RACE_CODES, "race"))
             .withColumn("sex", decode_strict("sex", SEX_CODES, "sex"))
+            .withColumn("ethnicity", decode_strict("ethnicity", {c: c for c in ETHNICITY_CODES}, "ethnicity"))
             .withColumn("drug_type", F.when(
                 F.col("offense_type") == "Drug",
                 F.when(F.col("_drug") == "sale", F.lit("Drug sale"))
@@ -125,7 +126,7 @@ def attach_points(df: DataFrame, geocodes: DataFrame, address_col: str, labels:
     out = (df.join(pts, F.col(address_col) == F.col("_addr"), "left")
              .withColumn("geocoded", F.col("_addr").isNotNull().cast("int")).drop("_addr"))
     if labels is not None:
-        lab = F.broadcast(labels.filter(F.col("geo_level") == "tract")
+        lab = (labels.filter(F.col("geo_level") == "tract")
                           .select(F.col("geoid").alias("_g"), F.col("in_city")))
         out = out.join(lab, F.col("geoid") == F.col("_g"), "left").drop("_g")
     return out
@@ -187,9 +188,9 @@ def prepare_citations_from(tickets: DataFrame, citation_codes: DataFrame) -> Dat
     title = citation_codes.filter(F.col("code2").isNull()).select(
         F.col("code").alias("_t2"), F.col("label").alias("_l2"))
     df = (tickets
-          .join(F.broadcast(full), (F.col("charge_title") == F.col("_t1"))
+          .join(full, (F.col("charge_title") == F.col("_t1"))
                 & (F.col("charge_section") == F.col("_s1")), "left")
-          .join(F.broadcast(title), F.col("charge_title") == F.col("_t2"), "left")
+          .join(title, F.col("charge_title") == F.col("_t2"), "left")
           .withColumn("citation", F.coalesce("_l1", "_l2", F.lit("Other violation")))
           .withColumn("race", F.coalesce(decode_strict("race", RACE_CODES, "race"), F.lit("Unknown")))
           .withColumn("sex", decode_strict("sex", SEX_CODES, "sex")))
@@ -214,43 +215,25 @@ def repaired_force_date(col="report_date"):
     return parse_mdy(fixed)
 
 
-def code_map(codes: DataFrame):
-    """A hand-made code list as a map literal (code -> label).
-
-    Code lists are small and of fixed size, so shipping one inside the plan is
-    a broadcast that needs no join at all.
-    """
-    from blotter.sources.tables import MAX_CODE_LIST_ROWS
-
-    rows = codes.select("code", "label").limit(MAX_CODE_LIST_ROWS + 1).collect()
-    if len(rows) > MAX_CODE_LIST_ROWS:
-        raise ValueError(f"code list over {MAX_CODE_LIST_ROWS} rows cannot be inlined")
-    pairs = sorted((r["code"], r["label"]) for r in rows)
-    return F.create_map(*[F.lit(x) for kv in pairs for x in kv]) if pairs else None
-
-
 def prepare_force_from(force: DataFrame, type_codes: DataFrame, service_codes: DataFrame,
                        keep_address: bool = False) -> DataFrame:
     """One row per civilian report and distinct cleaned force type.
 
-    The force-type list is split, trimmed and mapped inside one projection; a
-    piece missing from the code list fails the job.
+    The force-type list is split and trimmed, and its pieces are looked up in
+    the code list; a piece missing from it fails the job.
     """
-    types = code_map(type_codes)
-
-    def clean(piece):
-        p = F.trim(piece)
-        label = F.try_element_at(types, p) if types is not None else F.lit(None).cast("string")
-        return F.coalesce(label, F.raise_error(F.concat(F.lit("force type missing from code list: "), p))
-                          .cast("string"))
-
-    labels = F.array_distinct(F.transform(F.split("force_types", ","), clean))
-    services = F.broadcast(service_codes.select(F.col("code").alias("_svc"), F.col("label").alias("service")))
+    missing = F.raise_error(F.concat(F.lit("force type missing from code list: "), F.col("_piece"))).cast("string")
+    types = type_codes.select(F.col("code").alias("_type"), F.col("label").alias("_label"))
+    pieces = F.array_distinct(F.transform(F.split("force_types", ","), F.trim))
+    force = (with_line_id(force).withColumn("_piece", F.explode_outer(pieces))
+             .join(types, F.col("_piece") == F.col("_type"), "left")
+             .withColumn("force_type", F.when(F.col("_piece").isNotNull(), F.coalesce("_label", missing)))
+             .dropDuplicates([LINE_ID, "force_type"]))
+    services = service_codes.select(F.col("code").alias("_svc"), F.col("label").alias("service"))
     out = (force
            .withColumn("_day", repaired_force_date("report_date"))
            .withColumn("date_time", combine_date_time("_day", "report_time"))
            .withColumn("zip", extract_zip("address_no_number"))
-           .withColumn("force_type", F.explode_outer(labels))
            .join(services, F.col("service_rendered") == F.col("_svc"), "left")
            .withColumn("cit_injured", F.coalesce((F.col("cit_injury") == "Yes").cast("int"), F.lit(0)))
            .withColumn("off_injured", F.coalesce((F.col("off_injury") == "Yes").cast("int"), F.lit(0)))
@@ -287,7 +270,7 @@ def prepare_complaints(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- jail
 
 def prepare_bookings_from(bookings: DataFrame, charge_codes: DataFrame) -> DataFrame:
-    codes = F.broadcast(charge_codes.select(
+    codes = (charge_codes.select(
         F.col("code").alias("_code"), F.col("label").alias("charge_label"),
         F.col("category").alias("charge_category"), F.col("rank")))
     df = with_line_id(bookings).join(codes, F.col("charge_description") == F.col("_code"), "left").drop("_code")

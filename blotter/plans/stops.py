@@ -109,7 +109,7 @@ def stop_durations(spark: SparkSession, root: str, min_stops: int = 100) -> Data
     hours, citywide and per in-city tract with more than ``min_stops`` stops."""
     s = StopInputs(spark, root)
     df = _timed_stops(s, "Traffic Stop")
-    tracts = F.broadcast(s.src.area_labels.filter((F.col("geo_level") == "tract") & (F.col("in_city") == 1))
+    tracts = (s.src.area_labels.filter((F.col("geo_level") == "tract") & (F.col("in_city") == 1))
                          .select(F.col("geoid").alias("_t")))
     in_tract = df.join(tracts, F.col("geoid") == F.col("_t"), "inner").select(F.col("geoid").alias("area"),
                                                                              "stop_id", "duration_min")

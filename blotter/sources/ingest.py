@@ -31,6 +31,13 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     raise ValueError(f"unsupported format {fmt}")
 
 
+def read_whole(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet extract with its declared columns checked and first, and any undeclared ones after them."""
+    declared = read_declared(spark, path, schema).columns
+    df = spark.read.parquet(path)
+    return df.select(*declared, *(c for c in df.columns if c not in declared))
+
+
 def stage_path(stage_dir: str, name: str) -> str:
     """Stage tables are named like the extracts, so a stage folder can be read
     with the same table readers as a raw folder."""
@@ -65,7 +72,7 @@ def ingest_raw_extracts(spark: SparkSession, root: str, stage_dir: str | None =
     from blotter.session import fresh_subdir
 
     stage_dir = stage_dir or fresh_subdir(spark, "stage")
-    frames = {name: read_extract(spark, f"{root.rstrip('/')}/{name}.parquet", TABLES[name]) for name in names}
+    frames = {name: read_whole(spark, f"{root.rstrip('/')}/{name}.parquet", TABLES[name]) for name in names}
     for name, df in frames.items():
         write_stage(df, stage_dir, name)
     counts = None
@@ -77,17 +84,6 @@ def ingest_raw_extracts(spark: SparkSession, root: str, stage_dir: str | None =
     return counts
 
 
-def check_shape(spark: SparkSession, root: str, expected: dict[str, tuple[int, int]]) -> None:
-    """Fail unless each extract has exactly the expected (rows, columns)."""
-    got = {}
-    for name in expected:
-        df = read_extract(spark, f"{root.rstrip('/')}/{name}.parquet", TABLES[name])
-        got[name] = (df.count(), len(df.columns))
-    bad = {k: (got.get(k), v) for k, v in expected.items() if got.get(k) != v}
-    if bad:
-        raise AssertionError(f"unexpected shapes (got, expected): {bad}")
-
-
 #: Reference SQL (DuckDB) for ``ingest_raw_extracts``: the shape of each extract.
 INGEST_RAW_EXTRACTS_SQL = """
 SELECT 'dispatch_calls' AS table_name, count(*) AS row_count, 10 AS column_count FROM dispatch_calls

@@ -63,6 +63,8 @@ AREA_LABELS = _schema(
     ("geoid", S), ("geo_level", S), ("in_city", I), ("north_region", I),
     ("life_expectancy", D))
 
+FORCE_REVIEW_LABELS = _schema(("incident_key", S), ("arrest_row_no", L), ("match", I))
+
 #: Every table the jobs read, by name.
 TABLES: dict[str, T.StructType] = {
     "dispatch_calls": DISPATCH_CALLS,
@@ -76,6 +78,7 @@ TABLES: dict[str, T.StructType] = {
     "recode_lists": RECODE_LISTS,
     "area_estimates": AREA_ESTIMATES,
     "area_labels": AREA_LABELS,
+    "force_review_labels": FORCE_REVIEW_LABELS,
 }
 
 #: The seven raw extracts written as stage tables by the ingest job.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,14 +33,6 @@ def read_declared(spark: SparkSession, path: str, schema) -> DataFrame:
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
-#: Largest code-list table that is broadcast or inlined into plans. Code lists
-#: are hand-made (a few hundred rows); a larger table means a wrong input.
-MAX_CODE_LIST_ROWS = 20_000
-#: Largest area-label table (one row per tract, ZIP code or place) whose
-#: filters are broadcast; a census geography has a few thousand areas.
-MAX_AREA_ROWS = 200_000
-
-
 class Sources:
     """Lazily opened tables of one folder holding ``<name>.parquet`` files.
 
@@ -92,31 +82,24 @@ class Sources:
     def address_geocodes(self) -> DataFrame:
         return self.table("address_geocodes")
 
-    @cached_property
+    @property
     def recode_lists(self) -> DataFrame:
         # Rows equal in (list_name, code, code2) are copies: keep one so that a
-        # lookup never fans out. The size is checked once, because every list
-        # is broadcast to all tasks.
-        df = self.table("recode_lists")
-        rows = df.limit(MAX_CODE_LIST_ROWS + 1).count()
-        if rows > MAX_CODE_LIST_ROWS:
-            raise ValueError(f"recode_lists has over {MAX_CODE_LIST_ROWS} rows; code lists are broadcast")
-        return df.dropDuplicates(["list_name", "code", "code2"])
+        # lookup never fans out.
+        return self.table("recode_lists").dropDuplicates(["list_name", "code", "code2"])
 
     @property
     def area_estimates(self) -> DataFrame:
         return self.table("area_estimates")
 
-    @cached_property
+    @property
     def area_labels(self) -> DataFrame:
-        # One row per area. Tract and ZIP tables are filters of it and are
-        # broadcast to every task, so its size is checked once here.
-        df = self.table("area_labels")
-        rows = df.limit(MAX_AREA_ROWS + 1).count()
-        if rows > MAX_AREA_ROWS:
-            raise ValueError(f"area_labels has over {MAX_AREA_ROWS} rows; area tables are broadcast")
-        return df
+        return self.table("area_labels")
+
+    @property
+    def force_review_labels(self) -> DataFrame:
+        return self.table("force_review_labels")
 
     def code_list(self, list_name: str) -> DataFrame:
-        """One hand-made code list; small and of fixed size, so broadcast."""
-        return F.broadcast(self.recode_lists.filter(F.col("list_name") == list_name))
+        """One hand-made code list."""
+        return self.recode_lists.filter(F.col("list_name") == list_name)

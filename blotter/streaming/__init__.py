@@ -1,11 +1,11 @@
 """Structured Streaming versions of the dispatch jobs."""
 
 from blotter.streaming.dispatch import (current_call_counts, current_stop_arrest_links, read_dispatch_stream,
-                                        start_call_counts, start_dedup_calls, start_stop_arrest_links,
+                                        current_dedup_calls, start_call_counts, start_dedup_calls, start_stop_arrest_links,
                                         stream_call_counts, stream_dedup_calls, stream_stop_arrest_links)
 
 __all__ = [
-    "current_call_counts", "current_stop_arrest_links", "read_dispatch_stream", "start_call_counts",
+    "current_call_counts", "current_dedup_calls", "current_stop_arrest_links", "read_dispatch_stream", "start_call_counts",
     "start_dedup_calls", "start_stop_arrest_links", "stream_call_counts", "stream_dedup_calls",
     "stream_stop_arrest_links",
 ]

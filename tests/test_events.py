@@ -73,24 +73,3 @@ def test_exact_median_with_one_group_holding_most_rows(spark):
         assert abs(got[g] - v) < 1e-12
 
 
-def test_broadcast_only_when_small(spark):
-    from blotter.operators.rates import broadcast_if_small
-
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big = spark.range(50).withColumnRenamed("id", "k")
-    facts = spark.range(1000).withColumn("k", F.col("id") % 50)
-    import contextlib
-    import io
-
-    def plan(df):
-        buf = io.StringIO()
-        with contextlib.redirect_stdout(buf):
-            df.explain()
-        return buf.getvalue()
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" in plan(facts.join(broadcast_if_small(small, max_rows=20), "k"))
-        assert "BroadcastHashJoin" not in plan(facts.join(broadcast_if_small(big, max_rows=20), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
