@@ -97,7 +97,8 @@ def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     later = settled(later_runs(id_and_text(docs, id_col, text_col)), "later-runs").select(
         F.col("doc_id").alias("_run_doc_id"), F.col("later").alias("_later_runs"))
-    edited = docs.join(later, F.col(id_col).cast("long") == F.col("_run_doc_id"), "left").withColumn(
+    # The list grows with the corpus, so the join is a sort-merge join at any size.
+    edited = docs.join(later.hint("merge"), F.col(id_col).cast("long") == F.col("_run_doc_id"), "left").withColumn(
         "_edited", _deleted(F.col(text_col).cast("string"), "_later_runs"))
     return edited.withColumns({text_col: F.col("_edited.text"), "n_removed": F.col("_edited.n_removed")}).drop(
         "_run_doc_id", "_later_runs", "_edited")
