@@ -30,6 +30,9 @@ def labelled_sample(stats: DataFrame, labels: DataFrame,
     """
     known = (labels.where(F.col("quality").isin(0, 1)).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
              .agg(F.min("quality").alias("quality")))
+    # Far more labels than needed are thinned first, so that tasks don't each send a full sample to the driver.
+    share = min(1.0, 2 * max_labelled / max(known.count(), 1))
+    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = (stats.where(~held_out()).select("doc_id", *(c.alias(n) for n, c in shares().items()))
             .join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).toPandas())
     return rows[list(shares())].to_numpy(dtype=float), rows["quality"].to_numpy(dtype=float)

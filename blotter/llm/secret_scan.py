@@ -143,7 +143,7 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     found = find_secrets(docs, id_col, text_col).select(
         F.col("doc_id").alias("_secret_doc_id"), F.concat("assign", "access", "hex", "random").alias("_secrets")).where(
         F.size("_secrets") > 0).dropDuplicates(["_secret_doc_id"])
-    joined = docs.join(settled(found, "secrets"), F.col(id_col).cast("long") == F.col("_secret_doc_id"), "left")
+    joined = docs.join(settled(found, "secrets").hint("merge"), F.col(id_col).cast("long") == F.col("_secret_doc_id"), "left")
     text = F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(masked(F.col(text_col), F.col("_secrets")))
     return joined.withColumn(text_col, text).select(*docs.columns)
 

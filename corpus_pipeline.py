@@ -20,7 +20,7 @@ from blotter.llm.tokens import tokenizer_definition
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Drop the documents whose ids are in ``rejected``; rows with a null id stay."""
-    return docs.join(settled(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(
+    return docs.join(settled(rejected.select("doc_id").distinct(), "rejected").hint("merge"), "doc_id", "left_anti").select(
         *docs.columns)
 
 
