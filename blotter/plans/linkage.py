@@ -267,9 +267,12 @@ REDACTED_COLUMNS = ("address", "arrest_location", "violation_location", "address
 
 #: Columns that may be released. A new column stays inside until it is listed here.
 RELEASED_COLUMNS = frozenset((
-    "stop_id", "arrest_id", "citation_id", "linked_stop_id", "row_no", "case_no", "call_no", "month", "year", "geoid",
-    "in_city", "any_warrant", "warrant_only", "most_serious", "offense", "offense_type", "rank", "drug_type",
-    "initiation", "ucc_code", "age", "race", "sex", "ethnicity"))
+    "age", "any_warrant", "arrest_date", "arrest_id", "arrest_match", "arrest_matches", "case_no",
+    "charge_section", "charge_title", "citation", "citation_id", "citation_match", "citation_matches",
+    "closed_time", "drug_type", "duration_min", "either_match", "ethnicity", "geocoded", "geoid", "in_city",
+    "initiation", "linked_stop_id", "month", "most_serious", "offense", "offense_type", "officer_no", "race",
+    "rank", "reason", "response_time", "row_no", "sex", "stop_id", "stop_match", "ucc_code", "violation_date",
+    "warrant_only"))
 
 
 def checked_release(df: DataFrame) -> DataFrame:

@@ -224,7 +224,7 @@ def prepare_force_from(force: DataFrame, type_codes: DataFrame, service_codes: D
     """
     missing = F.raise_error(F.concat(F.lit("force type missing from code list: "), F.col("_piece"))).cast("string")
     types = type_codes.select(F.col("code").alias("_type"), F.col("label").alias("_label"))
-    pieces = F.array_distinct(F.transform(F.split("force_types", ","), F.trim))
+    pieces = F.array_distinct(F.transform(F.split("force_types", ","), lambda piece: F.trim(piece)))
     force = (with_line_id(force).withColumn("_piece", F.explode_outer(pieces))
              .join(types, F.col("_piece") == F.col("_type"), "left")
              .withColumn("force_type", F.when(F.col("_piece").isNotNull(), F.coalesce("_label", missing)))
