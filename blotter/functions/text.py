@@ -32,6 +32,24 @@ def title_case(col) -> Column:
             F.upper(ch)).otherwise(F.lower(ch))), ""))
 
 
+def rewrite_chain(col, rules) -> Column:
+    """Apply ordered literal replacements: ``text`` after the last rule and the
+    number of rules that changed it, as a struct ``(text, applied)``.
+
+    ``rules`` is an array column of structs ``(find, replace_with)`` in the
+    order of application, so the rules can come from a table. Each rule works
+    on what the previous one left; a null ``replace_with`` deletes, and an
+    empty or null ``find`` changes nothing.
+    """
+    def step(done, rule):
+        new = F.when(rule["find"].isNull() | (rule["find"] == ""), done["text"]).otherwise(
+            F.replace(done["text"], rule["find"], F.coalesce(rule["replace_with"], F.lit(""))))
+        return F.struct(new.alias("text"),
+                        (done["applied"] + F.coalesce((new != done["text"]).cast("int"), F.lit(0))).alias("applied"))
+
+    return F.aggregate(_c(rules), F.struct(_c(col).alias("text"), F.lit(0).alias("applied")), step)
+
+
 def before_first_comma(col) -> Column:
     """Text before the first comma (the whole text when there is none)."""
     return F.substring_index(_c(col), ",", 1)

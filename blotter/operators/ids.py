@@ -30,6 +30,16 @@ def stable_id(*cols) -> Column:
     return F.substring(F.sha2(js, 256), 1, 32)
 
 
+def with_dense_id(spark: SparkSession, df: DataFrame, key: str, name: str) -> DataFrame:
+    """``df`` with the dense id of its ``key`` (see :func:`dense_ids`). The rows
+    are written once, so that numbering and joining don't compute them twice."""
+    from blotter.session import scratch_dir
+
+    scratch_dir(spark)
+    rows = df.checkpoint(eager=True)
+    return rows.join(dense_ids(spark, rows, key, name), key, "left")
+
+
 def dense_ids(spark: SparkSession, keys: DataFrame, key: str, name: str) -> DataFrame:
     """Map each distinct ``key`` to an integer 1..n in key order.
 

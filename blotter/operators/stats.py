@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.numeric import clamp, safe_div
 
+#: Normal quantile of a two-sided 95% interval.
+Z_95 = 1.959964
+
 
 def pearson_parts(y: str, x: str, prefix: str = "") -> list[Column]:
     """Aggregates ``n``, ``sxx``, ``syy``, ``sxy``, ``mx``, ``my``, ``x_min``,
@@ -47,6 +50,18 @@ def pearson(y: str, x: str) -> Column:
     return F.when((n >= 2) & (sxx > 0) & (syy > 0), clamp(r, -1.0, 1.0))
 
 
+def correlation_test(prefix: str = "") -> dict[str, Column]:
+    """Pearson's r with its test, from :func:`pearson_parts`: ``t`` on ``df``
+    degrees of freedom and the 95% interval by Fisher's z transform. A value
+    that too few pairs or a constant side leave undefined is null."""
+    n, r = F.col(prefix + "n"), pearson_r(prefix)
+    half = F.when(n >= 4, safe_div(F.lit(Z_95), F.sqrt(n - 3.0)))
+    return {"n": n.cast("long"), "r": r,
+            "t": F.when(n >= 3, r * F.sqrt(safe_div(n - 2.0, 1.0 - r * r))),
+            "df": F.when((n >= 3) & r.isNotNull(), (n - 2).cast("long")),
+            "lower": F.tanh(F.atanh(r) - half), "upper": F.tanh(F.atanh(r) + half)}
+
+
 def ols_columns(prefix: str = "") -> dict[str, Column]:
     """Slope, intercept, r2, residual standard error and slope standard error
     from :func:`pearson_parts`."""
@@ -71,7 +86,8 @@ def exact_median(df, by: list[str], value: str, name: str = "median"):
     partition's counts per group are small per-partition totals; their
     running sums give every row its global position within its group, and the
     one or two middle values are picked from those positions. The sorted
-    counts are checkpointed so that both uses see the same partitioning.
+    counts are checkpointed so that both uses see the same partitioning. A
+    null in a ``by`` column is a group of its own.
     """
     from pyspark.sql import Window
 
@@ -94,7 +110,11 @@ def exact_median(df, by: list[str], value: str, name: str = "median"):
     before = Window.partitionBy(*by).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     slices = (slices.withColumn("_offset", F.coalesce(F.sum("_slice").over(before), F.lit(0)))
                     .withColumn("_n", F.sum("_slice").over(Window.partitionBy(*by))))
-    pos = ranged.join(slices.drop("_slice"), ["_p", *by], "inner").withColumn("_cum", F.col("_offset") + F.col("_local"))
+    slices = slices.select(F.col("_p").alias("_sp"), *[F.col(c).alias(f"_s_{c}") for c in by], "_offset", "_n")
+    same = F.col("_p") == F.col("_sp")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+    pos = ranged.join(slices, same, "inner").withColumn("_cum", F.col("_offset") + F.col("_local"))
     k1 = F.floor((F.col("_n") + 1) / 2)
     k2 = F.floor(F.col("_n") / 2) + 1
     prev = F.col("_cum") - F.col("_c")

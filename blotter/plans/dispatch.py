@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from blotter.functions.numeric import safe_div
 from blotter.functions.temporal import minutes_between
 from blotter.operators.rates import attach_scalars, share_within
-from blotter.plans.prepare import clean_reason, distinct_calls, prepare_arrests_from, prepare_citations_from, \
-    prepare_stops_from
+from blotter.operators.stats import exact_median
+from blotter.plans.prepare import (MAX_DURATION_MIN, clean_reason, distinct_calls, prepare_arrests_from,
+                                   prepare_citations_from, prepare_stops_from)
 from blotter.sources.tables import Sources
 
 
@@ -34,6 +35,22 @@ def call_type_counts(spark: SparkSession, root: str) -> DataFrame:
     return g.select("year", "reason", "calls", share_within("calls", ["year"]).alias("share"))
 
 
+def dispatch_response_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes from response to close by year, priority and cleaned call type:
+    how long each kind of call holds a unit. Calls closed at once, before the
+    response or a day later are counted but not timed."""
+    calls = distinct_calls(Sources(spark, root).dispatch_calls)
+    gap = minutes_between("response_time", "closed_time")
+    calls = calls.select(F.year("response_time").cast("int").alias("year"), "priority", clean_reason().alias("reason"),
+                         F.when((gap > 0) & (gap < MAX_DURATION_MIN), gap).alias("minutes"))
+    by = ["year", "priority", "reason"]
+    counts = calls.groupBy(*by).agg(F.count(F.lit(1)).alias("calls"), F.count("minutes").alias("timed"),
+                                    F.avg("minutes").alias("mean_min"))
+    # Grouping, unlike a join, keeps a null priority as a group of its own.
+    both = counts.unionByName(exact_median(calls, by, "minutes", "median_min"), allowMissingColumns=True)
+    return both.groupBy(*by).agg(*[F.max(c).alias(c) for c in ("calls", "timed", "mean_min", "median_min")])
+
+
 def quality_flags(calls: DataFrame) -> dict:
     """Row-level failing conditions of the dispatch audit."""
     gap = minutes_between("response_time", "closed_time")
@@ -122,6 +139,21 @@ r AS (
 SELECT year, reason, calls, calls / sum(calls) OVER (PARTITION BY year) AS share FROM g
 """
 
+#: Reference SQL (DuckDB) for ``dispatch_response_profile``.
+DISPATCH_RESPONSE_PROFILE_SQL = """
+WITH c AS (SELECT DISTINCT * FROM dispatch_calls),
+r AS (
+  SELECT CAST(year(response_time) AS INTEGER) AS year, priority,
+         CASE WHEN problem IN ('*Traffic Stop', '*Pedestrian Check', '*Out At', '*Off Duty Job')
+              THEN substr(problem, 2) ELSE problem END AS reason,
+         date_diff('microsecond', response_time, closed_time) / 60000000.0 AS m
+  FROM c
+)
+SELECT year, priority, reason, count(*) AS calls, count(*) FILTER (WHERE m > 0 AND m < 1440) AS timed,
+       avg(m) FILTER (WHERE m > 0 AND m < 1440) AS mean_min, median(m) FILTER (WHERE m > 0 AND m < 1440) AS median_min
+FROM r GROUP BY ALL
+"""
+
 #: Reference SQL (DuckDB) for ``busiest_addresses``.
 BUSIEST_ADDRESSES_SQL = """
 WITH c AS (SELECT DISTINCT * FROM dispatch_calls),

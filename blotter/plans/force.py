@@ -115,10 +115,9 @@ def force_rate_gap(spark: SparkSession, root: str) -> DataFrame:
         F.struct(F.lit(m).alias("metric"), v.cast("double").alias("value")) for m, v in metrics])))
 
 
-def force_by_zip(spark: SparkSession, root: str) -> DataFrame:
-    """Incidents after 2015 per in-city ZIP (method-2 populations): coverage,
-    shares, two-year rate per 1,000 residents, and across ZIPs the correlation
-    of that rate with the non-White share."""
+def zip_force_rates(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Recent incidents per in-city ZIP with rate and non-White share, and the
+    one-row totals of all incidents and of those with a ZIP."""
     from blotter.plans.population import zip_dimension
 
     f = ForceInputs(spark, root)
@@ -132,6 +131,14 @@ def force_by_zip(spark: SparkSession, root: str) -> DataFrame:
     z = z.select("zip", "incidents", safe_div("incidents", "_all").alias("share"),
                  safe_div(F.col("denominator"), F.sum("denominator").over(Window.partitionBy())).alias("pop_share"),
                  per_capita("incidents", "denominator", ZIP_YEARS).alias("rate"), "non_white")
+    return z, total
+
+
+def force_by_zip(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents after 2015 per in-city ZIP (method-2 populations): coverage,
+    shares, two-year rate per 1,000 residents, and across ZIPs the correlation
+    of that rate with the non-White share."""
+    z, total = zip_force_rates(spark, root)
     summary = attach_scalars(z.agg(pearson("rate", "non_white").alias("r")), total).select(
         F.lit("ALL").alias("zip"), F.col("_with_zip").alias("incidents"),
         safe_div("_with_zip", "_all").alias("share"), F.lit(None).cast("double").alias("pop_share"),

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.numeric import safe_div
-from blotter.functions.temporal import epoch_seconds
+from blotter.functions.temporal import epoch_seconds, minutes_between
 from blotter.operators.rates import attach_scalars, share_within
+from blotter.operators.stats import exact_median
 from blotter.plans.prepare import prepare_bookings_from
 from blotter.sources.tables import Sources
 
@@ -51,6 +52,36 @@ def jail_transfer_profile(spark: SparkSession, root: str) -> DataFrame:
     return metrics.unionByName(mixes[0]).unionByName(mixes[1])
 
 
+def rebooking_profile_from(charges: DataFrame, days: int = 365) -> DataFrame:
+    """Returns to jail within ``days`` days, from prepared booking charges."""
+    b = charges.filter(F.col("most_serious") == 1).select("booking_id", "inmate_id", "booking_date", "charge_category")
+    # Bookings of one moment share their next date, so it is looked up per distinct date.
+    dates = b.select("inmate_id", "booking_date").distinct()
+    dates = dates.withColumn("_next", F.lead("booking_date").over(Window.partitionBy("inmate_id").orderBy("booking_date")))
+    last = b.agg(F.max("booking_date").alias("_last"))
+    span = F.make_dt_interval(days=F.lit(days))
+    b = attach_scalars(b.join(dates, ["inmate_id", "booking_date"], "left"), last)
+    b = b.filter(F.col("booking_date") + span <= F.col("_last"))
+    gap = minutes_between("booking_date", "_next") / (24 * 60)
+    b = b.select("inmate_id", F.when(gap <= days, gap).alias("days"),
+                 F.explode(F.array(F.lit("All"), F.col("charge_category"))).alias("charge_category"))
+    counts = b.groupBy("charge_category").agg(
+        F.count(F.lit(1)).alias("bookings"), F.count_distinct("inmate_id").alias("people"),
+        F.count("days").alias("rebooked"))
+    both = counts.unionByName(exact_median(b, ["charge_category"], "days", "median_days"), allowMissingColumns=True)
+    out = both.groupBy("charge_category").agg(
+        *[F.max(c).alias(c) for c in ("bookings", "people", "rebooked", "median_days")])
+    return out.select("charge_category", "bookings", "people", "rebooked",
+                      safe_div("rebooked", "bookings").alias("share"), "median_days")
+
+
+def rebooking_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How many bookings are followed by another of the same person within a
+    year and after how many days, by most serious charge and overall. Bookings
+    of the last year of data are left out: their year isn't over."""
+    return rebooking_profile_from(_bookings(spark, root))
+
+
 def booking_charge_buckets(spark: SparkSession, root: str) -> DataFrame:
     """Bookings by distinct-charge bucket and category of the most serious charge."""
     df = _bookings(spark, root).filter(F.col("most_serious") == 1)
@@ -104,3 +135,26 @@ UNION ALL SELECT 'hold_share', NULL, CASE WHEN transfers > 0 THEN holds / transf
 UNION ALL SELECT 'charge_mix', label, count(*) / sum(count(*)) OVER () FROM o GROUP BY label
 UNION ALL SELECT 'category_mix', category, count(*) / sum(count(*)) OVER () FROM o GROUP BY category
 """
+
+#: Reference SQL (DuckDB) for ``rebooking_profile``.
+REBOOKING_PROFILE_SQL = """
+WITH codes AS (
+  SELECT code, any_value(category) AS category, any_value(rank) AS rank
+  FROM recode_lists WHERE list_name = 'jail_charge' GROUP BY code
+),
+b AS (
+  SELECT booking_id, inmate_id, booking_date, category FROM jail_bookings LEFT JOIN codes ON charge_description = code
+  QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY rank NULLS LAST, charge_sequence) = 1
+),
+r AS (
+  SELECT b.*, date_diff('microsecond', b.booking_date,
+                        (SELECT min(o.booking_date) FROM b o
+                         WHERE o.inmate_id = b.inmate_id AND o.booking_date > b.booking_date)) / 86400000000.0 AS d
+  FROM b WHERE b.booking_date <= (SELECT max(booking_date) FROM b) - INTERVAL 365 DAYS
+),
+e AS (SELECT category, inmate_id, d FROM r UNION ALL SELECT 'All', inmate_id, d FROM r)
+SELECT category AS charge_category, count(*) AS bookings, count(DISTINCT inmate_id) AS people,
+       count(*) FILTER (WHERE d <= 365) AS rebooked, count(*) FILTER (WHERE d <= 365) / count(*) AS share,
+       median(d) FILTER (WHERE d <= 365) AS median_days
+FROM e GROUP BY ALL
+"""

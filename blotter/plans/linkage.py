@@ -38,6 +38,7 @@ from blotter.operators.linkage import (best_per_event, earliest_stop_per_point,
 from blotter.operators.rates import attach_scalars
 from blotter.plans.prepare import (STUDY_END, attach_points, prepare_arrests_from, prepare_citations_from,
                                    prepare_stops_from)
+from blotter.session import scratch_dir
 from blotter.sources.tables import Sources
 
 #: Candidate window before the event, in minutes.
@@ -141,6 +142,9 @@ def score_street_pairs(spark: SparkSession, root: str) -> DataFrame:
     pairs = candidates(li, li.event_points(li.arrests(), "arrest_id"))
     pairs = pairs.select("stop_id", F.col("event_id").alias("arrest_id"),
                          before_first_comma("s_arc").alias("street_a"), before_first_comma("e_arc").alias("street_b"))
+    # Written once: the distinct texts and the join back both read the pairs.
+    scratch_dir(spark)
+    pairs = pairs.checkpoint(eager=True)
     return score_text_pairs(pairs, "street_a", "street_b", "street_distance")
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.plans import arrests, checks, dispatch, force, linkage, population, prepare, stops
+from blotter.plans import arrests, checks, dispatch, force, linkage, population, prepare, stops, tracts
 from blotter.sources.ingest import ingest_raw_extracts, sink_csv, write_stage
 from blotter.sources.schemas import RAW_EXTRACTS, TABLES
 from blotter.sources.tables import Sources, read_declared
@@ -52,6 +52,7 @@ def write_prepared(spark: SparkSession, stage_dir: str, out_dir: str) -> dict[st
         "arrests_geocoded": prepare.attach_geocodes(spark, stage_dir),
         "city_population": population.city_population(spark, stage_dir),
         "tracts": population.tract_dimension(spark, stage_dir),
+        "tract_months": tracts.tract_month_panel(spark, stage_dir),
         "zips": population.zip_dimension(spark, stage_dir),
         "dispatch_quarantine": dispatch.quarantined_calls(src.dispatch_calls),
     }
@@ -82,6 +83,7 @@ def export_work_lists(spark: SparkSession, stage_dir: str, out_dir: str) -> dict
     candidates for review, the citywide arrest rates and two tract tables."""
     exports = {
         "address_worklist": prepare.address_worklist(spark, stage_dir),
+        "geocoder_addresses": prepare.rewrite_addresses(spark, stage_dir),
         "force_review_candidates": force.force_arrest_candidates(spark, stage_dir),
         "city_arrest_rates": arrests.arrest_disparity(spark, stage_dir).filter(F.col("scope") == "All"),
         "tract_stop_durations": stops.stop_durations(spark, stage_dir),

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from blotter.functions.geo import haversine_m
 from blotter.functions.temporal import (combine_date_time, minutes_between, month_start,
                                         parse_d_mon_yy, parse_mdy)
-from blotter.functions.text import (before_first_comma, extract_zip, squish,
+from blotter.functions.text import (before_first_comma, extract_zip, rewrite_chain, squish,
                                     strip_leading_zeros, title_case)
 from blotter.operators.events import (LINE_ID, count_bucket, distinct_count_within, event_any_all, mark_first,
                                       nulls_last, with_line_id)
-from blotter.operators.ids import dense_ids, stable_id
+from blotter.operators.ids import stable_id, with_dense_id
+from blotter.operators.rates import attach_scalars
 from blotter.operators.recode import (ETHNICITY_CODES, FORCE_RACE_WORDS, RACE_CODES, SEX_CODES, classify_by_pattern,
                                       decode_strict, lookup_required)
 from blotter.sources.tables import Sources
@@ -29,6 +30,8 @@ from blotter.sources.tables import Sources
 STARRED_PROBLEMS = ("*Traffic Stop", "*Pedestrian Check", "*Out At", "*Off Duty Job")
 #: Cleaned call types that are stops.
 STOP_REASONS = ("Traffic Stop", "Pedestrian Check")
+#: Longest call or stop kept in duration figures, in minutes (exclusive).
+MAX_DURATION_MIN = 1440.0
 #: Address of the county jail, where many warrant arrests are booked.
 JAIL_ADDRESS = "1100 W COURTHOUSE SQ"
 #: Address of the shopping mall whose vicinity is profiled.
@@ -315,9 +318,31 @@ def address_worklist(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
     out = address_worklist_from(src.arrest_charges, src.traffic_citations,
                                 prepare_stops_from(src.dispatch_calls))
-    ids = dense_ids(spark, out, "address_norm", "address_id")
-    return out.join(ids, "address_norm", "left").select("address", "address_norm", "n_sources",
-                                                        "address_id")
+    return with_dense_id(spark, out, "address_norm", "address_id").select(
+        "address", "address_norm", "n_sources", "address_id")
+
+
+def rewrite_addresses_from(worklist: DataFrame, rules: DataFrame) -> DataFrame:
+    """Normalised addresses after the ordered replacement ``rules``.
+
+    The hand-made rules become one array in order of ``rule_no`` on a single
+    row, so the rewriting is one map-side expression per distinct address."""
+    ordered = rules.agg(F.array_sort(F.collect_list(F.struct("rule_no", "find", "replace_with"))).alias("_rules"))
+    out = attach_scalars(worklist.select("address", "address_norm"), ordered)
+    out = out.withColumn("_done", rewrite_chain("address_norm", "_rules"))
+    return out.select("address", "address_norm", squish("_done.text").alias("geocode_text"),
+                      F.col("_done.applied").alias("rules_applied"))
+
+
+def rewrite_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct raw address in the form the geocoder reads best: its
+    normalised text after the user's own ordered replacements, the number of
+    rules that changed it, and a dense id shared by equal results."""
+    src = Sources(spark, root)
+    worklist = address_worklist_from(src.arrest_charges, src.traffic_citations, prepare_stops_from(src.dispatch_calls))
+    out = rewrite_addresses_from(worklist, src.address_rules)
+    return with_dense_id(spark, out, "geocode_text", "geocode_id").select(
+        "address", "address_norm", "geocode_text", "rules_applied", "geocode_id")
 
 
 #: Reference SQL (DuckDB) for ``prepare_stops``.

@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 from blotter.functions.numeric import per_capita, round_half_even, safe_div
 from blotter.operators.stats import exact_median, pearson
 from blotter.plans.population import tract_dimension_from
-from blotter.plans.prepare import attach_points, prepare_stops_from
+from blotter.plans.prepare import MAX_DURATION_MIN, attach_points, prepare_stops_from
 from blotter.sources.tables import Sources
 
 #: Years covered by the dispatch data (2014 through 2017).
 STOP_YEARS = 4
-#: Longest stop kept in duration figures, in minutes (exclusive).
-MAX_DURATION_MIN = 1440.0
 
 
 class StopInputs:
@@ -104,22 +102,37 @@ def _timed_stops(s: StopInputs, reason: str | None) -> DataFrame:
     return df.filter((F.col("duration_min") > 0) & (F.col("duration_min") < MAX_DURATION_MIN))
 
 
-def stop_durations(spark: SparkSession, root: str, min_stops: int = 100) -> DataFrame:
-    """Mean and median length of traffic stops lasting more than zero and under 24
-    hours, citywide and per in-city tract with more than ``min_stops`` stops."""
-    s = StopInputs(spark, root)
+def _city_and_tract_stops(s: StopInputs) -> DataFrame:
+    """Timed traffic stops, once for the city and once for their in-city tract."""
     df = _timed_stops(s, "Traffic Stop")
     tracts = (s.src.area_labels.filter((F.col("geo_level") == "tract") & (F.col("in_city") == 1))
                          .select(F.col("geoid").alias("_t")))
     in_tract = df.join(tracts, F.col("geoid") == F.col("_t"), "inner").select(F.col("geoid").alias("area"),
                                                                              "stop_id", "duration_min")
-    both = df.select(F.lit("city").alias("area"), "stop_id", "duration_min").unionByName(in_tract)
-    stats = both.groupBy("area").agg(F.count_distinct("stop_id").alias("stops"),
-                                     F.avg("duration_min").alias("mean_min"))
-    med = exact_median(both, ["area"], "duration_min", "median_min")
-    out = stats.join(med, "area", "left")
-    return out.filter((F.col("area") == "city") | (F.col("stops") > min_stops)) \
-              .select("area", "stops", "mean_min", "median_min")
+    return df.select(F.lit("city").alias("area"), "stop_id", "duration_min").unionByName(in_tract)
+
+
+def mean_stop_lengths(timed: DataFrame, min_stops: int = 100) -> DataFrame:
+    """Stops and mean length per area, without tracts of ``min_stops`` stops or fewer.
+    A stop is one row per area, so a plain count is a count of stops."""
+    stats = timed.groupBy("area").agg(F.count(F.lit(1)).alias("stops"), F.avg("duration_min").alias("mean_min"))
+    return stats.filter((F.col("area") == "city") | (F.col("stops") > min_stops))
+
+
+def stop_durations(spark: SparkSession, root: str, min_stops: int = 100) -> DataFrame:
+    """Mean and median length of traffic stops lasting more than zero and under 24
+    hours, citywide and per in-city tract with more than ``min_stops`` stops."""
+    timed = _city_and_tract_stops(StopInputs(spark, root))
+    med = exact_median(timed, ["area"], "duration_min", "median_min")
+    return mean_stop_lengths(timed, min_stops).join(med, "area", "left").select("area", "stops", "mean_min", "median_min")
+
+
+def tract_stop_lengths(s: StopInputs) -> DataFrame:
+    """Mean stop length of each tract with enough timed stops, beside its
+    non-White share and poverty rate."""
+    lengths = mean_stop_lengths(_city_and_tract_stops(s)).filter(F.col("area") != "city").select(
+        F.col("area").alias("geoid"), "mean_min")
+    return lengths.join(s.tracts().select("geoid", "non_white", "poverty"), "geoid", "inner")
 
 
 def stop_length_correlates(spark: SparkSession, root: str) -> DataFrame:
@@ -127,10 +140,7 @@ def stop_length_correlates(spark: SparkSession, root: str) -> DataFrame:
     (the tract rows of ``stop_durations``) between the tract's mean stop
     length and its non-White share and poverty rate: whether stops last
     longer where more non-White or poor residents live."""
-    s = StopInputs(spark, root)
-    lengths = stop_durations(spark, root).filter(F.col("area") != "city").select(
-        F.col("area").alias("geoid"), "mean_min")
-    t = lengths.join(s.tracts().select("geoid", "non_white", "poverty"), "geoid", "inner")
+    t = tract_stop_lengths(StopInputs(spark, root))
     measures = ["non_white", "poverty"]
     aggs = []
     for m in measures:

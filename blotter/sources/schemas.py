@@ -65,6 +65,8 @@ AREA_LABELS = _schema(
 
 FORCE_REVIEW_LABELS = _schema(("incident_key", S), ("arrest_row_no", L), ("match", I))
 
+ADDRESS_RULES = _schema(("rule_no", L), ("find", S), ("replace_with", S))
+
 #: Every table the jobs read, by name.
 TABLES: dict[str, T.StructType] = {
     "dispatch_calls": DISPATCH_CALLS,
@@ -76,6 +78,7 @@ TABLES: dict[str, T.StructType] = {
     "complaint_log": COMPLAINT_LOG,
     "address_geocodes": ADDRESS_GEOCODES,
     "recode_lists": RECODE_LISTS,
+    "address_rules": ADDRESS_RULES,
     "area_estimates": AREA_ESTIMATES,
     "area_labels": AREA_LABELS,
     "force_review_labels": FORCE_REVIEW_LABELS,

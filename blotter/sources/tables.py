@@ -88,6 +88,10 @@ class Sources:
         # lookup never fans out.
         return self.table("recode_lists").dropDuplicates(["list_name", "code", "code2"])
 
+    @property
+    def address_rules(self) -> DataFrame:
+        return self.table("address_rules")
+
     @property
     def area_estimates(self) -> DataFrame:
         return self.table("area_estimates")

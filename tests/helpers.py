@@ -22,8 +22,16 @@ def _sort_key(row):
     return tuple((x is None, type(x).__name__, x if x is not None else 0) for x in row)
 
 
-def normalised(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+def normalised(rows, digits: int = 6) -> list[tuple]:
+    """Rows in one order, whatever the last digits of their numbers."""
+    return sorted((tuple(_norm(v, digits) for v in r) for r in rows),
+                  key=lambda r: _sort_key(tuple(_norm(v) for v in r)))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (int, float)):
+        return math.isclose(a, b, rel_tol=1e-12, abs_tol=5e-7)
+    return a == b
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
@@ -38,6 +46,7 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 def assert_same_rows(df, sql: str, folder: str) -> None:
     rel = duckdb_over(folder).sql(sql)
     assert rel.columns == df.columns
-    got, want = normalised(df.collect()), normalised(rel.fetchall())
+    got, want = normalised(df.collect(), 12), normalised(rel.fetchall(), 12)
     assert len(got) == len(want)
-    assert got == want
+    different = [(a, b) for a, b in zip(got, want) if not all(map(_same, a, b))]
+    assert not different
