@@ -1,11 +1,12 @@
 """Repeated runs of lines, found by winnowing.
 
 Every text becomes the sequence of its line hashes (lines without a word are
-skipped). Of each ``RUN_LINES`` lines in a row the smallest hash is selected as
-fingerprint, so two texts that share a run are sure to share a fingerprint.
-Positions with a repeated fingerprint are joined, and the match is extended to
-the lines before and after it. Of equal runs the first one stays; lines that
-lie in a later one are deleted.
+skipped). A run is a few lines in a row, or fewer that hold many words: a long
+passage counts even if it is a single line. Of each run the smallest line hash
+is selected as fingerprint, so two texts that share a run are sure to share a
+fingerprint. Positions with a repeated fingerprint are joined, and the match is
+extended to the lines before and after it. Of equal runs the first one stays;
+lines that lie in a later one are deleted.
 """
 
 from __future__ import annotations
@@ -21,41 +22,53 @@ from xxhash import xxh64_intdigest
 
 from blotter.llm.common import documents, id_and_text, settled
 
-#: Shortest run of lines that is deleted when it occurs again.
-RUN_LINES = 3
+#: Lines, or else words, from which a run is deleted when it occurs again.
+RUN_LINES, RUN_WORDS = 3, 50
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def fingerprints(text: str, run_lines: int = RUN_LINES) -> list[tuple[int, int, list[int]]]:
-    """Selected fingerprints: hash, first run that selected it, and the hashes of all runs that did.
+def fingerprints(text: str, run_lines: int = RUN_LINES,
+                 run_words: int = RUN_WORDS) -> list[tuple[int, list[int], list[int]]]:
+    """Selected fingerprints, each with the hashes and the places of the runs that selected it.
 
-    Runs are numbered by their first line, counting lines with a word. Runs
-    that select the same line follow each other.
+    A place is the run's first line, counting lines with a word, times
+    ``run_lines``, plus its number of further lines. Runs that are long enough
+    without their first line and without their last one add nothing and are
+    left out.
     """
     lines = [line for line in map(str.strip, text.split("\n")) if line]
-    if len(lines) < run_lines:
-        return []
     hashes = np.array([xxh64_intdigest(line.encode("utf-8", "surrogatepass")) for line in lines], dtype=np.uint64)
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, run_lines)
-    runs = np.zeros(len(windows), dtype=np.uint64)
-    for column in windows.T:
-        runs = (runs ^ column) * _ODD + np.uint64(1)
-    chosen = np.arange(len(windows)) + windows.argmin(axis=1)
+    words = np.cumsum([0, *(len(line.split()) for line in lines)])
+    shorter, found = np.zeros(len(lines) + 1, dtype=bool), []
+    for size in range(1, min(run_lines, len(lines)) + 1):
+        enough = (words[size:] - words[:-size] >= run_words) | (size == run_lines)
+        first = np.flatnonzero(enough & ~(shorter[:-1] & shorter[1:]))
+        shorter = enough
+        if len(first):
+            windows = np.lib.stride_tricks.sliding_window_view(hashes, size)[first]
+            runs = np.zeros(len(first), dtype=np.uint64)
+            for column in windows.T:
+                runs = (runs ^ column) * _ODD + np.uint64(1)
+            found.append((first + windows.argmin(axis=1), runs.view(np.int64), first * run_lines + size - 1))
+    if not found:
+        return []
+    chosen, runs, places = map(np.concatenate, zip(*found))
+    order = np.argsort(chosen, kind="stable")
+    chosen, runs, places = chosen[order], runs[order], places[order]
     starts = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
-    runs = runs.view(np.int64)
-    return [(int(hashes[chosen[a]].view(np.int64)), int(a), runs[a:b].tolist())
-            for a, b in zip(starts, np.r_[starts[1:], len(windows)])]
+    return [(int(hashes[chosen[a]].view(np.int64)), runs[a:b].tolist(), places[a:b].tolist())
+            for a, b in zip(starts, np.r_[starts[1:], len(chosen)])]
 
 
 def _select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = [(doc, *found) for doc, text in zip(batch["doc_id"], batch["text"]) for found in fingerprints(text)]
-        yield pd.DataFrame(rows, columns=["doc_id", "print", "first_run", "runs"])
+        yield pd.DataFrame(rows, columns=["doc_id", "print", "runs", "places"])
 
 
-def without_lines(text: str, runs: list[int], run_lines: int = RUN_LINES) -> tuple[str, int]:
-    """The text without the lines of the given runs, and how many lines that were."""
-    gone = {line for run in runs for line in range(run, run + run_lines)}
+def without_lines(text: str, places: list[int], run_lines: int = RUN_LINES) -> tuple[str, int]:
+    """The text without the lines of the runs at the given places, and how many lines that were."""
+    gone = {line for at in places for line in range(at // run_lines, at // run_lines + at % run_lines + 1)}
     kept, at = [], 0
     for line in text.split("\n"):
         if line.strip():
@@ -67,19 +80,19 @@ def without_lines(text: str, runs: list[int], run_lines: int = RUN_LINES) -> tup
 
 
 @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_removed", T.LongType())]))
-def _deleted(text: pd.Series, runs: pd.Series) -> pd.DataFrame:
-    done = [(t, 0) if r is None else without_lines(t or "", r.tolist()) for t, r in zip(text, runs)]
+def _deleted(text: pd.Series, places: pd.Series) -> pd.DataFrame:
+    done = [(t, 0) if p is None else without_lines(t or "", p.tolist()) for t, p in zip(text, places)]
     return pd.DataFrame(done, columns=["text", "n_removed"])
 
 
 def later_runs(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``later``, the runs of a document that occur before it or earlier in it."""
+    """``doc_id`` and ``later``, the places of its runs that occur before it or earlier in it."""
     selected = settled(docs.where("doc_id is not null").mapInPandas(
-        _select, "doc_id long, print long, first_run int, runs array<long>"), "fingerprints")
+        _select, "doc_id long, print long, runs array<long>, places array<int>"), "fingerprints")
     repeated = settled(selected.groupBy("print").count().where("count > 1").select("print"), "repeated-prints")
     runs = settled(selected.join(repeated, "print")
-                   .select("doc_id", "first_run", F.posexplode("runs").alias("nth", "run"))
-                   .select("doc_id", "run", (F.col("first_run") + F.col("nth")).alias("at")), "runs")
+                   .select("doc_id", F.inline(F.arrays_zip(F.col("runs").alias("run"), F.col("places").alias("at")))),
+                   "runs")
     first = settled(runs.groupBy("run").agg(F.min(F.struct("doc_id", "at")).alias("first"),
                                             F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "first-runs")
     return (runs.join(first, "run").where(F.struct("doc_id", "at") != F.col("first"))
@@ -89,8 +102,9 @@ def later_runs(docs: DataFrame) -> DataFrame:
 def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All columns of ``docs`` with the remaining text, and ``n_removed`` lines.
 
-    A line goes when it lies in a run of at least ``RUN_LINES`` lines that
-    occurs earlier: in a document with a smaller id, or further up. White
+    A line goes when it lies in a run of at least ``RUN_LINES`` lines or
+    ``RUN_WORDS`` words that occurs earlier: in a document with a smaller id,
+    or further up. White
     space around lines doesn't count. Null texts stay null. Rows with a null
     id are returned unchanged; repeated rows lose the same lines. A column that
     is already called ``n_removed`` is replaced.
