@@ -69,3 +69,16 @@ def extract_zip(col) -> Column:
 def contains_word(col, word: str) -> Column:
     """Case-sensitive substring test; null text gives false."""
     return F.coalesce(_c(col).contains(word), F.lit(False))
+
+
+def format_label(col, style: str, digits: int = 0) -> Column:
+    """A number as printed text: ``comma`` (1,234), ``percent`` (0.5 as 50%) or
+    ``dollar`` ($1,234; negative: -$1,234), with ``digits`` decimals. Null stays null."""
+    c = _c(col).cast("double")
+    if style == "comma":
+        return F.format_number(c, digits)
+    if style == "percent":
+        return F.concat(F.format_number(c * 100, digits), F.lit("%"))
+    if style == "dollar":
+        return F.concat(F.when(c < 0, "-$").otherwise("$"), F.format_number(F.abs(c), digits))
+    raise ValueError(f"unknown label style: {style}")

@@ -170,35 +170,41 @@ def earliest_stop_per_point(events: DataFrame, stops: DataFrame, *, window_minut
     stop per event is wanted (nearest, then earliest), only this stop can win
     at each point: the result of a best-match over these pairs equals the
     best-match over all pairs, without forming all pairs when one place holds
-    many stops and many events. The lookup is an as-of search: probe rows at
-    ``event time - window`` are unioned with the stop rows, partitioned by
-    (point, rounded day) and ordered by time descending, and a running
-    ``last(ignorenulls)`` hands each probe the first stop at or after it.
-    Output columns are those of :func:`space_time_candidates`.
+    many stops and many events.
+
+    Stops at one point and time are first reduced to one. The lookup is an
+    as-of search within (point, window-wide time slot, rounded day), so a busy
+    place is spread over as many tasks as it has busy slots. An event's window
+    touches two slots; a probe at ``event time - window`` goes to both, and a
+    running ``last(ignorenulls)`` over descending time hands it the first stop
+    at or after it. An event can thus get one stop per point from each slot,
+    of which the earlier one is the answer. Output columns are those of
+    :func:`space_time_candidates`.
     """
     near = points_within(events, stops, radius_m, max_abs_lat=max_abs_lat)
+    first = F.min(F.struct(*tie_cols, F.struct(*stops.columns).alias("_row"))).alias("_first")
+    stops = stops.groupBy("s_lat", "s_long", "s_ts").agg(first).select("_first._row.*")
     probes = events.join(near, ["e_lat", "e_long"], "inner")
     event_struct = F.struct(*[F.col(c) for c in events.columns], F.col("dist_m"))
     stop_struct = F.struct(*[F.col(c) for c in stops.columns])
     stop_type = stops.select(stop_struct.alias("_s")).schema["_s"].dataType
     event_type = probes.select(event_struct.alias("_e")).schema["_e"].dataType
     width_us = int(window_minutes * 60_000_000)
-    keys = [F.col(c) for c in tie_cols]
+    slot = F.floor(epoch_micros("e_ts") / F.lit(width_us)).cast("long")
     probe_rows = probes.select(
         F.col("s_lat").alias("_plat"), F.col("s_long").alias("_plong"), nearest_day("e_ts").alias("_day"),
+        F.explode(F.array(slot - 1, slot)).alias("_slot"),
         F.timestamp_add("MICROSECOND", F.lit(-width_us), F.col("e_ts")).alias("_t"), F.lit(0).alias("_kind"),
-        *[F.lit(None).cast(stops.schema[c].dataType).alias(f"_k{i}") for i, c in enumerate(tie_cols)],
         event_struct.alias("_event"), F.lit(None).cast(stop_type).alias("_stop"))
     stop_rows = stops.select(
         F.col("s_lat").alias("_plat"), F.col("s_long").alias("_plong"), nearest_day("s_ts").alias("_day"),
+        F.floor(epoch_micros("s_ts") / F.lit(width_us)).cast("long").alias("_slot"),
         F.col("s_ts").alias("_t"), F.lit(1).alias("_kind"),
-        *[k.alias(f"_k{i}") for i, k in enumerate(keys)],
         F.lit(None).cast(event_type).alias("_event"), stop_struct.alias("_stop"))
     # Descending time, stops before probes at equal times (the window start is
-    # inclusive), and at equal times the smallest tie key last, so that the
-    # running last non-null stop is the earliest stop at or after the probe.
-    order = [F.col("_t").desc(), F.col("_kind").desc()] + [F.col(f"_k{i}").desc() for i in range(len(keys))]
-    w = (Window.partitionBy("_plat", "_plong", "_day").orderBy(*order)
+    # inclusive), so that the running last non-null stop is the earliest one
+    # at or after the probe.
+    w = (Window.partitionBy("_plat", "_plong", "_slot", "_day").orderBy(F.col("_t").desc(), F.col("_kind").desc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     found = (probe_rows.unionByName(stop_rows)
              .withColumn("_next", F.last("_stop", ignorenulls=True).over(w))

@@ -199,6 +199,19 @@ def citation_links(li: LinkInputs) -> DataFrame:
                         "street_distance")
 
 
+def all_links(li: LinkInputs) -> DataFrame:
+    """Links of arrests and ticket encounters from one search of the stops:
+    ``kind`` (arrest or citation), ``event_id``, ``stop_id``."""
+    def of_kind(events: DataFrame, id_col: str, kind: str) -> DataFrame:
+        return events.select(F.struct(F.lit(kind).alias("kind"), F.col(id_col).alias("id")).alias("event_id"),
+                             "ts", "location")
+
+    events = of_kind(li.arrests(), "arrest_id", "arrest").unionByName(
+        of_kind(li.encounters(), "citation_id", "citation"))
+    links = resolve_links(best_stop_candidates(li.event_points(events, "event_id"), li.stop_points(), li.lat_bound))
+    return links.select("event_id.kind", F.col("event_id.id").alias("event_id"), "stop_id")
+
+
 def link_stops_arrests(spark: SparkSession, root: str) -> DataFrame:
     """Each arrest linked to at most one earlier nearby stop, gated on street
     similarity. A stop may serve many arrests."""
@@ -233,11 +246,11 @@ def flag_events(events: DataFrame, links: DataFrame, id_col: str) -> DataFrame:
 def linkage_summary(spark: SparkSession, root: str) -> DataFrame:
     """Linked stop, arrest and encounter counts and shares (3 places)."""
     li = LinkInputs(spark, root)
-    # Both link sets are read once: one row per link, aggregated per stop, then
-    # per kind. Each event has at most one link, so summing a stop's links of
-    # a kind counts the linked events of that kind.
-    links = (arrest_links(li).select("stop_id", F.lit(1).alias("_a"), F.lit(0).alias("_c"))
-             .unionByName(citation_links(li).select("stop_id", F.lit(0).alias("_a"), F.lit(1).alias("_c"))))
+    # One row per link, aggregated per stop, then per kind. Each event has at
+    # most one link, so summing a stop's links of a kind counts the linked
+    # events of that kind.
+    links = all_links(li).select("stop_id", (F.col("kind") == "arrest").cast("int").alias("_a"),
+                                 (F.col("kind") == "citation").cast("int").alias("_c"))
     per_stop = links.groupBy("stop_id").agg(F.sum("_a").alias("_na"), F.sum("_c").alias("_nc"))
     linked = per_stop.agg(
         F.count_if(F.col("_na") > 0).alias("stops_to_arrest"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blotter.functions.geo import haversine_m
 from blotter.functions.similarity import jaro_winkler, jaro_winkler_distance
 from blotter.functions.temporal import nearest_day, parse_d_mon_yy, parse_mdy
+from blotter.functions.text import format_label
 from blotter.plans.prepare import clean_reason, normalise_address
 
 
@@ -75,3 +76,10 @@ def test_two_digit_years_and_bad_dates(spark):
 def test_haversine_one_degree_of_latitude(spark):
     df = spark.range(1).select(haversine_m(F.lit(0.0), F.lit(36.0), F.lit(0.0), F.lit(37.0)).alias("m"))
     assert df.first()["m"] == pytest.approx(6378137.0 * 3.141592653589793 / 180.0, rel=1e-9)
+
+
+def test_number_labels(spark):
+    df = spark.createDataFrame([(1234.5,), (0.126,), (-1234.0,), (None,)], "x double")
+    got = df.select(format_label("x", "comma", 1), format_label("x", "percent"), format_label("x", "dollar")).collect()
+    assert [tuple(r) for r in got] == [("1,234.5", "123,450%", "$1,234"), ("0.1", "13%", "$0"),
+                                       ("-1,234.0", "-123,400%", "-$1,234"), (None, None, None)]

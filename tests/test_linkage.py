@@ -116,6 +116,19 @@ def test_ties_prefer_earliest_then_lowest_row(spark):
     assert [r["stop_id"] for r in links] == ["early_lo"]
 
 
+def test_busy_place_gives_the_best_stop_of_every_event(spark):
+    # Nearly all stops of one day at one address, several in the same minute.
+    lat, lon = 36.15, -95.99
+    stops = [(f"s{i}", _ts(i % 700), lat, lon, "A ST", i) for i in range(2_100)] + [("other", _ts(9), lat + 0.01, lon, "B ST", 1)]
+    events = [(f"e{i}", _ts(i), lat, lon, "A ST") for i in range(0, 760, 7)]
+    s = spark.createDataFrame(
+        stops, "stop_id string, s_ts timestamp_ntz, s_lat double, s_long double, s_arc string, s_row_no long")
+    e = spark.createDataFrame(events, "event_id string, e_ts timestamp_ntz, e_lat double, e_long double, e_arc string")
+    want = {r["event_id"]: r["stop_id"] for r in linkage.best_stop(space_time_candidates(e, s)).collect()}
+    got = {r["event_id"]: r["stop_id"] for r in linkage.best_stop(linkage.best_stop_candidates(e, s)).collect()}
+    assert got == want and len(got) > 90
+
+
 def test_street_gate_boundaries(spark):
     rows = [(99.9, 0.9), (100.0, 0.0), (100.1, 0.2), (100.1, 0.21), (150.0, None), (50.0, None)]
     df = spark.createDataFrame(rows, "d double, s double")
