@@ -1,16 +1,21 @@
 """Secrets in texts: fixed patterns, and character models of random strings.
 
 Patterns find credential assignments, access keys and long hexadecimal
-strings. Two Markov models of character pairs then judge every other long
-token: one is trained on what the patterns found, one on ordinary long words.
-A token that is much likelier under the first is reported too. Everything is
-a Spark expression; texts are read once.
+strings. Markov models of character pairs then judge every other long token:
+one for each alphabet that random secrets are written in, and one for ordinary
+words and identifiers. A token that is much likelier under one of the first is
+reported too. Scan and judgement are Spark expressions; texts are read once.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import random
+from collections import Counter
+from importlib import resources
+from itertools import pairwise
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +31,16 @@ BASE_PATTERNS = [
 #: Characters of tokens that the models judge, and the least length of such a token.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+#: What random secrets are written in: hexadecimal, letters of one case with
+#: digits, base62, base64 and base64 for URLs.
+SECRET_ALPHABETS = [
+    digits + "abcdef", digits + "ABCDEF", digits + ascii_lowercase, digits + ascii_uppercase,
+    digits + ascii_letters, digits + ascii_letters + "+/", digits + ascii_letters + "-_"]
+#: Random strings drawn from each of these alphabets as examples, and their length.
+EXAMPLES, EXAMPLE_LENGTH = 2000, 40
+#: Long words of the documents that serve as examples of ordinary ones. Random
+#: strings of mixed case may lack digits as well, so these have one case.
+ORDINARY_WORD = "^[A-Za-z][a-z]+$"
 #: Log-likelihood ratio per character pair from which a token counts as random.
 LEAST_RATIO = 0.5
 #: Weight of the uniform distribution in both models, in observed pairs per character.
@@ -60,36 +75,60 @@ def pair_numbers(token: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(token) - 1), lambda i: at(i) * len(ALPHABET) + at(i + 1))
 
 
-def train_models(scanned: DataFrame) -> list[float]:
-    """Log-likelihood ratio, random to ordinary, of every character pair.
+def pair_model(pairs: dict[int, float]) -> list[float]:
+    """Logarithm of how likely the second character of each pair follows the first, from counts of pairs."""
+    size = len(ALPHABET)
+    counts = [SMOOTHING / size + pairs.get(pair, 0) for pair in range(size ** 2)]
+    totals = [sum(counts[i * size:(i + 1) * size]) for i in range(size)]
+    return [math.log(count / totals[pair // size]) for pair, count in enumerate(counts)]
+
+
+def count_pairs(tokens: list[str]) -> Counter[int]:
+    """Number of times that each character pair occurs in the tokens."""
+    place = {char: i for i, char in enumerate(ALPHABET)}
+    return Counter(place[a] * len(ALPHABET) + place[b] for token in tokens for a, b in pairwise(token))
 
-    Labels come from the scan itself: values that a pattern found are random
-    strings, long tokens of letters alone are ordinary. All documents count;
-    the driver gets at most one number per model and pair. Without examples of
-    one kind the ratios are near zero and the models report nothing.
+
+def train_models(scanned: DataFrame) -> list[list[float]]:
+    """Log-likelihood ratio, random to ordinary, of every character pair, for each secret alphabet.
+
+    The random models learn from strings drawn evenly from their alphabet.
+    Values that the patterns found would mislead them, as what is assigned to
+    a ``token`` is often an ordinary name. The ordinary model learns from real
+    identifiers and from the long words of all documents, for their languages.
+    Words weigh as much as the identifiers at most, so that in a large corpus
+    digits and separators stay ordinary too. The driver gets at most one
+    number per pair.
     """
-    judged = r"^[A-Za-z0-9+/_-]{2,}$"
-    random = F.transform(F.concat("assign", "access", "hex"), lambda s: F.struct(
-        F.lit(1).alias("random"), s["value"].alias("token")))
-    ordinary = F.transform(F.filter("tokens", lambda s: s["value"].rlike("^[A-Za-z]+$")), lambda s: F.struct(
-        F.lit(0).alias("random"), s["value"].alias("token")))
-    counts = (scanned.select(F.explode(F.concat(random, ordinary)).alias("t")).where(F.col("t.token").rlike(judged))
-              .select("t.random", F.explode(pair_numbers(F.col("t.token"))).alias("pair"))
-              .groupBy("random", "pair").count().collect())
-    size = len(ALPHABET)
-    models = [[SMOOTHING / size] * size ** 2 for _ in range(2)]
-    for row in counts:
-        models[row["random"]][row["pair"]] += row["count"]
-    totals = [[sum(model[i * size:(i + 1) * size]) for i in range(size)] for model in models]
-    return [round(math.log(models[1][p] / totals[1][p // size] * totals[0][p // size] / models[0][p]), 4)
-            for p in range(size ** 2)]
-
-
-def looks_random(token: Column, ratios: list[float]) -> Column:
-    """Whether the models find a token more random than ordinary, by pair on average."""
-    table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
-    total = F.aggregate(pair_numbers(token), F.lit(0.0), lambda sum_, pair: sum_ + F.get(table, pair))
-    return total >= LEAST_RATIO * (F.length(token) - 1)
+    ordinary = count_pairs(resources.files(__package__).joinpath("identifiers.txt").read_text("utf-8").split())
+    words = F.filter("tokens", lambda s: s["value"].rlike(ORDINARY_WORD))
+    found = dict(scanned.select(F.explode(words).alias("t")).select(F.explode(pair_numbers(F.col("t.value"))).alias("pair"))
+                 .groupBy("pair").count().collect())
+    weight = min(1.0, ordinary.total() / max(sum(found.values()), 1))
+    usual = pair_model({pair: ordinary[pair] + weight * found.get(pair, 0) for pair in ordinary.keys() | found.keys()})
+    rng, ratios = random.Random(0), []
+    for alphabet in SECRET_ALPHABETS:
+        examples = ["".join(rng.choices(alphabet, k=EXAMPLE_LENGTH)) for _ in range(EXAMPLES)]
+        ratios.append([round(a - b, 4) for a, b in zip(pair_model(count_pairs(examples)), usual)])
+    # Rulers, padding and listed alphabets are no words, but not random either:
+    # repeated and successive characters never speak for a random string.
+    for pair in range(len(ALPHABET) ** 2):
+        first, second = (ord(ALPHABET[i]) for i in divmod(pair, len(ALPHABET)))
+        if second - first in (0, 1):
+            for table in ratios:
+                table[pair] = min(table[pair], 0.0)
+    return ratios
+
+
+def looks_random(token: Column, ratios: list[list[float]]) -> Column:
+    """Whether a token is more random than ordinary for one of the alphabets, by pair on average."""
+    tables = F.from_json(F.lit(json.dumps(ratios)), "array<array<double>>")
+
+    def over(pairs: Column, table: Column) -> Column:
+        total = F.aggregate(pairs, F.lit(0.0), lambda sum_, pair: sum_ + F.get(table, pair))
+        return total >= LEAST_RATIO * F.size(pairs)
+
+    return F.exists(F.array(pair_numbers(token)), lambda pairs: F.exists(tables, lambda table: over(pairs, table)))
 
 
 def listed(*kinds: str) -> Column:
