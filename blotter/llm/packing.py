@@ -26,6 +26,8 @@ TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 #: The id that ends every document.
 END_ID = 0
+#: First UTF-8 bytes of the combining marks U+0300 to U+036F.
+MARK_LEADS = (b"\xcc", b"\xcd")
 #: Pieces of one length that one task numbers, roughly.
 NUMBERED_TOGETHER = 100_000
 
@@ -108,10 +110,14 @@ def _cut(definition: str, capacity: int, batches: Iterator[pa.RecordBatch]) -> I
         rows = []
         for key, text in zip(batch.column("doc_id"), batch.column("text")):
             key, text = key.as_py(), text.as_py()
-            # Letters are lower-cased by the tokenizer as well; doing it here first
-            # lets more words share their ids. Special tokens are case-sensitive.
-            ids = words.whole(text) if "<|" in text or has_rare_space(text) else words.joined(
-                text.encode("utf-8").lower().split())
+            if "<|" in text or has_rare_space(text):
+                ids = words.whole(text)
+            else:
+                raw = text.encode("utf-8")
+                # Letters are lower-cased by the tokenizer as well; doing it here first
+                # lets more words share their ids. Special tokens are case-sensitive,
+                # and the tokenizer joins letters with combining marks before it lower-cases.
+                ids = words.joined((raw if any(lead in raw for lead in MARK_LEADS) else raw.lower()).split())
             ids += END_ID.to_bytes(4, "little")
             for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                 part = ids[start:start + 4 * capacity]
