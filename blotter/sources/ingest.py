@@ -58,12 +58,25 @@ def sink_csv(df: DataFrame, path: str) -> str:
     return path
 
 
-def ingest_raw_extracts(spark: SparkSession, root: str, stage_dir: str | None = None,
-                        names=RAW_EXTRACTS) -> DataFrame:
+def check_shapes(frames: dict[str, DataFrame], expected: dict[str, tuple[int, int]]) -> None:
+    """Fail unless each named extract has the expected number of rows and columns."""
+    wrong = []
+    for name, shape in expected.items():
+        found = (frames[name].count(), len(frames[name].columns)) if name in frames else None
+        if found != tuple(shape):
+            wrong.append(f"{name}: expected {tuple(shape)}, found {found}")
+    if wrong:
+        raise ValueError("extracts with the wrong (rows, columns): " + "; ".join(wrong))
+
+
+def ingest_raw_extracts(spark: SparkSession, root: str, stage_dir: str | None = None, names=RAW_EXTRACTS,
+                        expected: dict[str, tuple[int, int]] | None = None) -> DataFrame:
     """Shape of every raw extract, one row per extract.
 
     Every extract is opened with its declared schema before anything is
-    written, so a missing column fails the run with no new stage table. Each
+    written, so a missing column fails the run with no new stage table. So does
+    an extract whose rows and columns differ from ``expected``, for example
+    ``{"complaint_log": (1775, 5)}``; extracts not named there may have any shape. Each
     extract is then written as a typed stage table under ``stage_dir`` (a new
     folder in the shared scratch space when not given), overwriting any
     earlier run. Row counts are read back from the stage tables, one
@@ -73,6 +86,7 @@ def ingest_raw_extracts(spark: SparkSession, root: str, stage_dir: str | None =
 
     stage_dir = stage_dir or fresh_subdir(spark, "stage")
     frames = {name: read_whole(spark, f"{root.rstrip('/')}/{name}.parquet", TABLES[name]) for name in names}
+    check_shapes(frames, expected or {})
     for name, df in frames.items():
         write_stage(df, stage_dir, name)
     counts = None

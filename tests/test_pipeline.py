@@ -100,3 +100,16 @@ def test_report_metrics_names_each_figure_once(spark, sf001):
     keys = [(r["section"], r["metric"], r["category"]) for r in rows]
     assert len(keys) == len(set(keys)) > 40
     assert {"arrests", "warrants", "linkage", "force", "jail", "dispatch"} <= {k[0] for k in keys}
+
+
+def test_extract_of_the_wrong_shape_stops_the_ingest(spark, sf001, tmp_path):
+    names = ["complaint_log", "deadly_force_log"]
+    shapes = {r.table_name: (r.row_count, r.column_count) for r in ingest_raw_extracts(
+        spark, sf001, str(tmp_path / "first"), names).collect()}
+    assert ingest_raw_extracts(spark, sf001, str(tmp_path / "same"), names, shapes).count() == 2
+    rows, columns = shapes["complaint_log"]
+    for n, wrong in enumerate([(rows + 1, columns), (rows, columns + 1)]):
+        stage = tmp_path / f"wrong{n}"
+        with pytest.raises(ValueError, match="complaint_log"):
+            ingest_raw_extracts(spark, sf001, str(stage), names, {"complaint_log": wrong})
+        assert not stage.exists()
