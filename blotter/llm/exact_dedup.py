@@ -1,9 +1,11 @@
 """Exact duplicates, found with a two-pass Bloom filter.
 
 Pass one hashes every normalised text to a slot of a bit table and keeps the
-slots that were hit more than once. Pass two looks every row up in that
-filter: a row whose slot was hit once has no copy and passes straight
-through; only the rest are shuffled and grouped by their full digest.
+slots that were hit more than once. To count the hits it shuffles a slot
+number and a count for nearly every row, but no text or digest. Pass two looks
+every row up in that filter: a row whose slot was hit once has no copy and
+passes straight through; only the rest are shuffled and grouped by their full
+digest.
 """
 
 from __future__ import annotations
