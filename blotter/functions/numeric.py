@@ -28,3 +28,11 @@ def clamp(col, lo: float, hi: float) -> Column:
     """Limit to ``[lo, hi]``; null stays null (unlike ``least``/``greatest``)."""
     c = _c(col)
     return F.when(c < lo, F.lit(lo)).when(c > hi, F.lit(hi)).otherwise(c)
+
+
+def row_sum(*cols) -> Column:
+    """Sum of the columns that aren't null in a row; 0 when all are."""
+    total = F.lit(0)
+    for col in cols:
+        total = total + F.coalesce(_c(col), F.lit(0))
+    return total

@@ -45,6 +45,11 @@ def month_start(col) -> Column:
     return F.trunc(F.to_date(_c(col)), "month")
 
 
+def hour_start(col) -> Column:
+    """Start of the clock hour of a wall-clock time."""
+    return F.to_date(_c(col)).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(_c(col)))
+
+
 def two_digit_year(yy: Column, pivot: int = 69) -> Column:
     """Century for a two-digit year: ``pivot``..99 are 19xx, the rest 20xx."""
     return F.when(yy >= pivot, yy + 1900).otherwise(yy + 2000)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.numeric import safe_div
-from blotter.functions.temporal import minutes_between
+from blotter.functions.temporal import hour_start, minutes_between
+from blotter.operators.ordered import running_total
 from blotter.operators.rates import attach_scalars, share_within
 from blotter.operators.stats import exact_median
 from blotter.plans.prepare import (MAX_DURATION_MIN, clean_reason, distinct_calls, prepare_arrests_from,
@@ -51,6 +52,45 @@ def dispatch_response_profile(spark: SparkSession, root: str) -> DataFrame:
     return both.groupBy(*by).agg(*[F.max(c).alias(c) for c in ("calls", "timed", "mean_min", "median_min")])
 
 
+def open_calls_by_hour(calls: DataFrame) -> DataFrame:
+    """Calls opened, the most open at one moment and the minutes of open calls for
+    every hour, from distinct calls with ``start`` and a later ``end``.
+
+    A call counts as open from its start until just before its end. The number
+    of open calls is a running total over the distinct moments at which it
+    changes, so neither a busy hour nor the whole history sits in one task."""
+    step = F.expr("INTERVAL 1 HOUR")
+    last_moment = F.col("end") - F.expr("INTERVAL 1 MICROSECOND")
+    # One row per call and hour that it is open in; calls are shorter than a day.
+    parts = calls.select("start", "end", F.explode(
+        F.sequence(hour_start("start"), hour_start(last_moment), step)).alias("hour"))
+    open_us = F.timestamp_diff("MICROSECOND", F.greatest("start", "hour"), F.least(F.col("end"), F.col("hour") + step))
+    busy = parts.groupBy("hour").agg(F.count_if(F.col("start") >= F.col("hour")).alias("opened"),
+                                     F.sum(open_us).alias("_open_us"))
+    hours = busy.agg(F.min("hour").alias("_from"), F.max("hour").alias("_to")).where("_from is not null").select(
+        F.explode(F.sequence("_from", "_to", step)).alias("hour"))
+    # The start of an hour is a moment too: calls opened earlier may be open then.
+    moments = (calls.select(F.col("start").alias("at"), F.lit(1).cast("long").alias("change"))
+               .unionByName(calls.select(F.col("end").alias("at"), F.lit(-1).cast("long").alias("change")))
+               .unionByName(hours.select(F.col("hour").alias("at"), F.lit(0).cast("long").alias("change")))
+               .groupBy("at").agg(F.sum("change").alias("change")))
+    peaks = running_total(moments, [], [F.col("at")], "change", "open").groupBy(
+        hour_start("at").alias("hour")).agg(F.max("open").alias("peak"))
+    return hours.join(peaks, "hour").join(busy, "hour", "left").select(
+        "hour", F.coalesce("opened", F.lit(0)).alias("opened"), "peak",
+        (F.coalesce("_open_us", F.lit(0)) / 60_000_000.0).alias("open_minutes"))
+
+
+def calls_in_progress(spark: SparkSession, root: str) -> DataFrame:
+    """How many dispatch calls are open at once, hour by hour and quiet hours
+    included, to judge workload and staffing. Calls that never closed, or not
+    within a day, are left out."""
+    calls = distinct_calls(Sources(spark, root).dispatch_calls)
+    gap = minutes_between("response_time", "closed_time")
+    return open_calls_by_hour(calls.filter((gap > 0) & (gap < MAX_DURATION_MIN)).select(
+        F.col("response_time").alias("start"), F.col("closed_time").alias("end")))
+
+
 def quality_flags(calls: DataFrame) -> dict:
     """Row-level failing conditions of the dispatch audit."""
     gap = minutes_between("response_time", "closed_time")
@@ -217,3 +257,27 @@ WHERE arrest_location IS NOT NULL GROUP BY ALL
 UNION ALL SELECT 'citations', CAST(year(violation_date) AS INTEGER), count(DISTINCT violation_location)
 FROM traffic_citations WHERE violation_location IS NOT NULL GROUP BY ALL
 """
+
+#: Reference SQL (DuckDB) for ``calls_in_progress``: the open calls are counted
+#: anew at every moment at which one starts and at the start of every hour.
+CALLS_IN_PROGRESS_SQL = """
+WITH c AS (
+  SELECT response_time AS s, closed_time AS e FROM (SELECT DISTINCT * FROM dispatch_calls)
+  WHERE closed_time > response_time AND closed_time < response_time + INTERVAL 1440 MINUTES
+),
+h AS (
+  SELECT unnest(generate_series(date_trunc('hour', min(s)), date_trunc('hour', max(e) - INTERVAL 1 MICROSECOND),
+                                INTERVAL 1 HOUR)) AS hour
+  FROM c
+),
+m AS (SELECT hour AS t FROM h UNION SELECT s FROM c),
+n AS (SELECT m.t, count(c.s) AS n FROM m LEFT JOIN c ON c.s <= m.t AND m.t < c.e GROUP BY m.t),
+p AS (SELECT date_trunc('hour', t) AS hour, max(n) AS peak FROM n GROUP BY ALL),
+o AS (
+  SELECT h.hour, count(*) FILTER (WHERE c.s >= h.hour) AS opened,
+         sum(date_diff('microsecond', greatest(c.s, h.hour), least(c.e, h.hour + INTERVAL 1 HOUR))) / 60000000.0 AS mins
+  FROM h JOIN c ON c.s < h.hour + INTERVAL 1 HOUR AND c.e > h.hour GROUP BY ALL
+)
+SELECT h.hour, coalesce(o.opened, 0) AS opened, p.peak, coalesce(o.mins, 0) AS open_minutes
+FROM h JOIN p USING (hour) LEFT JOIN o USING (hour)
+"""

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.numeric import safe_div
 from blotter.functions.temporal import epoch_seconds, minutes_between
+from blotter.operators.ordered import next_value
 from blotter.operators.rates import attach_scalars, share_within
 from blotter.operators.stats import exact_median
 from blotter.plans.prepare import prepare_bookings_from
@@ -57,7 +58,7 @@ def rebooking_profile_from(charges: DataFrame, days: int = 365) -> DataFrame:
     b = charges.filter(F.col("most_serious") == 1).select("booking_id", "inmate_id", "booking_date", "charge_category")
     # Bookings of one moment share their next date, so it is looked up per distinct date.
     dates = b.select("inmate_id", "booking_date").distinct()
-    dates = dates.withColumn("_next", F.lead("booking_date").over(Window.partitionBy("inmate_id").orderBy("booking_date")))
+    dates = next_value(dates, ["inmate_id"], [F.col("booking_date")], F.col("booking_date"), "_next")
     last = b.agg(F.max("booking_date").alias("_last"))
     span = F.make_dt_interval(days=F.lit(days))
     b = attach_scalars(b.join(dates, ["inmate_id", "booking_date"], "left"), last)
