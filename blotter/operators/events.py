@@ -11,6 +11,7 @@ across tasks. A window would put all of a hot event's lines in one task.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,43 +37,59 @@ def attach_event_aggregates(df: DataFrame, event_id: str, aggs: Mapping[str, Col
     return df.join(per_event, event_id, "left")
 
 
-def mark_first(df: DataFrame, event_id: str, order: Sequence[Column], name: str,
-               skip_event_if_null: str | None = None, line_id: str = LINE_ID) -> DataFrame:
-    """Set ``name`` to 1 on the first line of each event under ``order``, else 0.
+@dataclass(frozen=True)
+class EventFlag:
+    """A column of the lines that follows from aggregates over their event."""
+
+    name: str
+    aggregates: dict[str, Column]
+    value: Column
+
+
+def flag_lines(df: DataFrame, event_id: str, *flags: EventFlag) -> DataFrame:
+    """Add all ``flags`` with one aggregation of the lines and one join back."""
+    aggs = {name: agg for flag in flags for name, agg in flag.aggregates.items()}
+    out = attach_event_aggregates(df, event_id, aggs)
+    return out.withColumns({flag.name: flag.value for flag in flags}).drop(*aggs)
+
+
+def first_line(order: Sequence[Column], name: str, skip_event_if_null: str | None = None,
+               line_id: str = LINE_ID) -> EventFlag:
+    """1 on the first line of each event under ``order``, else 0.
 
     ``order`` holds ascending sort expressions (write ``nulls last`` as an
     explicit flag column in the order); the line id breaks the remaining ties,
     so exactly one line per event is marked, even among exact copies. With
     ``skip_event_if_null`` an event having any null in that column gets no
-    marked line at all. ``df`` must carry ``line_id`` (:func:`with_line_id`).
+    marked line at all. The lines must carry ``line_id`` (:func:`with_line_id`).
     """
     key = F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(order)], F.col(line_id).alias("_line"))
-    aggs = {"_first": F.min(key)}
-    if skip_event_if_null:
-        aggs["_skip"] = F.max(F.col(skip_event_if_null).isNull().cast("int"))
-    out = attach_event_aggregates(df, event_id, aggs)
-    mark = F.col(line_id) == F.col("_first._line")
+    aggs = {f"_first_{name}": F.min(key)}
+    mark = F.col(line_id) == F.col(f"_first_{name}._line")
     if skip_event_if_null:
-        mark = mark & (F.col("_skip") == 0)
-    return out.withColumn(name, F.coalesce(mark, F.lit(False)).cast("int")).drop(*aggs)
+        aggs[f"_skip_{name}"] = F.max(F.col(skip_event_if_null).isNull().cast("int"))
+        mark = mark & (F.col(f"_skip_{name}") == 0)
+    return EventFlag(name, aggs, F.coalesce(mark, F.lit(False)).cast("int"))
+
+
+def any_line(predicate: Column, name: str) -> EventFlag:
+    """1 where any line of the event satisfies ``predicate`` (a null test counts as false)."""
+    return EventFlag(name, {f"_any_{name}": F.max(F.coalesce(predicate, F.lit(False)).cast("int"))}, F.col(f"_any_{name}"))
 
 
-def event_any_all(df: DataFrame, event_id: str, predicate: Column,
-                  any_name: str, all_name: str) -> DataFrame:
-    """Flag every line of events where any line, or every line, satisfies
-    ``predicate`` (a null test counts as false)."""
-    p = F.coalesce(predicate, F.lit(False)).cast("int")
-    return attach_event_aggregates(df, event_id, {any_name: F.max(p), all_name: F.min(p)})
+def every_line(predicate: Column, name: str) -> EventFlag:
+    """1 where every line of the event satisfies ``predicate`` (a null test counts as false)."""
+    return EventFlag(name, {f"_all_{name}": F.min(F.coalesce(predicate, F.lit(False)).cast("int"))}, F.col(f"_all_{name}"))
 
 
-def distinct_count_within(df: DataFrame, event_id: str, col: str, name: str) -> DataFrame:
+def distinct_values(col: str, name: str) -> EventFlag:
     """Number of distinct ``col`` values in the event, null counted as a value.
 
     Wrapping the value in a struct makes a null value a distinct, countable
     element; Spark plans the distinct count as a map-side dedup of (event,
     value) pairs followed by a partial count.
     """
-    return attach_event_aggregates(df, event_id, {name: F.count_distinct(F.struct(F.col(col))).cast("int")})
+    return EventFlag(name, {f"_n_{name}": F.count_distinct(F.struct(F.col(col))).cast("int")}, F.col(f"_n_{name}"))
 
 
 def nulls_last(col) -> Column:

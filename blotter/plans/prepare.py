@@ -1,9 +1,9 @@
 """Preparation jobs: raw extracts to decoded, identified event tables.
 
 Each ``prepare_*_from`` function takes DataFrames and returns a DataFrame; the
-``(spark, root)`` wrappers read the named folder. Line-item tables get their
-event flags from windows partitioned by the event id, so a job costs one
-shuffle on that id; code lists are small fixed tables and are broadcast.
+``(spark, root)`` wrappers read the named folder. Line-item tables get all
+their event flags from one aggregate per event id, joined back to the lines.
+Spark picks the joins of code lists by their size.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from blotter.functions.temporal import (combine_date_time, minutes_between, mont
                                         parse_d_mon_yy, parse_mdy)
 from blotter.functions.text import (before_first_comma, extract_zip, rewrite_chain, squish,
                                     strip_leading_zeros, title_case)
-from blotter.operators.events import (LINE_ID, count_bucket, distinct_count_within, event_any_all, mark_first,
-                                      nulls_last, with_line_id)
+from blotter.operators.events import (LINE_ID, any_line, count_bucket, distinct_values, every_line, first_line,
+                                      flag_lines, nulls_last, with_line_id)
 from blotter.operators.ids import stable_id, with_dense_id
 from blotter.operators.rates import attach_scalars
 from blotter.operators.recode import (ETHNICITY_CODES, FORCE_RACE_WORDS, RACE_CODES, SEX_CODES, classify_by_pattern,
@@ -98,8 +98,9 @@ def prepare_arrests_from(charges: DataFrame, offense_codes: DataFrame,
                  .when(F.col("_drug") == "possession", F.lit("Drug possession")))
                 .otherwise(F.col("offense_type")))
             .withColumn("month", month_start("arrest_date")))
-    df = event_any_all(df, "arrest_id", F.col("offense_type") == "Warrant", "any_warrant", "warrant_only")
-    df = mark_first(df, "arrest_id", [F.col("rank"), F.col("row_no")], "most_serious", skip_event_if_null="rank")
+    warrant = F.col("offense_type") == "Warrant"
+    df = flag_lines(df, "arrest_id", any_line(warrant, "any_warrant"), every_line(warrant, "warrant_only"),
+                    first_line([F.col("rank"), F.col("row_no")], "most_serious", skip_event_if_null="rank"))
     return df.select("row_no", "arrest_id", "arrest_date", "month", "arrest_location", "age",
                      "race", "sex", "ethnicity", "ucc_code", "offense", "offense_type", "rank",
                      "drug_type", "initiation", "any_warrant", "warrant_only", "most_serious")
@@ -277,9 +278,8 @@ def prepare_bookings_from(bookings: DataFrame, charge_codes: DataFrame) -> DataF
         F.col("code").alias("_code"), F.col("label").alias("charge_label"),
         F.col("category").alias("charge_category"), F.col("rank")))
     df = with_line_id(bookings).join(codes, F.col("charge_description") == F.col("_code"), "left").drop("_code")
-    df = mark_first(df, "booking_id", [nulls_last("rank"), F.col("rank"), F.col("charge_sequence")],
-                    "most_serious")
-    df = distinct_count_within(df, "booking_id", "charge_description", "charge_count")
+    df = flag_lines(df, "booking_id", distinct_values("charge_description", "charge_count"), first_line(
+        [nulls_last("rank"), F.col("rank"), F.col("charge_sequence")], "most_serious"))
     df = df.withColumn("count_bucket", count_bucket("charge_count"))
     return df.select("booking_id", "inmate_id", "booking_date", "charge_sequence", "charge_description",
                      "charge_label", "charge_category", "rank", "release_reason", "most_serious",

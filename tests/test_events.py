@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from blotter.operators.events import (distinct_count_within, event_any_all, mark_first, nulls_last,
+from blotter.operators.events import (any_line, distinct_values, every_line, first_line, flag_lines, nulls_last,
                                       with_line_id)
 from blotter.operators.linkage import best_per_event
 
@@ -17,32 +17,32 @@ def _lines(spark):
     return spark.createDataFrame(hot + small, "event string, row_no int, rank int, value string")
 
 
-def test_mark_first_marks_exactly_one_line(spark):
+def test_first_line_marks_exactly_one_line(spark):
     df = with_line_id(_lines(spark))
-    out = mark_first(df, "event", [nulls_last("rank"), F.col("rank"), F.col("row_no")], "first")
+    out = flag_lines(df, "event", first_line([nulls_last("rank"), F.col("rank"), F.col("row_no")], "first"))
     got = {(r["event"], r["row_no"]): r["n"] for r in
            out.filter("first = 1").groupBy("event", "row_no").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == {("hot", 2): 1, ("a", 11): 1, ("b", 20): 1}
     assert out.count() == df.count()
 
 
-def test_mark_first_skips_events_with_a_null(spark):
+def test_first_line_skips_events_with_a_null(spark):
     df = with_line_id(_lines(spark))
-    out = mark_first(df, "event", [F.col("rank"), F.col("row_no")], "first", skip_event_if_null="rank")
+    out = flag_lines(df, "event", first_line([F.col("rank"), F.col("row_no")], "first", skip_event_if_null="rank"))
     marked = sorted((r["event"], r["row_no"]) for r in out.filter("first = 1").collect())
     assert marked == [("a", 11)]
 
 
 def test_copies_of_the_best_line_mark_one_copy(spark):
     df = with_line_id(_lines(spark).filter("row_no = 1"))
-    out = mark_first(df, "event", [F.col("rank"), F.col("row_no")], "first")
+    out = flag_lines(df, "event", first_line([F.col("rank"), F.col("row_no")], "first"))
     assert out.filter("first = 1").count() == 1 and out.count() == 2000
 
 
 def test_any_all_and_distinct_counts(spark):
     df = _lines(spark)
-    out = event_any_all(df, "event", F.col("value") == "Y", "any_y", "all_y")
-    out = distinct_count_within(out, "event", "value", "n_values")
+    is_y = F.col("value") == "Y"
+    out = flag_lines(df, "event", any_line(is_y, "any_y"), every_line(is_y, "all_y"), distinct_values("value", "n_values"))
     got = {r["event"]: (r["any_y"], r["all_y"], r["n_values"]) for r in out.collect()}
     assert got == {"hot": (1, 0, 3), "a": (0, 0, 1), "b": (0, 0, 2)}
 
