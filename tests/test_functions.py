@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import haversine_m
-from blotter.functions.similarity import jaro_winkler, jaro_winkler_distance
+from blotter.functions.similarity import jaro_winkler, jaro_winkler_distance, jaro_winkler_distances
 from blotter.functions.temporal import nearest_day, parse_d_mon_yy, parse_mdy
 from blotter.functions.text import format_label
 from blotter.plans.prepare import clean_reason, normalise_address
@@ -30,6 +33,16 @@ def test_jaro_winkler_null_is_null():
     assert jaro_winkler_distance(None, "x") is None
 
 
+TEXTS = st.one_of(st.none(), st.text("ab é🙂", max_size=12), st.text("abc", min_size=60, max_size=70))
+
+
+@given(st.lists(st.tuples(TEXTS, TEXTS), max_size=30))
+def test_jaro_winkler_batches_equal_single_pairs(pairs):
+    df = pd.DataFrame(pairs, columns=["a", "b"], dtype=object)
+    got = jaro_winkler_distances(df["a"], df["b"])
+    assert [None if pd.isna(v) else v for v in got] == [jaro_winkler_distance(a, b) for a, b in pairs]
+
+
 def test_jaro_winkler_column_matches_helper(spark):
     pairs = [("MARTHA", "MARHTA"), ("E 21ST ST", "E 21 ST"), (None, "A"), ("", ""), ("N LEWIS AVE", "S LEWIS AVE")]
     df = spark.createDataFrame(pairs, "a string, b string")
