@@ -19,8 +19,8 @@ from blotter.functions.tdist import t_critical, t_p_value
 from blotter.operators.rates import attach_scalars, ratio_to_reference, reference_value
 from blotter.operators.stats import ols_columns, pearson, pearson_parts
 from blotter.plans.population import city_population_from, race_denominators, tract_dimension_from
-from blotter.plans.prepare import JAIL_ADDRESS, geocoded_arrests
-from blotter.sources.tables import Sources
+from blotter.plans.prepare import JAIL_ADDRESS
+from blotter.plans.prepared import Prepared
 
 #: Years covered by the arrest data (2012 through 2017).
 ARREST_YEARS = 6
@@ -53,8 +53,8 @@ class ArrestInputs:
     """The shared inputs of the arrest analyses for one data folder."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.src = Sources(spark, root)
-        self.charges = geocoded_arrests(self.src)
+        self.src = Prepared.of(spark, root)
+        self.charges = self.src.geocoded_arrests
         self.arrests = arrest_level(self.charges)
         self.city_pop = city_population_from(self.src.area_estimates)
         self.pops = race_denominators(self.city_pop, 2)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from blotter.operators.checks import domain_violations, fail_if_any
 from blotter.operators.recode import ETHNICITY_CODES, RACE_CODES, SEX_CODES
-from blotter.sources.tables import Sources
+from blotter.plans.prepared import Prepared
 
 
 def code_domain_check(spark: SparkSession, root: str) -> DataFrame:
     """Race, sex and ethnicity values of arrests and tickets outside their allowed
     lists, with row counts. No row means the check passed."""
-    src = Sources(spark, root)
+    src = Prepared.of(spark, root)
     arrests = domain_violations(src.arrest_charges, "arrest_charges",
                                 {"race": list(RACE_CODES), "sex": list(SEX_CODES),
                                  "ethnicity": list(ETHNICITY_CODES)})
@@ -31,7 +31,7 @@ def enforce_code_domains(spark: SparkSession, root: str) -> None:
 def missing_code_report(spark: SparkSession, root: str) -> DataFrame:
     """Raw codes without an entry in their code list, with the number of source
     rows holding each."""
-    src = Sources(spark, root)
+    src = Prepared.of(spark, root)
 
     def missing(values: DataFrame, list_name: str) -> DataFrame:
         codes = (src.recode_lists.filter(F.col("list_name") == list_name)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from blotter.functions.numeric import per_capita, safe_div
 from blotter.operators.rates import ratio_to_reference, share_within
 from blotter.plans.population import city_population_from, race_denominators, tract_dimension_from
-from blotter.plans.prepare import attach_points, prepare_citations_from
-from blotter.sources.tables import Sources
+from blotter.plans.prepare import attach_points
+from blotter.plans.prepared import Prepared
 
 #: Years covered by the ticket data (2016 and 2017).
 CITATION_YEARS = 2
@@ -32,8 +32,8 @@ def fold_race(col="race"):
 
 class CitationInputs:
     def __init__(self, spark: SparkSession, root: str):
-        self.src = Sources(spark, root)
-        self.tickets = prepare_citations_from(self.src.traffic_citations, self.src.code_list("citation")) \
+        self.src = Prepared.of(spark, root)
+        self.tickets = self.src.citations \
             .withColumn("race", fold_race())
         self.city_pop = city_population_from(self.src.area_estimates)
         self.pops = race_denominators(self.city_pop, 2)

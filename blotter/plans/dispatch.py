@@ -10,16 +10,15 @@ from blotter.functions.temporal import hour_start, minutes_between
 from blotter.operators.ordered import running_total
 from blotter.operators.rates import attach_scalars, share_within
 from blotter.operators.stats import exact_median
-from blotter.plans.prepare import (MAX_DURATION_MIN, clean_reason, distinct_calls, prepare_arrests_from,
-                                   prepare_citations_from, prepare_stops_from)
-from blotter.sources.tables import Sources
+from blotter.plans.prepare import MAX_DURATION_MIN, clean_reason, distinct_calls
+from blotter.plans.prepared import Prepared
 
 
 def busiest_addresses(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` raw addresses with most distinct dispatch calls and their share of
     all calls. Per-address counts are combined map-side, so a hot address (the
     headquarters holds about a tenth of all calls) costs no more than any other."""
-    calls = distinct_calls(Sources(spark, root).dispatch_calls)
+    calls = distinct_calls(Prepared.of(spark, root).dispatch_calls)
     total = calls.agg(F.count(F.lit(1)).alias("_total"))
     per = calls.filter(F.col("address").isNotNull()).groupBy("address").agg(F.count(F.lit(1)).alias("calls"))
     top = per.orderBy(F.col("calls").desc(), F.col("address").asc()).limit(k)
@@ -30,7 +29,7 @@ def busiest_addresses(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def call_type_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct dispatch calls per year and cleaned call type, with share of the year."""
-    calls = distinct_calls(Sources(spark, root).dispatch_calls)
+    calls = distinct_calls(Prepared.of(spark, root).dispatch_calls)
     g = calls.groupBy(F.year("response_time").cast("int").alias("year"), clean_reason().alias("reason")) \
              .agg(F.count(F.lit(1)).alias("calls"))
     return g.select("year", "reason", "calls", share_within("calls", ["year"]).alias("share"))
@@ -40,7 +39,7 @@ def dispatch_response_profile(spark: SparkSession, root: str) -> DataFrame:
     """Minutes from response to close by year, priority and cleaned call type:
     how long each kind of call holds a unit. Calls closed at once, before the
     response or a day later are counted but not timed."""
-    calls = distinct_calls(Sources(spark, root).dispatch_calls)
+    calls = distinct_calls(Prepared.of(spark, root).dispatch_calls)
     gap = minutes_between("response_time", "closed_time")
     calls = calls.select(F.year("response_time").cast("int").alias("year"), "priority", clean_reason().alias("reason"),
                          F.when((gap > 0) & (gap < MAX_DURATION_MIN), gap).alias("minutes"))
@@ -85,7 +84,7 @@ def calls_in_progress(spark: SparkSession, root: str) -> DataFrame:
     """How many dispatch calls are open at once, hour by hour and quiet hours
     included, to judge workload and staffing. Calls that never closed, or not
     within a day, are left out."""
-    calls = distinct_calls(Sources(spark, root).dispatch_calls)
+    calls = distinct_calls(Prepared.of(spark, root).dispatch_calls)
     gap = minutes_between("response_time", "closed_time")
     return open_calls_by_hour(calls.filter((gap > 0) & (gap < MAX_DURATION_MIN)).select(
         F.col("response_time").alias("start"), F.col("closed_time").alias("end")))
@@ -113,7 +112,7 @@ def quarantined_calls(calls: DataFrame) -> DataFrame:
 
 def dispatch_quality_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows failing each dispatch-record check (repeats included) in one pass."""
-    calls = Sources(spark, root).dispatch_calls
+    calls = Prepared.of(spark, root).dispatch_calls
     flags = quality_flags(calls)
     aggs = [(F.count(F.lit(1)) - F.count_distinct("row_no")).alias("repeated_rows")]
     aggs += [F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in flags.items()]
@@ -122,10 +121,10 @@ def dispatch_quality_audit(spark: SparkSession, root: str) -> DataFrame:
         F.struct(F.lit(n).alias("check_name"), F.col(n).cast("long").alias("rows")) for n in names])))
 
 
-def raw_addresses(src: Sources) -> DataFrame:
+def raw_addresses(src: Prepared) -> DataFrame:
     """``(dataset, year, address)`` for every non-null raw address of stops,
     arrests and tickets."""
-    stops = prepare_stops_from(src.dispatch_calls).select(
+    stops = src.stops.select(
         F.lit("stops").alias("dataset"), F.year("response_time").alias("year"), "address")
     arrests = src.arrest_charges.select(
         F.lit("arrests").alias("dataset"), F.year("arrest_date").alias("year"), F.col("arrest_location").alias("address"))
@@ -139,7 +138,7 @@ def approx_distinct_addresses(spark: SparkSession, root: str, rsd: float = 0.005
     """HyperLogLog++ estimate of distinct raw addresses per dataset and year.
     Sketches merge across partitions, so memory per group is fixed whatever
     the number of rows; ``rsd`` 0.005 keeps the error well inside 2%."""
-    df = raw_addresses(Sources(spark, root))
+    df = raw_addresses(Prepared.of(spark, root))
     return df.groupBy("dataset", F.col("year").cast("int").alias("year")).agg(
         F.approx_count_distinct("address", rsd).cast("long").alias("addresses"))
 
@@ -147,15 +146,15 @@ def approx_distinct_addresses(spark: SparkSession, root: str, rsd: float = 0.005
 def geocode_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of distinct stops, arrests and ticket encounters whose raw address the
     geocoder resolved, by dataset and year."""
-    src = Sources(spark, root)
+    src = Prepared.of(spark, root)
     geo = src.address_geocodes.select(F.col("address").alias("_g")).distinct()
-    stops = prepare_stops_from(src.dispatch_calls).select(
+    stops = src.stops.select(
         F.lit("stops").alias("dataset"), F.col("stop_id").alias("event_id"),
         F.col("response_time").alias("ts"), F.col("address"))
-    arrests = prepare_arrests_from(src.arrest_charges, src.code_list("arrest_offense")).select(
+    arrests = src.arrests.select(
         F.lit("arrests").alias("dataset"), F.col("arrest_id").alias("event_id"),
         F.col("arrest_date").alias("ts"), F.col("arrest_location").alias("address"))
-    tickets = prepare_citations_from(src.traffic_citations, src.code_list("citation")).select(
+    tickets = src.citations.select(
         F.lit("citations").alias("dataset"), F.col("citation_id").alias("event_id"),
         F.col("violation_date").alias("ts"), F.col("violation_location").alias("address"))
     ev = stops.unionByName(arrests).unionByName(tickets)

@@ -25,8 +25,8 @@ from blotter.plans.arrests import ARREST_YEARS, arrest_level
 from blotter.plans.citations import fold_race
 from blotter.plans.linkage import score_text_pairs
 from blotter.plans.population import city_population_from, race_denominators
-from blotter.plans.prepare import (geocoded_arrests, prepare_arrests_from, prepare_force_from)
-from blotter.sources.tables import Sources
+from blotter.plans.prepare import prepare_force_from
+from blotter.plans.prepared import Prepared
 
 #: Force types with their own per-capita and per-arrest figures.
 FOCUS_TYPES = ("Canine", "Taser", "Pepper spray")
@@ -41,9 +41,8 @@ ZIP_START = _dt.datetime(2016, 1, 1)
 class ForceInputs:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.src = Sources(spark, root)
-        self.force = prepare_force_from(self.src.force_incidents, self.src.code_list("force_type"),
-                                        self.src.code_list("service"))
+        self.src = Prepared.of(spark, root)
+        self.force = self.src.force
 
     def folded(self) -> DataFrame:
         return self.force.withColumn("race", fold_race())
@@ -53,7 +52,7 @@ class ForceInputs:
 
     def in_city_arrests_by_race(self) -> DataFrame:
         """Distinct in-city arrests per folded race, plus ``All``."""
-        arrests = arrest_level(geocoded_arrests(self.src)).filter(F.col("in_city") == 1) \
+        arrests = arrest_level(self.src.geocoded_arrests).filter(F.col("in_city") == 1) \
             .withColumn("race", fold_race())
         per = arrests.groupBy("race").agg(F.count(F.lit(1)).alias("arrests"))
         tot = arrests.agg(F.count(F.lit(1)).alias("arrests")).withColumn("race", F.lit("All"))
@@ -210,7 +209,7 @@ def force_trends(spark: SparkSession, root: str) -> DataFrame:
     long = wide.select("year", F.inline(F.array(*[
         F.struct(F.lit(t).alias("force_type"), F.coalesce(F.col(f"`{t}`"), F.lit(0)).cast("long").alias("incidents"))
         for t in TREND_TYPES])))
-    arrests = prepare_arrests_from(f.src.arrest_charges, f.src.code_list("arrest_offense")) \
+    arrests = f.src.arrests \
         .groupBy(F.year("arrest_date").cast("int").alias("year")).agg(F.count_distinct("arrest_id").alias("arrests"))
     out = long.join(arrests, "year", "left").withColumn("arrests", F.coalesce("arrests", F.lit(0)).cast("long"))
     return out.select("year", "force_type", "incidents", "arrests",
@@ -270,10 +269,10 @@ def force_arrest_candidates_from(force: DataFrame, arrests: DataFrame, max_secon
 def force_arrest_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Candidate force-to-arrest pairs within the hour after the force, with the
     Jaro-Winkler distance between their streets."""
-    src = Sources(spark, root)
+    src = Prepared.of(spark, root)
     force = prepare_force_from(src.force_incidents, src.code_list("force_type"), src.code_list("service"),
                                keep_address=True)
-    arrests = prepare_arrests_from(src.arrest_charges, src.code_list("arrest_offense"))
+    arrests = src.arrests
     return force_arrest_candidates_from(force, arrests)
 
 
@@ -321,16 +320,16 @@ def review_verdicts(labels: DataFrame, charges: DataFrame) -> DataFrame:
 
 def apply_force_review(spark: SparkSession, root: str) -> DataFrame:
     """Force-to-arrest candidates that a reviewer marked as the same event."""
-    src = Sources(spark, root)
-    charges = prepare_arrests_from(src.arrest_charges, src.code_list("arrest_offense"))
+    src = Prepared.of(spark, root)
+    charges = src.arrests
     return apply_review(force_arrest_candidates(spark, root), review_verdicts(src.force_review_labels, charges))
 
 
 def force_linked_offenses(spark: SparkSession, root: str) -> DataFrame:
     """Offense mix of the arrests linked to force, and linked incidents per 1,000 arrests."""
-    src = Sources(spark, root)
-    charges = geocoded_arrests(src)
-    force = prepare_force_from(src.force_incidents, src.code_list("force_type"), src.code_list("service"))
+    src = Prepared.of(spark, root)
+    charges = src.geocoded_arrests
+    force = src.force
     return force_linked_offenses_from(apply_force_review(spark, root), force, charges, arrests_by_type(charges))
 
 

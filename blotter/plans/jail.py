@@ -10,8 +10,7 @@ from blotter.functions.temporal import epoch_seconds, minutes_between
 from blotter.operators.ordered import next_value
 from blotter.operators.rates import attach_scalars, share_within
 from blotter.operators.stats import exact_median
-from blotter.plans.prepare import prepare_bookings_from
-from blotter.sources.tables import Sources
+from blotter.plans.prepared import Prepared
 
 #: Release reason of bookings handed to immigration custody.
 IMMIGRATION_RELEASE = "Released to Immigration Custody"
@@ -20,8 +19,8 @@ HOLD_CATEGORY = "Hold"
 
 
 def _bookings(spark: SparkSession, root: str) -> DataFrame:
-    src = Sources(spark, root)
-    return prepare_bookings_from(src.jail_bookings, src.code_list("jail_charge"))
+    src = Prepared.of(spark, root)
+    return src.bookings
 
 
 def jail_transfer_profile(spark: SparkSession, root: str) -> DataFrame:

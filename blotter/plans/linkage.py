@@ -36,10 +36,9 @@ from blotter.operators.ids import dense_ids
 from blotter.operators.linkage import (best_per_event, earliest_stop_per_point, latitude_bound,
                                       space_time_candidates, street_gate)
 from blotter.operators.rates import attach_scalars
-from blotter.plans.prepare import (STUDY_END, attach_points, prepare_arrests_from, prepare_citations_from,
-                                   prepare_stops_from)
+from blotter.plans.prepare import STUDY_END, attach_points
 from blotter.session import scratch_dir
-from blotter.sources.tables import Sources
+from blotter.plans.prepared import Prepared
 
 #: Candidate window before the event, in minutes.
 WINDOW_MINUTES = 60.0
@@ -67,15 +66,6 @@ def event_points(events: DataFrame, geocodes: DataFrame, id_col: str) -> DataFra
         F.col("long").alias("e_long"), F.col("arc_address").alias("e_arc"))
 
 
-def arrest_events(charges: DataFrame, offense_codes: DataFrame) -> DataFrame:
-    """Distinct arrests of all years (no study-period cut): ``arrest_id, ts, location``."""
-    # Time and place are part of the arrest's identity, so a distinct over
-    # (id, time, place) is one row per arrest, and it hash-aggregates map-side.
-    prepared = prepare_arrests_from(charges, offense_codes, end=None)
-    return prepared.select("arrest_id", F.col("arrest_date").alias("ts"),
-                           F.col("arrest_location").alias("location")).distinct()
-
-
 def stop_candidates(events: DataFrame, stops: DataFrame, max_abs_lat: float = 80.0) -> DataFrame:
     """Every stop-event pair within the window and radius (see module docstring).
     ``max_abs_lat`` bounds the latitudes of both sides (see ``latitude_bound``)."""
@@ -95,8 +85,8 @@ def best_stop_candidates(events: DataFrame, stops: DataFrame, max_abs_lat: float
 class LinkInputs:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.src = Sources(spark, root)
-        self.stops = prepare_stops_from(self.src.dispatch_calls)
+        self.src = Prepared.of(spark, root)
+        self.stops = self.src.stops
         self.geocodes = self.src.address_geocodes
 
     def stop_points(self) -> DataFrame:
@@ -104,11 +94,11 @@ class LinkInputs:
 
     def arrests(self) -> DataFrame:
         """Distinct arrests of all years (no study-period cut)."""
-        return arrest_events(self.src.arrest_charges, self.src.code_list("arrest_offense"))
+        return self.src.arrest_events
 
     def encounters(self, end: _dt.datetime | None = STUDY_END) -> DataFrame:
         """Distinct ticket encounters (before ``end``)."""
-        t = prepare_citations_from(self.src.traffic_citations, self.src.code_list("citation"))
+        t = self.src.citations
         if end is not None:
             t = t.filter(F.col("violation_date") < F.lit(end).cast("timestamp_ntz"))
         return t.select("citation_id", F.col("violation_date").alias("ts"),
@@ -298,20 +288,27 @@ def checked_release(df: DataFrame) -> DataFrame:
     return df
 
 
-def released_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def links_by_kind(spark: SparkSession, li: LinkInputs) -> tuple[DataFrame, DataFrame]:
+    """Links of arrests and of ticket encounters from one search, written once."""
+    scratch_dir(spark)
+    links = all_links(li).checkpoint(eager=True)
+    return tuple(links.filter(F.col("kind") == kind).select(F.col("event_id").alias(id_col), "stop_id")
+                 for kind, id_col in (("arrest", "arrest_id"), ("citation", "citation_id")))
+
+
+def released_tables(spark: SparkSession, root: str,
+                    links: tuple[DataFrame, DataFrame] | None = None) -> dict[str, DataFrame]:
     """The stop, arrest and citation tables for release: link flags, tract and
     city flag kept; addresses, coordinates, names and distances removed; event
-    ids replaced by dense integers."""
+    ids replaced by dense integers. ``links`` are those of arrests and of
+    citations, when they are known already."""
     li = LinkInputs(spark, root)
-    a_links, c_links = arrest_links(li), citation_links(li)
+    a_links, c_links = links or links_by_kind(spark, li)
     labels = li.src.area_labels
     stops = attach_points(flag_stops(li.stops, a_links, c_links), li.geocodes, "address", labels)
-    arrests = attach_points(flag_events(
-        prepare_arrests_from(li.src.arrest_charges, li.src.code_list("arrest_offense")), a_links, "arrest_id"),
-        li.geocodes, "arrest_location", labels)
-    tickets = attach_points(flag_events(
-        prepare_citations_from(li.src.traffic_citations, li.src.code_list("citation")), c_links, "citation_id"),
-        li.geocodes, "violation_location", labels)
+    arrests = attach_points(flag_events(li.src.arrests, a_links, "arrest_id"), li.geocodes, "arrest_location", labels)
+    tickets = attach_points(flag_events(li.src.citations, c_links, "citation_id"), li.geocodes, "violation_location",
+                            labels)
     stop_ids = dense_ids(spark, li.stops, "stop_id", "_sid")
     arrest_ids = dense_ids(spark, arrests, "arrest_id", "_aid")
     ticket_ids = dense_ids(spark, tickets, "citation_id", "_cid")
@@ -342,10 +339,11 @@ def release_redacted_tables(spark: SparkSession, root: str, out_dir: str | None
     return spark.createDataFrame(rows, "table_name string, column_name string, kept boolean")
 
 
-def write_released_tables(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+def write_released_tables(spark: SparkSession, root: str, out_dir: str,
+                          links: tuple[DataFrame, DataFrame] | None = None) -> dict[str, str]:
     """Write the released tables as Parquet under ``out_dir`` (overwriting)."""
     paths = {}
-    for name, df in released_tables(spark, root).items():
+    for name, df in released_tables(spark, root, links).items():
         path = f"{out_dir.rstrip('/')}/{name}"
         df.write.mode("overwrite").parquet(path)
         paths[name] = path

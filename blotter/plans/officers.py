@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.numeric import safe_div
 from blotter.operators.ids import dense_ids
-from blotter.sources.tables import Sources
+from blotter.plans.prepared import Prepared
 
 
 def officer_activity_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -16,7 +16,7 @@ def officer_activity_profile(spark: SparkSession, root: str) -> DataFrame:
 
     Ranks come from a distributed sort of the officers' totals, so no task
     holds them all."""
-    src = Sources(spark, root)
+    src = Prepared.of(spark, root)
     tickets = src.traffic_citations.select("officer_no", F.lit(1).alias("_t"), F.lit(0).alias("_c"), F.lit(0).alias("_s"))
     complaints = src.complaint_log.select(
         "officer_no", F.lit(0).alias("_t"), F.lit(1).alias("_c"),

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from blotter.plans import arrests, checks, dispatch, force, linkage, population, prepare, stops, tracts
 from blotter.sources.ingest import ingest_raw_extracts, sink_csv, write_stage
 from blotter.sources.schemas import RAW_EXTRACTS, TABLES
-from blotter.sources.tables import Sources, read_declared
+from blotter.plans.prepared import Prepared
+from blotter.sources.tables import read_declared
 
 #: Reference tables staged next to the raw extracts.
 REFERENCE_TABLES = tuple(name for name in TABLES if name not in RAW_EXTRACTS)
@@ -39,7 +40,7 @@ def stage_all(spark: SparkSession, root: str, stage_dir: str) -> DataFrame:
 
 def write_prepared(spark: SparkSession, stage_dir: str, out_dir: str) -> dict[str, str]:
     """Write the prepared event tables, denominators and enriched arrests."""
-    src = Sources(spark, stage_dir)
+    src = Prepared(spark, stage_dir)
     checks.enforce_code_domains(spark, stage_dir)
     outputs = {
         "stops": prepare.prepare_stops(spark, stage_dir),
@@ -69,10 +70,10 @@ def write_links(spark: SparkSession, stage_dir: str, out_dir: str) -> dict[str,
     a_links = spark.read.parquet(paths["arrest_links"])
     c_links = spark.read.parquet(paths["citation_links"])
     paths["stops_flagged"] = _write(linkage.flag_stops(li.stops, a_links, c_links), out_dir, "stops_flagged")
-    charges = prepare.prepare_arrests_from(li.src.arrest_charges, li.src.code_list("arrest_offense"))
+    charges = li.src.arrests
     paths["arrests_flagged"] = _write(linkage.flag_events(charges, a_links, "arrest_id"), out_dir,
                                       "arrests_flagged")
-    tickets = prepare.prepare_citations_from(li.src.traffic_citations, li.src.code_list("citation"))
+    tickets = li.src.citations
     paths["citations_flagged"] = _write(linkage.flag_events(tickets, c_links, "citation_id"), out_dir,
                                         "citations_flagged")
     return paths
@@ -100,7 +101,8 @@ def run_pipeline(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]
     paths = {}
     paths.update(write_prepared(spark, stage_dir, f"{out_dir}/tables"))
     paths.update(write_links(spark, stage_dir, f"{out_dir}/tables"))
-    released = linkage.write_released_tables(spark, stage_dir, f"{out_dir}/released")
+    links = tuple(spark.read.parquet(paths[name]) for name in ("arrest_links", "citation_links"))
+    released = linkage.write_released_tables(spark, stage_dir, f"{out_dir}/released", links)
     paths.update({f"released_{name}": path for name, path in released.items()})
     paths.update(export_work_lists(spark, stage_dir, f"{out_dir}/exports"))
     return paths

@@ -13,8 +13,8 @@ from blotter.operators.ordered import next_value
 from blotter.operators.rates import attach_scalars
 from blotter.operators.stats import exact_median
 from blotter.plans.linkage import LinkInputs
-from blotter.plans.prepare import JAIL_ADDRESS, SITE_ADDRESS, SITE_RADIUS_M, attach_points, prepare_arrests_from
-from blotter.sources.tables import Sources
+from blotter.plans.prepare import JAIL_ADDRESS, SITE_ADDRESS, SITE_RADIUS_M, attach_points
+from blotter.plans.prepared import Prepared
 
 #: Years that every source covers.
 SHARED_YEARS = (2016, 2017)
@@ -25,7 +25,7 @@ SITES = (("headquarters", "600 CIVIC CENTER PL"), ("jail", JAIL_ADDRESS), ("mall
 def police_events(spark: SparkSession, root: str) -> DataFrame:
     """Distinct stops, arrests and ticket encounters of all years as ``kind, ts, location``."""
     inputs = LinkInputs(spark, root)
-    arrests = prepare_arrests_from(inputs.src.arrest_charges, inputs.src.code_list("arrest_offense"))
+    arrests = inputs.src.arrests
     arrests = arrests.select("arrest_id", F.col("arrest_date").alias("ts"), F.col("arrest_location").alias("location"))
     return (inputs.stops.select(F.lower("reason").alias("kind"), F.col("response_time").alias("ts"),
                                 F.col("address").alias("location"))
@@ -51,7 +51,7 @@ def place_returns_from(events: DataFrame) -> DataFrame:
 def place_returns(spark: SparkSession, root: str) -> DataFrame:
     """How soon, and for what, police are next at the same place after a stop, an
     arrest or a ticket, in the years that all sources cover."""
-    places = Sources(spark, root).address_geocodes.select(
+    places = Prepared.of(spark, root).address_geocodes.select(
         F.col("address").alias("location"), F.col("arc_address").alias("place"))
     events = police_events(spark, root).filter(F.year("ts").between(*SHARED_YEARS))
     return place_returns_from(events.join(places, "location").select("kind", "ts", "place"))
@@ -94,7 +94,7 @@ def site_activity(spark: SparkSession, root: str, sites: DataFrame | None = None
     if sites is None:
         schema = T.StructType([T.StructField("site", T.StringType()), T.StructField("address", T.StringType())])
         sites = spark.createDataFrame(list(SITES), schema)
-    return site_activity_from(police_events(spark, root), Sources(spark, root).address_geocodes, sites)
+    return site_activity_from(police_events(spark, root), Prepared.of(spark, root).address_geocodes, sites)
 
 
 #: Reference SQL (DuckDB): events of all years as ``kind, ts, location``, the start of the queries below.

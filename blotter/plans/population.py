@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.numeric import round_half_even, safe_div
-from blotter.sources.tables import Sources
+from blotter.plans.prepared import Prepared
 
 #: Population counts carried by every area.
 POPULATION_VARS = ("tot_pop", "one_race_pop", "white_pop", "black_pop", "native_am_pop",
@@ -78,7 +78,7 @@ def city_population_from(estimates: DataFrame) -> DataFrame:
 
 def city_population(spark: SparkSession, root: str) -> DataFrame:
     """City population by race under both methods, with shares to 3 places."""
-    return city_population_from(Sources(spark, root).area_estimates)
+    return city_population_from(Prepared.of(spark, root).area_estimates)
 
 
 def race_denominators(city_pop: DataFrame, method: int = 2) -> DataFrame:
@@ -131,7 +131,7 @@ def tract_dimension_from(estimates: DataFrame, labels: DataFrame) -> DataFrame:
 def tract_dimension(spark: SparkSession, root: str) -> DataFrame:
     """One row per in-city tract: method-2 populations, shares, economics,
     region flag and life expectancy."""
-    src = Sources(spark, root)
+    src = Prepared.of(spark, root)
     return tract_dimension_from(src.area_estimates, src.area_labels)
 
 
@@ -146,7 +146,7 @@ def tract_raw_sums(estimates: DataFrame, labels: DataFrame) -> DataFrame:
 def region_economics(spark: SparkSession, root: str) -> DataFrame:
     """Pooled unemployment and poverty (ratios of sums) for the north region and
     the rest of the city, overall and for Black and White residents."""
-    src = Sources(spark, root)
+    src = Prepared.of(spark, root)
     t = tract_raw_sums(src.area_estimates, src.area_labels)
     s = F.sum  # sums skip nulls
     measures = [
@@ -173,7 +173,7 @@ def region_economics(spark: SparkSession, root: str) -> DataFrame:
 def zip_dimension(spark: SparkSession, root: str) -> DataFrame:
     """In-city ZIP codes under both methods with their economic columns.
     Method 1 leaves out ZIPs with no single-race population."""
-    src = Sources(spark, root)
+    src = Prepared.of(spark, root)
     wide = wide_estimates(src.area_estimates, "zip", POPULATION_VARS + ZIP_VARS)
     zips = src.area_labels.filter((F.col("geo_level") == "zip") & (F.col("in_city") == 1)).select("geoid")
     df = zips.join(wide, "geoid", "left")

@@ -7,25 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.temporal import month_start
-from blotter.plans.prepare import (prepare_arrests_from, prepare_bookings_from, prepare_citations_from,
-                                   prepare_force_from, prepare_stops_from)
-from blotter.sources.tables import Sources
+from blotter.plans.prepared import Prepared
 
 
-def dataset_events(src: Sources) -> DataFrame:
+def dataset_events(src: Prepared) -> DataFrame:
     """``(dataset, event_id, ts)`` for distinct stops, arrests (before 2018),
     ticket encounters, force incidents with a time, and bookings."""
-    stops = prepare_stops_from(src.dispatch_calls).select(
+    stops = src.stops.select(
         F.lit("stops").alias("dataset"), F.col("stop_id").alias("event_id"), F.col("response_time").alias("ts"))
-    arrests = prepare_arrests_from(src.arrest_charges, src.code_list("arrest_offense")).select(
+    arrests = src.arrests.select(
         F.lit("arrests").alias("dataset"), F.col("arrest_id").alias("event_id"), F.col("arrest_date").alias("ts"))
-    tickets = prepare_citations_from(src.traffic_citations, src.code_list("citation")).select(
+    tickets = src.citations.select(
         F.lit("citations").alias("dataset"), F.col("citation_id").alias("event_id"),
         F.col("violation_date").alias("ts"))
-    force = prepare_force_from(src.force_incidents, src.code_list("force_type"), src.code_list("service")) \
+    force = src.force \
         .filter(F.col("date_time").isNotNull()).select(
             F.lit("force").alias("dataset"), F.col("incident_key").alias("event_id"), F.col("date_time").alias("ts"))
-    bookings = prepare_bookings_from(src.jail_bookings, src.code_list("jail_charge")).select(
+    bookings = src.bookings.select(
         F.lit("bookings").alias("dataset"), F.col("booking_id").alias("event_id"), F.col("booking_date").alias("ts"))
     return stops.unionByName(arrests).unionByName(tickets).unionByName(force).unionByName(bookings)
 
@@ -33,7 +31,7 @@ def dataset_events(src: Sources) -> DataFrame:
 def monthly_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct events per dataset and month, plus each dataset's mean and
     (interpolated) median over months that have events."""
-    ev = dataset_events(Sources(spark, root))
+    ev = dataset_events(Prepared.of(spark, root))
     monthly = ev.groupBy("dataset", month_start("ts").alias("month")).agg(
         F.count_distinct("event_id").alias("events"))
     rows = monthly.select("dataset", "month", "events", F.lit(None).cast("string").alias("events_stat"),
@@ -58,23 +56,24 @@ def report_metrics(spark: SparkSession, root: str) -> DataFrame:
     value)`` table, ready to fill a report's sentences."""
     from blotter.plans import arrests, citations, dispatch, force, jail, linkage, stops
 
+    tables = Prepared(spark, root, shared=True)
     parts = [
-        _metrics("arrests", arrests.arrest_volume(spark, root).filter(F.col("month").isNull()), "metric", "value"),
-        _metrics("warrants", arrests.warrant_profile(spark, root), "metric", "value"),
-        _metrics("arrest_disparity", arrests.arrest_disparity(spark, root).filter(F.col("scope") == "All")
+        _metrics("arrests", arrests.arrest_volume(spark, tables).filter(F.col("month").isNull()), "metric", "value"),
+        _metrics("warrants", arrests.warrant_profile(spark, tables), "metric", "value"),
+        _metrics("arrest_disparity", arrests.arrest_disparity(spark, tables).filter(F.col("scope") == "All")
                  .select(F.concat(F.lit("ratio_"), F.col("race")).alias("m"), "ratio"), "m", "ratio"),
-        _metrics("citations", citations.citation_disparity(spark, root)
+        _metrics("citations", citations.citation_disparity(spark, tables)
                  .select(F.concat(F.lit("ratio_"), F.col("race")).alias("m"), "ratio"), "m", "ratio"),
-        _metrics("stops", stops.stop_volume(spark, root).filter(F.col("reason") == "All")
+        _metrics("stops", stops.stop_volume(spark, tables).filter(F.col("reason") == "All")
                  .select(F.lit("geocoded_share").alias("m"), F.col("year"), "share"), "m", "share", "year"),
-        _metrics("linkage", linkage.linkage_summary(spark, root), "metric", "value"),
-        _metrics("force", force.force_disparity(spark, root)
+        _metrics("linkage", linkage.linkage_summary(spark, tables), "metric", "value"),
+        _metrics("force", force.force_disparity(spark, tables)
                  .select(F.concat(F.lit("ratio_arrest_"), F.col("race")).alias("m"), "ratio_arrest"),
                  "m", "ratio_arrest"),
-        _metrics("force", force.force_rate_gap(spark, root), "metric", "value"),
-        _metrics("jail", jail.jail_transfer_profile(spark, root)
+        _metrics("force", force.force_rate_gap(spark, tables), "metric", "value"),
+        _metrics("jail", jail.jail_transfer_profile(spark, tables)
                  .filter(~F.col("metric").isin("charge_mix", "category_mix")), "metric", "value"),
-        _metrics("dispatch", dispatch.dispatch_quality_audit(spark, root), "check_name", "rows"),
+        _metrics("dispatch", dispatch.dispatch_quality_audit(spark, tables), "check_name", "rows"),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -12,6 +12,7 @@ from blotter.plans.arrests import arrest_disparity
 from blotter.plans.citations import citation_cohorts, citation_disparity
 from blotter.plans.force import force_disparity
 from blotter.plans.population import city_population
+from blotter.plans.prepared import Prepared
 from blotter.plans.stops import stop_rate_demographics, tract_stop_rates
 
 #: Ticket categories that the table of categories shows.
@@ -42,12 +43,13 @@ def report_tables(spark: SparkSession, root: str) -> DataFrame:
     Returns ``table_name``, ``row_no``, ``row_label``, ``column_no``, ``heading``
     and ``label``; a figure that can't be given has a null label.
     """
-    arrests = arrest_disparity(spark, root).where("scope = 'All'")
-    tracts = tract_stop_rates(spark, root).where("position is not null")
-    population = city_population(spark, root).where("method = 2").select("race", F.col("share").alias("pop_share"))
-    tickets = citation_disparity(spark, root).join(population, "race", "left")
+    source = Prepared(spark, root, shared=True)
+    arrests = arrest_disparity(spark, source).where("scope = 'All'")
+    tracts = tract_stop_rates(spark, source).where("position is not null")
+    population = city_population(spark, source).where("method = 2").select("race", F.col("share").alias("pop_share"))
+    tickets = citation_disparity(spark, source).join(population, "race", "left")
     cohorts = ["city", "north", "rest", "top_locations", "top_officers"]
-    categories = (citation_cohorts(spark, root).where("citation is not null").groupBy("citation")
+    categories = (citation_cohorts(spark, source).where("citation is not null").groupBy("citation")
                   .pivot("cohort", cohorts).agg(F.first("share"))
                   .orderBy(F.desc_nulls_last("top_locations"), "citation").limit(SHOWN_CATEGORIES))
     headings = ["City", "North region", "Rest of the city", "Busiest locations", "Busiest officers"]
@@ -57,7 +59,7 @@ def report_tables(spark: SparkSession, root: str) -> DataFrame:
             ("Annual arrests per 1,000 residents", "rate", "comma", 1), ("Ratio to White", "ratio", "comma", 2)]),
         printed_cells("stop_rates_by_tract", tracts, F.desc("rate"), "geoid", [
             ("Annual stops per 1,000 residents", "rate", "comma", 0)]),
-        printed_cells("areas_by_stop_rate", stop_rate_demographics(spark, root), F.asc("quartile"), "quartile", [
+        printed_cells("areas_by_stop_rate", stop_rate_demographics(spark, source), F.asc("quartile"), "quartile", [
             ("Share of residents", "pop_share", "percent", 0), ("Black", "black_share", "percent", 0),
             ("White", "white_share", "percent", 0), ("Mean household income", "mean_income", "dollar", 0),
             ("Residents", "tot_pop", "comma", 0)]),
@@ -66,7 +68,7 @@ def report_tables(spark: SparkSession, root: str) -> DataFrame:
             ("Annual encounters per 1,000 residents", "rate", "comma", 1), ("Ratio to White", "ratio", "comma", 2)]),
         printed_cells("ticket_categories", categories, F.desc_nulls_last("top_locations"), "citation", [
             (heading, cohort, "percent", 0) for heading, cohort in zip(headings, cohorts)]),
-        printed_cells("force_by_race", force_disparity(spark, root), F.desc("incidents"), "race", [
+        printed_cells("force_by_race", force_disparity(spark, source), F.desc("incidents"), "race", [
             ("Incidents", "incidents", "comma", 0), ("Annual incidents per 1,000 residents", "per_capita", "comma", 2),
             ("Incidents per 1,000 arrests", "per_arrest", "comma", 2), ("Ratio to White", "ratio_capita", "comma", 2)]),
     ]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from blotter.functions.numeric import per_capita, round_half_even, safe_div
 from blotter.operators.stats import exact_median, pearson
 from blotter.plans.population import tract_dimension_from
-from blotter.plans.prepare import MAX_DURATION_MIN, attach_points, prepare_stops_from
-from blotter.sources.tables import Sources
+from blotter.plans.prepare import MAX_DURATION_MIN, attach_points
+from blotter.plans.prepared import Prepared
 
 #: Years covered by the dispatch data (2014 through 2017).
 STOP_YEARS = 4
@@ -18,8 +18,8 @@ STOP_YEARS = 4
 
 class StopInputs:
     def __init__(self, spark: SparkSession, root: str):
-        self.src = Sources(spark, root)
-        self.stops = prepare_stops_from(self.src.dispatch_calls)
+        self.src = Prepared.of(spark, root)
+        self.stops = self.src.stops
 
     def located(self, reason: str | None = None) -> DataFrame:
         df = self.stops if reason is None else self.stops.filter(F.col("reason") == reason)

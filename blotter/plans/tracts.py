@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from blotter.functions.numeric import safe_div
 from blotter.functions.temporal import month_start
 from blotter.operators.rates import attach_scalars
-from blotter.plans.linkage import LinkInputs, arrest_links, citation_links
-from blotter.plans.prepare import JAIL_ADDRESS, STUDY_END, attach_points, prepare_arrests_from
-from blotter.sources.tables import Sources
+from blotter.plans.linkage import LinkInputs, all_links
+from blotter.plans.prepare import JAIL_ADDRESS, attach_points
+from blotter.plans.prepared import Prepared
 
 
-def city_tracts(src: Sources) -> DataFrame:
+def city_tracts(src: Prepared) -> DataFrame:
     """Ids of the tracts inside the city."""
     return src.area_labels.filter((F.col("geo_level") == "tract") & (F.col("in_city") == 1)).select("geoid")
 
@@ -22,9 +22,8 @@ def stop_outcomes_by_tract(spark: SparkSession, root: str) -> DataFrame:
     """Share of each in-city tract's traffic stops that led to an arrest or a
     ticket, for comparing what stops lead to across areas."""
     li = LinkInputs(spark, root)
-    links = (arrest_links(li).select("stop_id", F.lit(1).alias("_a"), F.lit(0).alias("_c"))
-             .unionByName(citation_links(li).select("stop_id", F.lit(0).alias("_a"), F.lit(1).alias("_c"))))
-    links = links.groupBy("stop_id").agg(F.max("_a").alias("_a"), F.max("_c").alias("_c"))
+    links = all_links(li).groupBy("stop_id").agg(F.max((F.col("kind") == "arrest").cast("int")).alias("_a"),
+                                                 F.max((F.col("kind") == "citation").cast("int")).alias("_c"))
     stops = attach_points(li.stops.filter(F.col("reason") == "Traffic Stop"), li.geocodes, "address")
     per = (stops.filter(F.col("geoid").isNotNull()).select("geoid", "stop_id").join(links, "stop_id", "left")
            .groupBy("geoid").agg(F.count(F.lit(1)).alias("stops"), F.count_if(F.col("_a") == 1).alias("to_arrest"),
@@ -72,7 +71,7 @@ def tract_month_panel(spark: SparkSession, root: str) -> DataFrame:
         F.lit("stops").alias("source"),
         F.when(F.col("reason") == "Traffic Stop", "traffic_stops").otherwise("pedestrian_checks").alias("column"),
         F.col("response_time").alias("ts"), F.col("address").alias("location"))
-    arrests = prepare_arrests_from(src.arrest_charges, src.code_list("arrest_offense"), end=STUDY_END).select(
+    arrests = src.arrests.select(
         "arrest_id", F.col("arrest_date").alias("ts"), F.col("arrest_location").alias("location")).distinct()
     arrests = arrests.select(
         F.lit("arrests").alias("source"),

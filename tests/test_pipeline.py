@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators.checks import CheckFailed, check_columns
+from blotter.plans import prepared
 from blotter.plans.pipeline import run_pipeline
 from blotter.plans.prepare import prepare_arrests_from
+from blotter.plans.report import report_metrics
 from blotter.sources.ingest import ingest_raw_extracts
 from blotter.sources.schemas import RAW_EXTRACTS, TABLES
 from blotter.sources.tables import SchemaMismatch, Sources
@@ -42,6 +46,32 @@ def test_ingest_fails_on_missing_column_and_writes_nothing(spark, odd, tmp_path)
     assert not stage.exists()
 
 
+def test_truncated_extract_fails_and_writes_nothing(spark, odd, tmp_path):
+    shapes = {r["table_name"]: (r["row_count"], r["column_count"]) for r in ingest_raw_extracts(spark, odd).collect()}
+    folder = _copy_folder(odd, tmp_path / "raw")
+    path, stage = f"{folder}/jail_bookings.parquet", tmp_path / "stage"
+    assert ingest_raw_extracts(spark, folder, str(tmp_path / "whole"), expected=shapes).count() == len(RAW_EXTRACTS)
+    whole = pq.read_table(path)
+    pq.write_table(whole.slice(0, len(whole) - 1), path)
+    with pytest.raises(ValueError, match="jail_bookings"):
+        ingest_raw_extracts(spark, folder, str(stage), expected=shapes)
+    assert not stage.exists()
+
+
+def test_report_prepares_each_source_once(spark, odd, monkeypatch):
+    calls = Counter()
+
+    def counted(name):
+        job = getattr(prepared, name)
+        return lambda *args, **kwargs: calls.update([name]) or job(*args, **kwargs)
+
+    jobs = [name for name in vars(prepared) if name.startswith("prepare_") or name == "geocoded_arrests_from"]
+    for name in jobs:
+        monkeypatch.setattr(prepared, name, counted(name))
+    report_metrics(spark, odd)
+    assert len(jobs) == 6 and calls == dict.fromkeys(jobs, 1)
+
+
 def test_unknown_race_code_fails_preparation(spark, odd):
     src = Sources(spark, odd)
     # A made-up race code that no list holds.
