@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.session import fresh_subdir
+from blotter.session import settled
+
+__all__ = ["SPACES", "documents", "id_and_text", "settled"]
 
 #: White space as the operators understand it: space, tab, newline, vertical
 #: tab, form feed and carriage return.
@@ -21,14 +23,3 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """The two columns an operator works on, as ``doc_id`` and ``text`` (null text: empty)."""
     return docs.select(F.col(id_col).cast("long").alias("doc_id"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-
-
-def settled(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared scratch folder and read it back.
-
-    This cuts the lineage (a lost executor costs a reread, not a rerun), fixes
-    row order and lets several later steps use one computation.
-    """
-    path = fresh_subdir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import math
+import operator
 import random
 from collections import Counter
 from importlib import resources
@@ -20,6 +21,7 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.arrays import in_blocks, once, running
 from blotter.llm.common import documents, id_and_text, settled
 
 #: Kind, pattern, group that holds the secret, and its least length.
@@ -54,17 +56,16 @@ def found_spans(text: Column, pattern: str, group: int, least: int) -> Column:
     shorter than ``least`` are dropped.
     """
     regex = F.lit(pattern)
-    matches, between = F.regexp_extract_all(text, regex, F.lit(0)), F.split(text, pattern, -1)
-
-    def step(edges: Column, i: Column) -> Column:
-        start = F.element_at(edges, -1) + F.length(F.get(between, i))
-        return F.concat(edges, F.array(start, start + F.length(F.get(matches, i))))
-
-    edges = F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), F.array(F.lit(0)), step)
-    spans = F.transform(F.regexp_extract_all(text, regex, F.lit(group)), lambda value, i: F.struct(
-        F.get(edges, 2 * i + 1).alias("start"), F.get(edges, 2 * i + 2).alias("end"), value.alias("value")))
+    between = F.transform(F.split(text, pattern, -1), F.length)
+    matches = F.transform(F.regexp_extract_all(text, regex, F.lit(0)), F.length)
+    # Where each match ends: all lengths up to and including its own.
+    ends = running(F.zip_with(between, matches, lambda gap, size: gap + F.coalesce(size, F.lit(0))), operator.add)
+    values = F.arrays_zip(F.regexp_extract_all(text, regex, F.lit(group)).alias("value"), matches.alias("size"))
+    spans = F.filter(F.zip_with(values, ends, lambda v, end: F.struct(
+        (end - v["size"]).alias("start"), end.alias("end"), v["value"].alias("value"))),
+        lambda s: F.length(s["value"]) >= least)
     none = F.from_json(F.lit("[]"), "array<struct<start:int,end:int,value:string>>")
-    return F.coalesce(F.when(text.rlike(pattern), F.filter(spans, lambda s: F.length(s["value"]) >= least)), none)
+    return F.coalesce(F.when(text.rlike(pattern), spans), none)
 
 
 def pair_numbers(token: Column) -> Column:
@@ -142,6 +143,29 @@ def listed(*kinds: str) -> Column:
         ":", F.get(names, s["n"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def apart(tokens: str, base: Column) -> Column:
+    """The tokens that overlap no base span.
+
+    In order of their starts, a token overlaps an earlier span that ends after
+    the token starts, or a later one that starts before it ends.
+    """
+    def marked(spans: Column | str, is_token: bool) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(is_token).alias("is_token"),
+                                                     s["end"].alias("end"), s["value"].alias("value")))
+
+    def free(spans: Column) -> Column:
+        ends = running(F.transform(spans, lambda s: F.when(s["is_token"], 0).otherwise(s["end"])), F.greatest)
+        starts = F.reverse(running(F.reverse(F.transform(
+            spans, lambda s: F.when(s["is_token"], 2 ** 31 - 1).otherwise(s["start"]))), F.least))
+        both = F.zip_with(spans, F.arrays_zip(ends.alias("end"), starts.alias("start")), lambda s, near: F.struct(
+            s.alias("s"), ((near["end"] <= s["start"]) & (near["start"] >= s["end"])).alias("free")))
+        return F.transform(F.filter(both, lambda b: b["s"]["is_token"] & b["free"]), lambda b: F.struct(
+            b["s"]["start"].alias("start"), b["s"]["end"].alias("end"), b["s"]["value"].alias("value")))
+
+    merged = F.array_sort(F.concat(marked(base, False), marked(tokens, True)))
+    return F.when(F.size(tokens) == 0, F.col(tokens)).otherwise(once(merged, free))
+
+
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Spans of secrets per document: ``assign``, ``access``, ``hex`` and ``random``.
 
@@ -155,23 +179,30 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     for kind, pattern, group, least in BASE_PATTERNS),
         found_spans(F.col("text"), TOKEN, 0, 0).alias("tokens")), "scanned")
     ratios = train_models(scanned)
-    base = F.concat("assign", "access", "hex")
-    new = F.filter("tokens", lambda t: ~F.exists(
-        base, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])) & looks_random(t["value"], ratios))
+    new = F.filter(apart("tokens", F.concat("assign", "access", "hex")), lambda t: looks_random(t["value"], ratios))
     return scanned.select("doc_id", "assign", "access", "hex", new.alias("random"))
 
 
 def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     """The text with every span, or group of overlapping spans, replaced by the mask."""
-    def step(done: Column, span: Column) -> Column:
-        at, new = done["at"], span["start"] >= done["at"]
-        return F.struct(F.greatest(at, span["end"]).alias("at"), F.when(
-            new, F.concat(done["out"], text.substr(at + 1, span["start"] - at), F.lit(mask))).otherwise(
-            done["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(F.array_sort(spans), start, step, lambda done: F.concat(
-        done["out"], text.substr(done["at"] + 1, F.length(text))))
+    def cut(spans: Column) -> Column:
+        return once(running(F.transform(spans, lambda s: s["end"]), F.greatest), lambda reach: joined(
+            F.filter(F.transform(spans, lambda s, i: F.struct(
+                F.coalesce(F.get(reach, i - 1), F.lit(0)).alias("start"), s["start"].alias("end"))),
+                lambda kept: kept["start"] <= kept["end"]), F.element_at(reach, -1)))
+
+    def joined(kept: Column, tail: Column) -> Column:
+        # Finding a position in a long text takes time, so each block of pieces is cut from its own part.
+        def pieces(block: Column) -> Column:
+            start = F.get(block, F.lit(0))["start"]
+            part = text.substr(start + 1, F.element_at(block, -1)["end"] - start)
+            return once(F.struct(part.alias("text"), start.alias("start")), lambda p: F.array_join(F.transform(
+                block, lambda k: F.concat(p["text"].substr(k["start"] - p["start"] + 1, k["end"] - k["start"]),
+                                          F.lit(mask))), ""))
+
+        return F.concat(F.array_join(F.transform(once(kept, in_blocks), pieces), ""), text.substr(tail + 1, F.length(text)))
+
+    return F.when(F.size(spans) == 0, text).otherwise(once(F.array_sort(spans), cut))
 
 
 def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
