@@ -4,9 +4,11 @@ Every text becomes the sequence of its line hashes (lines without a word are
 skipped). A run is a few lines in a row, or fewer that hold many words: a long
 passage counts even if it is a single line. Of each run the smallest line hash
 is selected as fingerprint, so two texts that share a run are sure to share a
-fingerprint. Positions with a repeated fingerprint are joined, and the match is
-extended to the lines before and after it. Of equal runs the first one stays;
-lines that lie in a later one are deleted.
+fingerprint. Only the runs around repeated fingerprints are compared, each with
+the first one like it. A longer match is all the runs in it, so it needs no
+extension line by line, and a fingerprint that very many texts share never
+leads to pairs of texts. Of equal runs the first one stays; lines that lie in a
+later one are deleted.
 """
 
 from __future__ import annotations
