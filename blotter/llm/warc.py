@@ -88,23 +88,23 @@ def _record(fields: dict[str, object], block: bytes) -> str:
     return (VERSION + b"\r\n" + head + b"\r\n" + block).decode("utf-8")
 
 
-def page_records(page_id, url: str | None, html: str, first_id) -> Iterator[str]:
-    """The records of one page: a revisit of ``first_id``, or a response in segments."""
+def page_records(name: str, url: str | None, html: str, first: str) -> Iterator[str]:
+    """The records of one page: a revisit of the page named ``first``, or a response in segments."""
     payload = html.encode("utf-8")
-    name = {"WARC-Record-ID": f"<urn:page:{page_id}>", "WARC-Date": "1970-01-01T00:00:00Z",
+    head = {"WARC-Record-ID": f"<urn:page:{name}>", "WARC-Date": "1970-01-01T00:00:00Z",
             "WARC-Target-URI": "".join((url or "").splitlines()) or None,
             "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
             "Content-Type": "application/http; msgtype=response"}
-    if first_id != page_id:
-        yield _record({"WARC-Type": "revisit", **name, "WARC-Refers-To": f"<urn:page:{first_id}>"}, b"")
+    if first != name:
+        yield _record({"WARC-Type": "revisit", **head, "WARC-Refers-To": f"<urn:page:{first}>"}, b"")
         return
     block = _HTTP_HEAD + chunked(payload)
     segments = parts_of(block, SEGMENT_BYTES)
-    yield _record({"WARC-Type": "response", **name, "WARC-Segment-Number": 1 if len(segments) > 1 else None},
+    yield _record({"WARC-Type": "response", **head, "WARC-Segment-Number": 1 if len(segments) > 1 else None},
                   segments[0])
     for number, segment in enumerate(segments[1:], 2):
-        yield _record({"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{page_id}:{number}>",
-                       "WARC-Date": name["WARC-Date"], "WARC-Segment-Origin-ID": name["WARC-Record-ID"],
+        yield _record({"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{name}:{number}>",
+                       "WARC-Date": head["WARC-Date"], "WARC-Segment-Origin-ID": head["WARC-Record-ID"],
                        "WARC-Segment-Number": number,
                        "WARC-Segment-Total-Length": len(block) if number == len(segments) else None}, segment)
 
@@ -112,7 +112,7 @@ def page_records(page_id, url: str | None, html: str, first_id) -> Iterator[str]
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out, size = [], 0
-        for row in zip(*(batch.column(c) for c in ("page_id", "url", "html", "first_id"))):
+        for row in zip(*(batch.column(c) for c in ("name", "url", "html", "first"))):
             for record in page_records(*(v.as_py() for v in row)):
                 out.append(record)
                 size += len(record)
@@ -125,17 +125,21 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def write_archives(pages: DataFrame, path: str) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as WARC archives under ``path``.
 
-    Of pages with equal payloads the one with the smallest id is stored. A null
-    html is an empty payload.
+    Of pages with equal payloads the one with the smallest id (null last) is
+    stored; of its repeated rows, one is. A null html is an empty payload. A
+    record is named after the page and its row, so that no two share a name.
     """
+    number = F.monotonically_increasing_id()
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
-                        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
+                        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"), number.alias("row"))
+    rows = rows.withColumn("name", F.concat(F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(":"), "row"))
     digest = F.sha1(F.encode("html", "utf-8"))
     first = settled(rows.where(F.octet_length("html") >= SMALLEST_REVISIT).groupBy(digest.alias("digest"))
-                        .agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
-                        .where("copies > 1"), "first-pages")
+                        .agg(F.min(F.struct(F.col("page_id").isNull().alias("no_id"), "page_id", "row", "name")).alias("first"),
+                             F.count(F.lit(1)).alias("copies"))
+                        .where("copies > 1").select("digest", F.col("first.name").alias("first")), "first-pages")
     (rows.withColumn("digest", digest).join(first, "digest", "left")
-         .withColumn("first_id", F.coalesce("first_id", "page_id"))
+         .withColumn("first", F.coalesce("first", "name"))
          .mapInArrow(_records, "value string")
          .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path))
 
@@ -215,22 +219,21 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per page: ``page_id``, ``payload_bytes``, ``payload_digest``,
     ``record_type`` and, for revisits, ``refers_to``. A revisit shows the length
-    of the payload it refers to. Repeated rows of a page that needs several
-    segments are read back as one.
+    of the payload it refers to. Repeated rows are revisits of the first of them.
     """
     path = fresh_subdir(spark, "archives")
     write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
 
     def page(column: str):
-        return F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).try_cast("long")
+        return F.regexp_extract(column, r"<urn:page:(-?\d+):", 1).try_cast("long").alias(column)
 
     rows = settled(with_payloads(reassembled(read_records(spark, path))).select(
-        page("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        "record_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.coalesce("digest", F.regexp_replace("payload_digest", "^sha1:", "")).alias("payload_digest"),
-        "record_type", page("refers_to").alias("refers_to")), "archived")
-    stored = settled(rows.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"))
-                         .agg(F.max("payload_bytes").alias("stored_bytes")), "stored")
+        "record_type", "refers_to"), "archived")
+    stored = settled(rows.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"),
+                                                                   F.col("payload_bytes").alias("stored_bytes")), "stored")
     revisits = rows.where("record_type = 'revisit'").join(stored, "refers_to", "left")
-    names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    return rows.where("record_type = 'response'").select(*names).unionByName(
-        revisits.withColumn("payload_bytes", F.col("stored_bytes")).select(*names))
+    both = rows.where("record_type = 'response'").unionByName(
+        revisits.withColumn("payload_bytes", F.col("stored_bytes")).drop("stored_bytes"))
+    return both.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to"))
