@@ -1,13 +1,14 @@
 """From raw documents to packed training sequences.
 
 Each stage gets what the stage before it kept. The first four return documents
-with the columns they came with; the last one returns the packing.
+with the columns they came with; the last one returns the packing. In every
+stage a null text counts as empty, rows without an id are never dropped, rows
+that share an id stay or go together, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.llm.common import documents, settled
 from blotter.llm.line_dedup import remove_repeated_runs
@@ -25,7 +26,7 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects. Null and empty texts are scored as texts without words."""
     scores = score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return without(docs, scores.where("predicted = 0"))
 
@@ -36,17 +37,17 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates; null and empty texts form a group."""
     return without(docs, near_duplicates(docs).where("doc_id <> component_id"))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask secrets in the texts."""
+    """Mask secrets in the texts; rows without an id stay as they are."""
     return mask_secrets(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into training sequences."""
+    """Pack the documents into training sequences; an empty one takes up the place of its end mark."""
     return pack(docs, tokenizer_definition(TOKENIZER))
 
 
