@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from blotter.functions.numeric import safe_div
 from blotter.functions.temporal import month_start
+from blotter.operators.logistic import logistic_regression
 from blotter.operators.rates import attach_scalars
-from blotter.plans.linkage import LinkInputs, all_links
+from blotter.plans.linkage import LinkInputs, all_links, arrest_links
+from blotter.plans.population import tract_dimension
 from blotter.plans.prepare import JAIL_ADDRESS, attach_points
 from blotter.plans.prepared import Prepared
 
@@ -34,6 +36,21 @@ def stop_outcomes_by_tract(spark: SparkSession, root: str) -> DataFrame:
         safe_div("to_citation", "stops").alias("citation_share"), safe_div("to_either", "stops").alias("either_share"))
 
 
+def stop_arrest_model(spark: SparkSession, root: str) -> DataFrame:
+    """Which stops end in an arrest: a logistic regression over the stops in
+    in-city tracts that tells apart the effects of the tract's non-White share,
+    of its poverty and of the kind of stop (pedestrian check or traffic stop)."""
+    li = LinkInputs(spark, root)
+    arrested = arrest_links(li).select("stop_id", F.lit(1).alias("_arrest")).distinct()
+    stops = attach_points(li.stops, li.geocodes, "address").select(
+        "stop_id", "geoid", (F.col("reason") == "Pedestrian Check").cast("int").alias("pedestrian"))
+    rows = (stops.join(tract_dimension(spark, li.src).select("geoid", "non_white", "poverty"), "geoid")
+            .join(arrested, "stop_id", "left").withColumn("arrest", F.coalesce("_arrest", F.lit(0))))
+    model = logistic_regression(rows, "arrest", ["pedestrian", "non_white", "poverty"])
+    return model.select("term", "coefficient", "std_error", F.exp("coefficient").alias("odds_ratio"),
+                        F.col("n").alias("stops"), F.col("hits").alias("with_arrest"))
+
+
 #: Columns of the monthly panel, by the source that records them.
 PANEL = {"stops": ("traffic_stops", "pedestrian_checks"), "arrests": ("arrests",), "encounters": ("encounters",)}
 
