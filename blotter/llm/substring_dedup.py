@@ -219,6 +219,7 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Removed bytes and a digest of what remains, for the whole documents table."""
+    """Removed bytes, with a digest and the length of what remains, for the whole documents table."""
     return remove_repeated_substrings(documents(spark, data_dir)).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.octet_length("kept").cast("long").alias("n_kept"))
