@@ -69,9 +69,6 @@ def test_stop_model_solves_the_score_equations(spark, request, folder):
     assert list(got) == ["intercept", "pedestrian", "non_white", "poverty"]
     assert {(r["stops"], r["with_arrest"]) for r in got.values()} == {(len(y), sum(y))}
     x, y = np.array(x), np.array(y, dtype=float)
-    if got["intercept"]["coefficient"] is None:
-        assert folder == "odd"
-        return
     # At the maximum the residuals are orthogonal to every predictor.
     p = 1 / (1 + np.exp(-x @ [r["coefficient"] for r in got.values()]))
     assert x.T @ (y - p) == pytest.approx(np.zeros(4), abs=1e-6)
