@@ -23,7 +23,8 @@ from blotter.functions.geo import EARTH_RADIUS_M, haversine_m, metres_to_lat_deg
 from blotter.functions.temporal import epoch_micros, minutes_between, nearest_day
 
 
-def _grid(radius_m: float, max_abs_lat: float) -> tuple[float, float]:
+def grid(radius_m: float, max_abs_lat: float) -> tuple[float, float]:
+    """Degrees of latitude and of longitude that a radius spans at most."""
     lat_deg = metres_to_lat_degrees(radius_m) * 1.001
     lon_deg = lat_deg / math.cos(math.radians(max_abs_lat))
     return lat_deg, lon_deg
@@ -33,6 +34,17 @@ def _cell(col: Column, size: float) -> Column:
     return F.floor(col / F.lit(size)).cast("long")
 
 
+def block_of(col: str, reach: float) -> Column:
+    """Number of the block, four times ``reach`` wide, that holds ``col``."""
+    return _cell(F.col(col), 4 * reach)
+
+
+def blocks_touched(col: str, reach: float) -> Column:
+    """One row for every block that holds a value within ``reach`` of ``col``:
+    one or two, fewer on average than with narrow cells."""
+    return F.explode(F.sequence(_cell(F.col(col) - reach, 4 * reach), _cell(F.col(col) + reach, 4 * reach)))
+
+
 def latitude_bound(points: DataFrame, lat: str = "lat", ceiling: float = 89.0) -> float:
     """Largest absolute latitude in ``points`` rounded up to the next whole
     degree plus one (one small aggregate; pass a table of distinct places such
@@ -61,7 +73,7 @@ def space_time_candidates(events: DataFrame, stops: DataFrame, *, window_minutes
     ``dist_m``.
     """
     width_us = int(window_minutes * 60_000_000)
-    lat_deg, lon_deg = _grid(radius_m, max_abs_lat)
+    lat_deg, lon_deg = grid(radius_m, max_abs_lat)
     s = (stops
          .withColumn("s_lat", _guard_lat(F.col("s_lat"), max_abs_lat))
          .withColumn("_tb", F.floor(epoch_micros("s_ts") / F.lit(width_us)).cast("long"))
@@ -142,7 +154,7 @@ def points_within(a: DataFrame, b: DataFrame, radius_m: float, *, a_cols=("e_lat
     the 3 x 3 neighbouring cells), then the exact distance test.
     """
     (alat, along), (blat, blong) = a_cols, b_cols
-    lat_deg, lon_deg = _grid(radius_m, max_abs_lat)
+    lat_deg, lon_deg = grid(radius_m, max_abs_lat)
     bb = (b.select(blat, blong).distinct()
            .withColumn(blat, _guard_lat(F.col(blat), max_abs_lat))
            .withColumn("_la", _cell(F.col(blat), lat_deg)).withColumn("_lo", _cell(F.col(blong), lon_deg)))
@@ -158,6 +170,35 @@ def points_within(a: DataFrame, b: DataFrame, radius_m: float, *, a_cols=("e_lat
     return pairs.filter(F.col("dist_m") < radius_m)
 
 
+def places_in_reach(events: DataFrame, stops: DataFrame, slot_us: int, radius_m: float,
+                    max_abs_lat: float) -> DataFrame:
+    """``events`` with every place within ``radius_m`` that has a stop on the same
+    rounded day and in the event's time slot or the one before: ``s_lat``,
+    ``s_long``, ``_day`` and ``_slot`` of those stops, and ``dist_m``.
+
+    ``stops`` has ``s_lat, s_long, _day, _slot``. Places nearby without a stop
+    at the time are never formed. The number of rows thus depends on how much
+    happens near an event at its time, not on how many places the city has.
+    One equi-join on time slot and block, then the exact distance test.
+    """
+    lat_deg, lon_deg = grid(radius_m, max_abs_lat)
+    places = (stops.select("s_lat", "s_long", "_day", "_slot").distinct()
+              .withColumn("s_lat", _guard_lat(F.col("s_lat"), max_abs_lat))
+              .withColumn("_at", F.explode(F.array(F.col("_slot"), F.col("_slot") + 1)))
+              .withColumn("_la", blocks_touched("s_lat", lat_deg)).withColumn("_lo", blocks_touched("s_long", lon_deg)))
+    e = (events
+         .withColumn("e_lat", _guard_lat(F.col("e_lat"), max_abs_lat))
+         .withColumn("_day", nearest_day("e_ts")).withColumn("_at", _time_slot("e_ts", slot_us))
+         .withColumn("_la", block_of("e_lat", lat_deg)).withColumn("_lo", block_of("e_long", lon_deg)))
+    found = e.join(places, ["_day", "_at", "_la", "_lo"], "inner").drop("_at", "_la", "_lo")
+    found = found.withColumn("dist_m", haversine_m("s_long", "s_lat", "e_long", "e_lat", EARTH_RADIUS_M))
+    return found.filter(F.col("dist_m") < radius_m)
+
+
+def _time_slot(ts: str, slot_us: int) -> Column:
+    return F.floor(epoch_micros(ts) / F.lit(slot_us)).cast("long")
+
+
 def earliest_stop_per_point(events: DataFrame, stops: DataFrame, *, window_minutes: float = 60.0,
                             radius_m: float = 152.4, tie_cols=("s_row_no", "stop_id"),
                             max_abs_lat: float = 80.0) -> DataFrame:
@@ -175,31 +216,28 @@ def earliest_stop_per_point(events: DataFrame, stops: DataFrame, *, window_minut
     Stops at one point and time are first reduced to one. The lookup is an
     as-of search within (point, window-wide time slot, rounded day), so a busy
     place is spread over as many tasks as it has busy slots. An event's window
-    touches two slots; a probe at ``event time - window`` goes to both, and a
-    running ``last(ignorenulls)`` over descending time hands it the first stop
-    at or after it. An event can thus get one stop per point from each slot,
-    of which the earlier one is the answer. Output columns are those of
-    :func:`space_time_candidates`.
+    touches two slots; a probe at ``event time - window`` goes to each that has
+    a stop at the point, and a running ``last(ignorenulls)`` over descending
+    time hands it the first stop at or after it. An event can thus get one stop
+    per point from each slot, of which the earlier one is the answer. Output
+    columns are those of :func:`space_time_candidates`.
     """
-    near = points_within(events, stops, radius_m, max_abs_lat=max_abs_lat)
+    width_us = int(window_minutes * 60_000_000)
     first = F.min(F.struct(*tie_cols, F.struct(*stops.columns).alias("_row"))).alias("_first")
+    slotted = stops.select("*", nearest_day("s_ts").alias("_day"), _time_slot("s_ts", width_us).alias("_slot"))
+    probes = places_in_reach(events, slotted, width_us, radius_m, max_abs_lat)
     stops = stops.groupBy("s_lat", "s_long", "s_ts").agg(first).select("_first._row.*")
-    probes = events.join(near, ["e_lat", "e_long"], "inner")
     event_struct = F.struct(*[F.col(c) for c in events.columns], F.col("dist_m"))
     stop_struct = F.struct(*[F.col(c) for c in stops.columns])
     stop_type = stops.select(stop_struct.alias("_s")).schema["_s"].dataType
     event_type = probes.select(event_struct.alias("_e")).schema["_e"].dataType
-    width_us = int(window_minutes * 60_000_000)
-    slot = F.floor(epoch_micros("e_ts") / F.lit(width_us)).cast("long")
     probe_rows = probes.select(
-        F.col("s_lat").alias("_plat"), F.col("s_long").alias("_plong"), nearest_day("e_ts").alias("_day"),
-        F.explode(F.array(slot - 1, slot)).alias("_slot"),
+        F.col("s_lat").alias("_plat"), F.col("s_long").alias("_plong"), "_day", "_slot",
         F.timestamp_add("MICROSECOND", F.lit(-width_us), F.col("e_ts")).alias("_t"), F.lit(0).alias("_kind"),
         event_struct.alias("_event"), F.lit(None).cast(stop_type).alias("_stop"))
     stop_rows = stops.select(
         F.col("s_lat").alias("_plat"), F.col("s_long").alias("_plong"), nearest_day("s_ts").alias("_day"),
-        F.floor(epoch_micros("s_ts") / F.lit(width_us)).cast("long").alias("_slot"),
-        F.col("s_ts").alias("_t"), F.lit(1).alias("_kind"),
+        _time_slot("s_ts", width_us).alias("_slot"), F.col("s_ts").alias("_t"), F.lit(1).alias("_kind"),
         F.lit(None).cast(event_type).alias("_event"), stop_struct.alias("_stop"))
     # Descending time, stops before probes at equal times (the window start is
     # inclusive), so that the running last non-null stop is the earliest one

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.numeric import per_capita, round_half_even, safe_div
@@ -75,10 +75,10 @@ def chance_links(spark: SparkSession, root: str) -> DataFrame:
         F.lit("arrests"), "arrests", F.lit("citations"), "citations")).alias("dataset", "events")).withColumn(
         "weeks", F.explode(F.sequence(F.lit(-MOVED_WEEKS), F.lit(MOVED_WEEKS))))
     out = spine.join(linked, ["dataset", "weeks"], "left").withColumn("linked", F.coalesce("linked", F.lit(0)))
-    chance = out.groupBy("dataset").agg(safe_div(
-        F.avg(F.when(F.col("weeks") != 0, F.col("linked"))), F.max(F.when(F.col("weeks") == 0, F.col("linked")))).alias("chance_share"))
-    return out.join(chance, "dataset").select("dataset", "weeks", "events", "linked",
-                                              safe_div("linked", "events").alias("share"), "chance_share")
+    cases = Window.partitionBy("dataset")
+    return out.select("dataset", "weeks", "events", "linked", safe_div("linked", "events").alias("share"), safe_div(
+        F.avg(F.when(F.col("weeks") != 0, F.col("linked"))).over(cases),
+        F.max(F.when(F.col("weeks") == 0, F.col("linked"))).over(cases)).alias("chance_share"))
 
 
 def _sunday(day: Column, month: int, n: int) -> Column:

@@ -50,3 +50,20 @@ def assert_same_rows(df, sql: str, folder: str) -> None:
     assert len(got) == len(want)
     different = [(a, b) for a, b in zip(got, want) if not all(map(_same, a, b))]
     assert not different
+
+
+def most_rows(df) -> int:
+    """The most rows that any step of ``df`` puts out when it runs."""
+    df.collect()
+    found, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        metric = node.metrics().get("numOutputRows")
+        found = max(found, metric.get().value() if metric.isDefined() else 0)
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return found

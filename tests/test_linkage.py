@@ -16,7 +16,7 @@ from blotter.plans.linkage import STOP_ARREST_PAIRS_SQL, resolve_links
 from blotter.plans.prepare import prepare_arrests_from
 from blotter.sources.tables import Sources
 
-from helpers import duckdb_over, normalised
+from helpers import duckdb_over, most_rows, normalised
 
 RACE = {"A": "Asian", "B": "Black", "I": "Native American", "H": "Latino/Hispanic", "U": "Unknown", "W": "White"}
 SEX = {"F": "Female", "M": "Male", "U": "Unknown"}
@@ -229,3 +229,16 @@ def test_citation_links_equal_brute_force(spark, sf001):
     got = linkage.link_stops_citations(spark, sf001)
     assert normalised(got.collect()) == normalised(want)
     assert len(want) > 0
+
+
+def test_places_nearby_without_a_stop_at_the_time_cost_nothing(spark):
+    """200 places within a few metres, each with one stop and one event on a day of its own."""
+    start = dt.datetime(2016, 1, 1, 9)
+    at = [(i, start + dt.timedelta(days=i), 36 + i * 1e-6, -96.0) for i in range(200)]
+    s = spark.createDataFrame([(f"s{i}", t, y, x, None, i) for i, t, y, x in at],
+                              "stop_id string, s_ts timestamp_ntz, s_lat double, s_long double, s_arc string, s_row_no long")
+    e = spark.createDataFrame([(f"e{i}", t + dt.timedelta(minutes=30), y, x, None) for i, t, y, x in at],
+                              "event_id string, e_ts timestamp_ntz, e_lat double, e_long double, e_arc string")
+    pairs = linkage.best_stop_candidates(e, s)
+    assert {(r.event_id, r.stop_id) for r in pairs.collect()} == {(f"e{i}", f"s{i}") for i in range(200)}
+    assert most_rows(pairs) <= 200 * 18
