@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators import clusters
 from blotter.operators.clusters import density_clusters
 from blotter.plans.bursts import located_stops, stop_bursts
 from blotter.plans.prepared import Prepared
@@ -75,3 +76,21 @@ def test_no_events_give_no_clusters(spark):
     df = spark.range(0).select("id", F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(1.0).alias("lat"),
                                F.lit(1.0).alias("long"))
     assert density_clusters(df, radius_m=100, span_hours=1, min_others=2).count() == 0
+
+
+def test_places_nearby_without_events_at_the_time_cost_nothing(spark, monkeypatch):
+    """200 places within a few metres, each with three events in days of its own."""
+    written, settled = [], clusters.settled
+
+    def counted(df, name):
+        out = settled(df, name)
+        written.append(out.count())
+        return out
+
+    monkeypatch.setattr(clusters, "settled", counted)
+    start = dt.datetime(2016, 1, 1)
+    rows = [(3 * i + j, start + dt.timedelta(days=4 * i, hours=j), 36 + i * 1e-6, -96.0) for i in range(200) for j in range(3)]
+    df = spark.createDataFrame(rows, "id long, ts timestamp_ntz, lat double, long double")
+    got = density_clusters(df, radius_m=402.4, span_hours=24, min_others=2)
+    assert {r.id: r.cluster for r in got.collect()} == {i: i - i % 3 for i in range(600)}
+    assert max(written) <= 600
