@@ -1,6 +1,6 @@
-"""Record linkage without shared identifiers: space-time candidate joins, an
-as-of search for the earliest stop per nearby place, best-match selection and
-a street-similarity gate.
+"""Record linkage without shared identifiers: space-time candidate joins, a
+search for the earliest stop per nearby place, best-match selection and a
+street-similarity gate.
 
 A pure range condition on time and distance would plan as a nested-loop
 join. Instead both sides get equi-join keys: a time bucket one window wide and
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import EARTH_RADIUS_M, haversine_m, metres_to_lat_degrees
@@ -34,15 +34,15 @@ def _cell(col: Column, size: float) -> Column:
     return F.floor(col / F.lit(size)).cast("long")
 
 
-def block_of(col: str, reach: float) -> Column:
-    """Number of the block, four times ``reach`` wide, that holds ``col``."""
-    return _cell(F.col(col), 4 * reach)
+def block_of(col: str, reach: float, width: int = 4) -> Column:
+    """Number of the block, ``width`` times ``reach`` wide, that holds ``col``."""
+    return _cell(F.col(col), width * reach)
 
 
-def blocks_touched(col: str, reach: float) -> Column:
+def blocks_touched(col: str, reach: float, width: int = 4) -> Column:
     """One row for every block that holds a value within ``reach`` of ``col``:
-    one or two, fewer on average than with narrow cells."""
-    return F.explode(F.sequence(_cell(F.col(col) - reach, 4 * reach), _cell(F.col(col) + reach, 4 * reach)))
+    one or two, fewer on average the wider the blocks are."""
+    return F.explode(F.sequence(_cell(F.col(col) - reach, width * reach), _cell(F.col(col) + reach, width * reach)))
 
 
 def latitude_bound(points: DataFrame, lat: str = "lat", ceiling: float = 89.0) -> float:
@@ -170,33 +170,31 @@ def points_within(a: DataFrame, b: DataFrame, radius_m: float, *, a_cols=("e_lat
     return pairs.filter(F.col("dist_m") < radius_m)
 
 
-def places_in_reach(events: DataFrame, stops: DataFrame, slot_us: int, radius_m: float,
-                    max_abs_lat: float) -> DataFrame:
-    """``events`` with every place within ``radius_m`` that has a stop on the same
-    rounded day and in the event's time slot or the one before: ``s_lat``,
-    ``s_long``, ``_day`` and ``_slot`` of those stops, and ``dist_m``.
+#: Size of the blocks in which stops and events meet, in windows and in radii.
+#: In larger blocks fewer stops are copied to a neighbour, but more pairs are tested.
+BLOCK_WINDOWS, BLOCK_RADII = 4, 8
 
-    ``stops`` has ``s_lat, s_long, _day, _slot``. Places nearby without a stop
-    at the time are never formed. The number of rows thus depends on how much
-    happens near an event at its time, not on how many places the city has.
-    One equi-join on time slot and block, then the exact distance test.
-    """
-    lat_deg, lon_deg = grid(radius_m, max_abs_lat)
-    places = (stops.select("s_lat", "s_long", "_day", "_slot").distinct()
-              .withColumn("s_lat", _guard_lat(F.col("s_lat"), max_abs_lat))
-              .withColumn("_at", F.explode(F.array(F.col("_slot"), F.col("_slot") + 1)))
-              .withColumn("_la", blocks_touched("s_lat", lat_deg)).withColumn("_lo", blocks_touched("s_long", lon_deg)))
-    e = (events
-         .withColumn("e_lat", _guard_lat(F.col("e_lat"), max_abs_lat))
-         .withColumn("_day", nearest_day("e_ts")).withColumn("_at", _time_slot("e_ts", slot_us))
-         .withColumn("_la", block_of("e_lat", lat_deg)).withColumn("_lo", block_of("e_long", lon_deg)))
-    found = e.join(places, ["_day", "_at", "_la", "_lo"], "inner").drop("_at", "_la", "_lo")
-    found = found.withColumn("dist_m", haversine_m("s_long", "s_lat", "e_long", "e_lat", EARTH_RADIUS_M))
-    return found.filter(F.col("dist_m") < radius_m)
 
+def stops_by_place(stops: DataFrame, width_us: int, lat_deg: float, lon_deg: float, tie_cols) -> DataFrame:
+    """Every place with the ``_stops`` that events of one block can follow.
 
-def _time_slot(ts: str, slot_us: int) -> Column:
-    return F.floor(epoch_micros(ts) / F.lit(slot_us)).cast("long")
+    One row per block (``_day, _t, _la, _lo``) and place (``s_lat, s_long``). Of
+    stops at one place and time only the one with the smallest ``tie_cols`` is
+    kept, so a row holds at most one stop for each time in the block.
+    """
+    keys = ["_day", "_t", "_la", "_lo"]
+    block_us = F.lit(BLOCK_WINDOWS * width_us)
+    us = epoch_micros("s_ts")
+    place = ["s_lat", "s_long"]
+    row = F.struct(*tie_cols, *[c for c in stops.columns if c not in (*place, "s_ts", *tie_cols)])
+    copies = (stops.select(*place, "s_ts", row.alias("_row"), nearest_day("s_ts").alias("_day"),
+                           F.explode(F.sequence(F.floor(us / block_us), F.floor((us + width_us) / block_us))).alias("_t"))
+              .withColumn("_la", blocks_touched("s_lat", lat_deg, BLOCK_RADII))
+              .withColumn("_lo", blocks_touched("s_long", lon_deg, BLOCK_RADII)))
+    # Both groupings and the join with the events work on this one shuffle.
+    copies = copies.repartition(*keys)
+    first = copies.groupBy(*keys, *place, "s_ts").agg(F.min("_row").alias("_row"))
+    return first.groupBy(*keys, *place).agg(F.collect_list(F.struct("s_ts", "_row")).alias("_stops"))
 
 
 def earliest_stop_per_point(events: DataFrame, stops: DataFrame, *, window_minutes: float = 60.0,
@@ -213,40 +211,31 @@ def earliest_stop_per_point(events: DataFrame, stops: DataFrame, *, window_minut
     best-match over all pairs, without forming all pairs when one place holds
     many stops and many events.
 
-    Stops at one point and time are first reduced to one. The lookup is an
-    as-of search within (point, window-wide time slot, rounded day), so a busy
-    place is spread over as many tasks as it has busy slots. An event's window
-    touches two slots; a probe at ``event time - window`` goes to each that has
-    a stop at the point, and a running ``last(ignorenulls)`` over descending
-    time hands it the first stop at or after it. An event can thus get one stop
-    per point from each slot, of which the earlier one is the answer. Output
-    columns are those of :func:`space_time_candidates`.
+    Stops and events are shuffled once each, to blocks of time and space. A stop
+    near the edge of its block is copied to the next one, so an event finds all
+    its stops in its own block. It is compared with the places there that have a
+    stop at about its time, and only at those within reach with single stops.
+    Output columns are those of :func:`space_time_candidates`.
     """
     width_us = int(window_minutes * 60_000_000)
-    first = F.min(F.struct(*tie_cols, F.struct(*stops.columns).alias("_row"))).alias("_first")
-    slotted = stops.select("*", nearest_day("s_ts").alias("_day"), _time_slot("s_ts", width_us).alias("_slot"))
-    probes = places_in_reach(events, slotted, width_us, radius_m, max_abs_lat)
-    stops = stops.groupBy("s_lat", "s_long", "s_ts").agg(first).select("_first._row.*")
-    event_struct = F.struct(*[F.col(c) for c in events.columns], F.col("dist_m"))
-    stop_struct = F.struct(*[F.col(c) for c in stops.columns])
-    stop_type = stops.select(stop_struct.alias("_s")).schema["_s"].dataType
-    event_type = probes.select(event_struct.alias("_e")).schema["_e"].dataType
-    probe_rows = probes.select(
-        F.col("s_lat").alias("_plat"), F.col("s_long").alias("_plong"), "_day", "_slot",
-        F.timestamp_add("MICROSECOND", F.lit(-width_us), F.col("e_ts")).alias("_t"), F.lit(0).alias("_kind"),
-        event_struct.alias("_event"), F.lit(None).cast(stop_type).alias("_stop"))
-    stop_rows = stops.select(
-        F.col("s_lat").alias("_plat"), F.col("s_long").alias("_plong"), nearest_day("s_ts").alias("_day"),
-        _time_slot("s_ts", width_us).alias("_slot"), F.col("s_ts").alias("_t"), F.lit(1).alias("_kind"),
-        F.lit(None).cast(event_type).alias("_event"), stop_struct.alias("_stop"))
-    # Descending time, stops before probes at equal times (the window start is
-    # inclusive), so that the running last non-null stop is the earliest one
-    # at or after the probe.
-    w = (Window.partitionBy("_plat", "_plong", "_slot", "_day").orderBy(F.col("_t").desc(), F.col("_kind").desc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    found = (probe_rows.unionByName(stop_rows)
-             .withColumn("_next", F.last("_stop", ignorenulls=True).over(w))
-             .filter((F.col("_kind") == 0) & F.col("_next").isNotNull()))
-    pairs = found.select("_event.*", "_next.*")
-    pairs = pairs.withColumn("minutes_before", minutes_between("s_ts", "e_ts"))
-    return pairs.filter((F.col("minutes_before") > 0) & (F.col("minutes_before") <= window_minutes))
+    lat_deg, lon_deg = grid(radius_m, max_abs_lat)
+    places = stops_by_place(stops.withColumn("s_lat", _guard_lat(F.col("s_lat"), max_abs_lat)), width_us, lat_deg,
+                            lon_deg, tie_cols)
+    e = (events
+         .withColumn("e_lat", _guard_lat(F.col("e_lat"), max_abs_lat)).withColumn("_day", nearest_day("e_ts"))
+         .withColumn("_t", F.floor(epoch_micros("e_ts") / F.lit(BLOCK_WINDOWS * width_us)))
+         .withColumn("_la", block_of("e_lat", lat_deg, BLOCK_RADII))
+         .withColumn("_lo", block_of("e_long", lon_deg, BLOCK_RADII)))
+    near = e.join(places, ["_day", "_t", "_la", "_lo"])
+    # The two differences are cheap and spare most pairs the exact distance.
+    near = near.filter((F.abs(F.col("s_lat") - F.col("e_lat")) <= lat_deg)
+                       & (F.abs(F.col("s_long") - F.col("e_long")) <= lon_deg))
+    near = near.withColumn("dist_m", haversine_m("s_long", "s_lat", "e_long", "e_lat", EARTH_RADIUS_M))
+    opens = F.timestamp_add("MICROSECOND", F.lit(-width_us), F.col("e_ts"))
+    in_window = F.filter("_stops", lambda s: (s["s_ts"] >= F.col("_opens")) & (s["s_ts"] < F.col("e_ts")))
+    found = (near.filter(F.col("dist_m") < radius_m).withColumn("_opens", opens)
+             .withColumn("_first", F.array_min(in_window)).filter(F.col("_first").isNotNull()))
+    stop = {c: F.col(c) if c in ("s_lat", "s_long") else F.col("_first.s_ts" if c == "s_ts" else f"_first._row.{c}")
+            for c in stops.columns}
+    return found.select(*events.columns, "dist_m", *[col.alias(c) for c, col in stop.items()],
+                        minutes_between("_first.s_ts", "e_ts").alias("minutes_before"))

@@ -242,3 +242,30 @@ def test_places_nearby_without_a_stop_at_the_time_cost_nothing(spark):
     pairs = linkage.best_stop_candidates(e, s)
     assert {(r.event_id, r.stop_id) for r in pairs.collect()} == {(f"e{i}", f"s{i}") for i in range(200)}
     assert most_rows(pairs) <= 200 * 18
+
+
+def test_search_shuffles_stops_and_events_once_each(spark):
+    s = spark.createDataFrame([("s", _ts(0), 36.0, -96.0, "A ST", 1)],
+                              "stop_id string, s_ts timestamp_ntz, s_lat double, s_long double, s_arc string, s_row_no long")
+    e = spark.createDataFrame([("e", _ts(30), 36.0, -96.0, "A ST")],
+                              "event_id string, e_ts timestamp_ntz, e_lat double, e_long double, e_arc string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        pairs = linkage.best_stop_candidates(e, s)
+        assert pairs._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
+        assert [r.stop_id for r in pairs.collect()] == ["s"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_stop_in_the_next_block_is_found(spark):
+    """Stops and events on both sides of many block edges, in time and in space."""
+    at = [(i, _ts(30 * i), 36 + i * 0.0007, -96 + i * 0.0007) for i in range(60)]
+    s = spark.createDataFrame([(f"s{i}", t, y, x, None, i) for i, t, y, x in at],
+                              "stop_id string, s_ts timestamp_ntz, s_lat double, s_long double, s_arc string, s_row_no long")
+    e = spark.createDataFrame([(f"e{i}", t, y, x, None) for i, t, y, x in at],
+                              "event_id string, e_ts timestamp_ntz, e_lat double, e_long double, e_arc string")
+    want = {(r.event_id, r.stop_id) for r in space_time_candidates(e, s).collect()}
+    assert {(r.event_id, r.stop_id) for r in linkage.best_stop_candidates(e, s).collect()} == want
+    assert len(want) > 50
