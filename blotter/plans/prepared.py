@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans.prepare import (arrest_events, geocoded_arrests_from, prepare_arrests_from, prepare_bookings_from,
-                                   prepare_citations_from, prepare_force_from, prepare_stops_from, site_point)
+                                   prepare_citations_from, prepare_force_from, prepare_stops_from, site_point,
+                                   stop_records)
 from blotter.session import settled
 from blotter.sources.tables import Sources
 
@@ -41,6 +42,11 @@ class Prepared(Sources):
     def stops(self) -> DataFrame:
         return self._once("stops", lambda: prepare_stops_from(self.dispatch_calls))
 
+    @property
+    def stop_records(self) -> DataFrame:
+        """The same with exact repeats, for jobs whose result doesn't depend on them."""
+        return stop_records(self.dispatch_calls)
+
     @property
     def arrests(self) -> DataFrame:
         """Arrest charges of the study period."""

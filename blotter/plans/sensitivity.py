@@ -12,7 +12,7 @@ from blotter.functions.numeric import per_capita, round_half_even, safe_div
 from blotter.operators.rates import attach_scalars
 from blotter.plans.arrests import ARREST_YEARS, ArrestInputs
 from blotter.plans.citations import fold_race
-from blotter.plans.linkage import LinkInputs, best_stop_candidates, resolve_links
+from blotter.plans.linkage import LinkInputs, resolve_links
 from blotter.plans.prepared import Prepared
 
 #: Weeks by which events are moved to see how many links are coincidence.
@@ -68,7 +68,7 @@ def chance_links(spark: SparkSession, root: str) -> DataFrame:
     # All cases are searched at once, each moved event as one of its own.
     moved = moved.select(F.struct("event_id.dataset", "event_id.id", "weeks").alias("event_id"),
                          (F.col("e_ts") + F.make_dt_interval(days=F.col("weeks") * 7)).alias("e_ts"), "e_lat", "e_long", "e_arc")
-    links = resolve_links(best_stop_candidates(moved, li.stop_points(), li.lat_bound))
+    links = resolve_links(li.best_stop_candidates(moved))
     linked = links.groupBy("event_id.dataset", "event_id.weeks").agg(F.count(F.lit(1)).alias("linked"))
     totals = events.agg(*[F.count_if(F.col("event.dataset") == d).alias(d) for d in ("arrests", "citations")])
     spine = totals.select(F.explode(F.create_map(
