@@ -224,8 +224,10 @@ def earliest_stop_per_point(events: DataFrame, stops: DataFrame, *, window_minut
     e = (events
          .withColumn("e_lat", _guard_lat(F.col("e_lat"), max_abs_lat)).withColumn("_day", nearest_day("e_ts"))
          .withColumn("_t", F.floor(epoch_micros("e_ts") / F.lit(BLOCK_WINDOWS * width_us)))
-         .withColumn("_la", block_of("e_lat", lat_deg, BLOCK_RADII))
-         .withColumn("_lo", block_of("e_long", lon_deg, BLOCK_RADII)))
+         # Keys that can't be null put no filter of their own on the events' places, so that Spark
+         # can shuffle a table of places once for stops and events.
+         .withColumn("_la", F.coalesce(block_of("e_lat", lat_deg, BLOCK_RADII), F.lit(0)))
+         .withColumn("_lo", F.coalesce(block_of("e_long", lon_deg, BLOCK_RADII), F.lit(0))))
     near = e.join(places, ["_day", "_t", "_la", "_lo"])
     # The two differences are cheap and spare most pairs the exact distance.
     near = near.filter((F.abs(F.col("s_lat") - F.col("e_lat")) <= lat_deg)

@@ -33,3 +33,7 @@ def shuffled_by(spark, job, folder) -> list[str]:
 def test_repeated_stop_records_reach_the_search_without_a_shuffle(spark, sf001):
     keys = shuffled_by(spark, linkage.link_stops_arrests, sf001)
     assert keys and not {"call_no", "stop_id"} & set(keys)
+
+
+def test_places_are_shuffled_once_for_stops_and_encounters(spark, sf001):
+    assert shuffled_by(spark, linkage.link_stops_citations, sf001).count("_addr") == 1
