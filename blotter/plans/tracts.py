@@ -26,11 +26,13 @@ def stop_outcomes_by_tract(spark: SparkSession, root: str) -> DataFrame:
     li = LinkInputs(spark, root)
     links = all_links(li).groupBy("stop_id").agg(F.max((F.col("kind") == "arrest").cast("int")).alias("_a"),
                                                  F.max((F.col("kind") == "citation").cast("int")).alias("_c"))
-    stops = attach_points(li.stops.filter(F.col("reason") == "Traffic Stop"), li.geocodes, "address")
-    per = (stops.filter(F.col("geoid").isNotNull()).select("geoid", "stop_id").join(links, "stop_id", "left")
-           .groupBy("geoid").agg(F.count(F.lit(1)).alias("stops"), F.count_if(F.col("_a") == 1).alias("to_arrest"),
-                                 F.count_if(F.col("_c") == 1).alias("to_citation"),
-                                 F.count("_a").alias("to_either")))
+    stops = li.stops.filter(F.col("reason") == "Traffic Stop").select("stop_id", "address").join(links, "stop_id", "left")
+    # Counted by address first, so that only counts are looked up and shuffled.
+    counts = stops.groupBy("address").agg(
+        F.count(F.lit(1)).alias("stops"), F.count_if(F.col("_a") == 1).alias("to_arrest"),
+        F.count_if(F.col("_c") == 1).alias("to_citation"), F.count("_a").alias("to_either"))
+    per = (attach_points(counts, li.geocodes, "address").filter(F.col("geoid").isNotNull())
+           .groupBy("geoid").agg(*[F.sum(c).alias(c) for c in ("stops", "to_arrest", "to_citation", "to_either")]))
     return city_tracts(li.src).join(per, "geoid", "left").select(
         "geoid", "stops", "to_arrest", "to_citation", "to_either", safe_div("to_arrest", "stops").alias("arrest_share"),
         safe_div("to_citation", "stops").alias("citation_share"), safe_div("to_either", "stops").alias("either_share"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from contextlib import contextmanager
 
-from blotter.plans import linkage
+import pytest
+
+from blotter.plans import linkage, tracts
 
 
 @contextmanager
@@ -37,3 +39,11 @@ def test_repeated_stop_records_reach_the_search_without_a_shuffle(spark, sf001):
 
 def test_places_are_shuffled_once_for_stops_and_encounters(spark, sf001):
     assert shuffled_by(spark, linkage.link_stops_citations, sf001).count("_addr") == 1
+
+
+@pytest.mark.parametrize("job", [tracts.stop_outcomes_by_tract])
+def test_stops_are_counted_by_address_before_their_places_are_looked_up(spark, sf001, job):
+    keys = shuffled_by(spark, job, sf001)
+    assert any(k.startswith("address") for k in keys)
+    # The removal of repeats already leaves the stops where their links are joined.
+    assert len([k for k in keys if k in ("call_no", "stop_id")]) <= 2
