@@ -66,16 +66,18 @@ def _terms(predictors: list[str], batches: Iterator[pd.DataFrame]) -> Iterator[p
                                 "n": int(trials.sum()), "hits": int(hits.sum())})
 
 
-def logistic_regression(rows: DataFrame, outcome: str, predictors: list[str]) -> DataFrame:
+def logistic_regression(rows: DataFrame, outcome: str, predictors: list[str], count: str | None = None) -> DataFrame:
     """Unpenalised fit of a 0/1 ``outcome`` with an intercept and no interactions.
 
     One row per term: ``term``, ``coefficient`` (log odds), ``std_error``, and
     the rows used (``n``) and those with outcome 1 (``hits``). Rows with a null
-    are left out. Coefficients and errors are null if the outcome can be
+    are left out. ``count`` names a column that tells how many equal rows a row
+    stands for. Coefficients and errors are null if the outcome can be
     separated, the predictors depend on each other, or there are no rows.
     """
+    n = F.col(count) if count else F.lit(1)
     cells = (rows.dropna(subset=[outcome, *predictors]).groupBy(*predictors)
-             .agg(F.count(F.lit(1)).alias("trials"), F.count_if(F.col(outcome) == 1).alias("hits")))
+             .agg(F.sum(n).alias("trials"), F.sum(F.when(F.col(outcome) == 1, n).otherwise(0)).alias("hits")))
     gathered = cells.agg(F.collect_list(F.struct(*predictors, "trials", "hits")).alias("cells"))
     return gathered.select(*[F.col(f"cells.{c}").alias(c) for c in (*predictors, "trials", "hits")]).mapInPandas(
         partial(_terms, predictors), "term string, coefficient double, std_error double, n long, hits long")

@@ -44,11 +44,13 @@ def stop_arrest_model(spark: SparkSession, root: str) -> DataFrame:
     of its poverty and of the kind of stop (pedestrian check or traffic stop)."""
     li = LinkInputs(spark, root)
     arrested = arrest_links(li).select("stop_id", F.lit(1).alias("_arrest")).distinct()
-    stops = attach_points(li.stops, li.geocodes, "address").select(
-        "stop_id", "geoid", (F.col("reason") == "Pedestrian Check").cast("int").alias("pedestrian"))
-    rows = (stops.join(tract_dimension(spark, li.src).select("geoid", "non_white", "poverty"), "geoid")
-            .join(arrested, "stop_id", "left").withColumn("arrest", F.coalesce("_arrest", F.lit(0))))
-    model = logistic_regression(rows, "arrest", ["pedestrian", "non_white", "poverty"])
+    stops = li.stops.select("stop_id", "address", (F.col("reason") == "Pedestrian Check").cast("int").alias("pedestrian")) \
+        .join(arrested, "stop_id", "left").withColumn("arrest", F.coalesce("_arrest", F.lit(0)))
+    # Counted by address first, so that only counts are looked up and shuffled.
+    counts = stops.groupBy("address", "pedestrian", "arrest").agg(F.count(F.lit(1)).alias("stops"))
+    rows = attach_points(counts, li.geocodes, "address").join(
+        tract_dimension(spark, li.src).select("geoid", "non_white", "poverty"), "geoid")
+    model = logistic_regression(rows, "arrest", ["pedestrian", "non_white", "poverty"], "stops")
     return model.select("term", "coefficient", "std_error", F.exp("coefficient").alias("odds_ratio"),
                         F.col("n").alias("stops"), F.col("hits").alias("with_arrest"))
 

@@ -75,3 +75,9 @@ def test_stop_model_solves_the_score_equations(spark, request, folder):
     errors = np.sqrt(np.diag(np.linalg.inv((x.T * (p * (1 - p))) @ x)))
     assert [r["std_error"] for r in got.values()] == pytest.approx(list(errors))
     assert [r["odds_ratio"] for r in got.values()] == pytest.approx([math.exp(r["coefficient"]) for r in got.values()])
+
+
+def test_counted_rows_equal_repeated_rows(spark):
+    counted = spark.createDataFrame([(0, 0, 3), (0, 1, 2), (1, 0, 1), (1, 1, 4)], "x int, y int, n int")
+    repeated = counted.selectExpr("x", "y", "explode(sequence(1, n)) AS i")
+    assert logistic_regression(counted, "y", ["x"], "n").collect() == logistic_regression(repeated, "y", ["x"]).collect()

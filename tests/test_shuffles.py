@@ -41,7 +41,7 @@ def test_places_are_shuffled_once_for_stops_and_encounters(spark, sf001):
     assert shuffled_by(spark, linkage.link_stops_citations, sf001).count("_addr") == 1
 
 
-@pytest.mark.parametrize("job", [tracts.stop_outcomes_by_tract])
+@pytest.mark.parametrize("job", [tracts.stop_outcomes_by_tract, tracts.stop_arrest_model])
 def test_stops_are_counted_by_address_before_their_places_are_looked_up(spark, sf001, job):
     keys = shuffled_by(spark, job, sf001)
     assert any(k.startswith("address") for k in keys)
