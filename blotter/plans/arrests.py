@@ -49,13 +49,18 @@ def arrest_level(charges: DataFrame) -> DataFrame:
     return charges.groupBy("arrest_id").agg(*aggs)
 
 
+def located_arrests(src: Prepared) -> DataFrame:
+    """One row per arrest of the study period, with its point and tract."""
+    return src.once("located-arrests", lambda: arrest_level(src.geocoded_arrests))
+
+
 class ArrestInputs:
     """The shared inputs of the arrest analyses for one data folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.src = Prepared.of(spark, root)
         self.charges = self.src.geocoded_arrests
-        self.arrests = arrest_level(self.charges)
+        self.arrests = located_arrests(self.src)
         self.city_pop = city_population_from(self.src.area_estimates)
         self.pops = race_denominators(self.city_pop, 2)
 
@@ -82,11 +87,11 @@ def arrest_volume(spark: SparkSession, root: str) -> DataFrame:
     month_rows = monthly.select(F.lit("monthly_arrests").alias("metric"), "month",
                                 F.col("n").cast("double").alias("value"))
     stats = monthly.agg(F.avg("n").alias("monthly_mean"), F.median("n").alias("monthly_median"))
-    totals = a.charges.agg(
+    totals = a.arrests.agg(
         F.min("arrest_date").alias("_first"), F.max("arrest_date").alias("_last"),
-        F.count(F.lit(1)).cast("double").alias("charges"),
-        F.count_distinct("arrest_id").cast("double").alias("arrests"),
-        F.count_distinct(F.when(F.col("in_city") == 1, F.col("arrest_id"))).alias("_in_city"))
+        F.coalesce(F.sum("charges"), F.lit(0)).cast("double").alias("charges"),
+        F.count(F.lit(1)).cast("double").alias("arrests"),
+        F.count_if(F.col("in_city") == 1).alias("_in_city"))
     den = a.pops.filter(F.col("race") == "All").select(F.col("population").alias("_den"))
     scal = (attach_scalars(totals, attach_scalars(stats, den))
             .select(epoch_seconds("_first").alias("first_date"), epoch_seconds("_last").alias("last_date"),

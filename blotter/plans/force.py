@@ -21,7 +21,7 @@ from blotter.operators.events import attach_event_aggregates
 from blotter.operators.linkage import band_join_after
 from blotter.operators.rates import attach_scalars, ratio_to_reference, reference_value, share_within
 from blotter.operators.stats import pearson
-from blotter.plans.arrests import ARREST_YEARS, arrest_level
+from blotter.plans.arrests import ARREST_YEARS, arrest_level, located_arrests
 from blotter.plans.citations import fold_race
 from blotter.plans.linkage import score_text_pairs
 from blotter.plans.population import city_population_from, race_denominators
@@ -52,7 +52,7 @@ class ForceInputs:
 
     def in_city_arrests_by_race(self) -> DataFrame:
         """Distinct in-city arrests per folded race, plus ``All``."""
-        arrests = arrest_level(self.src.geocoded_arrests).filter(F.col("in_city") == 1) \
+        arrests = located_arrests(self.src).filter(F.col("in_city") == 1) \
             .withColumn("race", fold_race())
         per = arrests.groupBy("race").agg(F.count(F.lit(1)).alias("arrests"))
         tot = arrests.agg(F.count(F.lit(1)).alias("arrests")).withColumn("race", F.lit("All"))

@@ -17,9 +17,9 @@ class Prepared(Sources):
     """Raw tables of a folder and the event tables prepared from them.
 
     Every job of ``blotter.plans`` takes such an object in place of the folder.
-    With ``shared`` each event table is written to the shared scratch folder
-    when a job first needs it, and later jobs read it there. Without it a table
-    stays a lazy plan, whose unused columns are never computed.
+    With ``shared`` a table that several jobs read whole is written to the shared
+    scratch folder when a job first needs it, and later jobs read it there. Every
+    other table stays a lazy plan, whose unused columns are never computed.
     """
 
     def __init__(self, spark: SparkSession, root: str, shared: bool = False):
@@ -32,7 +32,7 @@ class Prepared(Sources):
         """``root`` itself if it is one, else the tables of that folder."""
         return root if isinstance(root, cls) else cls(spark, root)
 
-    def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._tables:
             df = build()
             self._tables[name] = settled(df, name) if self.shared else df
@@ -40,7 +40,7 @@ class Prepared(Sources):
 
     @property
     def stops(self) -> DataFrame:
-        return self._once("stops", lambda: prepare_stops_from(self.dispatch_calls))
+        return prepare_stops_from(self.dispatch_calls)
 
     @property
     def stop_records(self) -> DataFrame:
@@ -50,30 +50,29 @@ class Prepared(Sources):
     @property
     def arrests(self) -> DataFrame:
         """Arrest charges of the study period."""
-        return self._once("arrests", lambda: prepare_arrests_from(
-            self.arrest_charges, self.code_list("arrest_offense")))
+        return prepare_arrests_from(self.arrest_charges, self.code_list("arrest_offense"))
 
     @property
     def geocoded_arrests(self) -> DataFrame:
         """The same with point, tract, city flag and site flags."""
-        return self._once("geocoded-arrests", lambda: geocoded_arrests_from(
-            self.arrests, self.address_geocodes, self.area_labels, site_point(self.address_geocodes)))
+        return geocoded_arrests_from(
+            self.arrests, self.address_geocodes, self.area_labels, site_point(self.address_geocodes))
 
     @property
     def arrest_events(self) -> DataFrame:
         """Distinct arrests of all years: ``arrest_id, ts, location``."""
-        return self._once("arrest-events", lambda: arrest_events(self.arrest_charges, self.code_list("arrest_offense")))
+        return self.once("arrest-events", lambda: arrest_events(self.arrest_charges, self.code_list("arrest_offense")))
 
     @property
     def citations(self) -> DataFrame:
-        return self._once("citations", lambda: prepare_citations_from(
+        return self.once("citations", lambda: prepare_citations_from(
             self.traffic_citations, self.code_list("citation")))
 
     @property
     def force(self) -> DataFrame:
-        return self._once("force", lambda: prepare_force_from(
+        return self.once("force", lambda: prepare_force_from(
             self.force_incidents, self.code_list("force_type"), self.code_list("service")))
 
     @property
     def bookings(self) -> DataFrame:
-        return self._once("bookings", lambda: prepare_bookings_from(self.jail_bookings, self.code_list("jail_charge")))
+        return self.once("bookings", lambda: prepare_bookings_from(self.jail_bookings, self.code_list("jail_charge")))

@@ -34,8 +34,7 @@ def stop_volume(spark: SparkSession, root: str) -> DataFrame:
     address the geocoder resolved."""
     s = StopInputs(spark, root)
     df = s.located().withColumn("year", F.year("response_time"))
-    aggs = [F.count_distinct("stop_id").alias("stops"),
-            F.count_distinct(F.when(F.col("geocoded") == 1, F.col("stop_id"))).alias("geocoded")]
+    aggs = [F.count(F.lit(1)).alias("stops"), F.count_if(F.col("geocoded") == 1).alias("geocoded")]
     per = df.groupBy("year", "reason").agg(*aggs)
     tot = df.groupBy("year").agg(*aggs).withColumn("reason", F.lit("All"))
     out = per.unionByName(tot)

@@ -7,7 +7,8 @@ from contextlib import contextmanager
 
 import pytest
 
-from blotter.plans import linkage, tracts
+from blotter.plans import arrests, linkage, tracts
+from blotter.plans.prepared import Prepared
 
 
 @contextmanager
@@ -47,3 +48,10 @@ def test_stops_are_counted_by_address_before_their_places_are_looked_up(spark, s
     assert any(k.startswith("address") for k in keys)
     # The removal of repeats already leaves the stops where their links are joined.
     assert len([k for k in keys if k in ("call_no", "stop_id")]) <= 2
+
+
+def test_shared_tables_write_one_row_per_arrest_once(spark, sf001):
+    src = Prepared(spark, sf001, shared=True)
+    first, second = arrests.located_arrests(src), arrests.located_arrests(src)
+    assert first is second and sorted(src._tables) == ["located-arrests"]
+    assert first.count() == first.select("arrest_id").distinct().count() == src.arrests.select("arrest_id").distinct().count()
